@@ -10,8 +10,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
-# Results depend on this one: without it, a key given twice makes a whole response unreadable.
-REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+REQUIRED_SETTINGS = {
+    # Otherwise a key that is given twice makes a whole response unreadable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Spark 4.1 can take a union of shuffled inputs, such as a patched table, to be partitioned when
+    # it is not; the next shuffle join then fails on unequal partition counts.
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 # Results do not depend on these.
 DEFAULT_SETTINGS = {
