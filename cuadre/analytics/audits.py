@@ -33,6 +33,18 @@ def orphan_audit(bronze: Tables) -> DataFrame:
     return project(report, **unchanged("child", "fk_column", "parent", "orphans"), action=action)
 
 
+def relation_audit(silver: Tables) -> DataFrame:
+    """The catalog of all 41 relations, with how many rows each links, leaves null or fails to link."""
+    nullable = F.col("constraint_name").isin([link.name for link in LOOKUPS])
+    return project(
+        link_report(silver, RELATIONS),
+        **unchanged("constraint_name", "child", "parent"),
+        on_delete=F.when(nullable, "set null").otherwise("cascade"),
+        linked=F.expr("row_count - null_keys - orphans"),
+        **unchanged("null_keys", "orphans"),
+    )
+
+
 def soft_reference_audit(bronze: Tables) -> DataFrame:
     """Per child table, how many of the ids inside its elements are null or name no stored record."""
     children = {child.name: child for child in CHILD_TABLES}

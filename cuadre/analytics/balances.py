@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.frames import project, stack_named, unchanged
@@ -54,29 +54,33 @@ def open_balance_aging(bronze: Tables, as_of: date) -> DataFrame:
 
 
 def client_statement(bronze: Tables) -> DataFrame:
-    """Each client's invoices, credit notes and receipts in order, with a running balance."""
-    movements = {
-        "facturas_venta": bronze["facturas_venta"].withColumn("amount", F.col("total")),
-        "notas_credito": bronze["notas_credito"].withColumn("amount", -F.col("total")),
-        "pagos": bronze["pagos"].where("tipo = 'in'").withColumn("amount", -F.col("monto")),
+    """Each client's invoices, credit notes and receipts in order, with the running balance they owe."""
+    entries = {
+        "facturas_venta": _entries(bronze["facturas_venta"], "cliente_id", F.col("total")),
+        "notas_credito": _entries(bronze["notas_credito"], "cliente_id", -F.col("total")),
+        "pagos": _entries(bronze["pagos"].where("tipo = 'in'"), "cliente_id", -F.col("monto")),
     }
-    return _statement(movements, "cliente_source_id")
-
-
-def _statement(movements: Tables, contact: str) -> DataFrame:
-    entries = stack_named(
-        {
-            table: project(
-                rows.where(non_void()).dropna(subset=["cliente_id", "fecha"]),
-                source_id="id",
-                **{contact: "cliente_id"},
-                fecha="fecha",
-                amount=or_zero("amount"),
-            )
-            for table, rows in movements.items()
-        }
-    )
-    return running_totals(entries, [contact], ["fecha", "tabla", "source_id"], "entry_no", {"balance": "amount"})
+    return _statement(entries).withColumnRenamed("contact", "cliente_source_id")
+
+
+def supplier_statement(bronze: Tables) -> DataFrame:
+    """Each supplier's bills, debit notes and payments in order, with the running balance owed to them."""
+    entries = {
+        "facturas_compra": _entries(bronze["facturas_compra"], "proveedor_id", F.col("total")),
+        "notas_debito": _entries(bronze["notas_debito"], "cliente_id", -F.col("total"), "estado_emision"),
+        "pagos": _entries(bronze["pagos"].where("tipo = 'out'"), "cliente_id", -F.col("monto")),
+    }
+    return _statement(entries).withColumnRenamed("contact", "proveedor_source_id")
+
+
+def _entries(documents: DataFrame, contact: str, amount: Column, status: str = "estado") -> DataFrame:
+    booked = documents.where(non_void(status)).dropna(subset=[contact, "fecha"])
+    return project(booked, source_id="id", contact=contact, fecha="fecha", amount=or_zero(amount))
+
+
+def _statement(entries: Tables) -> DataFrame:
+    order = ["fecha", "tabla", "source_id"]
+    return running_totals(stack_named(entries), ["contact"], order, "entry_no", {"balance": "amount"})
 
 
 def bank_daily_balance(payments: DataFrame, accounts: DataFrame) -> DataFrame:

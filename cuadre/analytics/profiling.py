@@ -1,13 +1,16 @@
 """What the source really sends, set against what bronze expects."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.frames import literal_table, project, unchanged
+from cuadre.frames import for_each_name, literal_table, project, stack_named, unchanged
 from cuadre.functions.money import or_zero
-from cuadre.functions.variant import json_path, json_type
-from cuadre.model.entities import ENTITIES, Kind
+from cuadre.functions.variant import json_path, json_type, read_json
+from cuadre.model.entities import ENTITIES, WHOLE_RECORD, Entity, Kind
 from cuadre.operators.bronze import read_as
+from cuadre.operators.listings import UNBROKEN, listing_report
 from cuadre.operators.pages import delivered_records, distinct_pages
 from cuadre.sources.scratch import materialize
 
@@ -91,3 +94,49 @@ def _column_figures(fields: DataFrame) -> DataFrame:
             F.sum(F.when(is_kind[Kind.NUMBER], read_as(Kind.NUMBER, "value"))).alias("value_sum"),
         )
     )
+
+
+def run_summary(pages: DataFrame) -> DataFrame:
+    """Per run: its listings and how many broke, its pages and strays, and the records a load accepts."""
+    return (
+        listing_report(pages)
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_if(F.col("status") != UNBROKEN).alias("broken_listings"),
+            F.count_if(F.isnull("end_offset")).alias("unfinished_listings"),
+            F.sum("pages").alias("pages"),
+            F.sum(F.col("pages") - F.col("kept_pages")).alias("stray_pages"),
+            F.sum("accepted").alias("accepted"),
+            F.max("fetched_at").alias("finished_at"),
+        )
+    )
+
+
+def mapping_drift(rows: DataFrame, entity: Entity) -> DataFrame:
+    """Per ``id`` of a bronze table, the scalar columns that have ``drifted`` from its whole record.
+
+    A row that has any was loaded under another field list, or was edited by hand.
+    """
+    differing = [
+        F.when(~F.equal_null(field.column, read_as(field.kind, "record", field.path)), field.column)
+        for field in entity.fields
+        if field.kind is not Kind.JSON
+    ]
+    parsed = rows.withColumn("record", read_json(WHOLE_RECORD.column))
+    return project(parsed, id="id", drifted=F.array_compact(F.array(differing)))
+
+
+def drift_summary(drift_by_table: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``mapping_drift`` of several tables as counts of rows and values."""
+    values = F.array_size("drifted")
+    figures = (
+        stack_named(drift_by_table)
+        .groupBy("tabla")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(values > 0).alias("drifted_rows"),
+            F.sum(values).alias("drifted_values"),
+        )
+    )
+    return for_each_name(figures, "tabla", drift_by_table)

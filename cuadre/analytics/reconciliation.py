@@ -1,22 +1,18 @@
 """Checks that the same money is recorded once, and the same way on both sides."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.frames import keep_where, project, stack, unchanged
-from cuadre.functions.coerce import to_number
-from cuadre.functions.money import agree, array_total, or_zero
+from cuadre.functions.coerce import field_total
+from cuadre.functions.money import CENT, agree, array_total, minus, or_zero, total
 from cuadre.functions.rules import non_void
 from cuadre.functions.variant import read_elements
-from cuadre.model.children import BILL_PAYMENTS, PAYMENT_BILLS
+from cuadre.model.children import BILL_PAYMENTS, CREDIT_NOTE_INVOICES, PAYMENT_BILLS
 from cuadre.operators.joins import lookup
 from cuadre.operators.unnest import unnest
 
 
-def _sum_of(elements: Column, field: str) -> Column:
-    return array_total(F.transform(elements[field], to_number))
-
-
 def unreconciled_invoices(invoices: DataFrame) -> DataFrame:
     """Non-void invoices whose header disagrees with their lines, their payments or its own balance."""
     payments = F.filter(read_elements("pagos_aplicados", "status", "amount"), lambda paid: non_void(paid["status"]))
@@ -24,8 +20,8 @@ def unreconciled_invoices(invoices: DataFrame) -> DataFrame:
         invoices.where(non_void()),
         source_id="id",
         **unchanged("total", "total_pagado", "saldo"),
-        line_total=_sum_of(read_elements("items", "total"), "total"),
-        applied_total=_sum_of(payments, "amount"),
+        line_total=field_total(read_elements("items", "total"), "total"),
+        applied_total=field_total(payments, "amount"),
     )
     billed, paid = F.col("total"), F.col("total_pagado")
     checked = sums.withColumns(
@@ -68,6 +64,36 @@ def bill_payment_pairs(bills: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def credited_invoices(credit_notes: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per invoice that non-void credit notes are applied to: how much, and the first thing wrong with it."""
+    applied = unnest(
+        credit_notes.where(non_void()), CREDIT_NOTE_INVOICES.only("factura_id", "monto_aplicado"), ["cliente_id"]
+    )
+    credits = (
+        applied.where("factura_id IS NOT NULL")
+        .groupBy(F.col("factura_id").cast("string").alias("factura_source_id"))
+        .agg(
+            F.count("*").alias("applications"),
+            total("monto_aplicado").alias("credited"),
+            # If any note is for another client than the invoice, the least or the greatest one is.
+            F.min("cliente_id").alias("least_client"),
+            F.max("cliente_id").alias("greatest_client"),
+        )
+    )
+    status = (
+        F.when(F.isnull("id"), "missing_invoice")
+        .when(~non_void(), "void_invoice")
+        .when(F.expr("cliente_id <> least_client OR cliente_id <> greatest_client"), "other_client")
+        .when(minus(F.col("credited"), F.col("total")) > CENT, "over_credited")
+        .otherwise("ok")
+    )
+    return project(
+        credits.join(invoices, F.col("factura_source_id") == F.col("id"), "left"),
+        **unchanged("factura_source_id", "applications", "credited", "total"),
+        status=status,
+    )
+
+
 def duplicate_payments(payments: DataFrame, max_gap_days: int = 3) -> DataFrame:
     """Payments that follow one of the same contact, direction and amount within ``max_gap_days``.
 

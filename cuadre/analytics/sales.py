@@ -40,11 +40,11 @@ def invoice_line_facts(bronze: Tables) -> DataFrame:
     )
     name = F.trim("nombre")
     products = project(
-        bronze["productos"],
+        bronze["productos"].withColumn("unit_cost", read_json("inventario", "string", "unitCost")),
         producto_id="id",
         producto=name,
         categoria_id="categoria_id",
-        unit_cost=to_number(read_json("inventario", "string", "unitCost")),
+        unit_cost=to_number("unit_cost"),
     )
     for dimension in (
         project(bronze["contactos"], cliente_id="id", cliente=name),

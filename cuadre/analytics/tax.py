@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.frames import keep_where, project, stack, unchanged
+from cuadre.functions.coerce import field_total
 from cuadre.functions.money import total
 from cuadre.functions.rules import VAT_TYPE, month_start, non_void
 from cuadre.functions.text import empty_to_null
+from cuadre.functions.variant import read_elements, read_json, text_struct
 from cuadre.model.children import BILL_TAXES, BILL_WITHHOLDINGS, CREDIT_NOTE_TAXES, INVOICE_TAXES
 from cuadre.operators.integrity import Tables
 from cuadre.operators.joins import lookup
+from cuadre.operators.silver import clean_contacts
 from cuadre.operators.unnest import unnest
 
 # A fiscal number is a series, one letter and two digits, followed by its sequence value.
@@ -58,6 +61,26 @@ def bill_withholdings(bills: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def supplier_tax_summary(bills: DataFrame, contacts: DataFrame) -> DataFrame:
+    """What a monthly purchase declaration lists per supplier: tax id, amount billed, VAT and withholdings."""
+    lines = read_json("compras", f"array<struct<tax:array<{text_struct('type', 'amount')}>>>", "categories")
+    vat = F.filter(F.flatten(F.array_compact(lines["tax"])), lambda tax: tax["type"] == VAT_TYPE)
+    figures = (
+        bills.where(non_void())
+        .groupBy(month_start().alias("month_start"), F.col("proveedor_id").alias("proveedor_source_id"))
+        .agg(
+            F.count("*").alias("bills"),
+            total("total").alias("billed"),
+            total(field_total(vat, "amount")).alias("vat"),
+            total(field_total(read_elements("retenciones", "amount"), "amount")).alias("withheld"),
+        )
+    )
+    suppliers = project(clean_contacts(contacts), proveedor_source_id="source_id", **unchanged("nombre", "rnc"))
+    return figures.join(suppliers, "proveedor_source_id", "left").select(
+        "month_start", *suppliers.columns, "bills", "billed", "vat", "withheld"
+    )
+
+
 def fiscal_number_findings(invoices: DataFrame, span: int = SEQUENCE_SPAN) -> DataFrame:
     """Gaps and repeats in each series of fiscal numbers, and one row that counts the malformed ones.
 

@@ -1,7 +1,6 @@
 """General reshaping of DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +29,12 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name; a column that a frame lacks is null there."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    # Halves, because Spark analyzes the whole plan again at each union.
+    half = len(frames) // 2
+    return stack(frames[:half]).unionByName(stack(frames[half:]), allowMissingColumns=True)
 
 
 def stack_named(frames: Mapping[str, DataFrame], label: str = "tabla") -> DataFrame:
@@ -62,7 +66,8 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     if not rows:
         return empty_table(spark, schema)
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table([list(column) for column in zip(*rows)], struct.names), struct)
+    columns = [list(column) for column in zip(*rows)]
+    return spark.createDataFrame(pa.table(columns, struct.names), struct)
 
 
 def for_each_name(figures: DataFrame, label: str, names: Iterable[str]) -> DataFrame:

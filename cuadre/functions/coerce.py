@@ -6,12 +6,12 @@ and strip tabs around numbers), so each cast sits behind the pattern of what is
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from cuadre.functions.money import AMOUNT
-from cuadre.functions.variant import json_serialize
+from cuadre.functions.money import AMOUNT, array_total
+from cuadre.functions.variant import json_path, json_serialize, json_text
 
-_NUMBER = r"\A *([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,4})?) *\z"
-_DIGITS = r"\A\d+\z"
+_NUMBER = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,4})? *"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
@@ -25,19 +25,26 @@ _ELEMENT_FALSE = r"(?i)\A *(false|f|no|n|off|0) *\z"
 _SECONDS_PER_DAY = 86_400
 
 
+def _cast_matching(text: Column | str, pattern: str, to: DataType | str) -> Column:
+    # Testing first also keeps dirty values from failing inside the cast, which costs an exception each.
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(to))
+
+
 def to_number(text: Column | str) -> Column:
     """A decimal literal, with optional sign, exponent and outer spaces, rounded half up to 8 places."""
-    return F.regexp_extract(text, _NUMBER, 1).try_cast(AMOUNT)
+    return _cast_matching(text, _NUMBER, AMOUNT)
+
 
+def field_total(elements: Column, field: str) -> Column:
+    """The sum of one text field over an array of structs, read as numbers; 0 if there are none."""
+    return array_total(F.transform(elements[field], to_number))
 
-def lenient_number(value: Column | str) -> Column:
+
+def lenient_number(value: Column | str, path: str = "") -> Column:
     """A variant as a number: numbers and numeric strings convert, true is 1 and false is 0."""
-    spelled = F.to_json(value)
-    return (
-        F.when(spelled == "true", 1)
-        .when(spelled == "false", 0)
-        .otherwise(to_number(F.btrim(spelled, F.lit('"'))))
-    )
+    text = json_text(value, path)
+    return F.when(text.isin("true", "false"), json_path(value, path, "int")).otherwise(to_number(text))
 
 
 def number_only(value: Column | str) -> Column:
@@ -47,18 +54,18 @@ def number_only(value: Column | str) -> Column:
 
 def integer_id(text: Column | str) -> Column:
     """Text of ASCII digits only that fits a bigint."""
-    return F.regexp_extract(text, _DIGITS, 0).try_cast("bigint")
+    return _cast_matching(text, r"\d+", "bigint")
 
 
 def to_day(text: Column | str) -> Column:
     """A real calendar day written as YYYY-MM-DD."""
-    return F.regexp_extract(text, rf"\A{_DAY}\z", 0).try_cast("date")
+    return _cast_matching(text, _DAY, "date")
 
 
 def to_instant(text: Column | str) -> Column:
     """An ISO 8601 day and time with seconds. Without an offset it is UTC, whatever the session's zone."""
     zoned = F.regexp_replace(text, rf"{_CLOCK}\z", "$0Z")
-    return F.regexp_extract(zoned, rf"\A{_DAY}{_CLOCK}{_ZONE}\z", 0).try_cast("timestamp")
+    return _cast_matching(zoned, _DAY + _CLOCK + _ZONE, "timestamp")
 
 
 def utc_day(instant: Column | str) -> Column:
@@ -66,9 +73,9 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
-def lenient_boolean(value: Column | str) -> Column:
+def lenient_boolean(value: Column | str, path: str = "") -> Column:
     """A variant as a flag: a string must spell true, other values are true unless zero or empty."""
-    spelled = json_serialize(value)
+    spelled = json_serialize(value, path)
     return F.when(spelled.startswith('"'), spelled.rlike(_RECORD_TRUE)).otherwise(
         ~spelled.rlike(_EMPTY_OR_ZERO)
     )

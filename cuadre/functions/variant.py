@@ -81,9 +81,9 @@ def json_text(value: Column | str, path: str = "") -> Column:
     return json_path(value, path, "string")
 
 
-def json_serialize(value: Column | str) -> Column:
-    """A variant as JSON text, with JSON null as null."""
-    return F.nullif(F.to_json(value), F.lit("null"))
+def json_serialize(value: Column | str, path: str = "") -> Column:
+    """The JSON text at ``path`` of a variant, with JSON null as null."""
+    return F.nullif(F.to_json(json_path(value, path) if path else value), F.lit("null"))
 
 
 def is_object(value: Column | str) -> Column:

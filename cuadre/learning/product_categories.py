@@ -11,6 +11,8 @@ FIELD_WEIGHTS = {"nombre": 1.0, "descripcion": 0.25}
 # Imagined sightings of every word outside its category, which keep rare words from looking certain.
 DOUBT = 1.5
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+
 
 def labelled_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The products' texts with ``categoria_id``, which is null unless the catalog has that category."""
@@ -56,7 +58,8 @@ def _words(products: DataFrame) -> DataFrame:
     """A row per distinct word of each text field, with that field's ``weight``."""
 
     def of_field(field: str) -> Column:
-        words = F.array_distinct(F.regexp_extract_all(F.lower(field), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+        # Through upper case first, so that letters such as ß fold like their capitals.
+        words = F.array_distinct(F.regexp_extract_all(F.lower(F.upper(field)), F.lit(_WORD), 0))
         weight = F.lit(FIELD_WEIGHTS[field]).alias("weight")
         return F.transform(words, lambda word: F.struct(F.concat(F.lit(f"{field}:"), word).alias("word"), weight))
 

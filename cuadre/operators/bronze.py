@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from cuadre.functions.coerce import lenient_boolean, lenient_number, to_day, to_instant
-from cuadre.functions.variant import json_path, json_serialize, json_text
+from cuadre.functions.variant import json_serialize, json_text
 from cuadre.model.entities import JSON_MARK, WHOLE_RECORD, Entity, Field, Kind
 from cuadre.operators.listings import accepted_records
 from cuadre.operators.pages import last_arrivals, select_pages
 
-_FROM_TEXT = {Kind.TEXT: lambda text: text, Kind.DAY: to_day, Kind.INSTANT: to_instant}
-_FROM_VARIANT = {Kind.NUMBER: lenient_number, Kind.FLAG: lenient_boolean, Kind.JSON: json_serialize}
+_READERS = {
+    Kind.TEXT: json_text,
+    Kind.NUMBER: lenient_number,
+    Kind.FLAG: lenient_boolean,
+    Kind.DAY: lambda value, path: to_day(json_text(value, path)),
+    Kind.INSTANT: lambda value, path: to_instant(json_text(value, path)),
+    Kind.JSON: json_serialize,
+}
 
 
 def read_as(kind: Kind, value: Column | str, path: str = "") -> Column:
     """The value at ``path`` of a variant as a bronze column of the given kind; null if it is unreadable."""
-    if kind in _FROM_TEXT:
-        return _FROM_TEXT[kind](json_text(value, path))
-    return _FROM_VARIANT[kind](json_path(value, path))
+    return _READERS[kind](value, path)
 
 
 def read_field(field: Field) -> Column:

@@ -6,7 +6,7 @@ stream and counted per value before anything is joined, so a hot key costs one r
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.errors import IntegrityError
@@ -40,6 +40,12 @@ def tables_of(relations: Sequence[Relation]) -> list[str]:
     return sorted({table for relation in relations for table in (relation.child, relation.parent)})
 
 
+def declared_relations(spark: SparkSession, relations: Sequence[Relation]) -> DataFrame:
+    """A row for each of the relations."""
+    rows = [(link.child, link.column, link.parent, link.name) for link in relations]
+    return literal_table(spark, rows, "child string, fk_column string, parent string, constraint_name string")
+
+
 def key_report(tables: Tables) -> DataFrame:
     """Per silver table: ``row_count`` and ``key_violations``, its rows with a null or shared primary key."""
     keys = stack_named(
@@ -69,11 +75,7 @@ def key_values(tables: Tables, relations: Sequence[Relation]) -> DataFrame:
 def link_report(tables: Tables, relations: Sequence[Relation]) -> DataFrame:
     """Per relation: ``row_count``, ``null_keys``, ``orphans`` and their distinct ``missing_parents``."""
     usage = key_values(tables, relations).groupBy("child", "fk_column", "key").agg(F.count("*").alias("rows"))
-    declared = literal_table(
-        usage.sparkSession,
-        [(link.child, link.column, link.parent) for link in relations],
-        "child string, fk_column string, parent string",
-    )
+    declared = declared_relations(usage.sparkSession, relations)
     parent_keys = {link.parent: link.parent_columns for link in relations}
     parents = stack_named(
         {name: tables[name].select(_key_text(key).alias("key")) for name, key in parent_keys.items()},
@@ -94,20 +96,21 @@ def link_report(tables: Tables, relations: Sequence[Relation]) -> DataFrame:
     return declared.join(figures, ["child", "fk_column"], "left").fillna(0)
 
 
-def require_keys(tables: Tables) -> None:
-    """Raise ``IntegrityError`` if a primary key is null or repeated in any of the silver tables."""
-    broken = key_report(tables).where("key_violations > 0").collect()
+def require_keys(tables: Tables) -> dict[str, int]:
+    """The row count of each silver table, or ``IntegrityError`` if a primary key is null or repeated."""
+    report = key_report(tables).collect()
+    broken = sorted(f"{row.tabla} ({row.key_violations} rows)" for row in report if row.key_violations)
     if broken:
-        found = ", ".join(sorted(f"{row.tabla} ({row.key_violations} rows)" for row in broken))
-        raise IntegrityError(f"Null or repeated primary keys in {found}")
+        raise IntegrityError(f"Null or repeated primary keys in {', '.join(broken)}")
+    return {row.tabla: row.row_count for row in report}
 
 
 def require_links(tables: Tables, relations: Sequence[Relation]) -> None:
     """Raise ``IntegrityError`` if any of the relations has an orphan."""
-    broken = link_report(tables, relations).where("orphans > 0").collect()
+    report = link_report(tables, relations).collect()
+    broken = sorted(f"{row.child}.{row.fk_column} ({row.orphans} rows)" for row in report if row.orphans)
     if broken:
-        found = ", ".join(sorted(f"{row.child}.{row.fk_column} ({row.orphans} rows)" for row in broken))
-        raise IntegrityError(f"Keys without a parent in {found}")
+        raise IntegrityError(f"Keys without a parent in {', '.join(broken)}")
 
 
 def _parent_keys(parents: DataFrame, relation: Relation) -> DataFrame:
@@ -154,9 +157,4 @@ def repair_report(before: Tables, after: Tables, lookups: Sequence[Relation]) ->
         linked.alias("linked"),
         F.count_if(was & ~has_key).alias("already_null"),
     )
-    declared = literal_table(
-        keys.sparkSession,
-        [(link.child, link.column, link.parent, link.name) for link in lookups],
-        "child string, fk_column string, parent string, constraint_name string",
-    )
-    return declared.join(figures, ["child", "fk_column"], "left").fillna(0)
+    return declared_relations(keys.sparkSession, lookups).join(figures, ["child", "fk_column"], "left").fillna(0)

@@ -7,8 +7,6 @@ A *page* is a response that lists up to ``PAGE_SIZE`` records of one entity from
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,8 +52,9 @@ _KEY_FIELDS = sorted({entity.key for entity in ENTITIES if entity.key})
 
 
 def is_entity(names: Iterable[str]) -> Column:
-    """Whether ``entity`` is one of the given entity names."""
-    return F.col("entity").isin(list(names))
+    """Whether ``entity`` is one of the given names from the model."""
+    listed = ", ".join(f"'{name}'" for name in names)
+    return F.expr(f"entity IN ({listed})" if listed else "false")
 
 
 def _keyed_by(key: str | None) -> Column:
@@ -113,13 +112,12 @@ def record_id(field: FieldReader) -> Column:
 
 def has_bad_date(field: FieldReader) -> Column:
     """Whether a date or timestamp field of the record's entity holds something that is neither."""
-    return reduce(
-        or_,
-        (
-            field(path).isNotNull() & is_entity(entities) & _DATE_PARSERS[kind](field(path)).isNull()
-            for (path, kind), entities in _DATE_FIELDS.items()
-        ),
-    )
+
+    def any_unreadable(kind: Kind) -> Column:
+        texts = [F.when(is_entity(names), field(path)) for (path, of), names in _DATE_FIELDS.items() if of is kind]
+        return F.exists(F.array(texts), lambda text: text.isNotNull() & _DATE_PARSERS[kind](text).isNull())
+
+    return any_unreadable(Kind.DAY) | any_unreadable(Kind.INSTANT)
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:

@@ -45,18 +45,22 @@ def write_silver(
     return concurrently(warehouse.spark, write, names)
 
 
-def validate(silver: Layer, names: Iterable[str], relations: Sequence[Relation]) -> None:
-    """Raise ``IntegrityError`` unless the tables are flat, their keys unique and the relations whole."""
+def validate(silver: Layer, names: Iterable[str], relations: Sequence[Relation]) -> dict[str, int]:
+    """Raise ``IntegrityError`` unless the tables are flat, their keys unique and the relations whole.
+
+    Returns the row counts, which the key check yields anyway.
+    """
     keyed = {name: silver[name] for name in names}
     tables = {name: silver[name] for name in integrity.tables_of(relations) if name not in keyed} | keyed
     nested = [f"{name}.{column}" for name, rows in tables.items() for column in nested_columns(rows)]
     if nested:
         raise IntegrityError(f"Nested JSON is left in {', '.join(nested)}")
-    side_by_side(
+    counts, _ = side_by_side(
         silver.spark,
         lambda: integrity.require_keys(keyed),
         lambda: integrity.require_links(tables, relations),
     )
+    return counts
 
 
 def require_readable_lines(bronze: Tables) -> None:
@@ -71,13 +75,14 @@ def require_readable_lines(bronze: Tables) -> None:
 
 def rebuild_headers(warehouse: Warehouse) -> DataFrame:
     """Rebuild the 17 cleaned tables, publish the headline reports, and reconcile the row counts."""
-    silver, reports = write_silver(warehouse, CLEANED), warehouse.reports
-    side_by_side(
+    bronze, silver = warehouse.bronze, write_silver(warehouse, CLEANED)
+    reconciled, *_ = side_by_side(
         warehouse.spark,
+        lambda: warehouse.reports.replace("row_counts", summaries.reconcile_counts(bronze, silver)),
         lambda: integrity.require_keys(silver),
         lambda: publish_headlines(warehouse),
     )
-    return reports.replace("row_count_reconciliation", summaries.reconcile_counts(warehouse.bronze, silver))
+    return reconciled
 
 
 def publish_headlines(warehouse: Warehouse) -> None:

@@ -64,10 +64,8 @@ def write_records(
     parsed once per table. With ``rewrite`` every table is written whole, which suits a full load;
     without, only the new rows are. Missing tables are created either way.
     """
-    as_text = newest.select("entity", "id", "fetched_at", F.to_json("record").alias("record"))
-    with spooled(as_text, partition_by=["entity"]) as staged:
-        written = dict(staged.groupBy("entity").count().collect())
-        records = staged.withColumn("record", F.parse_json("record"))
+    with spooled(newest.drop("arrival"), partition_by=["entity"]) as records:
+        written = dict(records.groupBy("entity").count().collect())
 
         def write(entity: Entity) -> None:
             table = entity.table

@@ -6,9 +6,8 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cuadre.frames import row_counts
+from cuadre.frames import literal_table
 from cuadre.model.children import CHILD_TABLES, TAX_TABLES
 from cuadre.model.entities import CLEANED
 from cuadre.model.relations import LOOKUPS, PRIMARY_KEYS, RELATIONS
@@ -22,6 +21,7 @@ from cuadre.sources.warehouse import Warehouse
 
 STAGES = ("bronze", "headers", "child_tables", "line_taxes", "validation")
 REFRESH_REPORT = "refresh_report"
+REPORT_SCHEMA = "tabla string, row_count bigint, nulled_keys bigint"
 
 log = logging.getLogger(__name__)
 
@@ -90,16 +90,20 @@ def _bronze_state(warehouse: Warehouse) -> str:
 
 
 def _validate_and_report(warehouse: Warehouse) -> None:
-    silver = {name: warehouse.silver[name] for name in PRIMARY_KEYS}
-    build.validate(warehouse.silver, silver, RELATIONS)
-
-    def report() -> None:
-        unrepaired = {table: with_silver_keys(warehouse.bronze[table], table) for table in by_child(LOOKUPS)}
-        nulled = (
-            repair_report(unrepaired, silver, LOOKUPS)
-            .groupBy(F.col("child").alias("tabla"))
-            .agg(F.sum("nulled").alias("nulled_keys"))
-        )
-        warehouse.control.replace(REFRESH_REPORT, row_counts(silver).join(nulled, "tabla", "left").fillna(0))
-
-    side_by_side(warehouse.spark, report, lambda: build.publish_headlines(warehouse))
+    spark = warehouse.spark
+    counts, nulled = side_by_side(
+        spark,
+        lambda: build.validate(warehouse.silver, PRIMARY_KEYS, RELATIONS),
+        lambda: _nulled_keys(warehouse),
+    )
+    report = literal_table(spark, [(name, counts[name], nulled.get(name, 0)) for name in PRIMARY_KEYS], REPORT_SCHEMA)
+    side_by_side(
+        spark,
+        lambda: warehouse.control.replace(REFRESH_REPORT, report),
+        lambda: build.publish_headlines(warehouse),
+    )
+
+
+def _nulled_keys(warehouse: Warehouse) -> dict[str, int]:
+    unrepaired = {table: with_silver_keys(warehouse.bronze[table], table) for table in by_child(LOOKUPS)}
+    return dict(repair_report(unrepaired, warehouse.silver, LOOKUPS).groupBy("child").sum("nulled").collect())

@@ -61,6 +61,12 @@ def table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.table_audit(concurrently(spark, lambda name: silver_table(export, name), PRIMARY_KEYS))
 
 
+def relation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 41 relations of the silver layer before repair, with their linked, null and orphan rows."""
+    export = Export(spark, data_dir)
+    return audits.relation_audit(concurrently(spark, lambda name: silver_table(export, name), PRIMARY_KEYS))
+
+
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact shares, lost phones and orphans per lookup, as counts and percentages."""
     return summaries.quality_summary(Export(spark, data_dir))
@@ -77,6 +83,12 @@ def bill_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return reconciliation.bill_payment_pairs(export["facturas_compra"], export["pagos"])
 
 
+def credit_note_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per credited invoice, whether it exists, is the same client's and covers what was credited."""
+    export = Export(spark, data_dir)
+    return reconciliation.credited_invoices(export["notas_credito"], export["facturas_venta"])
+
+
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that were probably entered twice."""
     return reconciliation.duplicate_payments(Export(spark, data_dir)["pagos"])

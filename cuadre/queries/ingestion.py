@@ -7,13 +7,14 @@ from cuadre.analytics import profiling
 from cuadre.analytics.history import version_history
 from cuadre.frames import project, stack_named, unchanged
 from cuadre.functions.variant import array_length, json_path
-from cuadre.model.entities import BY_NAME, CLEANED, STATIC, TRANSACTIONAL, Kind
+from cuadre.model.entities import BY_NAME, BY_TABLE, CLEANED, STATIC, TRANSACTIONAL, Kind
 from cuadre.operators import listings
 from cuadre.operators.bronze import classify_changes, drop_nested, landed_rows
 from cuadre.operators.pages import LISTING_KEY, PAGE_KEY, distinct_pages, select_pages, unwrap
 from cuadre.operators.sync import plan_sync
 from cuadre.plans import load
 from cuadre.queries import trial_warehouse
+from cuadre.session import concurrently
 from cuadre.sources.export import SYNC_STATE, Export
 from cuadre.sources.landing import land_responses, read_responses
 from cuadre.sources.scratch import materialize, scratch_folder
@@ -51,6 +52,11 @@ def listing_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(*LISTING_KEY, "pages", "end_offset", "kept_pages", "status", "accepted")
 
 
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extraction run, how many listings broke and how many records a load accepts."""
+    return profiling.run_summary(select_pages(Export(spark, data_dir).responses))
+
+
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the quarantine table, and list each page and record in it with the reason."""
     export, warehouse = trial_warehouse(spark, data_dir)
@@ -72,6 +78,13 @@ def field_drift_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.field_census(select_pages(Export(spark, data_dir).responses))
 
 
+def bronze_mapping_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored table, the rows and values that differ from what their whole records map to today."""
+    export = Export(spark, data_dir)
+    drift = concurrently(spark, lambda table: profiling.mapping_drift(export[table], BY_TABLE[table]), CLEANED)
+    return profiling.drift_summary(drift)
+
+
 def sync_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next incremental sync would do for each transactional entity."""
     export = Export(spark, data_dir)

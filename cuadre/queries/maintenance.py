@@ -13,14 +13,14 @@ from cuadre.model.entities import BY_TABLE, DOCUMENTS
 from cuadre.model.relations import LOOKUPS, PRIMARY_KEYS
 from cuadre.operators.bronze import landed_rows
 from cuadre.operators.integrity import tables_of
+from cuadre.operators.sync import FULL
 from cuadre.plans import build, changes
-from cuadre.plans.refresh import refresh, run_stages
+from cuadre.plans.refresh import REPORT_SCHEMA, refresh, run_stages
 from cuadre.queries import trial_warehouse
 from cuadre.session import concurrently
 from cuadre.sources.export import Export
 from cuadre.sources.warehouse import Layer, Warehouse
 
-_REFRESH_SCHEMA = "tabla string, row_count bigint, nulled_keys bigint"
 _INVOICE_DIGEST_SCHEMA = (
     "source_id string, cliente_source_id string, vendedor_source_id string, estado string, "
     "total decimal(28,8), line_count bigint, tax_count bigint, tax_amount decimal(38,8)"
@@ -29,17 +29,18 @@ _INVOICE_DIGEST_SCHEMA = (
 log = logging.getLogger(__name__)
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, mode: str = FULL) -> DataFrame:
     """The daily run from landed pages to 33 checked silver tables; returns rows and nulled keys per table.
 
-    If the bronze load fails, no silver table is built and so there are no rows.
+    If the bronze load fails, no silver table is built and so there are no rows. In mode ``incremental``
+    only bronze is synced, and the load report is returned.
     """
     export, warehouse = trial_warehouse(spark, data_dir)
     try:
-        return refresh(warehouse, export.responses)
+        return refresh(warehouse, export.responses, mode)
     except LoadFailed as failure:
         log.error("The refresh stopped before silver: %s", failure)
-        return empty_table(spark, _REFRESH_SCHEMA)
+        return empty_table(spark, REPORT_SCHEMA)
 
 
 def full_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,11 @@ def client_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.client_statement(Export(spark, data_dir))
 
 
+def supplier_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's statement of account with a running balance."""
+    return balances.supplier_statement(Export(spark, data_dir))
+
+
 def bank_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cash flow and running balance of every bank account."""
     export = Export(spark, data_dir)
@@ -119,6 +124,12 @@ def bill_withholdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tax.bill_withholdings(export["facturas_compra"], export["retenciones"])
 
 
+def supplier_tax_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, VAT and withholdings per month and supplier, with the supplier's tax id."""
+    export = Export(spark, data_dir)
+    return tax.supplier_tax_summary(export["facturas_compra"], export["contactos"])
+
+
 def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct clients quoted or invoiced per month and over the trailing twelve months."""
     export = Export(spark, data_dir)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.frames import stack_named
-from cuadre.model.entities import BY_TABLE
+from cuadre.model.entities import BY_TABLE, DOCUMENTS
+from cuadre.operators.pages import select_pages
 from cuadre.queries import trial_warehouse
 from cuadre.session import concurrently
 from cuadre.sources.warehouse import Warehouse
@@ -11,9 +12,11 @@ from cuadre.streaming import monitors, tables
 from cuadre.streaming.replay import StreamJob, replay
 
 
-def _after_replay(spark: SparkSession, data_dir: str, job: StreamJob) -> Warehouse:
+def _after_replay(spark: SparkSession, data_dir: str, job: StreamJob, *only: str) -> Warehouse:
+    """The warehouse after ``job`` has read the pages of all bronze tables, or of ``only`` some."""
     export, warehouse = trial_warehouse(spark, data_dir)
-    replay(job, warehouse, export.responses, f"{warehouse.path}/landing")
+    pages = select_pages(export.responses, [BY_TABLE[table] for table in only or BY_TABLE])
+    replay(job, warehouse, pages, f"{warehouse.path}/landing")
     return warehouse
 
 
@@ -31,15 +34,16 @@ def stream_bronze_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the invoices into a live line table; returns the product and amounts of every current line."""
-    lines = _after_replay(spark, data_dir, tables.sync_invoice_lines).silver[tables.LIVE_INVOICE_LINES]
-    return lines.select(
+    warehouse = _after_replay(spark, data_dir, tables.sync_invoice_lines, "facturas_venta")
+    return warehouse.silver[tables.LIVE_INVOICE_LINES].select(
         "factura_source_id", "linea", "item_id", "cantidad", "precio_unitario", "total", "source_sync_at"
     )
 
 
 def stream_quotes_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the quotes into a live report per status; returns the last one published."""
-    return _after_replay(spark, data_dir, monitors.track_quote_status).reports[monitors.LIVE_QUOTES_BY_STATUS]
+    warehouse = _after_replay(spark, data_dir, monitors.track_quote_status, "cotizaciones")
+    return warehouse.reports[monitors.LIVE_QUOTES_BY_STATUS]
 
 
 def stream_listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +53,5 @@ def stream_listing_completeness(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_orphan_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow documents whose contact is not stored; returns whether that contact has landed by now."""
-    return _after_replay(spark, data_dir, monitors.watch_orphans).reports[monitors.ORPHAN_WATCH]
+    warehouse = _after_replay(spark, data_dir, monitors.watch_orphans, "contactos", *DOCUMENTS)
+    return warehouse.reports[monitors.ORPHAN_WATCH]

@@ -10,22 +10,23 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
+# Applied to every session that the library reads with.
 REQUIRED_SETTINGS = {
     # Otherwise a key that is given twice makes a whole response unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Spark 4.1 can take a union of shuffled inputs, such as a patched table, to be partitioned when
     # it is not; the next shuffle join then fails on unequal partition counts.
     "spark.sql.unionOutputPartitioning": "false",
+    # Otherwise a check over 33 tables compiles the same scan 33 times.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
-# Results do not depend on these.
+# Used only where the library starts the session itself.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Capturing Python call sites doubles the time it takes to declare a wide projection.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The 60 tables share many plan fragments; let them share the compiled code too.
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Stream state never expires, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -48,5 +48,7 @@ def spooled(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataF
 
 def _write_and_read(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     path = folder.child("rows")
-    rows.write.partitionBy(list(partition_by)).parquet(path)
+    # Records are read back whole, so splitting them into typed subcolumns would be wasted work.
+    writer = rows.write.option("spark.sql.variant.inferShreddingSchema", "false")
+    writer.partitionBy(list(partition_by)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -38,7 +38,7 @@ def apply_newer(control: Layer, ledger: str, pages: DataFrame, apply: Callable[[
     The ledger is written last. A batch that fails halfway is therefore applied again in full, and a
     replay of one that got through finds nothing to do.
     """
-    with spooled(last_arrivals(delivered_records(pages)).withColumn("record", F.to_json("record"))) as newer:
+    with spooled(last_arrivals(delivered_records(pages))) as newer:
         if ledger in control:
             applied = control[ledger].join(newer.select(*RECORD_KEY), RECORD_KEY, "left_semi")
             newer = (
@@ -47,7 +47,7 @@ def apply_newer(control: Layer, ledger: str, pages: DataFrame, apply: Callable[[
                 .drop("applied")
             )
         if not newer.isEmpty():
-            apply(newer.withColumn("record", F.parse_json("record")))
+            apply(newer)
             control.merge(ledger, RECORD_KEY, newer.select(*RECORD_KEY, "arrival"))
 
 

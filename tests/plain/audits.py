@@ -8,11 +8,20 @@ from itertools import combinations, pairwise
 from os.path import commonprefix
 
 from cuadre.model.entities import DOCUMENTS, MASTERS
-from tests.plain.flatten import child_rows, tax_rows
-from tests.plain.maintenance import LOOKUPS, linker, orphans, silver_column, table_sizes
+from tests.plain.flatten import ARRAYS, child_rows, tax_rows
+from tests.plain.maintenance import LOOKUPS, linker, orphans, repair_foreign_keys, silver_column, table_sizes
 from tests.plain.silver import is_a, phone, rnc
 from tests.plain.values import add, close, elements, grouped, live, named_id, number, parse, pick, text, trim
 
+OWNER_WORDS = {
+    "facturas_venta": "factura",
+    "cotizaciones": "cotizacion",
+    "notas_credito": "nota_credito",
+    "facturas_compra": "factura_compra",
+    "ordenes_compra": "orden_compra",
+    "pagos": "pago",
+    "productos": "producto",
+}
 SOFT_REFERENCES = {
     "facturas_venta_items": ("productos", named_id),
     "cotizaciones_items": ("productos", named_id),
@@ -93,6 +102,33 @@ def table_audit(data):
     return [*rows, ("TOTAL", sum(row[1] for row in rows), None, 0, 0)]
 
 
+def relation_audit(data):
+    for child, _, parent, name, broken, linked, unset in repair_foreign_keys(data):
+        yield name, child, parent, "set null", linked, unset, broken
+    for child, rows, key_width in table_sizes(data):
+        if key_width > 1:
+            lines = child if key_width == 2 else child.removesuffix("_impuestos")
+            key, document = f"{OWNER_WORDS[ARRAYS[lines][0]]}_source_id", ARRAYS[lines][0]
+            column, parent = (key, document) if key_width == 2 else (f"{key}_item_linea", lines)
+            yield f"fk_{child}_{column}", child, parent, "cascade", rows, 0, 0
+
+
+def credit_note_reconciliation(data):
+    links = [(note, it) for note in live(data["notas_credito"]) for it in elements(parse(note["facturas_relacionadas"]))]
+    invoices = data.by_id("facturas_venta")
+    for key, applied in grouped(links, lambda link: named_id(link[1])).items():
+        status, client, total = pick(invoices.get(key, {}), "estado cliente_id total")
+        credited = add(number(link, "amount") for _, link in applied)
+        faults = {
+            "missing_invoice": key not in invoices,
+            "void_invoice": status == "void",
+            "other_client": client is not None and {note["cliente_id"] for note, _ in applied} - {client, None},
+            "over_credited": total is not None and credited > total and not close(credited, total),
+        }
+        if key is not None:
+            yield key, len(applied), credited, total, next(filter(faults.get, faults), "ok")
+
+
 def quality_summary(data):
     contacts = data["contactos"]
     typed = [row for row in contacts if re.search("[0-9]", "".join(filter(None, pick(row, "telefono_principal celular"))))]

@@ -3,7 +3,8 @@
 from collections import Counter
 from datetime import timedelta
 
-from cuadre.model.entities import BY_NAME, ENTITIES, STATIC, TRANSACTIONAL, Kind
+from cuadre.model.entities import BY_NAME, BY_TABLE, CLEANED, ENTITIES, STATIC, TRANSACTIONAL, Kind
+from tests.plain.data import READERS
 from tests.plain.values import add, at, dump, elements, grouped, is_number, parse, pick
 
 JSON_TYPES = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
@@ -28,6 +29,24 @@ def listing_status(data):
         yield it.run_id, it.entity, len(it.pages), it.end, len(it.kept), it.status, len(it.accepted)
 
 
+def run_summary(data):
+    for run_id, listings in grouped(data.listings(), lambda it: it.run_id).items():
+        pages, kept = ([page for it in listings for page in getattr(it, part)] for part in ("pages", "kept"))
+        troubled = sum(it.status != "ok" for it in listings), sum(it.end is None for it in listings)
+        accepted, finished = sum(len(it.accepted) for it in listings), max(page.fetched_at for page in kept)
+        yield run_id, len(listings), *troubled, len(pages), len(pages) - len(kept), accepted, finished
+
+
+def bronze_mapping_drift(data):
+    for table in CLEANED:
+        scalars = [spec for spec in BY_TABLE[table].fields if spec.kind is not Kind.JSON]
+        drifted = []
+        for row in data[table]:
+            record = parse(row["datos_originales"])
+            drifted.append(sum(row[it.column] != READERS[it.kind](at(record, it.path)) for it in scalars))
+        yield table, len(drifted), sum(map(bool, drifted)), sum(drifted)
+
+
 def rejected_records(data):
     for listing in data.listings():
         for page in listing.pages:

@@ -204,8 +204,13 @@ def open_balance_aging(data):
         yield *key, documents[key], *aged, sum(aged), limit, limit is not None and sum(aged) > limit
 
 
-def statement(entries):
-    """Number and add up (contact, day, table, id, amount) entries per contact."""
+def _statement(data, charge, note, direction):
+    entries = [
+        (row.get("proveedor_id", row.get("cliente_id")), row["fecha"], table, row["id"], sign * (row[amount] or 0))
+        for table, amount, sign in ((charge, "total", 1), (note, "total", -1), ("pagos", "monto", -1))
+        for row in data[table]
+        if "void" not in pick(row, "estado estado_emision") and (table != "pagos" or row["tipo"] == direction)
+    ]
     for rows in grouped((entry for entry in entries if None not in entry), lambda entry: entry[0]).values():
         balance = Decimal(0)
         for position, (contact, when, table, key, amount) in enumerate(sorted(rows), 1):
@@ -214,12 +219,21 @@ def statement(entries):
 
 
 def client_statement(data):
-    return statement(
-        (row["cliente_id"], row["fecha"], table, row["id"], sign * (row[amount] or 0))
-        for table, amount, sign in (("facturas_venta", "total", 1), ("notas_credito", "total", -1), ("pagos", "monto", -1))
-        for row in live(data[table])
-        if table != "pagos" or row["tipo"] == "in"
-    )
+    return _statement(data, "facturas_venta", "notas_credito", "in")
+
+
+def supplier_statement(data):
+    return _statement(data, "facturas_compra", "notas_debito", "out")
+
+
+def supplier_tax_summary(data):
+    suppliers = {row["id"]: (trim(row["nombre"]), rnc(row)) for row in data["contactos"]}
+    for key, bills in grouped(live(data["facturas_compra"]), lambda row: (month(row["fecha"]), row["proveedor_id"])).items():
+        lines = [line for bill in bills for line in elements(parse(bill["compras"]), "categories")]
+        vat = [tax for line in lines for tax in elements(line, "tax") if text(tax, "type") == "ITBIS"]
+        withheld = [held for bill in bills for held in elements(parse(bill["retenciones"]))]
+        amounts = (add(number(element, "amount") for element in some) for some in (vat, withheld))
+        yield *key, *suppliers.get(key[1], (None, None)), len(bills), add(bill["total"] for bill in bills), *amounts
 
 
 def bank_daily_balance(data):
