@@ -1 +1,9 @@
 """Column expressions. All are built from native Spark functions; none is a Python UDF."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def as_column(column: Column | str) -> Column:
+    """A column that may have been given by name."""
+    return F.col(column) if isinstance(column, str) else column

@@ -8,10 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from cuadre.functions import as_column
 from cuadre.functions.money import AMOUNT, array_total
 from cuadre.functions.variant import json_path, json_serialize, json_text
 
-_NUMBER = r" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,4})? *"
+_EXPONENT = r"[eE][+-]?0*\d{1,4}"
+_NUMBER = rf" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:{_EXPONENT})? *"
+_SCALED_ZERO = rf" *[+-]?(?:0+(?:\.0*)?|\.0+){_EXPONENT} *"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
@@ -25,15 +28,19 @@ _ELEMENT_FALSE = r"(?i)\A *(false|f|no|n|off|0) *\z"
 _SECONDS_PER_DAY = 86_400
 
 
+def _matches(text: Column | str, pattern: str) -> Column:
+    return as_column(text).rlike(rf"\A{pattern}\z")
+
+
 def _cast_matching(text: Column | str, pattern: str, to: DataType | str) -> Column:
     # Testing first also keeps dirty values from failing inside the cast, which costs an exception each.
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(to))
+    return F.when(_matches(text, pattern), as_column(text).try_cast(to))
 
 
 def to_number(text: Column | str) -> Column:
     """A decimal literal, with optional sign, exponent and outer spaces, rounded half up to 8 places."""
-    return _cast_matching(text, _NUMBER, AMOUNT)
+    # The cast takes any large exponent for an overflow, even that of a zero.
+    return F.coalesce(_cast_matching(text, _NUMBER, AMOUNT), F.when(_matches(text, _SCALED_ZERO), 0))
 
 
 def field_total(elements: Column, field: str) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from cuadre.functions import as_column
+
 AMOUNT = DecimalType(28, 8)
 TOTAL = DecimalType(38, 8)
 CENT = Decimal("0.01")
@@ -17,7 +19,7 @@ _OPERAND = DecimalType(37, 8)
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of ``amount``, optionally over some rows only; 0 if there is nothing to add."""
     if where is not None:
-        amount = F.when(where, F.col(amount) if isinstance(amount, str) else amount)
+        amount = F.when(where, as_column(amount))
     return or_zero(F.sum(amount)).cast(TOTAL)
 
 

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key, such as the walk-in client, holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from cuadre.sources.scratch import materialize
 
-# A key with at least this share of the rows is hot. At most 1 / HOT_SHARE keys can be.
-HOT_SHARE = 0.002
+# The most frequent keys that are considered for splitting. Lesser skew is left to adaptive execution.
+MAX_HOT_KEYS = 200
+# A hot key is cut into slices this many times smaller than an average partition, so they spread evenly.
+SLICES_PER_PARTITION = 16
 
 _SALT = "_salt"
 
@@ -36,19 +39,19 @@ def lookup(
     *,
     spread_by: str | Sequence[str],
 ) -> DataFrame:
-    """Join ``facts`` to ``dimension`` on equally named columns: left, inner, left_semi or left_anti.
+    """Join ``facts`` to ``dimension`` on columns of equal name and type: left, inner, left_semi or left_anti.
 
-    A dimension within the broadcast limit is broadcast. Otherwise one pass over the join key finds
-    the hot keys, null included; their facts are spread over all shuffle partitions by the hash of
-    ``spread_by``, and only their dimension rows are copied to match. The salt depends on row content
-    alone, so a retried task sends each row where it went before.
+    A dimension within the broadcast limit is broadcast. Otherwise a count of the join key finds the
+    hot keys, null included. Their facts are cut into slices by the hash of ``spread_by``, and only
+    their dimension rows are copied, once per slice. The salt depends on row content alone, so a
+    retried task sends each row where it went before.
     """
     on = _as_list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
-    salts = F.when(_is_hot(facts, on), shuffle_partitions(facts)).otherwise(1)
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(*_as_list(spread_by)), salts))
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    slices = _slices_per_key(facts, on)
+    salted = facts.withColumn(_SALT, F.pmod(F.xxhash64(*_as_list(spread_by)), slices))
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
@@ -57,11 +60,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _is_hot(facts: DataFrame, on: list[str]) -> Column:
-    """A test that holds for every hot key of ``facts``, from a frequent-items sketch of fixed size."""
+def _slices_per_key(facts: DataFrame, on: list[str]) -> Column:
+    """Into how many slices the facts with a row's key are cut: 1 for all but the hot keys."""
     digest = F.xxhash64(*on)
-    hot = facts.select(digest.alias("digest")).freqItems(["digest"], HOT_SHARE).first()[0]
-    return digest.isin(hot)
+    counts = facts.select(digest.alias("digest")).rollup("digest").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    slice_rows = math.ceil(largest.pop(None, 0) / (shuffle_partitions(facts) * SLICES_PER_PARTITION))
+    hot = [f"{key}L, {math.ceil(rows / slice_rows)}L" for key, rows in largest.items() if rows > slice_rows]
+    by_digest = F.expr(f"CAST(map({', '.join(hot)}) AS MAP<BIGINT, BIGINT>)")
+    return F.coalesce(F.try_element_at(by_digest, digest), F.lit(1))
 
 
 def _as_list(columns: str | Sequence[str]) -> list[str]:

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,3 +16,12 @@ QUERIES: dict[str, Query] = {
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def equivalent_sql() -> dict[str, str]:
+    """DuckDB statements of some of the queries, by name, over views named like the export's files.
+
+    They say in a few lines what the distributed versions compute, and the tests hold the two together.
+    """
+    files = (resources.files("cuadre.queries") / "sql").iterdir()
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}

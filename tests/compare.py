@@ -1,12 +1,16 @@
 """Comparing results as multisets of rows."""
 
+import contextlib
 import importlib
-import inspect
+import importlib.util
+import io
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-QUERY_MODULES = ("ingestion", "silver", "flatten", "maintenance", "audits", "reports", "streams")
+from cuadre.queries.catalog import QUERIES
+from cuadre.session import concurrently
 
 
 def rows_of(result):
@@ -15,9 +19,15 @@ def rows_of(result):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def _comparable(value):
+    if isinstance(value, float):
+        return float(f"{value:.11g}")
+    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
+
+
 def _bag(rows):
     rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
-    return Counter(tuple(float(f"{it:.11g}") if isinstance(it, float) else it for it in row) for row in rows)
+    return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
 def assert_same_rows(actual, expected):
@@ -31,9 +41,20 @@ def assert_same_rows(actual, expected):
 def queries_with_plain_versions():
     """Each ready-made query that has a brute-force version, paired with it, by name."""
     pairs = {}
-    for name in QUERY_MODULES:
-        queries, plain = (importlib.import_module(f"{package}.{name}") for package in ("cuadre.queries", "tests.plain"))
-        for query_name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and not query_name.startswith("_") and hasattr(plain, query_name):
-                pairs[query_name] = query, getattr(plain, query_name)
+    for name, query in QUERIES.items():
+        module = query.__module__.replace("cuadre.queries", "tests.plain")
+        if importlib.util.find_spec(module) and hasattr(importlib.import_module(module), name):
+            pairs[name] = query, getattr(importlib.import_module(module), name)
     return pairs
+
+
+def contents(layer, names=None):
+    """The rows of each table of a layer, in a form that compares equal whatever their order."""
+    return concurrently(layer.spark, lambda name: _bag(layer[name]), names or list(layer))
+
+
+def plan_of(result):
+    """The physical plan as text, with its expressions in full."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
