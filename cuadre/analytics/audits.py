@@ -10,11 +10,11 @@ from cuadre.functions.variant import json_text, read_json
 from cuadre.model.children import CHILD_TABLES, INVOICE_LINES, INVOICE_TAXES
 from cuadre.model.entities import BY_NAME, BY_TABLE, DOCUMENTS, MASTERS, Entity, Field
 from cuadre.model.relations import BRONZE_LOOKUPS, LOOKUPS, RELATIONS, SOFT_REFERENCES, Relation
-from cuadre.operators.integrity import Tables, by_child, link_report, orphan_rows, tables_of
-from cuadre.operators.joins import fits_broadcast
+from cuadre.operators.integrity import Tables, by_child, link_report, nullify_orphans, orphan_rows, tables_of
+from cuadre.operators.joins import fits_broadcast, measured
 from cuadre.operators.listings import accepted_records
 from cuadre.operators.pages import ARRIVAL, select_pages
-from cuadre.operators.silver import with_silver_keys
+from cuadre.operators.silver import CLEANERS, keyed_as_silver, with_silver_keys
 from cuadre.operators.sync import FULL
 from cuadre.operators.unnest import unnest
 from cuadre.sources.scratch import materialize
@@ -25,14 +25,22 @@ RECOVERABLE_PARENTS = ("contactos", "cuentas_bancarias")
 
 def orphan_audit(bronze: Tables) -> DataFrame:
     """Per lookup, the rows that point at a missing parent and what a repair would do about them."""
-    tables = {name: with_silver_keys(bronze[name], name) for name in tables_of(LOOKUPS)}
     action = F.when(F.col("orphans") == 0, "OK-direct FK").otherwise(
         F.format_string("ORPHANS=%d -> set NULL", "orphans")
     )
-    report = link_report(tables, LOOKUPS)
+    report = link_report(keyed_as_silver(bronze, tables_of(LOOKUPS)), LOOKUPS)
     return project(report, **unchanged("child", "fk_column", "parent", "orphans"), action=action)
 
 
+def repair_preview(bronze: Tables, table: str) -> DataFrame:
+    """A cleaned table as a repair would leave it, with the number of ``nulled_keys`` in each row."""
+    lookups = by_child(LOOKUPS)[table]
+    keys_held = F.array_size(F.array_compact(F.array(*(link.column for link in lookups))))
+    rows = CLEANERS[table](bronze[table]).withColumn("keys_before", keys_held)
+    repaired = nullify_orphans(rows, lookups, keyed_as_silver(bronze, (link.parent for link in lookups)))
+    return repaired.withColumn("nulled_keys", F.col("keys_before") - keys_held).drop("keys_before")
+
+
 def relation_audit(silver: Tables) -> DataFrame:
     """The catalog of all 41 relations, with how many rows each links, leaves null or fails to link."""
     nullable = F.col("constraint_name").isin([link.name for link in LOOKUPS])
@@ -48,11 +56,10 @@ def relation_audit(silver: Tables) -> DataFrame:
 def soft_reference_audit(bronze: Tables) -> DataFrame:
     """Per child table, how many of the ids inside its elements are null or name no stored record."""
     children = {child.name: child for child in CHILD_TABLES}
-    tables = {}
+    tables = keyed_as_silver(bronze, (link.parent for link in SOFT_REFERENCES))
     for link in SOFT_REFERENCES:
         child = children[link.child]
         tables[link.child] = unnest(bronze[child.parent], child.only(link.column))
-        tables[link.parent] = with_silver_keys(bronze[link.parent], link.parent)
     return project(
         link_report(tables, SOFT_REFERENCES),
         **unchanged("child", "parent", "row_count"),
@@ -64,6 +71,7 @@ def soft_reference_audit(bronze: Tables) -> DataFrame:
 
 def unowned_invoice_rows(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """The lines and line taxes of ``landed`` invoices that have no owner among the ``stored`` ones."""
+    landed = measured(landed.select("id", "items"))
     owners = {
         INVOICE_LINES.parent: with_silver_keys(stored, INVOICE_LINES.parent),
         INVOICE_LINES.name: unnest(stored, INVOICE_LINES.only()),

@@ -7,47 +7,48 @@ n baskets shares one that is not among the n - 1 largest of either product. Each
 probed afterwards for pairs that were found elsewhere.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.frames import project, stack
 from cuadre.functions.coerce import integer_id
 from cuadre.functions.rules import non_void
 from cuadre.functions.variant import read_elements
-from cuadre.operators.joins import lookup, shuffle_partitions
+from cuadre.operators.joins import lookup, measured, shuffle_partitions
 from cuadre.sources.scratch import materialize
 
-# Baskets up to this size have few enough pairs to be counted where they are read.
-SMALL_BASKET = 32
+# Products are paired in tiles of about this many. A basket that fits one is paired where it is read.
+TILE_SIZE = 64
 
 _PAIR = ["item_a", "item_b"]
+_MEMBER = ["basket", "item"]
 
 
-def bought_together(invoices: DataFrame, min_together: int = 3, small_basket: int = SMALL_BASKET) -> DataFrame:
+def bought_together(invoices: DataFrame, min_together: int = 3, tile_size: int = TILE_SIZE) -> DataFrame:
     """Pairs of products on at least ``min_together`` non-void invoices, with their support and lift."""
-    ids = F.transform(read_elements("items", "id")["id"], integer_id)
-    products = F.sort_array(F.array_distinct(F.array_compact(ids)))
+    products = F.array_distinct(F.array_compact(F.transform(read_elements("items", "id")["id"], integer_id)))
     baskets = materialize(project(invoices.where(non_void()), basket="id", items=products))
     baskets = baskets.withColumn("size", F.array_size("items")).where("size > 0")
     support = _members(baskets).groupBy("item").agg(F.count("*").alias("baskets"))
-    frequent = materialize(support.where(F.col("baskets") >= min_together))
+    frequent = measured(support.where(F.col("baskets") >= min_together))
 
-    large = _members(baskets.where(F.col("size") > small_basket))
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    large = lookup(large, frequent, "item", "left_semi", spread_by="basket")
-    withheld = large.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") < min_together)
-    withheld = materialize(withheld.select("basket", "item"))
-    offered = large.select("basket", "item").join(withheld, ["basket", "item"], "left_anti")
+    is_large = F.col("size") > tile_size
+    large = lookup(_members(baskets.where(is_large)), frequent, "item", "left_semi", spread_by="basket")
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    withheld = materialize(large.withColumn("rank", rank).where(F.col("rank") < min_together).select(*_MEMBER))
+    offered = large.join(withheld, _MEMBER, "left_anti")
 
-    pairs = _count_pairs(baskets.where(F.col("size") <= small_basket), offered)
+    pairs = _count_pairs(baskets.where(~is_large), offered, tile_size)
     if not withheld.isEmpty():
-        pairs = _add_withheld(materialize(pairs), withheld, offered)
+        pairs = _add_withheld(materialize(pairs), withheld, offered.select(*_MEMBER))
+    return _with_lift(pairs.where(F.col("together") >= min_together), frequent, baskets.count())
 
-    pairs = pairs.where(F.col("together") >= min_together)
+
+def _with_lift(pairs: DataFrame, support: DataFrame, all_baskets: int) -> DataFrame:
     for side in "ab":
-        pairs = lookup(pairs, frequent.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}", spread_by=_PAIR)
-    expected = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    lift = F.col("together") * float(baskets.count()) / expected
+        item = f"item_{side}"
+        pairs = lookup(pairs, support.toDF(item, f"baskets_{side}"), item, spread_by=_PAIR)
+    lift = F.col("together") * float(all_baskets) / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return pairs.select(*_PAIR, "together", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
@@ -55,23 +56,20 @@ def _members(baskets: DataFrame) -> DataFrame:
     return baskets.select("basket", "size", F.explode("items").alias("item"))
 
 
-def _later_items() -> Column:
-    return F.slice("items", F.col("position") + 2, F.array_size("items"))
-
-
-def _count_pairs(small_baskets: DataFrame, offered: DataFrame) -> DataFrame:
-    """How often each pair occurs in the small baskets and among the offered members of the large ones."""
-
-    def partners(baskets: DataFrame) -> DataFrame:
-        firsts = baskets.select("basket", "items", F.posexplode("items").alias("position", "item_a"))
-        return firsts.select("basket", "item_a", _later_items().alias("partners"))
+def _count_pairs(small_baskets: DataFrame, offered: DataFrame, tile_size: int) -> DataFrame:
+    """How often each pair occurs in the small baskets and among the offered members of the large ones.
 
-    # No basket outgrows the invoice row it came from. Its pairs do, so they are formed by many tasks.
-    large_baskets = offered.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    spread = partners(large_baskets).repartition(shuffle_partitions(offered), "basket", "item_a")
+    A large basket is cut into tiles, and its pairs of tiles are dealt out over all tasks.
+    """
+    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size))
+    tiles = offered.groupBy("basket", tile).agg(F.collect_list("item"))
+    first, second = (tiles.toDF("basket", f"tile_{side}", f"items_{side}") for side in "ab")
+    dealt = first.join(second, "basket").repartition(shuffle_partitions(tiles), "basket", "tile_a", "tile_b")
     return (
-        stack([partners(small_baskets), spread])
-        .select("item_a", F.explode("partners").alias("item_b"))
+        stack([project(small_baskets, items_a="items", items_b="items"), dealt.select("items_a", "items_b")])
+        .select(F.explode("items_a").alias("item_a"), "items_b")
+        .select("item_a", F.explode("items_b").alias("item_b"))
+        .where("item_a < item_b")
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("together"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cuadre.frames import keep_where, project, stack, unchanged
 from cuadre.functions.coerce import field_total
-from cuadre.functions.money import CENT, agree, array_total, minus, or_zero, total
+from cuadre.functions.money import CENT, agree, minus, or_zero, total
 from cuadre.functions.rules import non_void
 from cuadre.functions.variant import read_elements
 from cuadre.model.children import BILL_PAYMENTS, CREDIT_NOTE_INVOICES, PAYMENT_BILLS

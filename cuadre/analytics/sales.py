@@ -12,17 +12,16 @@ from cuadre.model.children import ADJUSTMENT_LINES, CREDIT_NOTE_LINES, INVOICE_L
 from cuadre.model.relations import LOOKUPS
 from cuadre.operators.integrity import Tables, nullify_orphans
 from cuadre.operators.joins import lookup
-from cuadre.operators.silver import clean_quotes, with_silver_keys
+from cuadre.operators.silver import clean_quotes, keyed_as_silver, with_silver_keys
 from cuadre.operators.unnest import elements, unnest
 
 BILLED = "billed"
 
 
-def _repaired(rows: DataFrame, bronze: Tables, table: str, *columns: str) -> DataFrame:
-    """Null the orphans in just the key columns of silver ``table`` that a report groups by."""
-    links = [link for link in LOOKUPS if link.child == table and link.column in columns]
-    parents = {link.parent: with_silver_keys(bronze[link.parent], link.parent) for link in links}
-    return nullify_orphans(rows, links, parents)
+def _repaired(rows: DataFrame, bronze: Tables, table: str, key: list[str]) -> DataFrame:
+    """Null the orphans among the columns ``key`` of rows aggregated from silver ``table``."""
+    links = [link for link in LOOKUPS if link.child == table and link.column in key]
+    return nullify_orphans(rows, links, keyed_as_silver(bronze, (link.parent for link in links)), key)
 
 
 def invoice_line_facts(bronze: Tables) -> DataFrame:
@@ -97,36 +96,48 @@ def sales_rollup(bronze: Tables) -> DataFrame:
     """Non-void sales by month, seller and warehouse, with subtotals; ``depth`` counts the grouped columns."""
     table, client = "facturas_venta", "cliente_source_id"
     levels = ["month_start", "vendedor_source_id", "bodega_id"]
-    invoices = with_silver_keys(bronze[table], table).where(non_void()).withColumn("month_start", month_start())
-    # One row per client and cell first, so that the rollup multiplies these rather than the invoices.
+    # One row per client and cell first, so that the lookups and the rollup work on these, not on invoices.
     cells = (
-        _repaired(invoices, bronze, table, client, *levels)
+        with_silver_keys(bronze[table], table)
+        .where(non_void())
+        .withColumn("month_start", month_start())
         .groupBy(*levels, client)
         .agg(F.count("*").alias("invoices"), F.sum("total").alias("total"), F.sum("saldo").alias("saldo"))
     )
-    figures = cells.rollup(*levels).agg(
-        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.sum("invoices").alias("invoices"),
-        F.count_distinct(client).alias("clients"),
-        total("total").alias("amount"),
-        total("saldo").alias("balance"),
+    return (
+        _repaired(cells, bronze, table, [*levels, client])
+        .rollup(*levels)
+        .agg(
+            (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+            F.sum("invoices").alias("invoices"),
+            F.count_distinct(client).alias("clients"),
+            total("total").alias("amount"),
+            total("saldo").alias("balance"),
+        )
+        .select("depth", *levels, "invoices", "clients", "amount", "balance")
     )
-    return figures.select("depth", *levels, "invoices", "clients", "amount", "balance")
 
 
 def quote_conversion(bronze: Tables) -> DataFrame:
     """Per month and seller, how many quotes were billed, with values in home currency."""
-    quotes = _repaired(clean_quotes(bronze["cotizaciones"]), bronze, "cotizaciones", "vendedor_source_id")
-    won = F.col("estado") == BILLED
+    key, won = ["month_start", "vendedor_source_id"], F.col("estado") == BILLED
+    figures = {
+        "quotes": F.count("*"),
+        "billed": F.count_if(won),
+        "quoted_value": total("home_value"),
+        "billed_value": total("home_value", where=won),
+    }
+    cells = (
+        clean_quotes(bronze["cotizaciones"])
+        .withColumn("month_start", month_start())
+        .withColumn("home_value", times_to_cents(F.col("total"), F.col("tasa_cambio")))
+        .groupBy(*key)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
     return (
-        quotes.withColumn("home_value", times_to_cents(F.col("total"), F.col("tasa_cambio")))
-        .groupBy(month_start().alias("month_start"), "vendedor_source_id")
-        .agg(
-            F.count("*").alias("quotes"),
-            F.count_if(won).alias("billed"),
-            total("home_value").alias("quoted_value"),
-            total("home_value", where=won).alias("billed_value"),
-        )
+        _repaired(cells, bronze, "cotizaciones", key)
+        .groupBy(*key)
+        .agg(*(F.sum(name).alias(name) for name in figures))
         .withColumn("win_rate", F.col("billed") / F.col("quotes"))
     )
 

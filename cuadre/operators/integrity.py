@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.errors import IntegrityError
+from cuadre.frames import for_each_name, literal_table, project, stack_named, unchanged
 from cuadre.model.relations import PRIMARY_KEYS, Relation
-from cuadre.frames import for_each_name, literal_table, project, stack_named
 from cuadre.operators.joins import lookup
 
 Tables = Mapping[str, DataFrame]
@@ -129,22 +129,15 @@ def orphan_rows(rows: DataFrame, relation: Relation, parents: DataFrame) -> Data
 
 
 def nullify_orphans(
-    rows: DataFrame, lookups: Sequence[Relation], parents: Tables, count_as: str | None = None
+    rows: DataFrame, lookups: Sequence[Relation], parents: Tables, row_key: str | Sequence[str] = "source_id"
 ) -> DataFrame:
-    """Set the keys that name no parent to null, keeping every row.
-
-    ``count_as`` adds a column with the number of keys that each row lost.
-    """
-    joined, repaired, lost = rows, {}, F.lit(0)
+    """Set the keys that name no parent to null, keeping every row. ``row_key`` tells the rows apart."""
+    joined, repaired = rows, {}
     for relation in lookups:
-        found = f"_found_{relation.column}"
+        found = repaired[relation.column] = f"_found_{relation.column}"
         keys = _parent_keys(parents[relation.parent], relation).withColumn(found, F.col(relation.column))
-        joined = lookup(joined, keys, relation.column, spread_by="source_id")
-        repaired[relation.column] = found
-        if count_as:
-            lost += (F.isnotnull(relation.column) & F.isnull(found)).cast("int")
-    columns = {column: repaired.get(column, column) for column in rows.columns}
-    return project(joined, **columns, **({count_as: lost} if count_as else {})) if lookups else rows
+        joined = lookup(joined, keys, relation.column, spread_by=row_key)
+    return project(joined, **(unchanged(*rows.columns) | repaired)) if repaired else rows
 
 
 def repair_report(before: Tables, after: Tables, lookups: Sequence[Relation]) -> DataFrame:

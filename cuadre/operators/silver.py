@@ -3,12 +3,13 @@
 Amounts are copied, never recomputed, and keys are left as they are; ``integrity`` repairs them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.frames import project, unchanged
 from cuadre.functions import rules
 from cuadre.functions.coerce import number_only, spelled_boolean, to_number
 from cuadre.functions.money import or_zero
@@ -22,7 +23,6 @@ from cuadre.functions.variant import (
     read_object,
 )
 from cuadre.model.relations import silver_name
-from cuadre.frames import project, unchanged
 
 
 def _silver(bronze: DataFrame, /, **columns: Column | str) -> DataFrame:
@@ -229,3 +229,8 @@ CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 def with_silver_keys(bronze: DataFrame, table: str) -> DataFrame:
     """A bronze table with its key columns under their silver names, for checks that need no cleaning."""
     return bronze.toDF(*(silver_name(table, column) for column in bronze.columns))
+
+
+def keyed_as_silver(bronze: Mapping[str, DataFrame], tables: Iterable[str]) -> dict[str, DataFrame]:
+    """``with_silver_keys`` for several tables."""
+    return {table: with_silver_keys(bronze[table], table) for table in set(tables)}

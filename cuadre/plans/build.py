@@ -15,7 +15,7 @@ from cuadre.model.relations import CHILD_LINKS, LOOKUPS, TAX_LINKS, Relation
 from cuadre.operators import integrity
 from cuadre.operators.bronze import nested_columns
 from cuadre.operators.integrity import Tables
-from cuadre.operators.silver import CLEANERS, with_silver_keys
+from cuadre.operators.silver import CLEANERS, keyed_as_silver
 from cuadre.operators.unnest import line_faults, unnest
 from cuadre.session import concurrently, side_by_side
 from cuadre.sources.warehouse import Layer, Warehouse
@@ -30,7 +30,7 @@ def silver_table(bronze: Tables, name: str, lookups: Sequence[Relation] = ()) ->
     if name in _UNNESTED:
         return unnest(bronze[_UNNESTED[name].parent], _UNNESTED[name])
     own = [lookup for lookup in lookups if lookup.child == name]
-    parents = {lookup.parent: with_silver_keys(bronze[lookup.parent], lookup.parent) for lookup in own}
+    parents = keyed_as_silver(bronze, (lookup.parent for lookup in own))
     return integrity.nullify_orphans(CLEANERS[name](bronze[name]), own, parents)
 
 

@@ -12,7 +12,7 @@ from cuadre.model.children import CHILD_TABLES, TAX_TABLES
 from cuadre.model.entities import CLEANED
 from cuadre.model.relations import LOOKUPS, PRIMARY_KEYS, RELATIONS
 from cuadre.operators.integrity import by_child, repair_report
-from cuadre.operators.silver import with_silver_keys
+from cuadre.operators.silver import keyed_as_silver
 from cuadre.operators.sync import FULL, INCREMENTAL
 from cuadre.plans import build, load
 from cuadre.session import side_by_side
@@ -105,5 +105,5 @@ def _validate_and_report(warehouse: Warehouse) -> None:
 
 
 def _nulled_keys(warehouse: Warehouse) -> dict[str, int]:
-    unrepaired = {table: with_silver_keys(warehouse.bronze[table], table) for table in by_child(LOOKUPS)}
+    unrepaired = keyed_as_silver(warehouse.bronze, by_child(LOOKUPS))
     return dict(repair_report(unrepaired, warehouse.silver, LOOKUPS).groupBy("child").sum("nulled").collect())

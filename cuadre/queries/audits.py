@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.analytics import audits, contacts, reconciliation, summaries, tax
 from cuadre.model.entities import BY_TABLE
-from cuadre.model.relations import LOOKUPS, PRIMARY_KEYS
+from cuadre.model.relations import PRIMARY_KEYS
 from cuadre.operators.bronze import landed_rows
-from cuadre.operators.integrity import by_child, nullify_orphans
-from cuadre.operators.silver import clean_payments, with_silver_keys
 from cuadre.plans.build import silver_table
 from cuadre.session import concurrently
 from cuadre.sources.export import Export
 
 
+def _silver_layer(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    export = Export(spark, data_dir)
+    return concurrently(spark, lambda name: silver_table(export, name), PRIMARY_KEYS)
+
+
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each of the 25 lookups point at a missing parent."""
     return audits.orphan_audit(Export(spark, data_dir))
@@ -20,10 +23,8 @@ def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nullify_payment_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of each payment as a repair would leave them, and how many it would null."""
-    export, lookups = Export(spark, data_dir), by_child(LOOKUPS)["pagos"]
-    parents = {link.parent: with_silver_keys(export[link.parent], link.parent) for link in lookups}
-    repaired = nullify_orphans(clean_payments(export["pagos"]), lookups, parents, count_as="nulled_keys")
-    keys = [link.column for link in lookups]
+    repaired = audits.repair_preview(Export(spark, data_dir), "pagos")
+    keys = ["contacto_source_id", "cuenta_bancaria_id", "centro_costo_id"]
     return repaired.select("source_id", *keys, "plantilla_numeracion_id", "monto", "nulled_keys")
 
 
@@ -57,14 +58,12 @@ def silver_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, key violations and leftover JSON columns of each of the 33 silver tables, and their total."""
-    export = Export(spark, data_dir)
-    return summaries.table_audit(concurrently(spark, lambda name: silver_table(export, name), PRIMARY_KEYS))
+    return summaries.table_audit(_silver_layer(spark, data_dir))
 
 
 def relation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 41 relations of the silver layer before repair, with their linked, null and orphan rows."""
-    export = Export(spark, data_dir)
-    return audits.relation_audit(concurrently(spark, lambda name: silver_table(export, name), PRIMARY_KEYS))
+    return audits.relation_audit(_silver_layer(spark, data_dir))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

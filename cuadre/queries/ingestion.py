@@ -113,7 +113,8 @@ def upsert_facturas_venta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed invoices into bronze; returns the table's scalar columns and line counts."""
     export, warehouse = trial_warehouse(spark, data_dir)
     invoices = BY_NAME["invoices"]
-    merged = load.upsert_rows(warehouse.bronze, invoices.table, landed_rows(export.responses, invoices))
+    load.load_entities(warehouse, export.responses, [invoices])
+    merged = warehouse.bronze[invoices.table]
     *scalars, loaded_at = drop_nested(merged).columns
     return merged.select(*scalars, array_length("items").alias("num_items"), loaded_at)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cuadre.analytics.summaries import totals_by
-from cuadre.frames import empty_table, project, unchanged, upsert
+from cuadre.frames import empty_table, project, upsert
 from cuadre.functions.variant import json_text
 from cuadre.model.entities import BY_NAME, BY_TABLE
 from cuadre.model.relations import BRONZE_LOOKUPS

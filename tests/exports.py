@@ -197,7 +197,8 @@ class Awkward:
     def listing(self, entity, run_id, mode):
         sizes = self.one([[6], [6], [0], [30, 4], [30], [3, 2], [30, 30, 1]] if entity in TRANSACTIONAL else [[3]])
         for index, size in enumerate(sizes):
-            page = response(entity.name, self.page(entity, size), run_id, 30 * index, mode, self.one([200], [503], 0.04))
+            body, status = self.page(entity, size), self.one([200], [503], 0.04)
+            page = response(entity.name, body, run_id, 30 * index, mode, status)
             page["fetched_at"] += timedelta(days=self.one([0], [-9, 9]))
             yield from [page] * self.one([1], [0, 2, 3], 0.2)
 

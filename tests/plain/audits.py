@@ -114,7 +114,8 @@ def relation_audit(data):
 
 
 def credit_note_reconciliation(data):
-    links = [(note, it) for note in live(data["notas_credito"]) for it in elements(parse(note["facturas_relacionadas"]))]
+    notes = live(data["notas_credito"])
+    links = [(note, link) for note in notes for link in elements(parse(note["facturas_relacionadas"]))]
     invoices = data.by_id("facturas_venta")
     for key, applied in grouped(links, lambda link: named_id(link[1])).items():
         status, client, total = pick(invoices.get(key, {}), "estado cliente_id total")
@@ -131,7 +132,7 @@ def credit_note_reconciliation(data):
 
 def quality_summary(data):
     contacts = data["contactos"]
-    typed = [row for row in contacts if re.search("[0-9]", "".join(filter(None, pick(row, "telefono_principal celular"))))]
+    typed = [row for row in contacts if re.search("[0-9]", f"{row['telefono_principal']} {row['celular']}")]
     counts = {
         ("contactos", "clientes"): sum(bool(is_a(row, "client")) for row in contacts),
         ("contactos", "proveedores"): sum(bool(is_a(row, "provider")) for row in contacts),
@@ -171,7 +172,8 @@ def bill_payment_reconciliation(data):
 
 def duplicate_payments(data):
     usable = [row for row in live(data["pagos"]) if None not in pick(row, "cliente_id tipo fecha monto")]
-    for rows in grouped((row for row in usable if row["monto"] > 0), lambda row: pick(row, "cliente_id tipo monto")).values():
+    usable = [row for row in usable if row["monto"] > 0]
+    for rows in grouped(usable, lambda row: pick(row, "cliente_id tipo monto")).values():
         chains = []
         for row in sorted(rows, key=lambda row: pick(row, "fecha id")):
             if not chains or (row["fecha"] - chains[-1][-1]["fecha"]).days > 3:
@@ -179,7 +181,8 @@ def duplicate_payments(data):
             chains[-1].append(row)
         for first, *rest in chains:
             for row in rest:
-                yield *pick(row, "id cliente_id fecha monto"), first["id"], (row["fecha"] - first["fecha"]).days, len(rest) + 1
+                days_after = (row["fecha"] - first["fecha"]).days
+                yield *pick(row, "id cliente_id fecha monto"), first["id"], days_after, len(rest) + 1
 
 
 def fiscal_number_audit(data):

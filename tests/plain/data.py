@@ -73,7 +73,13 @@ def _listing(pages):
     status = next((fault for fault, found in faults.items() if found), "ok")
     accepted = [record for page in kept for record in page.delivered] if status == "ok" else []
     return SimpleNamespace(
-        run_id=pages[0].run_id, entity=pages[0].entity, pages=pages, end=end, kept=kept, status=status, accepted=accepted
+        run_id=pages[0].run_id,
+        entity=pages[0].entity,
+        pages=pages,
+        end=end,
+        kept=kept,
+        status=status,
+        accepted=accepted,
     )
 
 

@@ -96,7 +96,8 @@ def flatten_purchase_lines(data):
         for *key, line in child_rows(data, name):
             billed = _numbers(line, "subtotal taxAmount") if name.startswith("facturas") else (None, None)
             head = integer_id(line), filled(line, "name"), *_numbers(line, "quantity price")
-            yield name, *key, *head, _percentage(line, number), *billed, number(line, "total"), filled(line, "observations")
+            tail = number(line, "total"), filled(line, "observations")
+            yield name, *key, *head, _percentage(line, number), *billed, *tail
 
 
 def flatten_applied_payments(data):

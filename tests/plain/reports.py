@@ -83,14 +83,17 @@ def business_kpis(data):
 
 
 def invoice_line_facts(data):
-    contacts, users, products, categories = map(data.by_id, ("contactos", "usuarios", "productos", "categorias_productos"))
+    contacts, users = data.by_id("contactos"), data.by_id("usuarios")
+    products, categories = data.by_id("productos"), data.by_id("categorias_productos")
     for row in live(data["facturas_venta"]):
         for position, line in enumerate(_items(row), 1):
             product = products.get(named_id(line), {})
             people = contacts.get(row["cliente_id"], {}), users.get(row["vendedor_id"], {})
-            names = [trim(it.get("nombre")) for it in (*people, product, categories.get(product.get("categoria_id"), {}))]
+            category = categories.get(product.get("categoria_id"), {})
+            names = [trim(it.get("nombre")) for it in (*people, product, category)]
             quantity, total = number(line, "quantity"), number(line, "total")
-            tax, unit_cost = add(number(it, "amount") for it in elements(line, "tax")), number(parse(product.get("inventario")), "unitCost")
+            tax = add(number(it, "amount") for it in elements(line, "tax"))
+            unit_cost = number(parse(product.get("inventario")), "unitCost")
             cost = None if None in (quantity, unit_cost) else cents(quantity * unit_cost)
             margin = None if None in (total, cost) else total - tax - cost
             yield row["id"], position, row["fecha"], *names, quantity, total, tax, cost, margin
@@ -126,14 +129,16 @@ def sales_rollup(data):
 
 def quote_conversion(data):
     seller = linker(data["usuarios"])
-    for key, rows in grouped(data["cotizaciones"], lambda row: (month(row["fecha"]), seller(row["vendedor_id"]))).items():
+    groups = grouped(data["cotizaciones"], lambda row: (month(row["fecha"]), seller(row["vendedor_id"])))
+    for key, rows in groups.items():
         billed = [row for row in rows if row["estado"] == "billed"]
         values = (add(cents((row["total"] or 0) * exchange_rate(row)) for row in some) for some in (rows, billed))
         yield *key, len(rows), len(billed), *values, len(billed) / len(rows)
 
 
 def quote_invoice_match(data):
-    invoices = grouped((row for row in live(data["facturas_venta"]) if row["fecha"]), lambda row: pick(row, "cliente_id total"))
+    dated = [row for row in live(data["facturas_venta"]) if row["fecha"]]
+    invoices = grouped(dated, lambda row: pick(row, "cliente_id total"))
     for quote in data["cotizaciones"]:
         if quote["estado"] == "billed":
             alike = [] if None in pick(quote, "cliente_id total fecha") else invoices[pick(quote, "cliente_id total")]
@@ -170,10 +175,12 @@ def stock_movements(data):
 
 
 def kit_explosion(data):
-    parts = [(kit, text(part, "item.id"), number(part, "quantity")) for kit, _, part in child_rows(data, "productos_subitems")]
+    listed = child_rows(data, "productos_subitems")
+    parts = [(kit, text(part, "item.id"), number(part, "quantity")) for kit, _, part in listed]
     links = dict(grouped((part for part in parts if part[1] is not None), lambda part: part[0]))
     done = {}
-    while ready := [kit for kit in links.keys() - done.keys() if all(it[1] in done or it[1] not in links for it in links[kit])]:
+    needs = {kit: {part[1] for part in links[kit]} & links.keys() for kit in links}
+    while ready := [kit for kit in links if kit not in done and needs[kit] <= done.keys()]:
         for kit in ready:
             done[kit] = {}
             for _, part, weight in links[kit]:
@@ -228,7 +235,8 @@ def supplier_statement(data):
 
 def supplier_tax_summary(data):
     suppliers = {row["id"]: (trim(row["nombre"]), rnc(row)) for row in data["contactos"]}
-    for key, bills in grouped(live(data["facturas_compra"]), lambda row: (month(row["fecha"]), row["proveedor_id"])).items():
+    groups = grouped(live(data["facturas_compra"]), lambda row: (month(row["fecha"]), row["proveedor_id"]))
+    for key, bills in groups.items():
         lines = [line for bill in bills for line in elements(parse(bill["compras"]), "categories")]
         vat = [tax for line in lines for tax in elements(line, "tax") if text(tax, "type") == "ITBIS"]
         withheld = [held for bill in bills for held in elements(parse(bill["retenciones"]))]
@@ -278,4 +286,5 @@ def bill_withholdings(data):
         for position, held in enumerate(elements(parse(row["retenciones"])), 1):
             kind = catalog.get(text(held, "id"), {})
             described = trim(kind.get("nombre")), *pick(kind, "tipo tipo_retencion_606 porcentaje")
-            yield row["id"], position, *pick(row, "proveedor_id fecha"), text(held, "id"), number(held, "amount"), *described
+            bill = row["id"], position, *pick(row, "proveedor_id fecha")
+            yield *bill, text(held, "id"), number(held, "amount"), *described

@@ -43,4 +43,5 @@ def stream_orphan_watch(data):
             contact = row.get("cliente_id", row.get("proveedor_id"))
             if contact is not None and contact not in stored:
                 landed = min((record.page.fetched_at for record in landings[contact]), default=None)
-                yield BY_TABLE[table].name, key, contact, row["sincronizado_en"], landed, "resolved" if landed else "orphan"
+                state = "resolved" if landed else "orphan"
+                yield BY_TABLE[table].name, key, contact, row["sincronizado_en"], landed, state

@@ -57,7 +57,8 @@ def test_quantiles_are_stored_amounts_of_nearly_the_right_rank(spark, data):
         amounts = sorted(amount for _, amount in groups[key])
         assert (documents, least, greatest) == (len(amounts), amounts[0], amounts[-1])
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            first, last, slack = bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate), documents / 1000 + 1
+            first, last = bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate)
+            slack = documents / 1000 + 1
             assert first <= last and first - slack <= share * documents <= last + slack
 
 
@@ -91,7 +92,8 @@ def test_every_newer_document_gets_a_usable_score(spark, awkward_dir):
 
     quotes = rows_of(predictions.quote_win_model(spark, awkward_dir))
     outcomes = {"billed": True, "unbilled": False}
-    assert_same_rows([row[:2] for row in quotes], [(it["id"], outcomes.get(it["estado"])) for it in newer("cotizaciones")])
+    expected = [(it["id"], outcomes.get(it["estado"])) for it in newer("cotizaciones")]
+    assert_same_rows([row[:2] for row in quotes], expected)
     assert all(0 <= row[2] <= 1 for row in quotes)
 
     invoices = rows_of(predictions.days_to_pay_model(spark, awkward_dir))
@@ -102,14 +104,15 @@ def test_every_newer_document_gets_a_usable_score(spark, awkward_dir):
 @pytest.mark.parametrize(
     ("model", "table", "outcome"),
     [
-        (win_probabilities, "cotizaciones", ["estado", "datos_originales"]),
-        (predict_days_to_pay, "facturas_venta", ["estado", "datos_originales", "pagos_aplicados", "total_pagado", "saldo"]),
+        (win_probabilities, "cotizaciones", []),
+        (predict_days_to_pay, "facturas_venta", ["pagos_aplicados", "total_pagado", "saldo"]),
     ],
 )
 def test_scores_do_not_depend_on_the_outcome_of_scored_rows(spark, sample_dir, model, table, outcome):
     documents = Export(spark, sample_dir)[table]
     history, newer = documents.where("year(fecha) < 2025"), documents.where("year(fecha) >= 2025")
-    blinded = newer.withColumns({name: F.lit(None).cast(newer.schema[name].dataType) for name in outcome})
+    hidden = ["estado", "datos_originales", *outcome]
+    blinded = newer.withColumns({name: F.lit(None).cast(newer.schema[name].dataType) for name in hidden})
     seeing, blind = ({row[0]: row[2] for row in rows_of(model(history, rows))} for rows in (newer, blinded))
     assert blind == pytest.approx(seeing)
 
@@ -119,7 +122,8 @@ def test_category_model_ignores_case_padding_and_held_out_labels(spark, tmp_path
         return stored("productos", {"id": key, "name": name, "itemCategory": {"id": category}})
 
     products = [product(1, "Silla", "a"), product(2, "Silla azul", "a"), product(3, "Lámpara azul", "b")]
-    products += [product(5, "\t LÁMPARA ", "a"), product(10, "Mesa", "b"), product(7, "Mesa", "gone"), product(8, " ", None)]
+    products += [product(5, "\t LÁMPARA ", "a"), product(10, "Mesa", "b")]
+    products += [product(7, "Mesa", "gone"), product(8, " ", None)]
     categories = [stored("categorias_productos", {"id": key}) for key in "ab"]
     path = write_export(tmp_path, productos=products, categorias_productos=categories)
     assert_same_rows(

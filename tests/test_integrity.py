@@ -87,7 +87,8 @@ def test_deleting_again_affects_nothing_and_bronze_keeps_the_rows(spark, open_wa
     silver, ids = warehouse.silver, literal_table(spark, [("1",), ("1",), ("3",)], "source_id string")
     build.write_silver(warehouse, ["contactos", "pagos"])
 
-    assert_same_rows(delete_rows(silver, "contactos", ids), [("contactos", "1", "deleted", "1"), ("pagos", "1", "nulled", "1")])
+    affected = delete_rows(silver, "contactos", ids)
+    assert_same_rows(affected, [("contactos", "1", "deleted", "1"), ("pagos", "1", "nulled", "1")])
     assert delete_rows(silver, "contactos", ids).isEmpty()
     assert_same_rows(silver["pagos"].select("source_id", "contacto_source_id"), [("1", None), ("2", "2"), ("3", "3")])
     assert (silver["contactos"].count(), warehouse.bronze["contactos"].count()) == (1, 2)

@@ -33,7 +33,9 @@ def test_each_array_is_parsed_once(export):
     assert {parses(silver_table(export, table.name)) for table in CHILD_TABLES + TAX_TABLES} == {1}
 
 
-@pytest.mark.parametrize("operator", [pages.delivered_records, pages.delivered_ids, pages.page_summaries, pages.page_sizes])
+@pytest.mark.parametrize(
+    "operator", [pages.delivered_records, pages.delivered_ids, pages.page_summaries, pages.page_sizes]
+)
 def test_each_body_is_parsed_once(export, operator):
     assert parses(operator(pages.select_pages(export.responses))) == 1
 

@@ -74,13 +74,13 @@ def test_running_totals_equal_a_window(spark):
     assert_same_rows(running_totals(facts, ["key"], [F.desc("id")], "position", {"so_far": "amount"}), expected)
 
 
-@pytest.mark.parametrize(("min_together", "small_basket"), [(3, 0), (3, 6), (2, 6), (1, 6)])
-def test_large_baskets_count_in_full(export_of, draw, min_together, small_basket):
+@pytest.mark.parametrize(("min_together", "tile_size"), [(3, 1), (3, 6), (2, 6), (1, 6)])
+def test_large_baskets_count_in_full(export_of, draw, min_together, tile_size):
     sizes = [draw.choice([1, 2, 3, 5, 8, 13]) for _ in range(60)] + [40, 40, 35]
     baskets = [[{"id": item} for item in draw.sample(range(40), size)] for size in sizes]
     export, data = export_of("facturas_venta", [{"id": key, "items": items} for key, items in enumerate(baskets)])
     assert_same_rows(
-        bought_together(export["facturas_venta"], min_together, small_basket),
+        bought_together(export["facturas_venta"], min_together, tile_size),
         reports.products_bought_together(data, min_together),
     )
 
@@ -132,7 +132,11 @@ def test_history_runs_across_blocks(export_of, draw):
     ]
     export, data = export_of("facturas_venta", [{"id": 1, "status": "a"}, {"id": 3}], responses + responses[::3])
     history = version_history(
-        export["facturas_venta"], accepted_records(export.responses), BY_NAME["invoices"], ["estado", "total", "saldo"], 30
+        export["facturas_venta"],
+        accepted_records(export.responses),
+        BY_NAME["invoices"],
+        ["estado", "total", "saldo"],
+        block_offsets=30,
     )
     assert_same_rows(history, ingestion.invoice_status_history(data))
 
@@ -147,7 +151,8 @@ def test_fiscal_gaps_run_across_spans(export_of, draw):
 def test_duplicate_payments_of_one_busy_contact(export_of, draw):
     days = [date(2025, 1, 1) + timedelta(draw.randrange(200)) for _ in range(100)]
     payments = [
-        {"id": key, "client": {"id": 1}, "type": "in", "amount": 5, "date": day.isoformat()} for key, day in enumerate(days)
+        {"id": key, "client": {"id": 1}, "type": "in", "amount": 5, "date": day.isoformat()}
+        for key, day in enumerate(days)
     ]
     export, data = export_of("pagos", payments)
     assert_same_rows(duplicate_payments(export["pagos"]), audits.duplicate_payments(data))

@@ -37,7 +37,8 @@ def test_late_and_repeated_pages_change_no_bronze_row(open_warehouse, deliver):
 
     deliver(tables.sync_bronze, warehouse, newer, broken, response("payments", [{"id": 1, "status": "older"}]))
     assert warehouse.bronze.versions("pagos") == written
-    assert_same_rows(warehouse.bronze["pagos"].select("id", "estado", "fecha"), [("1", "newer", None), ("2", "stored", None)])
+    payments = warehouse.bronze["pagos"].select("id", "estado", "fecha")
+    assert_same_rows(payments, [("1", "newer", None), ("2", "stored", None)])
     assert_same_rows(warehouse.control[tables.UNREADABLE_PAGES].select("body"), [("502 Bad Gateway",)])
 
 
