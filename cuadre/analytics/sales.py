@@ -11,9 +11,10 @@ from cuadre.functions.variant import read_json
 from cuadre.model.children import ADJUSTMENT_LINES, CREDIT_NOTE_LINES, INVOICE_LINES
 from cuadre.model.relations import LOOKUPS
 from cuadre.operators.integrity import Tables, nullify_orphans
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import enrich, fits_broadcast, lookup
 from cuadre.operators.silver import clean_quotes, keyed_as_silver, with_silver_keys
 from cuadre.operators.unnest import elements, unnest
+from cuadre.sources.scratch import materialize
 
 BILLED = "billed"
 
@@ -45,15 +46,18 @@ def invoice_line_facts(bronze: Tables) -> DataFrame:
         categoria_id="categoria_id",
         unit_cost=to_number("unit_cost"),
     )
-    for dimension in (
+    dimensions = [
         project(bronze["contactos"], cliente_id="id", cliente=name),
         project(bronze["usuarios"], vendedor_id="id", vendedor=name),
         products,
         project(bronze["categorias_productos"], categoria_id="id", categoria=name),
-    ):
-        lines = lookup(lines, dimension, dimension.columns[0], spread_by=["factura_source_id", "linea"])
+    ]
+    if not all(map(fits_broadcast, dimensions)):
+        # Salting counts the keys of the lines first, which must not mean parsing the invoices again.
+        lines = materialize(lines)
     return (
-        lines.withColumn("costo", times_to_cents(F.col("cantidad"), F.col("unit_cost")))
+        enrich(lines, dimensions, spread_by=["factura_source_id", "linea"])
+        .withColumn("costo", times_to_cents(F.col("cantidad"), F.col("unit_cost")))
         .withColumn("margen", minus(F.col("total"), F.col("impuesto"), F.col("costo")))
         .select(
             *("factura_source_id", "linea", "fecha", "cliente", "vendedor", "producto", "categoria"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cuadre.frames import project, unchanged
 from cuadre.functions.money import or_zero
 from cuadre.functions.rules import non_void
-from cuadre.operators.joins import lookup, measured
+from cuadre.operators.joins import enrich, measured
 from cuadre.operators.ordered import running_totals
 
 # A group's own habits count as much as those of the broader group once it has this many payments.
@@ -18,8 +18,7 @@ NORMAL_IQR = 1.349
 # Payments from this score on are flagged.
 UNUSUAL_SCORE = 3.0
 
-# The groups whose usual amount is learned, broadest first. Each is split by direction.
-_LEVELS = ("direction", "account", "contact")
+_CONTACT, _ACCOUNT = "contacto_source_id", "cuenta_bancaria_id"
 
 
 def rank_payments(payments: DataFrame, contacts: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -34,63 +33,54 @@ def rank_payments(payments: DataFrame, contacts: DataFrame, accounts: DataFrame)
         payments.where(non_void() & F.isnotnull("monto")),
         source_id="id",
         contacto_source_id="cliente_id",
-        **unchanged("cuenta_bancaria_id", "tipo", "fecha", "monto"),
+        **unchanged(_ACCOUNT, "tipo", "fecha", "monto"),
         size=F.log1p(F.abs("monto")),
+        # A struct, so that payments without a direction find their group too.
         direction=F.struct("tipo"),
-        account=F.struct("tipo", "cuenta_bancaria_id"),
-        contact=F.struct("tipo", "cliente_id"),
     )
-    judged = _with_account_habits(_with_usual_amounts(observed), observed)
-    amount_surprise = (F.col("size") - F.col("center")) / F.greatest("spread", F.lit(MIN_SPREAD))
+    uses = observed.dropna(subset=[_CONTACT, _ACCOUNT]).groupBy(_CONTACT, _ACCOUNT).agg(F.count("*").alias("uses"))
+    learned = [
+        measured(_usual_amounts(observed, "overall")),
+        measured(_usual_amounts(observed, "of_account", _ACCOUNT)),
+        _usual_amounts(observed, "of_contact", _CONTACT),
+        uses,
+        uses.groupBy(_CONTACT).agg(F.max("uses").alias("most_uses")),
+        project(contacts, contacto_source_id="id", contacto=F.trim("nombre")),
+        project(accounts, cuenta_bancaria_id="id", cuenta_bancaria=F.trim("nombre")),
+    ]
+
+    amount_surprise = (F.col("size") - _blended("center")) / F.greatest(_blended("spread"), F.lit(MIN_SPREAD))
     # A likelihood ratio r is as surprising as a normal deviate of sqrt(2 ln r).
-    account_surprise = F.sqrt(2 * F.log((F.col("most_uses") + HALF_WEIGHT_AT) / (F.col("uses") + HALF_WEIGHT_AT)))
+    rarity = (F.col("most_uses") + HALF_WEIGHT_AT) / (F.col("uses") + HALF_WEIGHT_AT)
+    account_surprise = or_zero(F.sqrt(2 * F.log(rarity)))
+    score = F.round(F.hypot(amount_surprise, account_surprise), 4)
     scored = project(
-        judged,
-        **unchanged("source_id", "contacto_source_id", "cuenta_bancaria_id", "tipo", "fecha", "monto"),
-        usual_amount=F.round(F.expm1("center"), 2),
-        score=F.round(F.hypot(amount_surprise, account_surprise), 4),
+        enrich(observed, learned, spread_by="source_id"),
+        **unchanged("source_id", _CONTACT, "contacto", _ACCOUNT, "cuenta_bancaria", "tipo", "fecha", "monto"),
+        usual_amount=F.round(F.expm1(_blended("center")), 2),
+        score=score,
+        unusual=score >= UNUSUAL_SCORE,
         reason=F.when(account_surprise > F.abs(amount_surprise), "rare_account")
         .when(amount_surprise < 0, "low_amount")
         .otherwise("high_amount"),
     )
-    ranked = running_totals(scored, [], [F.desc("score"), "source_id"], "review_rank")
-    for names in (
-        project(contacts, contacto_source_id="id", contacto=F.trim("nombre")),
-        project(accounts, cuenta_bancaria_id="id", cuenta_bancaria=F.trim("nombre")),
-    ):
-        ranked = lookup(ranked, names, names.columns[0], spread_by="source_id")
-    return ranked.withColumn("unusual", F.col("score") >= UNUSUAL_SCORE).select(
-        *scored.columns, "unusual", "review_rank", "contacto", "cuenta_bancaria"
-    )
-
-
-def _with_usual_amounts(observed: DataFrame) -> DataFrame:
-    """Add the ``center`` and ``spread`` of log amounts, blended from the broadest level to the contact."""
-    rows = observed
-    for level in _LEVELS:
-        quartiles = F.percentile_approx("size", [0.25, 0.5, 0.75])
-        habits = observed.groupBy(level).agg(
-            (F.count("*") / (F.count("*") + HALF_WEIGHT_AT)).alias("weight"),
-            quartiles[1].alias("own_center"),
-            ((quartiles[2] - quartiles[0]) / NORMAL_IQR).alias("own_spread"),
-        )
-        blended = {name: _blend(name, broadest=rows is observed) for name in ("center", "spread")}
-        joined = lookup(rows, measured(habits), level, spread_by="source_id")
-        rows = joined.withColumns(blended).drop(*habits.columns[1:])
-    return rows
+    return running_totals(scored, [], [F.desc("score"), "source_id"], "review_rank")
 
 
-def _blend(name: str, broadest: bool) -> Column:
-    own, weight = F.col(f"own_{name}"), F.col("weight")
-    return own if broadest else weight * own + (1 - weight) * F.col(name)
+def _usual_amounts(observed: DataFrame, name: str, *group: str) -> DataFrame:
+    """Per direction and ``group``, a struct of the center and spread of log amounts and the trust in them."""
+    quartiles = F.percentile_approx("size", [0.25, 0.5, 0.75])
+    habits = F.struct(
+        quartiles[1].alias("center"),
+        ((quartiles[2] - quartiles[0]) / NORMAL_IQR).alias("spread"),
+        (F.count("*") / (F.count("*") + HALF_WEIGHT_AT)).alias("weight"),
+    )
+    return observed.groupBy("direction", *group).agg(habits.alias(name))
 
 
-def _with_account_habits(rows: DataFrame, observed: DataFrame) -> DataFrame:
-    """Add how often the contact ``uses`` this account and their favourite; 0 if either is unknown."""
-    pair = ["contacto_source_id", "cuenta_bancaria_id"]
-    uses = observed.dropna(subset=pair).groupBy(*pair).agg(F.count("*").alias("uses"))
-    favourites = uses.groupBy(pair[0]).agg(F.max("uses").alias("most_uses"))
-    joined = lookup(lookup(rows, uses, pair, spread_by="source_id"), favourites, pair[0], spread_by="source_id")
-    return joined.withColumns(
-        {"uses": or_zero("uses"), "most_uses": or_zero(F.when(F.isnotnull("uses"), F.col("most_uses")))}
-    )
+def _blended(figure: str) -> Column:
+    """The overall figure, pulled towards that of the account and then of the contact, where they are known."""
+    blend = F.col("overall")[figure]
+    for level in (F.col("of_account"), F.col("of_contact")):
+        blend += or_zero(level["weight"] * (level[figure] - blend))
+    return blend

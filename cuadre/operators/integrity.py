@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cuadre.errors import IntegrityError
 from cuadre.frames import for_each_name, literal_table, project, stack_named, unchanged
 from cuadre.model.relations import PRIMARY_KEYS, Relation
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import enrich, lookup
 
 Tables = Mapping[str, DataFrame]
 
@@ -132,12 +132,13 @@ def nullify_orphans(
     rows: DataFrame, lookups: Sequence[Relation], parents: Tables, row_key: str | Sequence[str] = "source_id"
 ) -> DataFrame:
     """Set the keys that name no parent to null, keeping every row. ``row_key`` tells the rows apart."""
-    joined, repaired = rows, {}
-    for relation in lookups:
-        found = repaired[relation.column] = f"_found_{relation.column}"
-        keys = _parent_keys(parents[relation.parent], relation).withColumn(found, F.col(relation.column))
-        joined = lookup(joined, keys, relation.column, spread_by=row_key)
-    return project(joined, **(unchanged(*rows.columns) | repaired)) if repaired else rows
+    if not lookups:
+        return rows
+    found = {link.column: f"_found_{link.column}" for link in lookups}
+    known = [
+        _parent_keys(parents[link.parent], link).withColumn(found[link.column], F.col(link.column)) for link in lookups
+    ]
+    return project(enrich(rows, known, spread_by=row_key), **(unchanged(*rows.columns) | found))
 
 
 def repair_report(before: Tables, after: Tables, lookups: Sequence[Relation]) -> DataFrame:

@@ -46,13 +46,20 @@ def lookup(
     their dimension rows are copied, once per slice. The salt depends on row content alone, so a
     retried task sends each row where it went before.
     """
-    on = _as_list(on)
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), on, how)
-    slices = _slices_per_key(facts, on)
-    salted = facts.withColumn(_SALT, F.pmod(F.xxhash64(*_as_list(spread_by)), slices))
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+    return _join(facts, dimension, _as_list(on), how, _as_list(spread_by), counted=facts)
+
+
+def enrich(facts: DataFrame, dimensions: Sequence[DataFrame], *, spread_by: str | Sequence[str]) -> DataFrame:
+    """Left ``lookup`` of several dimensions in turn, each on the columns it shares with the rows so far.
+
+    Hot keys are counted on ``facts`` itself where it has the key, so no join is run just for counting.
+    """
+    rows = facts
+    for dimension in dimensions:
+        on = [column for column in dimension.columns if column in rows.columns]
+        counted = facts if set(on) <= set(facts.columns) else rows
+        rows = _join(rows, dimension, on, "left", _as_list(spread_by), counted)
+    return rows
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -60,6 +67,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _join(
+    facts: DataFrame, dimension: DataFrame, on: list[str], how: str, spread_by: list[str], counted: DataFrame
+) -> DataFrame:
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), on, how)
+    slices = _slices_per_key(counted, on)
+    salted = facts.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), slices))
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+
+
 def _slices_per_key(facts: DataFrame, on: list[str]) -> Column:
     """Into how many slices the facts with a row's key are cut: 1 for all but the hot keys."""
     digest = F.xxhash64(*on)

@@ -20,6 +20,11 @@ from cuadre.operators.unnest import line_faults, unnest
 from cuadre.session import concurrently, side_by_side
 from cuadre.sources.warehouse import Layer, Warehouse
 
+REPAIR_REPORT_SCHEMA = (
+    "child string, fk_column string, parent string, constraint_name string, "
+    "nulled bigint, linked bigint, already_null bigint, skipped_because string"
+)
+
 _UNNESTED = {table.name: table for table in (*CHILD_TABLES, *TAX_TABLES)}
 
 log = logging.getLogger(__name__)
@@ -134,24 +139,22 @@ def repair_relations(tables: Tables, silver: Layer, lookups: Sequence[Relation]
     obstacles = {lookup: reason for lookup in lookups if (reason := _obstacle(before, lookup))}
     for lookup, reason in obstacles.items():
         log.warning("Skipping %s: %s", lookup.name, reason)
-    reports = [
-        literal_table(
-            silver.spark,
-            [(link.child, link.column, link.parent, link.name, reason) for link, reason in obstacles.items()],
-            "child string, fk_column string, parent string, constraint_name string, skipped_because string",
-        )
-    ]
+    skipped = literal_table(
+        silver.spark,
+        [(link.child, link.column, link.parent, link.name, None, None, None, why) for link, why in obstacles.items()],
+        REPAIR_REPORT_SCHEMA,
+    )
     usable = [lookup for lookup in lookups if lookup not in obstacles]
-    if usable:
-        grouped = integrity.by_child(usable)
+    if not usable:
+        return skipped
+    grouped = integrity.by_child(usable)
 
-        def repair(name: str) -> DataFrame:
-            return silver.replace(name, integrity.nullify_orphans(before[name], grouped[name], before))
+    def repair(name: str) -> DataFrame:
+        return silver.replace(name, integrity.nullify_orphans(before[name], grouped[name], before))
 
-        after = before | concurrently(silver.spark, repair, grouped)
-        integrity.require_links(after, usable)
-        reports.insert(0, integrity.repair_report(before, after, usable))
-    return stack(reports)
+    after = before | concurrently(silver.spark, repair, grouped)
+    integrity.require_links(after, usable)
+    return stack([integrity.repair_report(before, after, usable), skipped])
 
 
 def _obstacle(tables: Tables, lookup: Relation) -> str | None:

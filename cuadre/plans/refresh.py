@@ -43,7 +43,7 @@ def refresh(
     if mode.lower() != FULL:
         raise ValueError(f"mode must be {FULL!r} or {INCREMENTAL!r}, not {mode!r}")
     run_stages(warehouse, responses, run_key or uuid.uuid4().hex, strict)
-    return warehouse.control[REFRESH_REPORT]
+    return warehouse.control[REFRESH_REPORT].orderBy("tabla")
 
 
 def run_stages(

@@ -42,11 +42,8 @@ class Export(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = prepare(spark)
-        self._folder = Folder(spark, path) if path else None
-        self._files = set(self._folder.names()) if path else set()
+        self.path = path and Folder(spark, path).uri
         self._opened: dict[str, DataFrame] = {}
-        if path and not self._files:
-            raise FileNotFoundError(f"No exported tables in {path}")
 
     def __contains__(self, table: object) -> bool:
         return table in BRONZE_SCHEMAS and self._file_of(table) in self._files
@@ -71,6 +68,13 @@ class Export(Mapping[str, DataFrame]):
         """The API responses that have landed since the tables were stored."""
         return self._read(_RESPONSES_FILE, RESPONSE_SCHEMA)
 
+    @cached_property
+    def _files(self) -> set[str]:
+        files = set(Folder(self.spark, self.path).names()) if self.path else set()
+        if self.path and not files:
+            raise FileNotFoundError(f"No exported tables in {self.path}")
+        return files
+
     @cached_property
     def _catalogs(self) -> DataFrame:
         return self._read(_CATALOGS_FILE, CATALOGS_SCHEMA)
@@ -82,4 +86,4 @@ class Export(Mapping[str, DataFrame]):
     def _read(self, file: str, schema: StructType) -> DataFrame:
         if file not in self._files:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._folder.child(file))
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{file}")

@@ -1,6 +1,7 @@
 """The few file system calls the library needs, on any store that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(self.child(name))
 
+    @property
+    def uri(self) -> str:
+        """The path in a form that does not depend on the working directory or the default store."""
+        return self._store.makeQualified(self._at("")).toString()
+
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -33,6 +39,18 @@ class Folder:
         """Create an empty marker file unless it is there already."""
         self._store.createNewFile(self._at(name))
 
+    def write_note(self, name: str, text: str) -> None:
+        """Save a short text in a new file."""
+        with closing(self._store.create(self._at(name), False)) as stream:
+            stream.write(text.encode())
+
+    def read_note(self, name: str) -> str | None:
+        """The text that ``write_note`` saved, or None."""
+        if not self.has(name):
+            return None
+        with closing(self._store.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
 
 class TemporaryFolder(Folder):
     """A newly made folder under ``parent`` that is removed when the application ends, at the latest."""

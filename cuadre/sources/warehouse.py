@@ -25,6 +25,7 @@ MAX_PATCHES = 16
 
 _SNAPSHOT, _PATCH = "snapshot", "patch"
 _PATCH_NUMBER, _REMOVED = "_patch", "_removed"
+_ORIGIN_NOTE = "export.txt"
 
 
 class Layer(Mapping[str, DataFrame]):
@@ -41,7 +42,7 @@ class Layer(Mapping[str, DataFrame]):
         self._snapshots: dict[str, DataFrame] = {}
 
     def __contains__(self, table: object) -> bool:
-        return table in self._seed or bool(self.versions(table))
+        return bool(self.versions(table)) or table in self._seed
 
     def __iter__(self) -> Iterator[str]:
         return (table for table in sorted({*self._folder.names(), *self._seed}) if table in self)
@@ -152,11 +153,21 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, export: Export | None = None) -> "Warehouse":
-        """Open a new or existing warehouse whose bronze tables start from ``export``, or empty."""
+        """Open a new or existing warehouse. Its bronze tables start from ``export``, or empty.
+
+        A warehouse remembers its export, since until the first full load it holds only changes to it.
+        """
+        folder = Folder(spark, path)
+        origin = folder.read_note(_ORIGIN_NOTE)
+        export = Export(spark, origin) if export is None else export
+        if origin and export.path != origin:
+            raise ValueError(f"{path} started from {origin}, not from {export.path}")
+        if not origin and len(export):
+            folder.write_note(_ORIGIN_NOTE, export.path)
         return cls(
             spark,
             path,
-            bronze=Layer(spark, f"{path}/bronze", Export(spark) if export is None else export),
+            bronze=Layer(spark, f"{path}/bronze", export),
             silver=Layer(spark, f"{path}/silver"),
             reports=Layer(spark, f"{path}/reports"),
             control=Layer(spark, f"{path}/control"),

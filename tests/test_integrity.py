@@ -59,6 +59,7 @@ def test_repair_is_idempotent_and_skips_what_is_missing(spark, tmp_path):
     assert report["fk_contactos_termino_pago_id"].skipped_because == "column contactos.termino_pago_id is missing"
     assert report["fk_productos_categoria_id"].skipped_because == "table productos is missing"
     assert len(report) == 24
+    assert build.repair_relations({}, silver).columns == list(repaired.asDict())
 
 
 def test_a_merge_equals_a_rebuild_and_a_second_one_alters_nothing(spark, awkward_dir, tmp_path):

@@ -14,7 +14,7 @@ from cuadre.sources import warehouse
 from cuadre.sources.export import Export
 from cuadre.sources.landing import land_responses, read_responses
 from cuadre.sources.scratch import materialize, scratch_root, spooled
-from cuadre.sources.warehouse import Layer
+from cuadre.sources.warehouse import Layer, Warehouse
 from tests.compare import assert_same_rows, plan_of
 
 
@@ -52,7 +52,17 @@ def test_a_table_without_a_file_reads_as_empty(spark, sample_dir):
 
 def test_a_mistyped_export_path_is_not_taken_for_an_empty_export(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        Export(spark, str(tmp_path / "typo"))
+        Export(spark, str(tmp_path / "typo"))["pagos"]
+    with pytest.raises(FileNotFoundError):
+        Warehouse.open(spark, str(tmp_path), Export(spark, str(tmp_path / "typo")))
+
+
+def test_a_warehouse_remembers_the_export_that_its_patches_apply_to(spark, sample_dir, awkward_dir, tmp_path):
+    export = Export(spark, sample_dir)
+    Warehouse.open(spark, str(tmp_path), export).bronze.patch("pagos", ["id"], export["pagos"].where("tipo = 'in'"))
+    assert Warehouse.open(spark, str(tmp_path)).bronze["pagos"].count() == export["pagos"].count()
+    with pytest.raises(ValueError, match="started from"):
+        Warehouse.open(spark, str(tmp_path), Export(spark, awkward_dir))
 
 
 def test_a_table_can_be_rewritten_from_itself(spark, layer):
