@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.frames import for_each_name, project, stack, stack_named, unchanged
+from cuadre.frames import Tables, for_each_name, project, stack, stack_named, unchanged
 from cuadre.functions.money import or_zero
 from cuadre.functions.text import clean_text
 from cuadre.functions.variant import json_text, read_json
 from cuadre.model.children import CHILD_TABLES, INVOICE_LINES, INVOICE_TAXES
 from cuadre.model.entities import BY_NAME, BY_TABLE, DOCUMENTS, MASTERS, Entity, Field
 from cuadre.model.relations import BRONZE_LOOKUPS, LOOKUPS, RELATIONS, SOFT_REFERENCES, Relation
-from cuadre.operators.integrity import Tables, by_child, link_report, nullify_orphans, orphan_rows, tables_of
+from cuadre.operators.integrity import by_child, link_report, nullify_orphans, orphan_rows, tables_of
 from cuadre.operators.joins import fits_broadcast, measured
 from cuadre.operators.listings import accepted_records
 from cuadre.operators.pages import ARRIVAL, select_pages

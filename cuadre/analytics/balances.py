@@ -5,12 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.frames import project, stack_named, unchanged
+from cuadre.frames import Tables, project, stack_named, unchanged
 from cuadre.functions.coerce import to_number
 from cuadre.functions.money import agree, array_total, minus, or_zero, plus, total
 from cuadre.functions.rules import month_start, non_void
 from cuadre.functions.variant import read_elements
-from cuadre.operators.integrity import Tables
 from cuadre.operators.ordered import running_totals
 
 # Each aging bucket and the most days overdue that it takes; older balances go to OLDEST_BUCKET.

@@ -1,11 +1,9 @@
 """What the source really sends, set against what bronze expects."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.frames import for_each_name, literal_table, project, stack_named, unchanged
+from cuadre.frames import Tables, for_each_name, literal_table, project, stack_named, unchanged
 from cuadre.functions.money import or_zero
 from cuadre.functions.variant import json_path, json_type, read_json
 from cuadre.model.entities import ENTITIES, WHOLE_RECORD, Entity, Kind
@@ -127,7 +125,7 @@ def mapping_drift(rows: DataFrame, entity: Entity) -> DataFrame:
     return project(parsed, id="id", drifted=F.array_compact(F.array(differing)))
 
 
-def drift_summary(drift_by_table: Mapping[str, DataFrame]) -> DataFrame:
+def drift_summary(drift_by_table: Tables) -> DataFrame:
     """The ``mapping_drift`` of several tables as counts of rows and values."""
     values = F.array_size("drifted")
     figures = (

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.frames import project, stack, stack_named, unchanged
+from cuadre.frames import Tables, project, stack, stack_named, unchanged
 from cuadre.functions.coerce import integer_id, to_number
 from cuadre.functions.money import array_total, minus, or_zero, times_to_cents, total
 from cuadre.functions.rules import month_start, non_void, product_name
 from cuadre.functions.variant import read_json
 from cuadre.model.children import ADJUSTMENT_LINES, CREDIT_NOTE_LINES, INVOICE_LINES
 from cuadre.model.relations import LOOKUPS
-from cuadre.operators.integrity import Tables, nullify_orphans
+from cuadre.operators.integrity import nullify_orphans
 from cuadre.operators.joins import enrich, fits_broadcast, lookup
 from cuadre.operators.silver import clean_quotes, keyed_as_silver, with_silver_keys
 from cuadre.operators.unnest import elements, unnest

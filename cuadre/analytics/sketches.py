@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.frames import project, stack, stack_named
+from cuadre.frames import Tables, project, stack, stack_named
 from cuadre.functions.rules import month_start
 from cuadre.model.entities import DOCUMENTS
-from cuadre.operators.integrity import Tables
 
 # 2**14 HyperLogLog buckets give a standard error of 0.8%.
 SKETCH_BITS = 14

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.frames import for_each_name, literal_table, project, row_counts, stack, stack_named, unchanged
+from cuadre.frames import Tables, for_each_name, literal_table, project, row_counts, stack, stack_named, unchanged
 from cuadre.functions.money import TOTAL, or_zero, total
 from cuadre.functions.rules import NO_TAX_ID, has_role, national_phone, tax_id
 from cuadre.functions.variant import read_json
 from cuadre.model.relations import BRONZE_LOOKUPS, PRIMARY_KEYS
 from cuadre.operators.bronze import nested_columns
-from cuadre.operators.integrity import Tables, key_report, link_report
+from cuadre.operators.integrity import key_report, link_report
 
 
 def totals_by(documents: DataFrame, group: str, amount: str) -> DataFrame:

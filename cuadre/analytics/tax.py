@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.frames import keep_where, project, stack, unchanged
+from cuadre.frames import Tables, keep_where, project, stack, unchanged
 from cuadre.functions.coerce import field_total
 from cuadre.functions.money import total
 from cuadre.functions.rules import VAT_TYPE, month_start, non_void
 from cuadre.functions.text import empty_to_null
 from cuadre.functions.variant import read_elements, read_json, text_struct
 from cuadre.model.children import BILL_TAXES, BILL_WITHHOLDINGS, CREDIT_NOTE_TAXES, INVOICE_TAXES
-from cuadre.operators.integrity import Tables
 from cuadre.operators.joins import lookup
 from cuadre.operators.silver import clean_contacts
 from cuadre.operators.unnest import unnest

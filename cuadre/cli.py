@@ -13,6 +13,8 @@ from cuadre.errors import CuadreError
 from cuadre.frames import row_counts
 from cuadre.operators.sync import FULL, INCREMENTAL
 from cuadre.plans import build
+from cuadre.plans.changes import merge_landed
+from cuadre.plans.load import quarantine
 from cuadre.plans.refresh import refresh
 from cuadre.queries.catalog import QUERIES
 from cuadre.session import build_session
@@ -61,17 +63,24 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--export", help="folder of existing bronze tables to start from")
     landed = argparse.ArgumentParser(add_help=False, parents=[stored])
     landed.add_argument("--landing", required=True, help="folder of landed responses")
+    batch = argparse.ArgumentParser(add_help=False, parents=[landed])
+    batch.add_argument("--from-run", type=int, help="ignore responses with a lower run_id")
 
     parser = argparse.ArgumentParser(prog="cuadre", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    command = commands.add_parser("refresh", parents=[landed], help="load bronze and rebuild silver")
+    command = commands.add_parser("refresh", parents=[batch], help="load bronze and rebuild silver")
     command.add_argument("--mode", type=str.lower, choices=(FULL, INCREMENTAL), default=FULL)
-    command.add_argument("--from-run", type=int, help="ignore responses with a lower run_id")
     command.add_argument("--run-key", help="name of this full run; give it again to resume after a stop")
     command.add_argument("--strict", action="store_true", help="fail on unreadable lines")
     command.set_defaults(run=_refresh)
 
+    command = commands.add_parser("merge", parents=[batch], help="apply changes to bronze and silver in place")
+    command.set_defaults(run=lambda options: _show(merge_landed(*_landed(options)).groupBy("tabla", "change").count()))
+
+    command = commands.add_parser("quarantine", parents=[batch], help="set aside what a load does not accept")
+    command.set_defaults(run=lambda options: _show(quarantine(*_landed(options)).groupBy("entity", "reason").count()))
+
     command = commands.add_parser("step", parents=[stored], help="run one step from bronze to silver")
     command.add_argument("name", choices=STEPS)
     command.set_defaults(run=lambda options: _show(STEPS[options.name](_warehouse(options))))
@@ -82,9 +91,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--files-per-batch", type=int, help="most landed files in one batch")
     command.set_defaults(run=_stream)
 
-    command = commands.add_parser("query", help="run a ready-made query over an export")
+    command = commands.add_parser("query", help="run a ready-made query")
     command.add_argument("name", choices=QUERIES, metavar="name")
-    command.add_argument("--export", required=True, help="folder of exported tables")
+    command.add_argument("--data", required=True, help="folder of an export or a warehouse")
     command.add_argument("--output", help="new folder for the whole result as Parquet")
     command.set_defaults(run=_query)
 
@@ -101,12 +110,16 @@ def _show(report: DataFrame) -> None:
     report.show(SHOWN_ROWS, truncate=60)
 
 
-def _refresh(options: argparse.Namespace) -> None:
+def _landed(options: argparse.Namespace) -> tuple[Warehouse, DataFrame]:
     warehouse = _warehouse(options)
     responses = read_responses(warehouse.spark, options.landing)
     if options.from_run is not None:
         responses = responses.where(F.col("run_id") >= options.from_run)
-    _show(refresh(warehouse, responses, options.mode, options.run_key, options.strict))
+    return warehouse, responses
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    _show(refresh(*_landed(options), options.mode, options.run_key, options.strict))
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -120,7 +133,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    result = QUERIES[options.name](build_session(), options.export)
+    result = QUERIES[options.name](build_session(), options.data)
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Tables by name: a warehouse layer, an export or a plain dict.
+Tables = Mapping[str, DataFrame]
+
 
 def project(rows: DataFrame, /, **columns: Column | str) -> DataFrame:
     """Select the given expressions under the given names, in order."""
@@ -37,7 +40,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return stack(frames[:half]).unionByName(stack(frames[half:]), allowMissingColumns=True)
 
 
-def stack_named(frames: Mapping[str, DataFrame], label: str = "tabla") -> DataFrame:
+def stack_named(frames: Tables, label: str = "tabla") -> DataFrame:
     """``stack`` with a leading column that tells which frame each row is from."""
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
@@ -76,7 +79,7 @@ def for_each_name(figures: DataFrame, label: str, names: Iterable[str]) -> DataF
     return expected.join(figures, label, "left").fillna(0)
 
 
-def row_counts(tables: Mapping[str, DataFrame], column: str = "row_count") -> DataFrame:
+def row_counts(tables: Tables, column: str = "row_count") -> DataFrame:
     """``tabla`` and its number of rows for every table, in one aggregation that reads no column."""
     rows = stack(table.select(F.lit(name).alias("tabla")) for name, table in tables.items())
     return for_each_name(rows.groupBy("tabla").agg(F.count("*").alias(column)), "tabla", tables)

@@ -38,7 +38,7 @@ def or_zero(value: Column | str) -> Column:
 def plus(first: Column, *others: Column) -> Column:
     """The sum of totals with all 8 places kept; null if any of them is."""
     for other in others:
-        first = first.cast(_OPERAND) + other.cast(_OPERAND)
+        first = first.try_cast(_OPERAND) + other.try_cast(_OPERAND)
     return first
 
 

@@ -1,6 +1,7 @@
 """From records to typed bronze rows."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ def read_as(kind: Kind, value: Column | str, path: str = "") -> Column:
     return _READERS[kind](value, path)
 
 
+@cache
 def read_field(field: Field) -> Column:
     """One named bronze column from the variant column ``record``."""
     value = read_as(field.kind, "record", field.path)

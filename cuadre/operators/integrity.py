@@ -4,18 +4,16 @@ Keys compare as exact text. However many keys are checked, the tables are stacke
 stream and counted per value before anything is joined, so a hot key costs one row.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.errors import IntegrityError
-from cuadre.frames import for_each_name, literal_table, project, stack_named, unchanged
+from cuadre.frames import Tables, for_each_name, literal_table, project, stack_named, unchanged
 from cuadre.model.relations import PRIMARY_KEYS, Relation
 from cuadre.operators.joins import enrich, lookup
 
-Tables = Mapping[str, DataFrame]
-
 
 def _key_text(columns: Sequence[str]) -> Column:
     """A key as one string, null if any part is. Line numbers go first, so no two keys collide."""

@@ -132,7 +132,7 @@ def listing_progress(sizes: DataFrame) -> DataFrame:
     """Whether each listing is complete, failed or still waiting for pages, from distinct ``page_sizes``."""
     ends = measured(sizes.groupBy(*LISTING_KEY).agg(_end_offset()))
     offset = F.col("start_offset")
-    expected = F.greatest(F.floor(F.max(offset) / PAGE_SIZE) + 1, F.lit(0))
+    expected = F.max(F.when(offset >= 0, F.expr(f"start_offset DIV {PAGE_SIZE} + 1")).otherwise(0))
     present = F.count_if((offset >= 0) & (offset % PAGE_SIZE == 0))
     figures = (
         _with_listing(sizes, ends)

@@ -7,6 +7,7 @@ A *page* is a response that lists up to ``PAGE_SIZE`` records of one entity from
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,21 +77,25 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 def _with_envelope(pages: DataFrame) -> DataFrame:
     """Add the parsed body (null if unreadable) and where in it the records lie."""
-    parsed = pages.withColumn("document", F.when(F.col("http_status") == HTTP_OK, parse_document("body")))
+    document = F.when(F.col("http_status") == HTTP_OK, parse_document("body"))
+    return pages.withColumn("document", document).withColumn("envelope", _envelope())
 
+
+@cache
+def _envelope() -> Column:
     def holds(as_type: str, path: str = "") -> Column:
         return document_value("document", as_type, path).isNotNull()
 
-    return parsed.withColumn(
-        "envelope",
+    return (
         F.when(_keyed_by(None), F.when(holds(ANY_OBJECT), "single"))
         .when(holds(ANY_ARRAY), "array")
         # A data key hides results even when it is null. The first test spares copying a real array.
         .when(holds(ANY_ARRAY, "data") | holds("variant", "data"), "data")
-        .otherwise("results"),
+        .otherwise("results")
     )
 
 
+@cache
 def _records_as(record_type: str) -> Column:
     envelope, array_type = F.col("envelope"), f"array<{record_type}>"
     return (
@@ -164,19 +169,27 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     """
     checked = text_struct(*_KEY_FIELDS, *(path for path, _ in _DATE_FIELDS))
     decoded = _with_envelope(pages).withColumn("listed", _records_as(checked))
-    keyed = decoded.withColumn("keyed", F.filter("listed", lambda row: record_id(row.getField).isNotNull()))
-    fault = (
-        F.when(F.col("http_status") != HTTP_OK, "http_error")
-        .when(F.isnull("document"), "bad_body")
-        .when(F.exists("listed", lambda row: row.isNull()), "not_object")
-        .when(F.exists("keyed", lambda row: has_bad_date(row.getField)), "bad_date")
-    )
-    return keyed.select(
+    return decoded.withColumn("keyed", _keyed_records()).select(
         *PAGE_KEY,
         "fetched_at",
         or_zero(F.array_size("listed")).alias("records"),
         or_zero(F.array_size("keyed")).alias("delivered"),
-        fault.alias("fault"),
+        _page_fault().alias("fault"),
+    )
+
+
+@cache
+def _keyed_records() -> Column:
+    return F.filter("listed", lambda record: record_id(record.getField).isNotNull())
+
+
+@cache
+def _page_fault() -> Column:
+    return (
+        F.when(F.col("http_status") != HTTP_OK, "http_error")
+        .when(F.isnull("document"), "bad_body")
+        .when(F.exists("listed", F.isnull), "not_object")
+        .when(F.exists("keyed", lambda record: has_bad_date(record.getField)), "bad_date")
     )
 
 

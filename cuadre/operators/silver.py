@@ -3,13 +3,13 @@
 Amounts are copied, never recomputed, and keys are left as they are; ``integrity`` repairs them.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.frames import project, unchanged
+from cuadre.frames import Tables, project, unchanged
 from cuadre.functions import rules
 from cuadre.functions.coerce import number_only, spelled_boolean, to_number
 from cuadre.functions.money import or_zero
@@ -231,6 +231,6 @@ def with_silver_keys(bronze: DataFrame, table: str) -> DataFrame:
     return bronze.toDF(*(silver_name(table, column) for column in bronze.columns))
 
 
-def keyed_as_silver(bronze: Mapping[str, DataFrame], tables: Iterable[str]) -> dict[str, DataFrame]:
+def keyed_as_silver(bronze: Tables, tables: Iterable[str]) -> dict[str, DataFrame]:
     """``with_silver_keys`` for several tables."""
     return {table: with_silver_keys(bronze[table], table) for table in set(tables)}

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.frames import literal_table, project, row_counts, stack, unchanged
+from cuadre.frames import Tables, literal_table, project, row_counts, stack, unchanged
 from cuadre.functions.coerce import utc_day
 from cuadre.functions.variant import document_value, parse_document
 from cuadre.model.entities import BY_NAME, TRANSACTIONAL, Entity, Kind
@@ -25,7 +25,7 @@ STAMP_COLUMNS = {FULL: "last_full", INCREMENTAL: "last_incr"}
 DEFAULT_LOOKBACK = "INTERVAL 8 HOURS"
 
 
-def effective_mode(bronze: Mapping[str, DataFrame]) -> str:
+def effective_mode(bronze: Tables) -> str:
     """A warehouse without invoices has never been filled, so its first sync has to be a full one."""
     return FULL if bronze["facturas_venta"].isEmpty() else INCREMENTAL
 
@@ -52,7 +52,7 @@ def source_totals(responses: DataFrame) -> DataFrame:
     return newest.select("entity", total.alias("source_total"))
 
 
-def plan_sync(bronze: Mapping[str, DataFrame], state: DataFrame, responses: DataFrame) -> DataFrame:
+def plan_sync(bronze: Tables, state: DataFrame, responses: DataFrame) -> DataFrame:
     """Per transactional entity: the mode, the ``watermark`` day, and whether the entity is ``skipped``.
 
     An entity is skipped when the source reports no more records than bronze holds. That misses edits,
@@ -88,7 +88,7 @@ def created_since(records: DataFrame, watermarks: Mapping[Entity, date | None])
     return records.where(~too_old.eqNullSafe(True))
 
 
-def advance_state(state: DataFrame, listings_by_mode: Mapping[str, DataFrame]) -> DataFrame:
+def advance_state(state: DataFrame, listings_by_mode: Tables) -> DataFrame:
     """The sync state after a load, with a row for every entity.
 
     Each entity is stamped with the fetch time of its newest unbroken listing in each mode. One whose

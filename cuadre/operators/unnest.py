@@ -5,12 +5,13 @@ parsed once, straight into a struct of just the fields its table uses. A value t
 no rows; an element that is no object has a row of nulls.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.frames import project, stack_named, unchanged
+from cuadre.frames import Tables, project, stack_named, unchanged
 from cuadre.functions.coerce import to_number
 from cuadre.functions.variant import (
     ANY_ARRAY,
@@ -21,7 +22,7 @@ from cuadre.functions.variant import (
     read_json,
     struct_type,
 )
-from cuadre.model.children import TAX_TABLES, VARIANT_PATHS, ChildTable, TaxTable, Unnested
+from cuadre.model.children import TAX_TABLES, VARIANT_PATHS, Attribute, ChildTable, TaxTable, Unnested
 
 # The amounts of a line that a strict build insists on being numbers.
 STRICT_AMOUNTS = ("quantity", "price", "total")
@@ -32,11 +33,13 @@ def _element_type(table: Unnested) -> str:
     return struct_type({path: "variant" if path in VARIANT_PATHS else "string" for path in paths})
 
 
+@cache
+def _read(attribute: Attribute) -> Column:
+    return attribute.read(*(F.col(f"element.{path}") for path in attribute.paths))
+
+
 def _attributes(table: Unnested) -> dict[str, Column]:
-    return {
-        attribute.column: attribute.read(*(F.col(f"element.{path}") for path in attribute.paths))
-        for attribute in table.attributes
-    }
+    return {attribute.column: _read(attribute) for attribute in table.attributes}
 
 
 def elements(
@@ -70,7 +73,7 @@ def _unnest_taxes(documents: DataFrame, table: TaxTable, carry: Sequence[str]) -
     )
 
 
-def line_faults(bronze: Mapping[str, DataFrame]) -> DataFrame:
+def line_faults(bronze: Tables) -> DataFrame:
     """What a lenient build loses: line arrays that are none (at ``linea`` 0) and unreadable amounts."""
     lines = [tax.lines for tax in TAX_TABLES]
     return stack_named({child.parent: _faults_of(bronze[child.parent], child) for child in lines})

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from cuadre.analytics import sales, summaries
 from cuadre.errors import IntegrityError, MalformedLines
-from cuadre.frames import literal_table, stack
+from cuadre.frames import Tables, literal_table, stack
 from cuadre.model.children import CHILD_TABLES, TAX_TABLES
 from cuadre.model.entities import CLEANED
 from cuadre.model.relations import CHILD_LINKS, LOOKUPS, TAX_LINKS, Relation
 from cuadre.operators import integrity
 from cuadre.operators.bronze import nested_columns
-from cuadre.operators.integrity import Tables
 from cuadre.operators.silver import CLEANERS, keyed_as_silver
 from cuadre.operators.unnest import line_faults, unnest
 from cuadre.session import concurrently, side_by_side

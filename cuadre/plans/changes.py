@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.frames import empty_table, project, stack, stack_named
+from cuadre.frames import Tables, empty_table, project, stack, stack_named
 from cuadre.model.children import ChildTable, TaxTable, owned_by
-from cuadre.model.entities import CLEANED
+from cuadre.model.entities import BY_TABLE, CLEANED, DOCUMENTS, MASTERS
 from cuadre.model.relations import LOOKUPS, Relation
-from cuadre.operators.integrity import Tables
+from cuadre.operators.bronze import landed_rows
 from cuadre.operators.joins import lookup
 from cuadre.operators.silver import with_silver_keys
 from cuadre.operators.unnest import unnest
@@ -20,6 +20,16 @@ from cuadre.sources.scratch import materialize
 from cuadre.sources.warehouse import Layer, Warehouse
 
 
+def merge_landed(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    tables: Sequence[str] = MASTERS + DOCUMENTS,
+    lookups: Sequence[Relation] = LOOKUPS,
+) -> DataFrame:
+    """``merge_changes`` for the last accepted version of each landed record of ``tables``."""
+    return merge_changes(warehouse, {table: landed_rows(responses, BY_TABLE[table]) for table in tables}, lookups)
+
+
 def merge_changes(warehouse: Warehouse, changes: Tables, lookups: Sequence[Relation] = LOOKUPS) -> DataFrame:
     """Upsert new bronze rows, by table, and bring silver to what a rebuild with ``lookups`` would give.
 
@@ -30,12 +40,14 @@ def merge_changes(warehouse: Warehouse, changes: Tables, lookups: Sequence[Relat
     Returns ``tabla``, ``source_id`` and ``change`` (inserted, updated or relinked) per touched header.
     """
 
-    def store(table: str) -> DataFrame:
+    def store(table: str) -> DataFrame | None:
         rows = materialize(changes[table])
+        if rows.isEmpty():
+            return None
         warehouse.bronze.patch(table, ["id"], rows)
         return rows
 
-    stored = concurrently(warehouse.spark, store, changes)
+    stored = {table: rows for table, rows in concurrently(warehouse.spark, store, changes).items() if rows is not None}
     reached = {*stored, *(link.child for link in lookups if link.parent in stored)}
     affected = [table for table in CLEANED if table in reached and table in warehouse.silver]
     if not affected:

@@ -1,16 +1,23 @@
-"""Ready-made queries over an export folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
+"""Ready-made queries over a folder of data. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-They never change the export. Those that run a job do so in a new warehouse in scratch space, and
-return what the job wrote there.
+The folder is an export or, for the queries that only read bronze tables, also a warehouse. It is never
+changed: a query that runs a job does so in a new warehouse in scratch space, and returns what the job
+wrote there.
 """
 
 from pyspark.sql import SparkSession
 
+from cuadre.frames import Tables
 from cuadre.sources.export import Export
 from cuadre.sources.scratch import scratch_folder
 from cuadre.sources.warehouse import Warehouse
 
 
+def bronze_tables(spark: SparkSession, data_dir: str) -> Tables:
+    """The bronze tables of a warehouse or an export."""
+    return Warehouse.open(spark, data_dir).bronze if Warehouse.exists(spark, data_dir) else Export(spark, data_dir)
+
+
 def trial_warehouse(spark: SparkSession, data_dir: str) -> tuple[Export, Warehouse]:
     """An export, and a throwaway warehouse whose bronze layer starts from it."""
     export = Export(spark, data_dir)

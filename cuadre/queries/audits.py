@@ -7,23 +7,24 @@ from cuadre.model.entities import BY_TABLE
 from cuadre.model.relations import PRIMARY_KEYS
 from cuadre.operators.bronze import landed_rows
 from cuadre.plans.build import silver_table
+from cuadre.queries import bronze_tables
 from cuadre.session import concurrently
 from cuadre.sources.export import Export
 
 
 def _silver_layer(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    export = Export(spark, data_dir)
-    return concurrently(spark, lambda name: silver_table(export, name), PRIMARY_KEYS)
+    bronze = bronze_tables(spark, data_dir)
+    return concurrently(spark, lambda name: silver_table(bronze, name), PRIMARY_KEYS)
 
 
 def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each of the 25 lookups point at a missing parent."""
-    return audits.orphan_audit(Export(spark, data_dir))
+    return audits.orphan_audit(bronze_tables(spark, data_dir))
 
 
 def nullify_payment_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of each payment as a repair would leave them, and how many it would null."""
-    repaired = audits.repair_preview(Export(spark, data_dir), "pagos")
+    repaired = audits.repair_preview(bronze_tables(spark, data_dir), "pagos")
     keys = ["contacto_source_id", "cuenta_bancaria_id", "centro_costo_id"]
     return repaired.select("source_id", *keys, "plantilla_numeracion_id", "monto", "nulled_keys")
 
@@ -36,12 +37,12 @@ def check_ownership_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def soft_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and dangling values in the id columns that look like foreign keys but are never repaired."""
-    return audits.soft_reference_audit(Export(spark, data_dir))
+    return audits.soft_reference_audit(bronze_tables(spark, data_dir))
 
 
 def recover_missing_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-ins for deleted contacts and bank accounts, from the names that their documents carry."""
-    return audits.missing_parents(Export(spark, data_dir))
+    return audits.missing_parents(bronze_tables(spark, data_dir))
 
 
 def source_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,41 +69,41 @@ def relation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact shares, lost phones and orphans per lookup, as counts and percentages."""
-    return summaries.quality_summary(Export(spark, data_dir))
+    return summaries.quality_summary(bronze_tables(spark, data_dir))
 
 
 def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices whose header disagrees with their lines, their payments or its own balance."""
-    return reconciliation.unreconciled_invoices(Export(spark, data_dir)["facturas_venta"])
+    return reconciliation.unreconciled_invoices(bronze_tables(spark, data_dir)["facturas_venta"])
 
 
 def bill_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier payment as the bill records it beside how the payment records it."""
-    export = Export(spark, data_dir)
-    return reconciliation.bill_payment_pairs(export["facturas_compra"], export["pagos"])
+    bronze = bronze_tables(spark, data_dir)
+    return reconciliation.bill_payment_pairs(bronze["facturas_compra"], bronze["pagos"])
 
 
 def credit_note_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per credited invoice, whether it exists, is the same client's and covers what was credited."""
-    export = Export(spark, data_dir)
-    return reconciliation.credited_invoices(export["notas_credito"], export["facturas_venta"])
+    bronze = bronze_tables(spark, data_dir)
+    return reconciliation.credited_invoices(bronze["notas_credito"], bronze["facturas_venta"])
 
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that were probably entered twice."""
-    return reconciliation.duplicate_payments(Export(spark, data_dir)["pagos"])
+    return reconciliation.duplicate_payments(bronze_tables(spark, data_dir)["pagos"])
 
 
 def fiscal_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, repeats and malformed values in the fiscal numbers of sales invoices."""
-    return tax.fiscal_number_findings(Export(spark, data_dir)["facturas_venta"])
+    return tax.fiscal_number_findings(bronze_tables(spark, data_dir)["facturas_venta"])
 
 
 def contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts grouped by chains of shared tax ids, phones and emails."""
-    return contacts.contact_clusters(Export(spark, data_dir)["contactos"])
+    return contacts.contact_clusters(bronze_tables(spark, data_dir)["contactos"])
 
 
 def contact_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of contacts whose names are at most one edit apart."""
-    return contacts.name_matches(Export(spark, data_dir)["contactos"])
+    return contacts.name_matches(bronze_tables(spark, data_dir)["contactos"])

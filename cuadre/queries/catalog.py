@@ -18,10 +18,10 @@ QUERIES: dict[str, Query] = {
 }
 
 
-def equivalent_sql() -> dict[str, str]:
-    """DuckDB statements of some of the queries, by name, over views named like the export's files.
+def equivalent_sql(name: str) -> str | None:
+    """A query as DuckDB SQL over views named like an export's files, if it has such a statement.
 
-    They say in a few lines what the distributed versions compute, and the tests hold the two together.
+    It says in a few lines what the distributed version computes, and the tests hold the two together.
     """
-    files = (resources.files("cuadre.queries") / "sql").iterdir()
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}
+    file = resources.files("cuadre.queries") / "sql" / f"{name}.sql"
+    return file.read_text("utf-8") if file.is_file() else None

@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.analytics.summaries import child_table_sizes
-from cuadre.frames import stack_named
+from cuadre.frames import Tables, stack_named
 from cuadre.model import children
 from cuadre.model.children import ChildTable
-from cuadre.operators.integrity import Tables
 from cuadre.operators.unnest import line_faults, unnest
 from cuadre.plans import build
-from cuadre.queries import trial_warehouse
-from cuadre.sources.export import Export
+from cuadre.queries import bronze_tables, trial_warehouse
 
 
 def _unnested(spark: SparkSession, data_dir: str, child: ChildTable) -> DataFrame:
-    return unnest(Export(spark, data_dir)[child.parent], child)
+    return unnest(bronze_tables(spark, data_dir)[child.parent], child)
 
 
 def _under_one_key(tables: Tables) -> DataFrame:
@@ -88,4 +86,4 @@ def flatten_line_taxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line arrays and amounts that stop a strict build and that a lenient one loses."""
-    return line_faults(Export(spark, data_dir))
+    return line_faults(bronze_tables(spark, data_dir))

@@ -13,7 +13,7 @@ from cuadre.operators.bronze import classify_changes, drop_nested, landed_rows
 from cuadre.operators.pages import LISTING_KEY, PAGE_KEY, distinct_pages, select_pages, unwrap
 from cuadre.operators.sync import plan_sync
 from cuadre.plans import load
-from cuadre.queries import trial_warehouse
+from cuadre.queries import bronze_tables, trial_warehouse
 from cuadre.session import concurrently
 from cuadre.sources.export import SYNC_STATE, Export
 from cuadre.sources.landing import land_responses, read_responses
@@ -35,11 +35,11 @@ _CATALOG_HIGHLIGHTS = {
 
 
 def unwrap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the responses as JSON Lines, read them back, and give one row per record of a readable page."""
+    """Land the pages as JSON Lines, read them back, and give one row per record of a readable page."""
     landing = scratch_folder(spark).child("landing")
-    land_responses(Export(spark, data_dir).responses, landing)
+    land_responses(select_pages(Export(spark, data_dir).responses), landing)
     return project(
-        unwrap(distinct_pages(select_pages(read_responses(spark, landing)))),
+        unwrap(distinct_pages(read_responses(spark, landing))),
         **unchanged(*PAGE_KEY, "record_pos", "envelope", "id"),
         field_count=F.array_size(F.map_keys(json_path("record", as_type="map<string,boolean>"))),
         record=F.to_json("record"),
@@ -80,8 +80,8 @@ def field_drift_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_mapping_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored table, the rows and values that differ from what their whole records map to today."""
-    export = Export(spark, data_dir)
-    drift = concurrently(spark, lambda table: profiling.mapping_drift(export[table], BY_TABLE[table]), CLEANED)
+    bronze = bronze_tables(spark, data_dir)
+    drift = concurrently(spark, lambda table: profiling.mapping_drift(bronze[table], BY_TABLE[table]), CLEANED)
     return profiling.drift_summary(drift)
 
 

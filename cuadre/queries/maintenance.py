@@ -2,16 +2,15 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.errors import LoadFailed
 from cuadre.frames import empty_table, project, stack_named
 from cuadre.functions.money import total
 from cuadre.model.children import INVOICE_LINES, INVOICE_TAXES, QUOTE_LINES, QUOTE_TAXES, ChildTable, TaxTable, owned_by
-from cuadre.model.entities import BY_TABLE, DOCUMENTS
+from cuadre.model.entities import DOCUMENTS
 from cuadre.model.relations import LOOKUPS, PRIMARY_KEYS
-from cuadre.operators.bronze import landed_rows
 from cuadre.operators.integrity import tables_of
 from cuadre.operators.sync import FULL
 from cuadre.plans import build, changes
@@ -95,8 +94,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     export, warehouse = trial_warehouse(spark, data_dir)
     clients = [link for link in LOOKUPS if (link.child, link.parent) == ("cotizaciones", "contactos")]
     build.write_silver(warehouse, ["cotizaciones", QUOTE_LINES.name, QUOTE_TAXES.name], clients)
-    landed = {table: landed_rows(export.responses, BY_TABLE[table]) for table in ("cotizaciones", "contactos")}
-    touched = changes.merge_changes(warehouse, landed, clients).drop("tabla")
+    touched = changes.merge_landed(warehouse, export.responses, ["cotizaciones", "contactos"], clients).drop("tabla")
 
     silver = warehouse.silver
     headers = silver["cotizaciones"].select("source_id", "cliente_source_id", "estado", "total")
@@ -109,7 +107,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_owned(headers: DataFrame, silver: Layer, owned: ChildTable | TaxTable, **figures) -> DataFrame:
+def _with_owned(headers: DataFrame, silver: Layer, owned: ChildTable | TaxTable, **figures: Column) -> DataFrame:
     """Add aggregates over the rows that each document owns in a written table; 0 where it owns none."""
     per_document = (
         silver[owned.name]

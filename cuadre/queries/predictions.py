@@ -9,7 +9,7 @@ from cuadre.learning.payment_anomalies import rank_payments
 from cuadre.learning.payment_delays import predict_days_to_pay
 from cuadre.learning.product_categories import labelled_products, suggest_categories
 from cuadre.learning.quote_wins import win_probabilities
-from cuadre.sources.export import Export
+from cuadre.queries import bronze_tables
 
 # Documents before this day are learned from; those from it on are scored.
 SCORED_FROM = date(2025, 1, 1)
@@ -24,23 +24,23 @@ def _before_and_from(documents: DataFrame, day: date) -> tuple[DataFrame, DataFr
 
 def quote_win_model(spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """The probability that each newer quote is billed, learned from the older decided ones."""
-    return win_probabilities(*_before_and_from(Export(spark, data_dir)["cotizaciones"], scored_from))
+    return win_probabilities(*_before_and_from(bronze_tables(spark, data_dir)["cotizaciones"], scored_from))
 
 
 def days_to_pay_model(spark: SparkSession, data_dir: str, scored_from: date = SCORED_FROM) -> DataFrame:
     """The days until each newer invoice is paid, learned from the older paid ones."""
-    return predict_days_to_pay(*_before_and_from(Export(spark, data_dir)["facturas_venta"], scored_from))
+    return predict_days_to_pay(*_before_and_from(bronze_tables(spark, data_dir)["facturas_venta"], scored_from))
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for each product that lacks a valid one, and for the held-out products."""
-    export = Export(spark, data_dir)
-    products = labelled_products(export["productos"], export["categorias_productos"])
+    bronze = bronze_tables(spark, data_dir)
+    products = labelled_products(bronze["productos"], bronze["categorias_productos"])
     scored = F.isnull("categoria_id") | F.col("source_id").rlike(HELD_OUT_IDS)
     return suggest_categories(products.where(~scored), products.where(scored))
 
 
 def payment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments ranked by how unusual they are for their contact and account."""
-    export = Export(spark, data_dir)
-    return rank_payments(export["pagos"], export["contactos"], export["cuentas_bancarias"])
+    bronze = bronze_tables(spark, data_dir)
+    return rank_payments(bronze["pagos"], bronze["contactos"], bronze["cuentas_bancarias"])

@@ -9,7 +9,7 @@ from cuadre.model.entities import BY_NAME
 from cuadre.operators.bronze import landed_rows
 from cuadre.operators.silver import clean_contacts
 from cuadre.plans import build
-from cuadre.queries import trial_warehouse
+from cuadre.queries import bronze_tables, trial_warehouse
 from cuadre.sources.export import Export
 
 # The closing date that balances are aged to unless another is given.
@@ -18,27 +18,27 @@ CLOSING_DATE = date(2025, 6, 30)
 
 def contact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many contacts are clients, suppliers, without tax id, with a municipality and with credit."""
-    return summaries.contact_profile(clean_contacts(Export(spark, data_dir)["contactos"]))
+    return summaries.contact_profile(clean_contacts(bronze_tables(spark, data_dir)["contactos"]))
 
 
 def quotes_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and value of quotes per status, with a grand total."""
-    return summaries.quotes_by_status(Export(spark, data_dir)["cotizaciones"])
+    return summaries.quotes_by_status(bronze_tables(spark, data_dir)["cotizaciones"])
 
 
 def invoices_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and value of sales invoices per status, with a grand total."""
-    return summaries.invoices_by_status(Export(spark, data_dir)["facturas_venta"])
+    return summaries.invoices_by_status(bronze_tables(spark, data_dir)["facturas_venta"])
 
 
 def payments_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and value of incoming and outgoing payments, with the total flow."""
-    return summaries.payments_by_type(Export(spark, data_dir)["pagos"])
+    return summaries.payments_by_type(bronze_tables(spark, data_dir)["pagos"])
 
 
 def business_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten key figures of the business."""
-    return summaries.business_kpis(Export(spark, data_dir))
+    return summaries.business_kpis(bronze_tables(spark, data_dir))
 
 
 def invoice_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,28 +49,28 @@ def invoice_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each month."""
-    return sales.top_products(Export(spark, data_dir))
+    return sales.top_products(bronze_tables(spark, data_dir))
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by month, seller and warehouse, with subtotals and exact client counts."""
-    return sales.sales_rollup(Export(spark, data_dir))
+    return sales.sales_rollup(bronze_tables(spark, data_dir))
 
 
 def quote_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many quotes each seller turns into sales per month."""
-    return sales.quote_conversion(Export(spark, data_dir))
+    return sales.quote_conversion(bronze_tables(spark, data_dir))
 
 
 def quote_invoice_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice that each billed quote probably became."""
-    export = Export(spark, data_dir)
-    return sales.match_quotes_to_invoices(export["cotizaciones"], export["facturas_venta"])
+    bronze = bronze_tables(spark, data_dir)
+    return sales.match_quotes_to_invoices(bronze["cotizaciones"], bronze["facturas_venta"])
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least three invoices, with support and lift."""
-    return baskets.bought_together(Export(spark, data_dir)["facturas_venta"])
+    return baskets.bought_together(bronze_tables(spark, data_dir)["facturas_venta"])
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,28 +82,28 @@ def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kit_explosion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic components and quantities of every kit, with circular kits flagged."""
-    return kits.explode_kits(Export(spark, data_dir)["productos"])
+    return kits.explode_kits(bronze_tables(spark, data_dir)["productos"])
 
 
 def open_balance_aging(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """Receivables and payables per contact by days overdue."""
-    return balances.open_balance_aging(Export(spark, data_dir), as_of)
+    return balances.open_balance_aging(bronze_tables(spark, data_dir), as_of)
 
 
 def client_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's statement of account with a running balance."""
-    return balances.client_statement(Export(spark, data_dir))
+    return balances.client_statement(bronze_tables(spark, data_dir))
 
 
 def supplier_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's statement of account with a running balance."""
-    return balances.supplier_statement(Export(spark, data_dir))
+    return balances.supplier_statement(bronze_tables(spark, data_dir))
 
 
 def bank_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cash flow and running balance of every bank account."""
-    export = Export(spark, data_dir)
-    return balances.bank_daily_balance(export["pagos"], export["cuentas_bancarias"])
+    bronze = bronze_tables(spark, data_dir)
+    return balances.bank_daily_balance(bronze["pagos"], bronze["cuentas_bancarias"])
 
 
 def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,27 +115,27 @@ def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_vat(spark: SparkSession, data_dir: str) -> DataFrame:
     """VAT charged, credited, deductible and due per month."""
-    return tax.monthly_vat(Export(spark, data_dir))
+    return tax.monthly_vat(bronze_tables(spark, data_dir))
 
 
 def bill_withholdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The withholdings on supplier bills with their catalog entries."""
-    export = Export(spark, data_dir)
-    return tax.bill_withholdings(export["facturas_compra"], export["retenciones"])
+    bronze = bronze_tables(spark, data_dir)
+    return tax.bill_withholdings(bronze["facturas_compra"], bronze["retenciones"])
 
 
 def supplier_tax_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, VAT and withholdings per month and supplier, with the supplier's tax id."""
-    export = Export(spark, data_dir)
-    return tax.supplier_tax_summary(export["facturas_compra"], export["contactos"])
+    bronze = bronze_tables(spark, data_dir)
+    return tax.supplier_tax_summary(bronze["facturas_compra"], bronze["contactos"])
 
 
 def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct clients quoted or invoiced per month and over the trailing twelve months."""
-    export = Export(spark, data_dir)
-    return sketches.active_clients(export["cotizaciones"], export["facturas_venta"])
+    bronze = bronze_tables(spark, data_dir)
+    return sketches.active_clients(bronze["cotizaciones"], bronze["facturas_venta"])
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail amounts per document type and year."""
-    return sketches.amount_quantiles(Export(spark, data_dir))
+    return sketches.amount_quantiles(bronze_tables(spark, data_dir))

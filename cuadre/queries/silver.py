@@ -6,17 +6,16 @@ from cuadre.frames import stack_named
 from cuadre.model.entities import LOOKUP_CATALOGS
 from cuadre.operators.silver import CLEANERS
 from cuadre.plans import build
-from cuadre.queries import trial_warehouse
-from cuadre.sources.export import Export
+from cuadre.queries import bronze_tables, trial_warehouse
 
 
 def _cleaned(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return CLEANERS[table](Export(spark, data_dir)[table])
+    return CLEANERS[table](bronze_tables(spark, data_dir)[table])
 
 
 def _cleaned_together(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
-    export = Export(spark, data_dir)
-    return stack_named({table: CLEANERS[table](export[table]) for table in tables})
+    bronze = bronze_tables(spark, data_dir)
+    return stack_named({table: CLEANERS[table](bronze[table]) for table in tables})
 
 
 def silver_contactos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,8 +70,10 @@ class Export(Mapping[str, DataFrame]):
 
     @cached_property
     def _files(self) -> set[str]:
-        files = set(Folder(self.spark, self.path).names()) if self.path else set()
-        if self.path and not files:
+        if not self.path:
+            return set()
+        files = {name for name in Folder(self.spark, self.path).names() if name.endswith(".parquet")}
+        if not files:
             raise FileNotFoundError(f"No exported tables in {self.path}")
         return files
 

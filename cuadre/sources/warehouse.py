@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cuadre.frames import upsert
+from cuadre.frames import Tables, upsert
 from cuadre.sources.export import Export
 from cuadre.sources.folders import Folder
 
@@ -35,11 +35,11 @@ class Layer(Mapping[str, DataFrame]):
     A DataFrame taken from the layer keeps showing the state it was taken in.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed: Mapping[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, path: str, seed: Tables | None = None):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._seed = {} if seed is None else seed
-        self._snapshots: dict[str, DataFrame] = {}
+        self._last_read: dict[str, tuple[str, DataFrame]] = {}
 
     def __contains__(self, table: object) -> bool:
         return bool(self.versions(table)) or table in self._seed
@@ -53,10 +53,7 @@ class Layer(Mapping[str, DataFrame]):
     def __getitem__(self, table: str) -> DataFrame:
         paths = [self._folder.child(f"{table}/{version}") for version in self.versions(table)]
         if paths and paths[0].endswith(_SNAPSHOT):
-            snapshot = paths.pop(0)
-            if snapshot not in self._snapshots:
-                self._snapshots[snapshot] = self.spark.read.parquet(snapshot)
-            base = self._snapshots[snapshot]
+            base = self._snapshot(table, paths.pop(0))
         else:
             base = self._seed[table]
         return self._patched(base, paths) if paths else base
@@ -79,8 +76,7 @@ class Layer(Mapping[str, DataFrame]):
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
         path = self._write(table, self._next_number(table), _SNAPSHOT, rows, partition_by)
-        self._snapshots[path] = self.spark.read.schema(rows.schema).parquet(path)
-        return self._snapshots[path]
+        return self._snapshot(table, path, rows.schema)
 
     def patch(
         self, table: str, key: Sequence[str], rows: DataFrame, removed: DataFrame | None = None
@@ -114,6 +110,14 @@ class Layer(Mapping[str, DataFrame]):
         number = self._next_number(table)
         self._write(table, number, kind, changes.withColumn(_PATCH_NUMBER, F.lit(number)))
 
+    def _snapshot(self, table: str, path: str, schema: StructType | None = None) -> DataFrame:
+        """Read a snapshot. It never changes, so its files are listed and its schema is found only once."""
+        known_path, rows = self._last_read.get(table, (None, None))
+        if known_path != path:
+            rows = self.spark.read.load(path, "parquet", schema)
+            self._last_read[table] = path, rows
+        return rows
+
     def _patched(self, base: DataFrame, paths: list[str]) -> DataFrame:
         key = paths[0].rpartition(f"-{_PATCH}-")[2].split("-")
         schema = StructType(list(base.schema)).add(_REMOVED, "boolean").add(_PATCH_NUMBER, "integer")
@@ -173,6 +177,11 @@ class Warehouse:
             control=Layer(spark, f"{path}/control"),
         )
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether a load has written to a warehouse at ``path``."""
+        return Folder(spark, path).has("bronze")
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream saves its progress: beside the tables it fills, so the two move together."""
         return f"{self.path}/checkpoints/{stream}"

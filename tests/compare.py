@@ -1,9 +1,7 @@
 """Comparing results as multisets of rows."""
 
-import contextlib
 import importlib
 import importlib.util
-import io
 from collections import Counter
 from datetime import datetime
 
@@ -55,6 +53,4 @@ def contents(layer, names=None):
 
 def plan_of(result):
     """The physical plan as text, with its expressions in full."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

@@ -65,6 +65,7 @@ _ODD_NUMBERS = [
 _TEXTS = ["Ana Paz", "  padded ", "", " ", "\ttab", "ÑANDÚ\xa0", 'say "hi"\\', "😀" * 90, 12, True, None, ["x"]]
 _FLAGS = [True, False, "true", "TRUE", "SI", "sí", " yes", "off", " N ", "t", "", 0, 1, 2, [], [0], {}, None]
 _INSTANTS = ["2025-07-01T23:30:00-04:00", "2025-07-01 00:00:00", "2025-06-29T10:00:00.1234567Z", None]
+_INSTANTS += ["1500-01-01T00:00:00Z"]
 _BAD_DATES = ["", "2025-02-30", "2025", "2025-7-1", " 2025-07-01", "0000-01-01", "2025-07-01T24:00:00", 20250701]
 _NOT_JSON = ["", "{", "[1] junk", "18 %", "{'id': 1}", "null", "NaN", '[{"id":"1"}]]']
 _BAD_BODIES = [None, "502 Bad Gateway", '{"data":[{"id":', "<p>busy</p>", '[{"id":1}][]']
@@ -97,7 +98,8 @@ class Awkward:
 
     def day(self):
         days_back = self.one([-3, 0, 0, 1, 3, 4, 7, 30, 31, 60, 61, 90, 91, 200, 400])
-        return self.one([(date(2025, 6, 30) - timedelta(days_back)).isoformat()], [None], 0.1)
+        usual = date(2025, 6, 30) - timedelta(days_back)
+        return self.one([usual.isoformat()], [None, None, "0001-01-01", "9999-12-31"], 0.12)
 
     def array(self, element):
         items = [self.one([element()], [None, 7, "stray", []], 0.08) for _ in range(self.random.randint(0, 5))]
@@ -198,7 +200,8 @@ class Awkward:
         sizes = self.one([[6], [6], [0], [30, 4], [30], [3, 2], [30, 30, 1]] if entity in TRANSACTIONAL else [[3]])
         for index, size in enumerate(sizes):
             body, status = self.page(entity, size), self.one([200], [503], 0.04)
-            page = response(entity.name, body, run_id, 30 * index, mode, status)
+            offset = 30 * index + self.one([0], [-1, 7, 3_000_000], 0.08)
+            page = response(entity.name, body, run_id, offset, self.one([mode], ["FULL", "full"], 0.05), status)
             page["fetched_at"] += timedelta(days=self.one([0], [-9, 9]))
             yield from [page] * self.one([1], [0, 2, 3], 0.2)
 
@@ -218,7 +221,7 @@ def write_awkward_export(folder, seed=0, size=40):
         {"id": name, "last_full": draw.one(times), "last_incr": draw.one(times), "updated_at": draw.one(times)}
         for name in ["retired", *(entity.name for entity in ENTITIES if draw.random.random() < 0.8)]
     ]
-    responses = [response("unknown", [{"id": 1}])]
+    responses = [response(name, [{"id": 1}]) for name in ("unknown", "Items")]
     for run_id, mode in enumerate(["full", "incremental", "full", "incremental"], 1):
         for entity in ENTITIES if mode == "full" else TRANSACTIONAL:
             responses += draw.listing(entity, run_id, mode)

@@ -37,7 +37,7 @@ def test_active_clients_are_within_five_percent(spark, data):
     result = rows_of(reports.approx_active_clients(spark, data.path))
     assert {row[:2] for row in result} == {(start, len(rows)) for start, rows in months.items()}
     for start, _, in_month, in_year in result:
-        year = [it for it in months if start.replace(year=start.year - 1) < it <= start]
+        year = [it for it in months if 0 <= 12 * (start.year - it.year) + start.month - it.month < 12]
         for estimate, period in ((in_month, [start]), (in_year, year)):
             exact = len({row["cliente_id"] for it in period for row in months[it]})
             assert estimate == pytest.approx(exact, rel=0.05)

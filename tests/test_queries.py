@@ -64,8 +64,8 @@ def database(sample_dir):
     return connection
 
 
-@pytest.mark.parametrize("name", sorted(equivalent_sql()))
+@pytest.mark.parametrize("name", list(filter(equivalent_sql, QUERIES)))
 def test_query_equals_its_sql(spark, sample_dir, database, name):
-    result, expected = QUERIES[name](spark, sample_dir), database.sql(equivalent_sql()[name])
+    result, expected = QUERIES[name](spark, sample_dir), database.sql(equivalent_sql(name))
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall())
