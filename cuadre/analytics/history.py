@@ -5,29 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cuadre.frames import project, stack
+from cuadre.frames import project, stack, unchanged
 from cuadre.functions.money import or_zero
 from cuadre.model.entities import Entity
 from cuadre.operators.bronze import read_field
+from cuadre.operators.ordered import BLOCK, in_blocks
 from cuadre.operators.pages import ARRIVAL
-from cuadre.sources.scratch import materialize
 
-# The span of page offsets of one run whose observations of a record are sorted together.
-BLOCK_OFFSETS = 30_000
 
-
-def version_history(
-    stored: DataFrame,
-    records: DataFrame,
-    entity: Entity,
-    tracked: Sequence[str],
-    block_offsets: int = BLOCK_OFFSETS,
-) -> DataFrame:
+def version_history(stored: DataFrame, records: DataFrame, entity: Entity, tracked: Sequence[str]) -> DataFrame:
     """One row per version of the ``tracked`` columns of each record, with ``valid_from`` and ``valid_to``.
 
     A record is observed in its stored row and then in ``records``, in arrival order; a version starts
     wherever the values differ from the observation before. One id may be delivered without end, so
-    changes are found within blocks of pages first, and only a summary per block is compared across.
+    changes are found within blocks of observations first, and only a summary per block is compared across.
     """
     observations = stack(
         [
@@ -41,11 +32,10 @@ def version_history(
             ).distinct(),
         ]
     )
-    # The stored row has no arrival; nulls sort first, so its block does too.
-    block = F.struct("arrival.run_id", F.floor(F.col("arrival.start_offset") / block_offsets).alias("span"))
-    steps = materialize(_steps_within_blocks(observations.withColumn("block", block)))
+    # The stored row has no arrival, and nulls sort first.
+    steps = _steps_within_blocks(in_blocks(observations, "source_id", "arrival"))
     return project(
-        steps.join(_block_context(steps), ["source_id", "block"]).where("step > repeated_steps"),
+        steps.join(_block_context(steps), ["source_id", BLOCK]).where("step > repeated_steps"),
         source_id="source_id",
         version_no=F.expr("CAST(versions_before + step - repeated_steps AS INT)"),
         **{column: f"state.{column}" for column in tracked},
@@ -56,7 +46,7 @@ def version_history(
 
 def _steps_within_blocks(observations: DataFrame) -> DataFrame:
     """The first observation of each block and every change after it, numbered as ``step``."""
-    order = Window.partitionBy("source_id", "block").orderBy("arrival")
+    order = Window.partitionBy("source_id", BLOCK).orderBy("arrival")
     return (
         observations.withColumn("repeats", F.equal_null(F.lag("state").over(order), "state"))
         .where("NOT repeats")
@@ -66,24 +56,24 @@ def _steps_within_blocks(observations: DataFrame) -> DataFrame:
 
 
 def _block_context(steps: DataFrame) -> DataFrame:
-    """Per block: the versions before it, when the first one after it starts, and ``repeated_steps``,
-    which is 1 if its first step merely continues the block before."""
-    blocks = steps.groupBy("source_id", "block").agg(
+    """Per block, the versions before it and when the first one after it starts.
+
+    ``repeated_steps`` is 1 if the block's first step merely continues the block before, else 0.
+    """
+    blocks = steps.groupBy("source_id", BLOCK).agg(
         F.count("*").alias("steps"),
         F.min_by(F.struct("state", "seen_at", "next_step_at"), "step").alias("first"),
         F.max_by("state", "step").alias("last_state"),
     )
-    forward = Window.partitionBy("source_id").orderBy("block")
-    backward = Window.partitionBy("source_id").orderBy(F.desc("block"))
+    forward = Window.partitionBy("source_id").orderBy(BLOCK)
+    backward = Window.partitionBy("source_id").orderBy(F.desc(BLOCK))
     passed = (Window.unboundedPreceding, -1)
 
     continues = F.equal_null(F.lag("last_state").over(forward), "first.state")
     first_version_at = F.expr("IF(repeated_steps = 1, first.next_step_at, first.seen_at)")
     return project(
         blocks.withColumn("repeated_steps", continues.cast("int")),
-        source_id="source_id",
-        block="block",
-        repeated_steps="repeated_steps",
+        **unchanged("source_id", BLOCK, "repeated_steps"),
         versions_before=or_zero(F.sum(F.expr("steps - repeated_steps")).over(forward.rowsBetween(*passed))),
         next_version_at=F.last(first_version_at, ignorenulls=True).over(backward.rowsBetween(*passed)),
     )

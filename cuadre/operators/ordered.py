@@ -9,7 +9,13 @@ from cuadre.functions.money import or_zero, plus
 from cuadre.operators.joins import lookup, measured
 from cuadre.sources.scratch import materialize
 
-_BLOCK = "_block"
+BLOCK = "_block"
+
+
+def in_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``BLOCK``, which cuts the rows in the given order into about equally large, ascending ranges."""
+    # Range bounds come from a sample, so the blocks are written down before anything depends on them.
+    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
 def running_totals(
@@ -27,11 +33,9 @@ def running_totals(
     handed what its earlier ranges add up to. At most one group per range needs that.
     """
     totals = totals or {}
-    # Range bounds come from a sample, so the blocks are written down before anything depends on them.
-    blocks = materialize(rows.repartitionByRange(*by, *order).withColumn(_BLOCK, F.spark_partition_id()))
-    block = [*by, _BLOCK]
+    blocks, block = in_blocks(rows, *by, *order), [*by, BLOCK]
 
-    earlier = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     subtotals = blocks.groupBy(*block).agg(
         F.count("*").alias(number), *(F.sum(amount).alias(name) for name, amount in totals.items())
     )

@@ -13,16 +13,9 @@ from pyspark.sql import functions as F
 
 from cuadre.frames import Tables, project, stack_named, unchanged
 from cuadre.functions.coerce import to_number
-from cuadre.functions.variant import (
-    ANY_ARRAY,
-    document_value,
-    json_text,
-    json_type,
-    parse_document,
-    read_json,
-    struct_type,
-)
+from cuadre.functions.variant import document_value, json_text, json_type, parse_document, read_json, struct_type
 from cuadre.model.children import TAX_TABLES, VARIANT_PATHS, Attribute, ChildTable, TaxTable, Unnested
+from cuadre.sources.splits import spread_if_unsplittable
 
 # The amounts of a line that a strict build insists on being numbers.
 STRICT_AMOUNTS = ("quantity", "price", "total")
@@ -42,12 +35,11 @@ def _attributes(table: Unnested) -> dict[str, Column]:
     return {attribute.column: _read(attribute) for attribute in table.attributes}
 
 
-def elements(
-    parents: DataFrame, child: ChildTable, element_type: str, carry: Sequence[str] = ()
-) -> DataFrame:
+def elements(parents: DataFrame, child: ChildTable, element_type: str, carry: Sequence[str] = ()) -> DataFrame:
     """Per element of the child's array: the parent's ``id``, ``linea`` from 1 and the decoded ``element``."""
     column, _, path = child.array.partition(".")
     array = read_json(column, f"array<{element_type}>", path)
+    parents = spread_if_unsplittable(parents, "id")
     exploded = parents.select("id", *carry, F.posexplode(array).alias("linea", "element"))
     return exploded.withColumn("linea", F.col("linea").cast("bigint") + 1)
 
@@ -81,31 +73,33 @@ def line_faults(bronze: Tables) -> DataFrame:
 
 def _faults_of(documents: DataFrame, child: ChildTable) -> DataFrame:
     column, _, path = child.array.partition(".")
-    parsed = documents.select("id", parse_document(column).alias("document"))
-    # Purchases legitimately come in several shapes, so only a top-level array has to be one.
-    misshapen = (
-        F.lit(False)
-        if path
-        else document_value("document", ANY_ARRAY).isNull() & document_value("document", "string").isNotNull()
-    )
-    line_type = struct_type(dict.fromkeys(STRICT_AMOUNTS, "variant"))
-    lines = parsed.withColumn("misshapen", misshapen).select(
-        "id",
-        "misshapen",
-        F.posexplode_outer(document_value("document", f"array<{line_type}>", path)).alias("position", "line"),
-    )
-    amounts = lines.select("id", "misshapen", "position", "line.*").unpivot(
-        ["id", "misshapen", "position"], list(STRICT_AMOUNTS), "field", "value"
-    )
-    text = json_text("value")
-    # A misshapen document has one all-null row per amount; the first of them reports it.
-    faulty = F.when(F.col("misshapen"), F.col("field") == STRICT_AMOUNTS[0]).otherwise(
-        (text != "") & to_number(text).isNull()
-    )
+    parsed = spread_if_unsplittable(documents, "id").select("id", parse_document(column).alias("document"))
     return project(
-        amounts.where(faulty),
+        parsed.select("id", F.inline(_faults(column, path))),
         source_id="id",
-        linea=F.coalesce(F.col("position").cast("bigint") + 1, F.lit(0)),
-        field=F.when(F.col("misshapen"), column).otherwise(F.col("field")),
-        raw_text=F.when(~json_type("value").isin("object", "array"), text),
+        **unchanged("linea", "field"),
+        raw_text=F.when(~json_type("value").isin("object", "array"), json_text("value")),
     )
+
+
+@cache
+def _faults(column: str, path: str) -> Column:
+    """The faults of the lines at ``path`` of the parsed ``document``, as an array."""
+
+    def fault(linea: Column, field: str, value: Column) -> Column:
+        return F.struct(linea.cast("bigint").alias("linea"), F.lit(field).alias("field"), value.alias("value"))
+
+    def is_unreadable(candidate: Column) -> Column:
+        text = json_text(candidate["value"])
+        return (text != "") & to_number(text).isNull()
+
+    def of_line(line: Column, index: Column) -> Column:
+        return F.filter(F.array([fault(index + 1, name, line[name]) for name in STRICT_AMOUNTS]), is_unreadable)
+
+    line_type = struct_type(dict.fromkeys(STRICT_AMOUNTS, "variant"))
+    in_lines = F.flatten(F.transform(document_value("document", f"array<{line_type}>", path), of_line))
+    if path:
+        # Purchases legitimately come in several shapes, so only a top-level array has to be one.
+        return in_lines
+    no_array = F.array(fault(F.lit(0), column, F.lit(None)))
+    return F.coalesce(in_lines, F.when(document_value("document", "string").isNotNull(), no_array))

@@ -6,13 +6,18 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def java_class(spark: SparkSession, name: str):
+    """A class of the session's JVM by its full name."""
+    return getattr(spark._jvm, name)
+
+
 class Folder:
     """A path on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = java_class(spark, "org.apache.hadoop.fs.Path")
         self._store = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadre.frames import Tables, upsert
-from cuadre.sources.export import Export
+from cuadre.sources.export import BRONZE_SCHEMAS, Export
 from cuadre.sources.folders import Folder
 
 # After this many patches a table is written out whole again, which keeps reads cheap.
@@ -32,13 +32,17 @@ class Layer(Mapping[str, DataFrame]):
     """The current state of each table in a folder, by name.
 
     A table that has no snapshot here starts from its rows in ``seed``, which is never written to.
+    A table in ``schemas`` is read with that schema, so a column added since is null in its older rows.
     A DataFrame taken from the layer keeps showing the state it was taken in.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed: Tables | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, seed: Tables | None = None, schemas: dict[str, StructType] | None = None
+    ):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._seed = {} if seed is None else seed
+        self._schemas = schemas or {}
         self._last_read: dict[str, tuple[str, DataFrame]] = {}
 
     def __contains__(self, table: object) -> bool:
@@ -53,7 +57,7 @@ class Layer(Mapping[str, DataFrame]):
     def __getitem__(self, table: str) -> DataFrame:
         paths = [self._folder.child(f"{table}/{version}") for version in self.versions(table)]
         if paths and paths[0].endswith(_SNAPSHOT):
-            base = self._snapshot(table, paths.pop(0))
+            base = self._snapshot(table, paths.pop(0), self._schemas.get(table))
         else:
             base = self._seed[table]
         return self._patched(base, paths) if paths else base
@@ -78,9 +82,7 @@ class Layer(Mapping[str, DataFrame]):
         path = self._write(table, self._next_number(table), _SNAPSHOT, rows, partition_by)
         return self._snapshot(table, path, rows.schema)
 
-    def patch(
-        self, table: str, key: Sequence[str], rows: DataFrame, removed: DataFrame | None = None
-    ) -> None:
+    def patch(self, table: str, key: Sequence[str], rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Replace all rows of each ``key`` value found in ``rows``, and delete those of ``removed``.
 
         A value in both ends up with its new rows. Applying the same patch twice changes nothing.
@@ -110,7 +112,7 @@ class Layer(Mapping[str, DataFrame]):
         number = self._next_number(table)
         self._write(table, number, kind, changes.withColumn(_PATCH_NUMBER, F.lit(number)))
 
-    def _snapshot(self, table: str, path: str, schema: StructType | None = None) -> DataFrame:
+    def _snapshot(self, table: str, path: str, schema: StructType | None) -> DataFrame:
         """Read a snapshot. It never changes, so its files are listed and its schema is found only once."""
         known_path, rows = self._last_read.get(table, (None, None))
         if known_path != path:
@@ -131,9 +133,7 @@ class Layer(Mapping[str, DataFrame]):
         numbers = (name.partition("-")[0] for name in self._folder.names(table))
         return 1 + max((int(number) for number in numbers if number.isdigit()), default=0)
 
-    def _write(
-        self, table: str, number: int, kind: str, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> str:
+    def _write(self, table: str, number: int, kind: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         path = self._folder.child(f"{table}/{number:08d}-{kind}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(list(partition_by)).parquet(path)
@@ -171,7 +171,7 @@ class Warehouse:
         return cls(
             spark,
             path,
-            bronze=Layer(spark, f"{path}/bronze", export),
+            bronze=Layer(spark, f"{path}/bronze", export, BRONZE_SCHEMAS),
             silver=Layer(spark, f"{path}/silver"),
             reports=Layer(spark, f"{path}/reports"),
             control=Layer(spark, f"{path}/control"),

@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.debug.maxToStringFields": "200",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

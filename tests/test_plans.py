@@ -2,6 +2,8 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cuadre.model.children import CHILD_TABLES, TAX_TABLES
@@ -29,6 +31,17 @@ def test_silver_tables_are_built_without_a_shuffle_or_the_whole_record(export):
         assert "Exchange" not in plan and "datos_originales" not in plan, name
 
 
+@pytest.mark.parametrize(("rows_per_group", "shuffled"), [(100_000, True), (1_000, False)])
+def test_only_an_unsplittable_file_is_spread(spark, data_root, tmp_path, rows_per_group, shuffled):
+    folder = tmp_path / "my export"
+    folder.mkdir()
+    quotes = pa.concat_tables([pq.read_table(data_root / "sf0.1" / "cotizaciones.parquet")] * 3)
+    pq.write_table(quotes, folder / "cotizaciones.parquet", row_group_size=rows_per_group)
+    lines = silver_table(Export(spark, str(folder)), "cotizaciones_items")
+    assert ("Exchange" in plan_of(lines)) == shuffled
+    assert parses(lines) == 1 and "datos_originales" not in plan_of(lines)
+
+
 def test_each_array_is_parsed_once(export):
     assert {parses(silver_table(export, table.name)) for table in CHILD_TABLES + TAX_TABLES} == {1}
 

@@ -17,7 +17,7 @@ from cuadre.analytics.tax import fiscal_number_findings
 from cuadre.model.entities import BY_NAME
 from cuadre.operators.joins import lookup
 from cuadre.operators.listings import accepted_records
-from cuadre.operators.ordered import running_totals
+from cuadre.operators.ordered import BLOCK, in_blocks, running_totals
 from cuadre.sources.export import Export
 from tests.compare import assert_same_rows, plan_of
 from tests.exports import response, stored, write_export
@@ -25,18 +25,26 @@ from tests.plain import audits, ingestion, reports
 from tests.plain.data import Data
 
 
+@pytest.fixture(scope="module")
+def splitting_spark(spark):
+    """A session that leaves small partitions unmerged, so that a few rows already span several blocks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture
 def draw():
     return random.Random(7)
 
 
 @pytest.fixture
-def export_of(spark, tmp_path):
+def export_of(splitting_spark, tmp_path):
     """Stores made-up records; returns them as an export and as plain data."""
 
     def make(table, records, responses=()):
         path = write_export(tmp_path, responses, **{table: [stored(table, record) for record in records]})
-        return Export(spark, path), Data(path)
+        return Export(splitting_spark, path), Data(path)
 
     return make
 
@@ -66,9 +74,14 @@ def test_lookup_broadcasts_only_within_the_limit_and_otherwise_spreads_hot_keys(
     assert max(per_task) < 0.18 * sum(per_task)
 
 
-def test_running_totals_equal_a_window(spark):
+def test_a_hot_group_spans_several_blocks(splitting_spark):
+    blocks = in_blocks(skewed_facts(splitting_spark), "key", "id")
+    assert blocks.where("key = 1").select(BLOCK).distinct().count() >= 3
+
+
+def test_running_totals_equal_a_window(splitting_spark):
     amount = F.expr("CAST(id % 17 - 8 AS DECIMAL(10, 0))") + F.lit(Decimal("0.00000001"))
-    facts = skewed_facts(spark).fillna(0).withColumn("amount", amount)
+    facts = skewed_facts(splitting_spark).fillna(0).withColumn("amount", amount)
     whole_group = Window.partitionBy("key").orderBy(F.desc("id"))
     expected = facts.select("*", F.row_number().over(whole_group), F.sum("amount").over(whole_group))
     assert_same_rows(running_totals(facts, ["key"], [F.desc("id")], "position", {"so_far": "amount"}), expected)
@@ -131,13 +144,8 @@ def test_history_runs_across_blocks(export_of, draw):
         for index, size in enumerate([30, 30, 30, 30, 2])
     ]
     export, data = export_of("facturas_venta", [{"id": 1, "status": "a"}, {"id": 3}], responses + responses[::3])
-    history = version_history(
-        export["facturas_venta"],
-        accepted_records(export.responses),
-        BY_NAME["invoices"],
-        ["estado", "total", "saldo"],
-        block_offsets=30,
-    )
+    records, tracked = accepted_records(export.responses), ["estado", "total", "saldo"]
+    history = version_history(export["facturas_venta"], records, BY_NAME["invoices"], tracked)
     assert_same_rows(history, ingestion.invoice_status_history(data))
 
 
