@@ -20,7 +20,8 @@ def totals_by(documents: DataFrame, group: str, amount: str) -> DataFrame:
 def with_grand_total(groups: DataFrame) -> DataFrame:
     """``totals_by`` plus one row with ``is_total``. Unlike a rollup's, it is there for an empty table too."""
     overall = groups.agg(or_zero(F.sum("documents")).alias("documents"), total("amount").alias("amount"))
-    return stack(rows.select(F.lit(rows is overall).alias("is_total"), "*") for rows in (groups, overall))
+    report = stack([groups.withColumn("is_total", F.lit(False)), overall.withColumn("is_total", F.lit(True))])
+    return report.select("is_total", *groups.columns)
 
 
 def in_report_order(report: DataFrame, *order: Column) -> DataFrame:

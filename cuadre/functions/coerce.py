@@ -15,6 +15,7 @@ from cuadre.functions.variant import json_path, json_serialize, json_text
 _EXPONENT = r"[eE][+-]?0*\d{1,4}"
 _NUMBER = rf" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:{_EXPONENT})? *"
 _SCALED_ZERO = rf" *[+-]?(?:0+(?:\.0*)?|\.0+){_EXPONENT} *"
+_JSON_NUMBER = r"\A[ \t\r\n]*(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)[ \t\r\n]*\z"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
@@ -54,9 +55,9 @@ def lenient_number(value: Column | str, path: str = "") -> Column:
     return F.when(text.isin("true", "false"), json_path(value, path, "int")).otherwise(to_number(text))
 
 
-def number_only(value: Column | str) -> Column:
-    """A variant that is itself a JSON number; a quoted number gives null."""
-    return to_number(F.to_json(value))
+def number_only(json: Column | str) -> Column:
+    """JSON text that is itself a number; a quoted number gives null."""
+    return to_number(F.regexp_extract(json, _JSON_NUMBER, 1))
 
 
 def integer_id(text: Column | str) -> Column:

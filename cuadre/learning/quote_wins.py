@@ -58,7 +58,8 @@ def win_probabilities(history: DataFrame, quotes: DataFrame) -> DataFrame:
         model.transform(hasher.transform(scored)),
         source_id="source_id",
         won="won",
-        win_probability=_sigmoid(log_odds + or_zero("offset")),
+        # The last digits only reflect the order in which tasks added up their gradients.
+        win_probability=F.round(_sigmoid(log_odds + or_zero("offset")), 6),
     )
 
 

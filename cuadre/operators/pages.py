@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.coerce import to_day, to_instant
 from cuadre.functions.money import or_zero
-from cuadre.functions.variant import (
-    ANY_ARRAY,
-    ANY_OBJECT,
-    document_value,
-    json_text,
-    parse_document,
-    text_struct,
-)
+from cuadre.functions.variant import ANY_ARRAY, ANY_OBJECT, document_value, json_text, parse_document, text_struct
 from cuadre.model.entities import ENTITIES, Entity, Kind
 
 PAGE_SIZE = 30

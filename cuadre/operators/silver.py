@@ -14,14 +14,7 @@ from cuadre.functions import rules
 from cuadre.functions.coerce import number_only, spelled_boolean, to_number
 from cuadre.functions.money import or_zero
 from cuadre.functions.text import clean_text, digits_only, full_name
-from cuadre.functions.variant import (
-    any_match,
-    array_length,
-    first_match,
-    read_elements,
-    read_json,
-    read_object,
-)
+from cuadre.functions.variant import any_match, array_length, first_match, read_elements, read_json, read_object
 from cuadre.model.relations import silver_name
 
 
@@ -32,8 +25,8 @@ def _silver(bronze: DataFrame, /, **columns: Column | str) -> DataFrame:
 def _header_adjustments() -> dict[str, Column]:
     """The header's discount and tax, where they are plain numbers rather than breakdowns."""
     return {
-        "descuento_monto": number_only(read_json("descuento")),
-        "impuesto_monto": number_only(read_json("impuesto")),
+        "descuento_monto": number_only("descuento"),
+        "impuesto_monto": number_only("impuesto"),
     }
 
 

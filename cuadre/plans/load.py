@@ -12,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.errors import LoadFailed
-from cuadre.frames import literal_table, project, row_counts, unchanged, upsert
-from cuadre.functions.money import or_zero
+from cuadre.frames import literal_table, row_counts, upsert
 from cuadre.model.entities import BY_NAME, ENTITIES, TRANSACTIONAL, Entity
 from cuadre.operators.bronze import bronze_rows
 from cuadre.operators.listings import UNBROKEN, accepted_records, listing_report, rejections
 from cuadre.operators.pages import ARRIVAL, last_arrivals, select_pages
 from cuadre.operators.sync import FULL, INCREMENTAL, advance_state, created_since, plan_sync
-from cuadre.session import concurrently
+from cuadre.session import concurrently, side_by_side
 from cuadre.sources.export import SYNC_STATE
 from cuadre.sources.scratch import materialize, spooled
 from cuadre.sources.warehouse import Layer, Warehouse
@@ -27,6 +26,11 @@ from cuadre.sources.warehouse import Layer, Warehouse
 LOAD_REPORT = "load_report"
 QUARANTINE = "quarantine"
 
+_REPORT_SCHEMA = (
+    "entity string, tabla string, sync_mode string, status string, "
+    "received bigint, inserted bigint, updated bigint, row_count bigint"
+)
+
 log = logging.getLogger(__name__)
 
 
@@ -43,10 +47,15 @@ class LoadResult:
         """A few broken entities are routine and heal with the next run; over half is an outage."""
         return 2 * len(self.broken) > self.attempted
 
+    @property
+    def summary(self) -> str:
+        outcome = "The load failed" if self.failed else "The load went through"
+        return f"{outcome}; {len(self.broken)} of {self.attempted} entities broke: {', '.join(self.broken)}"
+
     def require_success(self) -> DataFrame:
         """The report, or ``LoadFailed``."""
         if self.failed:
-            raise LoadFailed(f"{len(self.broken)} of {self.attempted} entities broke: {', '.join(self.broken)}")
+            raise LoadFailed(self.summary)
         return self.report
 
 
@@ -65,7 +74,7 @@ def write_records(
     without, only the new rows are. Missing tables are created either way.
     """
     with spooled(newest.drop("arrival"), partition_by=["entity"]) as records:
-        written = dict(records.groupBy("entity").count().collect())
+        written = _by_entity(records.groupBy("entity").count())
 
         def write(entity: Entity) -> None:
             table = entity.table
@@ -125,51 +134,42 @@ def _load(
     received: DataFrame,
     skipped: Sequence[str] = (),
 ) -> LoadResult:
-    bronze = warehouse.bronze
-
-    def counted(column: str) -> DataFrame:
-        return row_counts({entity.table: bronze[entity.table] for entity in entities}, column)
-
-    before = counted("stored")
-    written = write_records(bronze, last_arrivals(records), entities, rewrite=mode == FULL)
-    # The state moves last: a load that dies earlier is simply asked for again.
-    bronze.replace(SYNC_STATE, advance_state(bronze[SYNC_STATE], {mode: listings}))
-
-    loaded = literal_table(
-        warehouse.spark,
-        [(entity.name, entity.table, written.get(entity.name, 0)) for entity in entities],
-        "entity string, tabla string, written bigint",
+    spark, bronze = warehouse.spark, warehouse.bronze
+    before = {entity.name: bronze[entity.table] for entity in entities}
+    written, stored, arrivals, verdicts = side_by_side(
+        spark,
+        lambda: write_records(bronze, last_arrivals(records), entities, rewrite=mode == FULL),
+        lambda: _by_entity(row_counts(before)),
+        lambda: _by_entity(received),
+        lambda: _by_entity(listings.groupBy("entity").agg(F.max_by("status", "run_id"))),
     )
-    verdicts = listings.groupBy("entity").agg(F.max_by("status", "run_id").alias("verdict"))
-    figures = (
-        loaded.join(before, "tabla")
-        .join(counted("row_count"), "tabla")
-        .join(verdicts, "entity", "left")
-        .join(received, "entity", "left")
+    # The state moves only now: a load that dies earlier is simply asked for again.
+    _, totals = side_by_side(
+        spark,
+        lambda: bronze.replace(SYNC_STATE, advance_state(bronze[SYNC_STATE], {mode: listings})),
+        lambda: _by_entity(row_counts({entity.name: bronze[entity.table] for entity in entities})),
     )
-    report = warehouse.control.replace(LOAD_REPORT, _load_report(figures, mode, skipped))
-    broken = sorted(row.entity for row in report.where("status = 'ERROR'").collect())
-    result = LoadResult(report, tuple(broken), len(entities))
+
+    statuses = dict.fromkeys(before, "NO_DATA")
+    statuses |= {name: "OK" if verdict == UNBROKEN else "ERROR" for name, verdict in verdicts.items()}
+    statuses |= dict.fromkeys(skipped, "SKIPPED")
+    report = []
+    for name, status in statuses.items():
+        inserted = totals[name] - stored[name]
+        figures = arrivals.get(name, 0), inserted, written.get(name, 0) - inserted, totals[name]
+        report.append((name, BY_NAME[name].table, mode, status, *figures))
+
+    broken = tuple(name for name, status in statuses.items() if status == "ERROR")
+    published = warehouse.control.replace(LOAD_REPORT, literal_table(spark, report, _REPORT_SCHEMA))
+    result = LoadResult(published, broken, len(entities))
     if broken:
-        log.log(logging.ERROR if result.failed else logging.WARNING, "Broken listings: %s", ", ".join(broken))
+        log.log(logging.ERROR if result.failed else logging.WARNING, "%s", result.summary)
     return result
 
 
-def _load_report(figures: DataFrame, mode: str, skipped: Sequence[str]) -> DataFrame:
-    inserted = F.col("row_count") - F.col("stored")
-    return project(
-        figures,
-        **unchanged("entity", "tabla"),
-        sync_mode=F.lit(mode),
-        status=F.when(F.col("entity").isin(list(skipped)), "SKIPPED")
-        .when(F.isnull("verdict"), "NO_DATA")
-        .when(F.col("verdict") == UNBROKEN, "OK")
-        .otherwise("ERROR"),
-        received=or_zero("received"),
-        inserted=inserted,
-        updated=F.col("written") - inserted,
-        row_count="row_count",
-    )
+def _by_entity(figures: DataFrame) -> dict:
+    """A figure that has one row per entity."""
+    return dict(figures.collect())
 
 
 def advance_sync_state(warehouse: Warehouse, responses: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streams that publish live reports.
 
-What they must remember per record is a few values, which Spark's state store holds. Every batch
-then overwrites rows by key, so replaying one counts nothing twice.
+They remember only a few values per record or page, in Spark's state store or in a narrow table.
+Every batch overwrites rows by key, so replaying one counts nothing twice.
 """
 
 from pyspark.sql import DataFrame
@@ -96,9 +96,9 @@ def watch_orphans(warehouse: Warehouse, responses: DataFrame) -> DataStreamWrite
             stored = warehouse.bronze["contactos"].select(F.col("id").alias("contact_id"))
             unlinked = _by_contact(documents.where("contact_id IS NOT NULL"), stored, "left_anti")
             waiting = _by_contact(reports[ORPHAN_WATCH], contacts, "left_semi").select(*_WATCHED)
-            reviewed = upsert(waiting, unlinked, RECORD_KEY, replaced=documents)
+            affected = upsert(waiting, unlinked, RECORD_KEY, replaced=documents)
             state = F.when(F.isnull("contact_at"), "orphan").otherwise("resolved")
-            rows = _by_contact(reviewed, control[_LANDED_CONTACTS], "left").withColumn("state", state)
+            rows = _by_contact(affected, control[_LANDED_CONTACTS], "left").withColumn("state", state)
             reports.patch(ORPHAN_WATCH, RECORD_KEY, rows, removed=documents)
 
     reports.ensure(ORPHAN_WATCH, empty_table(warehouse.spark, _WATCH_SCHEMA))
