@@ -100,3 +100,18 @@ def test_orphans_are_resolved_whichever_side_lands_first(open_warehouse, deliver
 
     deliver(monitors.watch_orphans, warehouse, payments(2, c=1, d=9), response("contacts", [{"id": 7}, {"id": 8}], 2))
     assert_same_rows(watched(), [("b", fetched_at(2), "resolved"), ("d", fetched_at(1), "resolved")])
+
+
+def test_a_running_stream_takes_up_files_that_land_in_an_empty_folder(spark, open_warehouse, tmp_path):
+    responses, warehouse = open_warehouse([response("items", []), response("bills", [{}] * 30)])
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    query = monitors.track_listings(warehouse, stream_responses(spark, str(landing), files_per_batch=1)).start()
+    try:
+        land_responses(responses, str(landing))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    progress = warehouse.reports[monitors.LISTING_PROGRESS]
+    assert_same_rows(progress.select("entity", "state"), [("items", "complete"), ("bills", "waiting")])
+    assert len(warehouse.reports.versions(monitors.LISTING_PROGRESS)) == 3
