@@ -1,11 +1,11 @@
-"""Iterative graph operators. Every pass is written to scratch space, which keeps plans short."""
+"""Iterative graph operators. Passes go to scratch space, which keeps plans short; only the result stays there."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.frames import project, stack
-from cuadre.operators.joins import lookup, measured
-from cuadre.sources.scratch import materialize
+from cuadre.operators.joins import lookup
+from cuadre.sources.scratch import materialize, spooling
 
 # An unfinished node is expanded in place only if it waits for at most this many others.
 NARROW_FRONTIER = 4
@@ -18,20 +18,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with the least hash, under a new hash each pass. The graph shrinks by a constant factor per pass,
     so a chain of any length takes a logarithmic number of them.
     """
-    edges = edges.toDF("node", "other")
-    edges = materialize(edges.union(edges.select("other", "node")).distinct())
-    merges = []
-    while not merges or not edges.isEmpty():
-        least = F.least(F.min(_drawn("other", len(merges))), _drawn("node", len(merges)))
-        merged = materialize(edges.groupBy("node").agg(least["node"].alias("component")))
-        contracted = _relabel(_relabel(edges, "node", merged), "other", merged)
-        edges = materialize(contracted.where("node <> other").distinct())
-        merges.append(merged)
-
-    labels = merges.pop()
-    while merges:
-        labels = measured(_relabel(merges.pop(), "component", labels))
-    return labels
+    with spooling() as spool:
+        edges = edges.toDF("node", "other")
+        edges = spool(edges.union(edges.select("other", "node")))
+        merges = []
+        while not merges or not edges.isEmpty():
+            least = F.least(F.min(_drawn("other", len(merges))), _drawn("node", len(merges)))
+            merged = spool(edges.groupBy("node").agg(least["node"].alias("component")))
+            contracted = _relabel(_relabel(edges, "node", merged), "other", merged)
+            edges = spool(contracted.where("node <> other").distinct())
+            merges.append(merged)
+
+        labels = merges.pop()
+        while len(merges) > 1:
+            labels = spool(_relabel(merges.pop(), "component", labels))
+        return materialize(_relabel(merges[0], "component", labels) if merges else labels)
 
 
 def _drawn(column: str, seed: int) -> Column:
@@ -54,19 +55,20 @@ def expand_to_leaves(links: DataFrame) -> DataFrame:
     too halves a chain per pass; doing it only for narrow ones keeps a large cycle from growing into
     all pairs of its nodes. A pass that finishes no root proves that the rest lead into cycles.
     """
-    direct = materialize(links.groupBy("root", "node").agg(F.sum("weight").cast("double").alias("weight")))
-    inner = project(direct.select("root").distinct(), node="root", is_inner=F.lit(True))
-    paths = lookup(direct.withColumn("depth", F.lit(1)), inner, "node", spread_by="root")
-    paths = materialize(paths.fillna(False, ["is_inner"]))
-
-    waiting_before = None
-    while (waiting := _frontiers(paths).count()) not in (0, waiting_before):
-        paths, waiting_before = materialize(_expand_once(paths)), waiting
-
-    cyclic = _frontiers(paths).select("root")
-    finished = lookup(paths, cyclic, "root", "left_anti", spread_by="node")
-    leaves = project(finished, root="root", leaf="node", weight="weight", depth="depth", cyclic=F.lit(False))
-    return stack([leaves, cyclic.withColumn("cyclic", F.lit(True))])
+    with spooling() as spool:
+        direct = spool(links.groupBy("root", "node").agg(F.sum("weight").cast("double").alias("weight")))
+        inner = project(direct.select("root").distinct(), node="root", is_inner=F.lit(True))
+        paths = lookup(direct.withColumn("depth", F.lit(1)), inner, "node", spread_by="root")
+        paths = spool(paths.fillna(False, ["is_inner"]))
+
+        waiting_before = None
+        while (waiting := _frontiers(paths).count()) not in (0, waiting_before):
+            paths, waiting_before = spool(_expand_once(paths)), waiting
+
+        cyclic = _frontiers(paths).select("root")
+        finished = lookup(paths, cyclic, "root", "left_anti", spread_by="node")
+        leaves = project(finished, root="root", leaf="node", weight="weight", depth="depth", cyclic=F.lit(False))
+        return materialize(stack([leaves, cyclic.withColumn("cyclic", F.lit(True))]))
 
 
 def _frontiers(paths: DataFrame) -> DataFrame:

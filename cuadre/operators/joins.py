@@ -1,19 +1,18 @@
 """Joins that stay balanced when one key, such as the walk-in client, holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.frames import literal_table
 from cuadre.sources.scratch import materialize
 
-# The most frequent keys that are considered for splitting. Lesser skew is left to adaptive execution.
-MAX_HOT_KEYS = 200
 # A hot key is cut into slices this many times smaller than an average partition, so they spread evenly.
 SLICES_PER_PARTITION = 16
 
-_SALT = "_salt"
+_DIGEST, _SLICES, _SALT = "_digest", "_slices", "_salt"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -46,19 +45,27 @@ def lookup(
     their dimension rows are copied, once per slice. The salt depends on row content alone, so a
     retried task sends each row where it went before.
     """
-    return _join(facts, dimension, _as_list(on), how, _as_list(spread_by), counted=facts)
+    on = _as_list(on)
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), on, how)
+    return _salted_join(facts, dimension, on, how, _as_list(spread_by), hot_keys(facts, on))
 
 
 def enrich(facts: DataFrame, dimensions: Sequence[DataFrame], *, spread_by: str | Sequence[str]) -> DataFrame:
     """Left ``lookup`` of several dimensions in turn, each on the columns it shares with the rows so far.
 
-    Hot keys are counted on ``facts`` itself where it has the key, so no join is run just for counting.
+    Hot keys are counted once per key, and on ``facts`` itself where it has the key, so no join is run
+    just for counting.
     """
+    hot_in_facts = cache(lambda *on: hot_keys(facts, on))
     rows = facts
     for dimension in dimensions:
         on = [column for column in dimension.columns if column in rows.columns]
-        counted = facts if set(on) <= set(facts.columns) else rows
-        rows = _join(rows, dimension, on, "left", _as_list(spread_by), counted)
+        if fits_broadcast(dimension):
+            rows = rows.join(F.broadcast(dimension), on, "left")
+            continue
+        hot = hot_in_facts(*on) if set(on) <= set(facts.columns) else hot_keys(rows, on)
+        rows = _salted_join(rows, dimension, on, "left", _as_list(spread_by), hot)
     return rows
 
 
@@ -67,26 +74,31 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _join(
-    facts: DataFrame, dimension: DataFrame, on: list[str], how: str, spread_by: list[str], counted: DataFrame
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """By ``xxhash64`` of the key, how many slices each key fills that has more rows than one slice.
+
+    A slice is a fixed share of all rows, so the number of shuffle partitions bounds the result.
+    """
+    counts = rows.groupBy(F.xxhash64(*on).alias(_DIGEST)).count()
+    slice_rows = counts.agg(F.ceil(F.sum("count") / (shuffle_partitions(rows) * SLICES_PER_PARTITION))).scalar()
+    sliced = counts.select(_DIGEST, F.ceil(F.col("count") / slice_rows).alias(_SLICES))
+    return dict(sliced.where(F.col(_SLICES) > 1).collect())
+
+
+def _salted_join(
+    facts: DataFrame, dimension: DataFrame, on: list[str], how: str, spread_by: list[str], hot: dict[int, int]
 ) -> DataFrame:
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), on, how)
-    slices = _slices_per_key(counted, on)
-    salted = facts.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), slices))
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
-
-
-def _slices_per_key(facts: DataFrame, on: list[str]) -> Column:
-    """Into how many slices the facts with a row's key are cut: 1 for all but the hot keys."""
-    digest = F.xxhash64(*on)
-    counts = facts.select(digest.alias("digest")).rollup("digest").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    slice_rows = math.ceil(largest.pop(None, 0) / (shuffle_partitions(facts) * SLICES_PER_PARTITION))
-    hot = [f"{key}L, {math.ceil(rows / slice_rows)}L" for key, rows in largest.items() if rows > slice_rows]
-    by_digest = F.expr(f"CAST(map({', '.join(hot)}) AS MAP<BIGINT, BIGINT>)")
-    return F.coalesce(F.try_element_at(by_digest, digest), F.lit(1))
+    if not hot:
+        return facts.join(dimension, on, how)
+    table = F.broadcast(literal_table(facts.sparkSession, list(hot.items()), f"{_DIGEST} long, {_SLICES} long"))
+
+    def with_slices(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_DIGEST, F.xxhash64(*on)).join(table, _DIGEST, "left")
+
+    slices = F.coalesce(_SLICES, F.lit(1))
+    salted = with_slices(facts).withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), slices))
+    copies = with_slices(dimension).withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.drop(_DIGEST, _SLICES).join(copies.drop(_DIGEST, _SLICES), [*on, _SALT], how).drop(_SALT)
 
 
 def _as_list(columns: str | Sequence[str]) -> list[str]:

@@ -46,8 +46,12 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Save a short text in a new file."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Save ``content`` in a new file."""
         with closing(self._store.create(self._at(name), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def read_note(self, name: str) -> str | None:
         """The text that ``write_note`` saved, or None."""

@@ -1,8 +1,8 @@
 """Intermediate results on shared storage, where the loss of an executor cannot take them away."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,9 @@ from cuadre.sources.folders import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writes rows to scratch space and reads them back.
+Spool = Callable[[DataFrame], DataFrame]
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may go without one."""
@@ -46,6 +49,13 @@ def spooled(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataF
         folder.remove()
 
 
+@contextmanager
+def spooling() -> Iterator[Spool]:
+    """``spooled`` for any number of results, all of which are freed when the ``with`` block ends."""
+    with ExitStack() as results:
+        yield lambda rows: results.enter_context(spooled(rows))
+
+
 def _write_and_read(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     path = folder.child("rows")
     # Records are read back whole, so splitting them into typed subcolumns would be wasted work.
