@@ -5,9 +5,21 @@ from pyspark.sql import functions as F
 
 from cuadre.llm.corpus import read_table
 from cuadre.llm.exact_duplicates import exact_duplicates
+from cuadre.llm.language import train_language_model
 from cuadre.llm.mixing import cyclic_weights, mix_sources, word_count
+from cuadre.llm.near_duplicates import near_duplicates
 from cuadre.llm.neighbours import nearest_neighbours
+from cuadre.llm.packing import pack_pieces
+from cuadre.llm.quality import train_quality_model
 from cuadre.llm.secrets import KINDS, find_secrets
+from cuadre.llm.tokens import token_pieces
+
+QUALITY_THRESHOLD = 0.7
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near copies."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,11 +28,33 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the ``held_out`` third of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    predictions = train_language_model(docs.where(~held_out)).predict(docs)
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those with the same text."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, by a model that has not seen the labels of the ``held_out`` quarter."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scores = train_quality_model(docs, labels, metadata=["n_chars"]).score(docs)
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's pieces in sequences of 2048 tokens, with a checksum in place of their ids."""
+    pieces = token_pieces(read_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, if sources weigh 1, 2, 3, 1, ..."""
     docs = read_table(spark, data_dir, "documents")
@@ -49,3 +83,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     everyone = docs.select("doc_id").dropna().distinct().join(summaries, "doc_id", "left").fillna(0).fillna("")
     return everyone.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
