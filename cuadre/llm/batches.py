@@ -68,7 +68,7 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 def list_values(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all lists laid end to end, and their bounds. A null list is empty."""
     lists = _whole(lists)
-    return lists.flatten().to_numpy(), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
 def list_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -28,7 +28,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     rows = rows.withColumn(key, F.col(key).cast("long")).where(F.isnotnull(key))
     if rows.groupBy(key).count().where("count > 1").count() == 0:
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
+    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from cuadre.llm.near_duplicates import near_duplicates
 from cuadre.llm.neighbours import nearest_neighbours
 from cuadre.llm.packing import pack_pieces
 from cuadre.llm.quality import train_quality_model
+from cuadre.llm.repeated_spans import remove_repeated_spans
 from cuadre.llm.secrets import KINDS, find_secrets
+from cuadre.llm.similar_lines import remove_similar_lines
 from cuadre.llm.tokens import token_pieces
 
 QUALITY_THRESHOLD = 0.7
@@ -22,6 +24,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that resemble an earlier line of the corpus."""
+    cleaned = remove_similar_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.withColumn("n_removed", F.size("removed_lines"))
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other embeddings of each one whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
@@ -66,6 +74,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_span_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it repeats 50 bytes of an earlier one, and a checksum of what is left."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeated_spans(read_table(spark, data_dir, "documents"), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a checksum of its strong findings, and all its findings as text."""
     docs = read_table(spark, data_dir, "documents")
