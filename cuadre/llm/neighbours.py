@@ -25,11 +25,11 @@ _INT8_MAX = 127
 
 
 def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, k: int = 5, *, skip_own_id: bool = True, block_cells: int = 1 << 18
+    queries: DataFrame, vectors: DataFrame, k: int = 5, *, skip_own_id: bool = True, block_rows: int = 4096
 ) -> DataFrame:
     """The ``k`` nearest ``vectors`` of each query: ``query_id``, ``rank`` from 1, ``vec_id`` and cosine ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``. Each is cut into blocks of about ``block_cells`` numbers,
+    Both tables have ``vec_id`` and ``embedding``. Each is cut into blocks of about ``block_rows`` vectors,
     and each pair of blocks is a tile of work; neither is broadcast. A tile multiplies 8-bit copies of its
     vectors, rules out the pairs that cannot be among the best even at the far end of the quantisation error,
     and scores the rest in double precision. The bounds are safe, so the result is that of a full search.
@@ -40,7 +40,7 @@ def nearest_neighbours(
     An empty table on either side gives no rows.
     """
     queries, vectors = _usable(queries), _usable(vectors)
-    rows, columns = _block_count(queries, block_cells), _block_count(vectors, block_cells)
+    rows, columns = (math.ceil(side.count() / block_rows) or 1 for side in (queries, vectors))
     dealt_queries = queries.withColumns({"is_query": F.lit(True), "row": _own(rows), "column": _each(columns)})
     dealt_vectors = vectors.withColumns({"is_query": F.lit(False), "row": _each(rows), "column": _own(columns)})
     tiles = dealt_queries.unionByName(dealt_vectors).withColumn("dimension", F.size("embedding"))
@@ -63,11 +63,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(finite & F.exists("embedding", lambda x: x != 0))
 
 
-def _block_count(vectors: DataFrame, block_cells: int) -> int:
-    cells = vectors.agg(F.sum(F.size("embedding"))).first()[0] or 1
-    return math.ceil(cells / block_cells)
-
-
 def _own(blocks: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
 
