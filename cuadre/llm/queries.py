@@ -1,5 +1,8 @@
 """The corpus operators as ready-made functions of ``(spark, data_dir)``, each over a whole table."""
 
+from collections.abc import Callable
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,5 +108,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return everyone.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
 
 
+def equivalent_sql(query: Callable[[SparkSession, str], DataFrame]) -> str:
+    """DuckDB SQL that states the result of ``exact_duplicate_groups`` or ``embedding_neighbours``."""
+    return resources.files(__package__).joinpath("sql", f"{query.__name__}.sql").read_text("utf-8")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
