@@ -20,6 +20,8 @@ from cuadre.sources.scratch import scratch_folder
 
 # Text is worked on in slices of about this size, so that the arrays made from it stay in the CPU's cache.
 SLICE_BYTES = 1 << 18
+# Spark's default lets a batch of texts reach 64 MB, in the JVM and again in the Python worker.
+_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -28,7 +30,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     layout = _arrow_schema(schema)
     return rows.mapInArrow(lambda batches: (_batch(columns, layout) for columns in function(batches)), schema)
 
@@ -42,7 +44,7 @@ def map_texts(
 
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Apply ``function`` to each group as a whole. The caller sees to it that groups are of bounded size."""
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     layout = _arrow_schema(schema)
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(_batch(function(group), layout)), schema)
 
@@ -82,8 +84,9 @@ def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, whether or not it is installed there."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches of the executors' Python workers, and let them import this package without installing it."""
+    spark.conf.set(*_BATCH_LIMIT)
     _ship(spark.sparkContext)
 
 
