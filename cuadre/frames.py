@@ -59,6 +59,11 @@ def upsert(
     return kept.unionByName(rows)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark derives for ``rows`` from their input files, without reading any."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -6,8 +6,8 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.frames import literal_table
-from cuadre.sources.scratch import materialize
+from cuadre.frames import estimated_bytes, literal_table
+from cuadre.sources.scratch import Spool, materialize
 
 # A hot key is cut into slices this many times smaller than an average partition, so they spread evenly.
 SLICES_PER_PARTITION = 16
@@ -18,16 +18,16 @@ _DIGEST, _SLICES, _SALT = "_digest", "_slices", "_salt"
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark derives from the input files is within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
-def measured(rows: DataFrame) -> DataFrame:
+def measured(rows: DataFrame, spool: Spool = materialize) -> DataFrame:
     """``rows`` with a size that a join can be planned on.
 
     Spark takes an aggregate to be about as large as its input. Writing out one that is usually tiny
     spares the other side of the join its shuffle.
     """
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return rows if fits_broadcast(rows) else spool(rows)
 
 
 def lookup(
@@ -37,6 +37,7 @@ def lookup(
     how: str = "left",
     *,
     spread_by: str | Sequence[str],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``dimension`` on columns of equal name and type: left, inner, left_semi or left_anti.
 
@@ -44,11 +45,14 @@ def lookup(
     hot keys, null included. Their facts are cut into slices by the hash of ``spread_by``, and only
     their dimension rows are copied, once per slice. The salt depends on row content alone, so a
     retried task sends each row where it went before.
+
+    If the ``count`` of facts per repeated key is at hand, pass it as ``counts`` to spare them that pass.
     """
     on = _as_list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
-    return _salted_join(facts, dimension, on, how, _as_list(spread_by), hot_keys(facts, on))
+    hot = hot_keys(facts, on) if counts is None else _hot_among(counts.withColumn(_DIGEST, F.xxhash64(*on)))
+    return _salted_join(facts, dimension, on, how, _as_list(spread_by), hot)
 
 
 def enrich(facts: DataFrame, dimensions: Sequence[DataFrame], *, spread_by: str | Sequence[str]) -> DataFrame:
@@ -69,6 +73,34 @@ def enrich(facts: DataFrame, dimensions: Sequence[DataFrame], *, spread_by: str
     return rows
 
 
+def without_keys(table: DataFrame, keys: DataFrame, spool: Spool) -> DataFrame:
+    """The rows of a wide ``table`` whose key is not among the distinct ``keys``, which name its columns.
+
+    A plain anti-join shuffles the whole table once the keys outgrow a broadcast. Here the keys alone are
+    compared first, and the table is then joined with the smaller outcome: the few rows that survive a full
+    listing, or the few that a batch of mostly new rows hits.
+    """
+    key = keys.columns
+    if fits_broadcast(keys):
+        return table.join(F.broadcast(keys), key, "left_anti")
+    compared = spool(table.select(*key).join(keys.withColumn("hit", F.lit(True)), key, "left"))
+    hits, rows = compared.agg(F.count("hit"), F.count("*")).first()
+    if hits in (0, rows):
+        return table.limit(0) if hits else table
+    few, how = ("hit", "left_anti") if 2 * hits < rows else ("hit IS NULL", "left_semi")
+    return table.join(spool(compared.where(few).select(*key)), key, how)
+
+
+def tile_pairs(groups: DataFrame, key: Sequence[str], last_a: str, last_b: str) -> DataFrame:
+    """Each row with every ``tile_a`` from 0 to ``last_a`` and every ``tile_b`` from 0 to ``last_b``.
+
+    The rows are dealt out between the two steps, so no task lists all the pairs of a large group.
+    """
+    firsts = groups.withColumn("tile_a", F.explode(F.sequence(F.lit(0), last_a)))
+    dealt = firsts.repartition(shuffle_partitions(groups), *key, "tile_a")
+    return dealt.withColumn("tile_b", F.explode(F.sequence(F.lit(0), last_b)))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session gives to a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -79,8 +111,11 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
 
     A slice is a fixed share of all rows, so the number of shuffle partitions bounds the result.
     """
-    counts = rows.groupBy(F.xxhash64(*on).alias(_DIGEST)).count()
-    slice_rows = counts.agg(F.ceil(F.sum("count") / (shuffle_partitions(rows) * SLICES_PER_PARTITION))).scalar()
+    return _hot_among(rows.groupBy(F.xxhash64(*on).alias(_DIGEST)).count())
+
+
+def _hot_among(counts: DataFrame) -> dict[int, int]:
+    slice_rows = counts.agg(F.ceil(F.sum("count") / (shuffle_partitions(counts) * SLICES_PER_PARTITION))).scalar()
     sliced = counts.select(_DIGEST, F.ceil(F.col("count") / slice_rows).alias(_SLICES))
     return dict(sliced.where(F.col(_SLICES) > 1).collect())
 
