@@ -12,9 +12,11 @@ from cuadre.functions import as_column
 from cuadre.functions.money import AMOUNT, array_total
 from cuadre.functions.variant import json_path, json_serialize, json_text
 
-_EXPONENT = r"[eE][+-]?0*\d{1,4}"
-_NUMBER = rf" *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:{_EXPONENT})? *"
-_SCALED_ZERO = rf" *[+-]?(?:0+(?:\.0*)?|\.0+){_EXPONENT} *"
+_MANTISSA = r"(?:\d+(?:\.\d*)?|\.\d+)"
+_NUMBER = rf" *[+-]?{_MANTISSA}(?:[eE](?:\+?\d+|-0*\d{{1,5}}))? *"
+# Numbers that are 0 but not fit for the cast: it takes a large exponent for an overflow even on a zero,
+# and would compute the whole power of ten of a hugely negative one.
+_VANISHING = rf" *[+-]?(?:(?:0+(?:\.0*)?|\.0+)[eE][+-]?\d+|{_MANTISSA}[eE]-0*[1-9]\d{{5,}}) *"
 _JSON_NUMBER = r"\A[ \t\r\n]*(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)[ \t\r\n]*\z"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
@@ -40,8 +42,7 @@ def _cast_matching(text: Column | str, pattern: str, to: DataType | str) -> Colu
 
 def to_number(text: Column | str) -> Column:
     """A decimal literal, with optional sign, exponent and outer spaces, rounded half up to 8 places."""
-    # The cast takes any large exponent for an overflow, even that of a zero.
-    return F.coalesce(_cast_matching(text, _NUMBER, AMOUNT), F.when(_matches(text, _SCALED_ZERO), 0))
+    return F.coalesce(_cast_matching(text, _NUMBER, AMOUNT), F.when(_matches(text, _VANISHING), 0))
 
 
 def field_total(elements: Column, field: str) -> Column:

@@ -5,13 +5,15 @@ or where the value does not have the requested shape; it never raises.
 """
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's parser stops after the first value, so it would take "502 Bad Gateway" for a number.
-# Parsing the text inside these brackets turns whatever trails the value into a syntax error.
-_OPENING, _CLOSING, _ROOT = '[{"v":', "}]", "$[0].v"
+from cuadre.functions.numerals import with_exact_numbers
+
+# A parsed document is an array whose first element is the value.
+_ROOT = "$[0]"
 
 # Target types that test the outer shape of a value without copying what is inside it.
 ANY_ARRAY = "array<boolean>"
@@ -24,7 +26,25 @@ def _below(root: str, path: str) -> str:
 
 def parse_document(text: Column | str) -> Column:
     """Parse JSON text once for several ``document_value`` reads; null if it is not JSON."""
-    return F.try_parse_json(F.concat(F.lit(_OPENING), text, F.lit(_CLOSING)))
+    return _parsed_column(text) if isinstance(text, str) else _parsed(text)
+
+
+@cache
+def _parsed_column(name: str) -> Column:
+    return _parsed(F.col(name))
+
+
+def _parsed(text: Column) -> Column:
+    """Parse ``[text, seal]``, and require the seal to come out second.
+
+    Spark's parser stops after the first value, so it would take "502 Bad Gateway" for a number. Within the
+    array, a text that is not exactly one value either fails or displaces the seal. It cannot supply the
+    seal itself, which is its own hash.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = F.array(F.try_parse_json(with_exact_numbers(sealed)))
+    return first_match(parsed, lambda document: F.try_variant_get(document, "$[1]", "bigint") == seal)
 
 
 def document_value(document: Column | str, as_type: str = "variant", path: str = "") -> Column:

@@ -42,7 +42,8 @@ def source_totals(responses: DataFrame) -> DataFrame:
     newest = (
         responses.where(F.col("kind") == "count")
         .groupBy("entity")
-        .agg(parse_document(F.max_by(readable_body, F.struct("run_id", "start_offset"))).alias("document"))
+        .agg(F.max_by(readable_body, F.struct("run_id", "start_offset")).alias("body"))
+        .withColumn("document", parse_document("body"))
     )
     stated = F.when(
         document_value("document", path="metadata").isNotNull(),

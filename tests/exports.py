@@ -67,8 +67,8 @@ _FLAGS = [True, False, "true", "TRUE", "SI", "sí", " yes", "off", " N ", "t", "
 _INSTANTS = ["2025-07-01T23:30:00-04:00", "2025-07-01 00:00:00", "2025-06-29T10:00:00.1234567Z", None]
 _INSTANTS += ["1500-01-01T00:00:00Z"]
 _BAD_DATES = ["", "2025-02-30", "2025", "2025-7-1", " 2025-07-01", "0000-01-01", "2025-07-01T24:00:00", 20250701]
-_NOT_JSON = ["", "{", "[1] junk", "18 %", "{'id': 1}", "null", "NaN", '[{"id":"1"}]]']
-_BAD_BODIES = [None, "502 Bad Gateway", '{"data":[{"id":', "<p>busy</p>", '[{"id":1}][]']
+_NOT_JSON = ["", "{", "[1] junk", "18 %", "{'id': 1}", "null", "NaN", '[{"id":"1"}]]', '[{"id":1}],"x":1']
+_BAD_BODIES = [None, "502 Bad Gateway", '{"data":[{"id":', "<p>busy</p>", '[{"id":1}][]', '[{"id":1}]}]<p>']
 _BY_PATH = {
     "status": ["open", "open", "closed", "closed", "billed", "unbilled", "inactive", "void", "VOID", "", None],
     "type": ["in", "in", "out", "out", "IN", None],
