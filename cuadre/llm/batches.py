@@ -19,7 +19,7 @@ from cuadre.llm.arrays import bounds_of, run_bounds
 from cuadre.sources.scratch import scratch_folder
 
 # Text is worked on in slices of about this size, so that the arrays made from it stay in the CPU's cache.
-SLICE_BYTES = 1 << 18
+SLICE_BYTES = 1 << 16
 # Spark's default lets a batch of texts reach 64 MB, in the JVM and again in the Python worker.
 _BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
