@@ -68,7 +68,7 @@ def test_held_out_languages_are_right(spark, sample_dir, database):
     database.register("predictions", queries.language_predictions(spark, sample_dir).toArrow())
     figures = "count(*), avg((lang = lang_pred)::INT), avg(score)"
     held_out = database.sql(f"SELECT {figures} FROM predictions JOIN documents USING (doc_id) WHERE held_out")
-    count, accuracy, confidence = held_out.fetchone()
+    [(count, accuracy, confidence)] = held_out.fetchall()
     assert count > 250 and accuracy > 0.98 and confidence == pytest.approx(accuracy, abs=0.03)
 
 
