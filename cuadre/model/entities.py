@@ -3,7 +3,8 @@
 To load another entity, add it to ``STATIC`` or ``TRANSACTIONAL``; every loader works from these lists.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from enum import StrEnum
 
 from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType, TimestampType
@@ -78,6 +79,14 @@ class Entity:
     def field(self, column: str) -> Field:
         return {field.column: field for field in self.fields}[column]
 
+    def with_fields(self, added: Sequence[Field]) -> "Entity":
+        """The same entity with further fields. One that it has is skipped; another use of a name is an error."""
+        wider = replace(self, fields=tuple(dict.fromkeys((*self.fields, *added))))
+        names = [name.lower() for name in wider.schema.names]
+        if taken := sorted({name for name in names if names.count(name) > 1}):
+            raise ValueError(f"{self.table} already has a column {', '.join(taken)}")
+        return wider
+
 
 WHOLE_RECORD = Field("datos_originales", "", Kind.JSON)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from cuadre.functions.coerce import lenient_boolean, lenient_number, to_day, to_instant
-from cuadre.functions.variant import json_serialize, json_text
+from cuadre.functions.variant import json_serialize, json_text, read_json
 from cuadre.model.entities import JSON_MARK, WHOLE_RECORD, Entity, Field, Kind
 from cuadre.operators.listings import accepted_records
 from cuadre.operators.pages import last_arrivals, select_pages
@@ -41,6 +41,14 @@ def bronze_rows(records: DataFrame, entity: Entity) -> DataFrame:
     return records.select("id", *fields, F.col("fetched_at").alias("sincronizado_en"))
 
 
+def widened_rows(stored: DataFrame, entity: Entity, fields: Sequence[Field]) -> DataFrame:
+    """Stored rows in the schema of ``entity``, with ``fields`` read from the whole record that each keeps."""
+    added = {field.column: read_field(field) for field in fields}
+    parsed = stored.select(F.struct("*").alias("row"), read_json(WHOLE_RECORD.column).alias("record"))
+    columns = [added.get(name, F.col("row")[name].alias(name)) for name in entity.schema.names]
+    return parsed.select(*columns).to(entity.schema)
+
+
 def landed_rows(responses: DataFrame, entity: Entity) -> DataFrame:
     """The last accepted version of each record of an entity, as bronze rows."""
     return bronze_rows(last_arrivals(accepted_records(select_pages(responses, [entity]))), entity)

@@ -8,26 +8,34 @@ from pyspark.sql import functions as F
 
 from cuadre.frames import Tables, empty_table, project, stack, stack_named
 from cuadre.model.children import ChildTable, TaxTable, owned_by
-from cuadre.model.entities import BY_TABLE, CLEANED, DOCUMENTS, MASTERS
+from cuadre.model.entities import BY_NAME, BY_TABLE, CLEANED
 from cuadre.model.relations import LOOKUPS, Relation
-from cuadre.operators.bronze import landed_rows
+from cuadre.operators.bronze import bronze_rows
 from cuadre.operators.joins import lookup
+from cuadre.operators.listings import accepted_records
+from cuadre.operators.pages import last_arrivals, select_pages
 from cuadre.operators.silver import with_silver_keys
 from cuadre.operators.unnest import unnest
 from cuadre.plans.build import silver_table
 from cuadre.session import concurrently
-from cuadre.sources.scratch import materialize
+from cuadre.sources.scratch import materialize, spooled
 from cuadre.sources.warehouse import Layer, Warehouse
 
 
 def merge_landed(
     warehouse: Warehouse,
     responses: DataFrame,
-    tables: Sequence[str] = MASTERS + DOCUMENTS,
+    tables: Sequence[str] = tuple(BY_TABLE),
     lookups: Sequence[Relation] = LOOKUPS,
 ) -> DataFrame:
-    """``merge_changes`` for the last accepted version of each landed record of ``tables``."""
-    return merge_changes(warehouse, {table: landed_rows(responses, BY_TABLE[table]) for table in tables}, lookups)
+    """``merge_changes`` for the last accepted version of each landed record of ``tables``, by default all 27."""
+    newest = last_arrivals(accepted_records(select_pages(responses, [BY_TABLE[table] for table in tables])))
+    with spooled(newest.drop("arrival"), partition_by=["entity"]) as records:
+        changes = {}
+        for (name,) in records.select("entity").distinct().collect():
+            entity = warehouse.bronze.entity(BY_NAME[name].table)
+            changes[entity.table] = bronze_rows(records.where(F.col("entity") == name), entity)
+        return merge_changes(warehouse, changes, lookups)
 
 
 def merge_changes(warehouse: Warehouse, changes: Tables, lookups: Sequence[Relation] = LOOKUPS) -> DataFrame:
@@ -44,7 +52,7 @@ def merge_changes(warehouse: Warehouse, changes: Tables, lookups: Sequence[Relat
         rows = materialize(changes[table])
         if rows.isEmpty():
             return None
-        warehouse.bronze.patch(table, ["id"], rows)
+        warehouse.bronze.merge(table, ["id"], rows)
         return rows
 
     stored = {table: rows for table, rows in concurrently(warehouse.spark, store, changes).items() if rows is not None}

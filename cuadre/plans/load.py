@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.errors import LoadFailed
-from cuadre.frames import literal_table, row_counts, upsert
-from cuadre.model.entities import BY_NAME, ENTITIES, TRANSACTIONAL, Entity
-from cuadre.operators.bronze import bronze_rows
+from cuadre.frames import literal_table, row_counts
+from cuadre.model.entities import BY_NAME, ENTITIES, TRANSACTIONAL, Entity, Field
+from cuadre.operators.bronze import bronze_rows, widened_rows
+from cuadre.operators.joins import without_keys
 from cuadre.operators.listings import UNBROKEN, accepted_records, listing_report, rejections
 from cuadre.operators.pages import ARRIVAL, last_arrivals, select_pages
 from cuadre.operators.sync import FULL, INCREMENTAL, advance_state, created_since, plan_sync
 from cuadre.session import concurrently, side_by_side
 from cuadre.sources.export import SYNC_STATE
-from cuadre.sources.scratch import materialize, spooled
-from cuadre.sources.warehouse import Layer, Warehouse
+from cuadre.sources.scratch import materialize, spooled, spooling
+from cuadre.sources.warehouse import Bronze, Warehouse
 
 LOAD_REPORT = "load_report"
 QUARANTINE = "quarantine"
@@ -59,19 +60,31 @@ class LoadResult:
         return self.report
 
 
-def upsert_rows(bronze: Layer, table: str, rows: DataFrame) -> DataFrame:
-    """Write a new version of a bronze table with ``rows`` in it, and return that version."""
-    return bronze.replace(table, upsert(bronze[table], rows, ["id"]))
+def upsert_rows(bronze: Bronze, table: str, rows: DataFrame) -> DataFrame:
+    """Write a new version of a bronze table with ``rows``, one per id, in it, and return that version."""
+    with spooling() as spool:
+        return bronze.rewrite(table, without_keys(bronze[table], rows.select("id"), spool).unionByName(rows))
+
+
+def add_fields(bronze: Bronze, table: str, fields: Sequence[Field]) -> DataFrame:
+    """Map further fields of a table's records, and fill them for its stored rows from their whole records.
+
+    The warehouse remembers the wider mapping, so all later loads, merges and streams fill the new columns too.
+    An unreadable value in one of them becomes null and breaks no listing. Adding the same fields again is harmless.
+    """
+    wider = bronze.entity(table).with_fields(fields)
+    return bronze.remap(wider, widened_rows(bronze[table], wider, fields))
 
 
 def write_records(
-    bronze: Layer, newest: DataFrame, entities: Sequence[Entity], *, rewrite: bool
+    bronze: Bronze, newest: DataFrame, entities: Sequence[Entity], *, rewrite: bool
 ) -> dict[str, int]:
     """Upsert ``last_arrivals`` of several entities into their tables; returns the ids written per entity.
 
     The records are first set down by entity, so that each table reads its own and the pages are not
-    parsed once per table. With ``rewrite`` every table is written whole, which suits a full load;
-    without, only the new rows are. Missing tables are created either way.
+    parsed once per table. With ``rewrite`` a table that gets records is written whole, which suits a full
+    load; without, only the new rows are. A table that gets none is left alone, except that missing tables are
+    created, and that ``rewrite`` takes over those which the warehouse still reads from its export.
     """
     with spooled(newest.drop("arrival"), partition_by=["entity"]) as records:
         written = _by_entity(records.groupBy("entity").count())
@@ -80,12 +93,12 @@ def write_records(
             table = entity.table
             whole = rewrite or table not in bronze
             if entity.name in written:
-                rows = bronze_rows(records.where(F.col("entity") == entity.name), entity)
+                rows = bronze_rows(records.where(F.col("entity") == entity.name), bronze.entity(table))
                 if whole:
                     upsert_rows(bronze, table, rows)
                 else:
                     bronze.patch(table, ["id"], rows)
-            elif whole:
+            elif whole and not bronze.has_snapshot(table):
                 bronze.replace(table, bronze[table])
 
         concurrently(bronze.spark, write, entities)
@@ -119,10 +132,11 @@ def incremental_sync(warehouse: Warehouse, responses: DataFrame) -> LoadResult:
     watermarks = {BY_NAME[row.entity]: row.watermark for row in plan if not row.skipped}
     pages = select_pages(responses, TRANSACTIONAL, INCREMENTAL)
     listings = materialize(listing_report(pages))
-    records = created_since(accepted_records(select_pages(pages, watermarks), listings), watermarks)
-    received = records.groupBy("entity").agg(F.count_distinct(*ARRIVAL).alias("received"))
     skipped = [row.entity for row in plan if row.skipped]
-    return _load(warehouse, INCREMENTAL, TRANSACTIONAL, listings, records, received, skipped)
+    recent = created_since(accepted_records(select_pages(pages, watermarks), listings), watermarks)
+    with spooled(recent) as records:
+        received = records.groupBy("entity").agg(F.count_distinct(*ARRIVAL).alias("received"))
+        return _load(warehouse, INCREMENTAL, TRANSACTIONAL, listings, records, received, skipped)
 
 
 def _load(

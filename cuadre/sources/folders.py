@@ -40,6 +40,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._at(below)))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files below an entry."""
+        return self._store.getContentSummary(self._at(name)).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty marker file unless it is there already."""
         self._store.createNewFile(self._at(name))

@@ -1,30 +1,46 @@
 """Where the jobs write: plain Parquet folders that are only ever added to.
 
-Each write of a table goes to a new numbered folder, which counts once Spark has marked it complete.
-Readers therefore never see half a table, and a job may read a table while it writes the next version::
+Each write of a table goes to a new numbered folder, which counts once it is marked complete. Readers
+therefore never see half a table, and a job may read a table while it writes the next version::
 
-    silver/cotizaciones/00000007-snapshot/         all rows
-    silver/cotizaciones/00000008-patch-source_id/  the new rows of some source_id values
+    bronze/pagos/00000007-snapshot/                 all rows
+    bronze/pagos/00000008-patch-id/                 the new rows of some id values
+    bronze/pagos/00000025-since-00000009-patch-id/  the patches from number 9 on, as one
+    silver/pagos/00000003-draft-5f0c-snapshot/      counts only once silver/_published/5f0c exists
 
-Patches let a small change to a huge table cost a small write. One job at a time may write a table.
+Patches let a small change to a huge table cost a small write. Drafts let several tables be checked before
+any reader sees them, and then appear together. One job at a time may write a table.
 """
 
+import copy
+import json
+import math
+import re
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import astuple, dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cuadre.frames import Tables, upsert
+from cuadre.frames import Tables, estimated_bytes, upsert
+from cuadre.model.entities import BY_TABLE, Entity, Field, Kind
 from cuadre.sources.export import BRONZE_SCHEMAS, Export
 from cuadre.sources.folders import Folder
 
-# After this many patches a table is written out whole again, which keeps reads cheap.
-MAX_PATCHES = 16
+# A table with more patches than this has its newest and smallest ones combined, which keeps reads cheap.
+COMBINE_ABOVE = 16
+# Patches are folded into a new snapshot once they reach this share of the old one, and at least these bytes.
+FOLD_SHARE = 0.25
+FOLD_MIN_BYTES = 32 << 20
 
 _SNAPSHOT, _PATCH = "snapshot", "patch"
+_VERSION = re.compile(r"(?P<number>\d+)(?:-draft-(?P<draft>\w+))?(?:-since-(?P<since>\d+))?-(?:snapshot|patch-.+)")
 _PATCH_NUMBER, _REMOVED = "_patch", "_removed"
+_COMPLETE, _NOTE, _PUBLISHED = "_SUCCESS", "_note", "_published"
 _ORIGIN_NOTE = "export.txt"
 
 
@@ -32,66 +48,94 @@ class Layer(Mapping[str, DataFrame]):
     """The current state of each table in a folder, by name.
 
     A table that has no snapshot here starts from its rows in ``seed``, which is never written to.
-    A table in ``schemas`` is read with that schema, so a column added since is null in its older rows.
     A DataFrame taken from the layer keeps showing the state it was taken in.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, seed: Tables | None = None, schemas: dict[str, StructType] | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, seed: Tables | None = None):
         self.spark = spark
         self._folder = Folder(spark, path)
         self._seed = {} if seed is None else seed
-        self._schemas = schemas or {}
+        self._draft: str | None = None
         self._last_read: dict[str, tuple[str, DataFrame]] = {}
 
     def __contains__(self, table: object) -> bool:
         return bool(self.versions(table)) or table in self._seed
 
     def __iter__(self) -> Iterator[str]:
-        return (table for table in sorted({*self._folder.names(), *self._seed}) if table in self)
+        return (table for table in sorted({*self._folder.names(), *self._seed} - {_PUBLISHED}) if table in self)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
     def __getitem__(self, table: str) -> DataFrame:
-        paths = [self._folder.child(f"{table}/{version}") for version in self.versions(table)]
-        if paths and paths[0].endswith(_SNAPSHOT):
-            base = self._snapshot(table, paths.pop(0), self._schemas.get(table))
-        else:
-            base = self._seed[table]
-        return self._patched(base, paths) if paths else base
+        base, patches = self._parts(table)
+        if not patches:
+            return base
+        key, changes = _key_of(patches[0]), self._changes(table, base, patches)
+        newest = _newest(changes, key) if len(patches) > 1 else changes
+        return upsert(base, newest.where(~F.col(_REMOVED)).select(*base.columns), key, replaced=changes)
 
     def versions(self, table: str) -> list[str]:
-        """The complete folders that make up a table now: its newest snapshot and the patches since."""
-        current = []
-        for version in reversed(self._folder.names(table)):
-            if self._folder.has(f"{table}/{version}/_SUCCESS"):
-                current.insert(0, version)
-                if version.endswith(_SNAPSHOT):
+        """The folders that make up a table now: its newest snapshot and the patches since."""
+        current, superseded_from = [], math.inf
+        for version in filter(None, map(_VERSION.fullmatch, reversed(self._folder.names(table)))):
+            if int(version["number"]) < superseded_from and self._counts(table, version):
+                current.insert(0, version[0])
+                if version[0].endswith(_SNAPSHOT):
                     break
+                superseded_from = int(version["since"] or version["number"])
         return current
 
+    def has_snapshot(self, table: str) -> bool:
+        """Whether a table is stored here in full, and so no longer depends on the seed."""
+        return any(version.endswith(_SNAPSHOT) for version in self.versions(table))
+
+    def note(self, table: str) -> str | None:
+        """The text that was saved together with a table's snapshot, if any."""
+        versions = self.versions(table)
+        return self._folder.read_note(f"{table}/{versions[0]}/{_NOTE}") if versions else None
+
+    def draft(self, name: str) -> Self:
+        """This layer as seen by a job whose writes stay hidden from all others until it calls ``publish``.
+
+        A job that asks for the same name again, also after a restart, sees what it has written so far.
+        """
+        view = copy.copy(self)
+        view._draft = name
+        return view
+
+    def publish(self) -> None:
+        """Make all that this draft has written visible, in one step."""
+        self._folder.touch(f"{_PUBLISHED}/{self._draft}")
+
     def ensure(self, table: str, rows: DataFrame) -> None:
         """Create a table from ``rows`` unless it exists."""
         if table not in self:
             self.replace(table, rows)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), note: str | None = None
+    ) -> DataFrame:
         """Make ``rows`` the whole table and return them as written."""
-        path = self._write(table, self._next_number(table), _SNAPSHOT, rows, partition_by)
-        return self._snapshot(table, path, rows.schema)
+        version = self._write(table, self._next_number(table), _SNAPSHOT, rows, partition_by, note)
+        return self._open_snapshot(table, version, rows.schema)
+
+    def rewrite(self, table: str, rows: DataFrame) -> DataFrame:
+        """``replace`` a table by rows that were derived from it, so that its note still holds."""
+        return self.replace(table, rows, note=self.note(table))
 
     def patch(self, table: str, key: Sequence[str], rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Replace all rows of each ``key`` value found in ``rows``, and delete those of ``removed``.
 
-        A value in both ends up with its new rows. Applying the same patch twice changes nothing.
+        A value in both ends up with its new rows. Applying the same patch twice changes nothing, and an
+        empty one is not written.
         """
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             markers = removed.select(*key).withColumn(_REMOVED, F.lit(True))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        self._append_patch(table, key, changes)
+        if not all(part is None or part.isEmpty() for part in (removed, rows)):
+            self._append_patch(table, key, changes)
 
     def merge(self, table: str, key: Sequence[str], rows: DataFrame) -> None:
         """``patch`` a table, or create it from ``rows`` if it does not exist."""
@@ -102,42 +146,100 @@ class Layer(Mapping[str, DataFrame]):
 
     def delete(self, table: str, keys: DataFrame) -> None:
         """Delete the rows that equal a row of ``keys`` in all of its columns."""
-        self._append_patch(table, keys.columns, keys.withColumn(_REMOVED, F.lit(True)))
+        if not keys.isEmpty():
+            self._append_patch(table, keys.columns, keys.withColumn(_REMOVED, F.lit(True)))
 
     def _append_patch(self, table: str, key: Sequence[str], changes: DataFrame) -> None:
         kind = "-".join([_PATCH, *key])
-        pending = [version for version in self.versions(table) if not version.endswith(_SNAPSHOT)]
-        if len(pending) >= MAX_PATCHES or any(not version.endswith(kind) for version in pending):
-            self.replace(table, self[table])
-        number = self._next_number(table)
-        self._write(table, number, kind, changes.withColumn(_PATCH_NUMBER, F.lit(number)))
-
-    def _snapshot(self, table: str, path: str, schema: StructType | None) -> DataFrame:
-        """Read a snapshot. It never changes, so its files are listed and its schema is found only once."""
-        known_path, rows = self._last_read.get(table, (None, None))
-        if known_path != path:
-            rows = self.spark.read.load(path, "parquet", schema)
-            self._last_read[table] = path, rows
+        if not all(version.endswith((_SNAPSHOT, kind)) for version in self.versions(table)):
+            self.rewrite(table, self[table])
+        self._write_patch(table, kind, changes)
+
+        base, patches = self._parts(table)
+        sizes = [self._folder.size(f"{table}/{patch}") for patch in patches]
+        if sum(sizes) >= FOLD_MIN_BYTES and sum(sizes) >= FOLD_SHARE * estimated_bytes(base):
+            self.rewrite(table, self[table])
+        elif len(patches) > COMBINE_ABOVE:
+            # A patch is rewritten only once the later ones add up to its size, so a logarithmic number of times.
+            first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(patches) - 2)
+            oldest = _VERSION.fullmatch(patches[first])
+            combined = _newest(self._changes(table, base, patches[first:]), key)
+            self._write_patch(table, f"since-{oldest['since'] or oldest['number']}-{kind}", combined)
+
+    def _counts(self, table: str, version: re.Match) -> bool:
+        visible = version["draft"] in (None, self._draft) or self._folder.has(f"{_PUBLISHED}/{version['draft']}")
+        return visible and self._folder.has(f"{table}/{version[0]}/{_COMPLETE}")
+
+    def _parts(self, table: str) -> tuple[DataFrame, list[str]]:
+        """A table's snapshot and its patches. A snapshot never changes, so its files are listed only once."""
+        versions = self.versions(table)
+        if not versions or not versions[0].endswith(_SNAPSHOT):
+            return self._seed[table], versions
+        known, rows = self._last_read.get(table, (None, None))
+        if known != versions[0]:
+            rows = self._open_snapshot(table, versions[0], self._schema(table))
+        return rows, versions[1:]
+
+    def _schema(self, table: str) -> StructType | None:
+        """The schema to read a table with; None for that of its files."""
+        return None
+
+    def _open_snapshot(self, table: str, version: str, schema: StructType | None) -> DataFrame:
+        rows = self.spark.read.load(self._folder.child(f"{table}/{version}"), "parquet", schema)
+        self._last_read[table] = version, rows
         return rows
 
-    def _patched(self, base: DataFrame, paths: list[str]) -> DataFrame:
-        key = paths[0].rpartition(f"-{_PATCH}-")[2].split("-")
+    def _changes(self, table: str, base: DataFrame, patches: list[str]) -> DataFrame:
         schema = StructType(list(base.schema)).add(_REMOVED, "boolean").add(_PATCH_NUMBER, "integer")
-        changes = newest = self.spark.read.schema(schema).parquet(*paths)
-        if len(paths) > 1:
-            age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(_PATCH_NUMBER)))
-            newest = changes.withColumn("_age", age).where("_age = 1")
-        return upsert(base, newest.where(~F.col(_REMOVED)).select(*base.columns), key, replaced=changes)
+        return self.spark.read.schema(schema).parquet(*(self._folder.child(f"{table}/{patch}") for patch in patches))
 
     def _next_number(self, table: str) -> int:
         numbers = (name.partition("-")[0] for name in self._folder.names(table))
         return 1 + max((int(number) for number in numbers if number.isdigit()), default=0)
 
-    def _write(self, table: str, number: int, kind: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        path = self._folder.child(f"{table}/{number:08d}-{kind}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(list(partition_by)).parquet(path)
-        return path
+    def _write_patch(self, table: str, kind: str, changes: DataFrame) -> None:
+        number = self._next_number(table)
+        self._write(table, number, kind, changes.withColumn(_PATCH_NUMBER, F.lit(number)))
+
+    def _write(
+        self, table: str, number: int, kind: str, rows: DataFrame, folders: Sequence[str] = (), note: str | None = None
+    ) -> str:
+        version = f"{number:08d}-draft-{self._draft}-{kind}" if self._draft else f"{number:08d}-{kind}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.partitionBy(list(folders)).parquet(self._folder.child(f"{table}/{version}"))
+        if note is not None:
+            self._folder.write_note(f"{table}/{version}/{_NOTE}", note)
+        self._folder.touch(f"{table}/{version}/{_COMPLETE}")
+        return version
+
+
+def _key_of(patch: str) -> list[str]:
+    return patch.rpartition(f"-{_PATCH}-")[2].split("-")
+
+
+def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(_PATCH_NUMBER)))
+    return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+class Bronze(Layer):
+    """The layer whose tables follow the model, plus the fields that were added to them in this warehouse.
+
+    A field that the model has gained since a table was written is null in its older rows.
+    """
+
+    def entity(self, table: str) -> Entity:
+        """The mapping that loads of a table must use."""
+        added = json.loads(self.note(table) or "[]")
+        return BY_TABLE[table].with_fields([Field(column, path, Kind(kind)) for column, path, kind in added])
+
+    def remap(self, entity: Entity, rows: DataFrame) -> DataFrame:
+        """Replace a table and its mapping in one step."""
+        added = [astuple(field) for field in entity.fields if field not in BY_TABLE[entity.table].fields]
+        return self.replace(entity.table, rows, note=json.dumps(added))
+
+    def _schema(self, table: str) -> StructType:
+        return self.entity(table).schema if table in BY_TABLE else BRONZE_SCHEMAS[table]
 
 
 @dataclass(frozen=True)
@@ -150,7 +252,7 @@ class Warehouse:
 
     spark: SparkSession
     path: str
-    bronze: Layer
+    bronze: Bronze
     silver: Layer
     reports: Layer
     control: Layer
@@ -171,7 +273,7 @@ class Warehouse:
         return cls(
             spark,
             path,
-            bronze=Layer(spark, f"{path}/bronze", export, BRONZE_SCHEMAS),
+            bronze=Bronze(spark, f"{path}/bronze", export),
             silver=Layer(spark, f"{path}/silver"),
             reports=Layer(spark, f"{path}/reports"),
             control=Layer(spark, f"{path}/control"),
@@ -179,9 +281,27 @@ class Warehouse:
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
-        """Whether a load has written to a warehouse at ``path``."""
-        return Folder(spark, path).has("bronze")
+        """Whether a load has written to a warehouse at ``path``, or one was started there from an export."""
+        folder = Folder(spark, path)
+        return folder.has("bronze") or folder.has(_ORIGIN_NOTE)
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream saves its progress: beside the tables it fills, so the two move together."""
         return f"{self.path}/checkpoints/{stream}"
+
+    def draft(self, name: str | None = None) -> "Warehouse":
+        """This warehouse with silver and reports as a ``Layer.draft``, by default under a new name."""
+        name = name or uuid.uuid4().hex
+        return replace(self, silver=self.silver.draft(name), reports=self.reports.draft(name))
+
+    def publish(self) -> None:
+        """Publish a draft's silver tables, and then its reports."""
+        self.silver.publish()
+        self.reports.publish()
+
+    @contextmanager
+    def all_or_nothing(self) -> Iterator["Warehouse"]:
+        """A new draft that is published if the ``with`` block ends without an error."""
+        draft = self.draft()
+        yield draft
+        draft.publish()

@@ -15,7 +15,7 @@ from cuadre.sources.export import Export
 from cuadre.sources.landing import land_responses, read_responses
 from cuadre.sources.scratch import materialize, scratch_root, spooled
 from cuadre.sources.warehouse import Layer, Warehouse
-from tests.compare import assert_same_rows, plan_of
+from tests.compare import assert_same_rows, contents, plan_of
 
 
 @pytest.fixture
@@ -100,13 +100,42 @@ def test_a_patch_by_another_key_sees_the_earlier_ones(spark, layer):
     assert_same_rows(layer["t"], [(3, "c")])
 
 
-def test_patches_are_folded_into_a_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse, "MAX_PATCHES", 2)
-    layer = Layer(spark, str(tmp_path), seed={"t": rows(spark, (0, "seed"))})
-    for number in (1, 2, 3):
-        layer.patch("t", ["id"], rows(spark, (number, "new")))
-    assert layer.versions("t") == ["00000003-snapshot", "00000004-patch-id"]
-    assert_same_rows(layer["t"], [(0, "seed"), (1, "new"), (2, "new"), (3, "new")])
+def test_small_patches_are_combined_and_never_rewrite_the_table(spark, layer, tmp_path):
+    layer.replace("t", rows(spark, (0, "first"), (1, "doomed")))
+    layer.delete("t", rows(spark, (1, None)).select("id"))
+    for number in range(100):
+        layer.patch("t", ["id"], rows(spark, (2 + number % 40, str(number))))
+    assert [path.name for path in tmp_path.glob("t/*snapshot")] == ["00000001-snapshot"]
+    assert len(layer.versions("t")) <= 1 + warehouse.COMBINE_ABOVE
+    assert_same_rows(layer["t"], [(0, "first"), *((2 + number % 40, str(number)) for number in range(60, 100))])
+
+
+def test_patches_are_folded_once_they_are_a_real_share_of_the_table(spark, layer, monkeypatch):
+    def numbered(count):
+        return spark.range(count).selectExpr("int(id) AS id", "md5(string(id)) AS label")
+
+    monkeypatch.setattr(warehouse, "FOLD_MIN_BYTES", 0)
+    layer.replace("t", numbered(20_000), note="kept")
+    layer.patch("t", ["id"], rows(spark, (-1, "new")))
+    assert layer.versions("t") == ["00000001-snapshot", "00000002-patch-id"]
+    layer.patch("t", ["id"], numbered(10_000))
+    assert layer.versions("t") == ["00000004-snapshot"] and layer.note("t") == "kept" and layer["t"].count() == 20_001
+
+
+def test_an_empty_patch_writes_nothing(spark, layer, tmp_path):
+    layer.replace("t", rows(spark, (1, "a")))
+    layer.patch("t", ["id"], rows(spark), removed=rows(spark))
+    layer.delete("t", rows(spark).select("id"))
+    assert [path.name for path in tmp_path.glob("t/*")] == ["00000001-snapshot"]
+
+
+def test_a_draft_is_seen_by_its_own_job_alone_until_it_is_published(spark, layer):
+    layer.replace("t", rows(spark, (1, "old")))
+    for table in "tu":
+        layer.draft("night").replace(table, rows(spark, (1, "new")))
+    assert contents(layer) == contents(layer.draft("other")) == {"t": {(1, "old"): 1}}
+    layer.draft("night").publish()
+    assert contents(layer) == {"t": {(1, "new"): 1}, "u": {(1, "new"): 1}}
 
 
 def test_ensure_creates_a_table_only_once(spark, layer):
