@@ -21,9 +21,11 @@ from cuadre.sources.splits import spread_if_unsplittable
 STRICT_AMOUNTS = ("quantity", "price", "total")
 
 
-def _element_type(table: Unnested) -> str:
+def _element_types(table: Unnested) -> dict[str, str]:
+    """By path, the types that a table reads from an element of its parent's array."""
     paths = (path for attribute in table.attributes for path in attribute.paths)
-    return struct_type({path: "variant" if path in VARIANT_PATHS else "string" for path in paths})
+    types = {path: "variant" if path in VARIANT_PATHS else "string" for path in paths}
+    return {"tax": f"array<{struct_type(types)}>"} if isinstance(table, TaxTable) else types
 
 
 @cache
@@ -47,17 +49,21 @@ def elements(parents: DataFrame, child: ChildTable, element_type: str, carry: Se
 def unnest(parents: DataFrame, table: ChildTable | TaxTable, carry: Sequence[str] = ()) -> DataFrame:
     """The rows of a child or line-tax table for the given bronze rows, with ``carry`` from the parent."""
     if isinstance(table, TaxTable):
-        return _unnest_taxes(parents, table, carry)
-    rows = elements(parents, table, _element_type(table), carry)
-    return project(rows, **{table.key: "id"}, **unchanged("linea", *carry), **_attributes(table))
+        return taxes_of(_child_rows(parents, table.lines.only(), carry, table), table, carry)
+    return _child_rows(parents, table, carry)
 
 
-def _unnest_taxes(documents: DataFrame, table: TaxTable, carry: Sequence[str]) -> DataFrame:
-    lines = elements(documents, table.lines, struct_type({"tax": f"array<{_element_type(table)}>"}), carry)
-    taxes = lines.select("id", "linea", *carry, F.posexplode("element.tax").alias("position", "element"))
+def lines_with_taxes(documents: DataFrame, taxes: TaxTable) -> DataFrame:
+    """The rows of a line table with their decoded array ``tax``, so that one parse serves both tables."""
+    return _child_rows(documents, taxes.lines, (), taxes)
+
+
+def taxes_of(lines: DataFrame, table: TaxTable, carry: Sequence[str] = ()) -> DataFrame:
+    """The rows of a line-tax table from ``lines_with_taxes``."""
+    taxes = lines.select(table.key, "linea", *carry, F.posexplode("tax").alias("position", "element"))
     return project(
         taxes,
-        **{table.key: "id"},
+        **unchanged(table.key),
         item_linea="linea",
         impuesto_linea=F.col("position").cast("bigint") + 1,
         **unchanged(*carry),
@@ -65,6 +71,13 @@ def _unnest_taxes(documents: DataFrame, table: TaxTable, carry: Sequence[str]) -
     )
 
 
+def _child_rows(parents: DataFrame, table: ChildTable, carry: Sequence[str], taxes: TaxTable | None = None):
+    types = _element_types(table) | (_element_types(taxes) if taxes else {})
+    columns = _attributes(table) | ({"tax": "element.tax"} if taxes else {})
+    rows = elements(parents, table, struct_type(types), carry)
+    return project(rows, **{table.key: "id"}, **unchanged("linea", *carry), **columns)
+
+
 def line_faults(bronze: Tables) -> DataFrame:
     """What a lenient build loses: line arrays that are none (at ``linea`` 0) and unreadable amounts."""
     lines = [tax.lines for tax in TAX_TABLES]

@@ -1,6 +1,11 @@
-"""Building silver from bronze. Every table depends on bronze alone, so each job can be rerun by itself."""
+"""Building silver from bronze.
+
+Every table depends on bronze alone, so each job can be rerun by itself. A job writes a draft, checks it and only
+then publishes it; one that fails leaves readers on the last good tables and reports.
+"""
 
 import logging
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,12 +16,13 @@ from cuadre.errors import IntegrityError, MalformedLines
 from cuadre.frames import Tables, literal_table, stack
 from cuadre.model.children import CHILD_TABLES, TAX_TABLES
 from cuadre.model.entities import CLEANED
-from cuadre.model.relations import CHILD_LINKS, LOOKUPS, TAX_LINKS, Relation
+from cuadre.model.relations import CHILD_LINKS, LOOKUPS, RELATIONS, TAX_LINKS, Relation
 from cuadre.operators import integrity
 from cuadre.operators.bronze import nested_columns
 from cuadre.operators.silver import CLEANERS, keyed_as_silver
-from cuadre.operators.unnest import line_faults, unnest
+from cuadre.operators.unnest import line_faults, lines_with_taxes, taxes_of, unnest
 from cuadre.session import concurrently, side_by_side
+from cuadre.sources.scratch import Spool, spooling
 from cuadre.sources.warehouse import Layer, Warehouse
 
 REPAIR_REPORT_SCHEMA = (
@@ -38,15 +44,36 @@ def silver_table(bronze: Tables, name: str, lookups: Sequence[Relation] = ()) ->
     return integrity.nullify_orphans(CLEANERS[name](bronze[name]), own, parents)
 
 
+def bronze_version(bronze: Layer, name: str) -> str:
+    """The state of the bronze table that a silver table is made from. It is saved as that table's note."""
+    return " ".join(bronze.versions(_UNNESTED[name].parent if name in _UNNESTED else name))
+
+
+def decode_lines(bronze: Layer, names: Iterable[str], spool: Spool) -> dict[str, DataFrame]:
+    """Each line table among ``names`` whose tax table is there too, and that table, from one parse for both."""
+    names = set(names)
+    paired = [taxes for taxes in TAX_TABLES if {taxes.name, taxes.lines.name} <= names]
+    decoded = concurrently(bronze.spark, lambda taxes: spool(lines_with_taxes(bronze[taxes.parent], taxes)), paired)
+    lines = {taxes.lines.name: rows.drop("tax") for taxes, rows in decoded.items()}
+    return lines | {taxes.name: taxes_of(rows, taxes) for taxes, rows in decoded.items()}
+
+
 def write_silver(
-    warehouse: Warehouse, names: Iterable[str], lookups: Sequence[Relation] = ()
+    warehouse: Warehouse, names: Sequence[str], lookups: Sequence[Relation] = (), decoded: Tables | None = None
 ) -> dict[str, DataFrame]:
-    """Replace the named silver tables and return them as written."""
+    """Replace the named silver tables, unchecked, and return them as written.
+
+    Pass ``decoded`` to share the result of ``decode_lines`` between several calls.
+    """
+    bronze = warehouse.bronze
 
     def write(name: str) -> DataFrame:
-        return warehouse.silver.replace(name, silver_table(warehouse.bronze, name, lookups))
+        rows = decoded[name] if name in decoded else silver_table(bronze, name, lookups)
+        return warehouse.silver.replace(name, rows, note=bronze_version(bronze, name))
 
-    return concurrently(warehouse.spark, write, names)
+    with spooling() as spool:
+        decoded = decode_lines(bronze, names, spool) if decoded is None else decoded
+        return concurrently(warehouse.spark, write, names)
 
 
 def validate(silver: Layer, names: Iterable[str], relations: Sequence[Relation]) -> dict[str, int]:
@@ -79,13 +106,14 @@ def require_readable_lines(bronze: Tables) -> None:
 
 def rebuild_headers(warehouse: Warehouse) -> DataFrame:
     """Rebuild the 17 cleaned tables, publish the headline reports, and reconcile the row counts."""
-    bronze, silver = warehouse.bronze, write_silver(warehouse, CLEANED)
-    reconciled, *_ = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.reports.replace("row_counts", summaries.reconcile_counts(bronze, silver)),
-        lambda: integrity.require_keys(silver),
-        lambda: publish_headlines(warehouse),
-    )
+    with warehouse.all_or_nothing() as draft:
+        silver = write_silver(draft, CLEANED)
+        reconciled, *_ = side_by_side(
+            draft.spark,
+            lambda: draft.reports.replace("row_counts", summaries.reconcile_counts(draft.bronze, silver)),
+            lambda: integrity.require_keys(silver),
+            lambda: publish_headlines(draft),
+        )
     return reconciled
 
 
@@ -121,13 +149,37 @@ def rebuild_line_taxes(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def _rebuild_owned(warehouse: Warehouse, links: Sequence[Relation]) -> dict[str, DataFrame]:
+    """Rebuild the owned side of ``links``, with whatever else it takes to leave no new orphan."""
     owned = [link.child for link in links]
-    missing_owners = {link.parent for link in links if link.parent not in warehouse.silver}
-    written = write_silver(warehouse, [*owned, *sorted(missing_owners)])
-    validate(warehouse.silver, owned, links)
+    missing_owners = sorted({link.parent for link in links if link.parent not in warehouse.silver})
+    names, whole = _with_stale_relatives(warehouse, [*owned, *missing_owners])
+    with warehouse.all_or_nothing() as draft:
+        written = write_silver(draft, names, [link for link in whole if link in LOOKUPS])
+        validate(draft.silver, names, list(dict.fromkeys([*links, *whole])))
     return {name: written[name] for name in owned}
 
 
+def _with_stale_relatives(warehouse: Warehouse, names: list[str]) -> tuple[list[str], list[Relation]]:
+    """``names`` and the tables that a sync has left behind them, and the relations that must hold afterwards.
+
+    Lines need owners of the same age, and taxes need lines. A rebuilt header keeps the lookups whole that are
+    whole now, as after a repair, and so needs their parents current too.
+    """
+    silver, names = warehouse.silver, list(names)
+    built = set(silver)
+    stale = {name for name in built if silver.note(name) not in (None, bronze_version(warehouse.bronze, name))}
+    relations = [link for link in RELATIONS if {link.child, link.parent} <= {*built, *names}]
+    if lookups := [link for link in relations if link in LOOKUPS and link.child in stale]:
+        unrepaired = {row.constraint_name for row in integrity.link_report(silver, lookups).collect() if row.orphans}
+        relations = [link for link in relations if link.name not in unrepaired]
+
+    for name in names:
+        parents = {link.parent for link in relations if link.child == name}
+        owned = {link.child for link in relations if link.parent == name and link not in LOOKUPS}
+        names += sorted((parents | owned) & stale - set(names))
+    return names, [link for link in relations if link.child in names and link.child in stale]
+
+
 def repair_relations(tables: Tables, silver: Layer, lookups: Sequence[Relation] = LOOKUPS) -> DataFrame:
     """Null the orphan keys of ``tables``, write the repaired ones to ``silver``, and report each lookup.
 
@@ -147,12 +199,14 @@ def repair_relations(tables: Tables, silver: Layer, lookups: Sequence[Relation]
     if not usable:
         return skipped
     grouped = integrity.by_child(usable)
+    draft = silver.draft(uuid.uuid4().hex)
 
     def repair(name: str) -> DataFrame:
-        return silver.replace(name, integrity.nullify_orphans(before[name], grouped[name], before))
+        return draft.rewrite(name, integrity.nullify_orphans(before[name], grouped[name], before))
 
     after = before | concurrently(silver.spark, repair, grouped)
     integrity.require_links(after, usable)
+    draft.publish()
     return stack([integrity.repair_report(before, after, usable), skipped])
 
 

@@ -17,6 +17,7 @@ from cuadre.operators.sync import FULL, INCREMENTAL
 from cuadre.plans import build, load
 from cuadre.session import side_by_side
 from cuadre.sources.folders import Folder
+from cuadre.sources.scratch import spooling
 from cuadre.sources.warehouse import Warehouse
 
 STAGES = ("bronze", "headers", "child_tables", "line_taxes", "validation")
@@ -54,54 +55,61 @@ def run_stages(
     A finished stage leaves a marker in the warehouse, so a run that stopped goes on where it was when
     it is started again under the same key. The markers name the state of bronze that they were made
     from: if a sync has moved bronze in the meantime, silver is built again rather than left mixed.
-    A stage that fails raises, and the later ones do not run.
+    A stage that fails raises, and the later ones do not run. Readers see the new silver tables, all at
+    once, only after they are validated.
     """
-
-    def build_headers() -> None:
-        if strict:
-            build.require_readable_lines(warehouse.bronze)
-        # Orphans are nulled on the way, which saves writing the nine largest tables twice.
-        build.write_silver(warehouse, CLEANED, LOOKUPS)
-
-    work: dict[str, Callable[[], object]] = {
-        "bronze": lambda: load.backfill(warehouse, responses).require_success(),
-        "headers": build_headers,
-        "child_tables": lambda: build.write_silver(warehouse, [child.name for child in CHILD_TABLES]),
-        "line_taxes": lambda: build.write_silver(warehouse, [tax.name for tax in TAX_TABLES]),
-        "validation": lambda: _validate_and_report(warehouse),
-    }
     markers = Folder(warehouse.spark, f"{warehouse.path}/runs/{run_key}")
-    done, made_from = [], "pages"
-    for stage in STAGES[: STAGES.index(until) + 1]:
+    wanted, done, decoded = STAGES[: STAGES.index(until) + 1], [], {}
+
+    def run(stage: str, made_from: str, work: Callable[[], object]) -> None:
         marker = f"{stage}-from-{made_from}"
-        if not markers.has(marker):
+        if stage in wanted and not markers.has(marker):
             log.info("Run %s: starting stage %s", run_key, stage)
-            work[stage]()
+            work()
             markers.touch(marker)
             done.append(stage)
-        if stage == "bronze":
-            made_from = _bronze_state(warehouse)
+
+    run("bronze", "pages", lambda: load.backfill(warehouse, responses).require_success())
+    state = draft_name(warehouse, run_key)
+    draft = warehouse.draft(state)
+    children, taxes = ([table.name for table in tables] for tables in (CHILD_TABLES, TAX_TABLES))
+
+    def build_headers() -> None:
+        if strict:
+            build.require_readable_lines(draft.bronze)
+        # Orphans are nulled on the way, which saves writing the nine largest tables twice.
+        build.write_silver(draft, CLEANED, LOOKUPS)
+
+    def build_children() -> None:
+        if "line_taxes" in wanted:
+            decoded.update(build.decode_lines(draft.bronze, children + taxes, spool))
+        build.write_silver(draft, children, decoded=decoded)
+
+    run("headers", state, build_headers)
+    with spooling() as spool:
+        run("child_tables", state, build_children)
+        run("line_taxes", state, lambda: build.write_silver(draft, taxes, decoded=decoded))
+    run("validation", state, lambda: _validate_and_publish(draft))
     return done
 
 
-def _bronze_state(warehouse: Warehouse) -> str:
+def draft_name(warehouse: Warehouse, run_key: str) -> str:
+    """The name under which a run drafts silver from bronze as it is now."""
     versions = [f"{table}/{version}" for table in CLEANED for version in warehouse.bronze.versions(table)]
-    return hashlib.sha256(" ".join(versions).encode()).hexdigest()
+    return hashlib.sha256(" ".join([run_key, *versions]).encode()).hexdigest()[:32]
 
 
-def _validate_and_report(warehouse: Warehouse) -> None:
+def _validate_and_publish(warehouse: Warehouse) -> None:
     spark = warehouse.spark
-    counts, nulled = side_by_side(
+    counts, nulled, _ = side_by_side(
         spark,
         lambda: build.validate(warehouse.silver, PRIMARY_KEYS, RELATIONS),
         lambda: _nulled_keys(warehouse),
-    )
-    report = literal_table(spark, [(name, counts[name], nulled.get(name, 0)) for name in PRIMARY_KEYS], REPORT_SCHEMA)
-    side_by_side(
-        spark,
-        lambda: warehouse.control.replace(REFRESH_REPORT, report),
         lambda: build.publish_headlines(warehouse),
     )
+    report = literal_table(spark, [(name, counts[name], nulled.get(name, 0)) for name in PRIMARY_KEYS], REPORT_SCHEMA)
+    warehouse.publish()
+    warehouse.control.replace(REFRESH_REPORT, report)
 
 
 def _nulled_keys(warehouse: Warehouse) -> dict[str, int]:

@@ -16,8 +16,10 @@ def spread_if_unsplittable(rows: DataFrame, key: str) -> DataFrame:
     One task reads a whole Parquet row group, and export tools tend to write a table as a single one.
     A table with enough files or row groups, as every large one has, is returned as it is.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
+    # The paths are counted in the JVM, so those of a large table are never fetched.
+    files = rows._jdf.inputFiles()
     if cores <= 2 * len(files) or not all(file.endswith(".parquet") for file in files):
         return rows
     inputs = [_parquet_input(spark, file) for file in files]

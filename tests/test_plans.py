@@ -10,10 +10,11 @@ from cuadre.model.children import CHILD_TABLES, TAX_TABLES
 from cuadre.model.entities import BY_NAME
 from cuadre.model.relations import PRIMARY_KEYS
 from cuadre.operators import pages
-from cuadre.plans.build import silver_table
+from cuadre.plans.build import decode_lines, silver_table
 from cuadre.queries.catalog import QUERIES
 from cuadre.sources.export import Export
-from tests.compare import plan_of
+from cuadre.sources.scratch import materialize
+from tests.compare import assert_same_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,18 @@ def test_each_array_is_parsed_once(export):
     assert {parses(silver_table(export, table.name)) for table in CHILD_TABLES + TAX_TABLES} == {1}
 
 
+def test_lines_and_their_taxes_share_one_parse(spark, export):
+    def spool(rows):
+        parse_counts.append(parses(rows))
+        return materialize(rows)
+
+    parse_counts = []
+    tables = decode_lines(export, ["cotizaciones_items", "cotizaciones_items_impuestos"], spool)
+    assert parse_counts + list(map(parses, tables.values())) == [1, 0, 0]
+    for name, rows in tables.items():
+        assert_same_rows(rows, silver_table(export, name))
+
+
 @pytest.mark.parametrize(
     "operator", [pages.delivered_records, pages.delivered_ids, pages.page_summaries, pages.page_sizes]
 )

@@ -4,9 +4,9 @@ import pytest
 
 from cuadre.errors import IntegrityError, LoadFailed, MalformedLines
 from cuadre.model.entities import ENTITIES
-from cuadre.model.relations import PRIMARY_KEYS
-from cuadre.plans import build
-from cuadre.plans.refresh import refresh, run_stages
+from cuadre.model.relations import PRIMARY_KEYS, RELATIONS
+from cuadre.plans import build, gate
+from cuadre.plans.refresh import draft_name, refresh, run_stages
 from cuadre.queries import maintenance
 from cuadre.session import side_by_side
 from cuadre.sources.export import Export
@@ -22,7 +22,8 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, awkward_dir, tmp_path):
 
     def stop_and_resume():
         assert run_stages(*opened("resumed"), "day", until="child_tables") == ["bronze", "headers", "child_tables"]
-        assert len(opened("resumed")[0].silver) == 28
+        stopped, _ = opened("resumed")
+        assert len(stopped.draft(draft_name(stopped, "day")).silver) == 28 and not stopped.silver
         assert run_stages(*opened("resumed"), "day") == ["line_taxes", "validation"]
         assert run_stages(*opened("resumed"), "day") == []
 
@@ -37,9 +38,10 @@ def test_silver_is_rebuilt_if_bronze_moved_while_the_run_was_stopped(open_wareho
     edit = response("invoices", [{"id": 1, "items": [{}, {"tax": [{}]}]}], mode="incremental")
     responses, warehouse = open_warehouse([edit], facturas_venta=[stored("facturas_venta", {"id": 1, "items": [{}]})])
     run_stages(warehouse, responses, "day", until="child_tables")
+    stopped = warehouse.draft(draft_name(warehouse, "day"))
 
     refresh(warehouse, responses, "Incremental")
-    assert warehouse.silver["facturas_venta_items"].count() == 1
+    assert stopped.silver["facturas_venta_items"].count() == 1
 
     assert run_stages(warehouse, responses, "day") == ["headers", "child_tables", "line_taxes", "validation"]
     assert warehouse.silver["facturas_venta_items"].count() == 2
@@ -87,3 +89,89 @@ def test_line_taxes_can_be_rebuilt_alone_and_notice_a_missing_line(open_warehous
     warehouse.silver.replace("cotizaciones_items", warehouse.silver["cotizaciones_items"].where("linea < 3"))
     with pytest.raises(IntegrityError, match=r"cotizaciones_items_impuestos\S* \(1 rows\)"):
         build.rebuild_line_taxes(warehouse)
+
+
+def test_steps_run_alone_after_a_sync_and_failed_builds_change_nothing(spark, open_warehouse):
+    def quote(key, client, *taxes_per_line):
+        return {"id": key, "client": {"id": client}, "items": [{"tax": [{}] * count} for count in taxes_per_line]}
+
+    def synced(run_id):
+        refresh(warehouse, responses.where(f"run_id = {run_id}"), "incremental")
+
+    def published():
+        reader = Warehouse.open(spark, warehouse.path)
+        return [{name: layer.versions(name) for name in layer} for layer in (reader.silver, reader.reports)]
+
+    syncs = [
+        response("estimates", [quote(3, "new", 1)], 1, mode="incremental"),
+        response("contacts", [{"id": "new"}], 1, mode="incremental"),
+        response("estimates", [quote(1, "old", 1)], 2, mode="incremental"),
+    ]
+    quotes = [stored("cotizaciones", record) for record in (quote(1, "old", 0, 2), quote(2, "gone"))]
+    responses, warehouse = open_warehouse(
+        syncs,
+        cotizaciones=quotes,
+        contactos=[stored("contactos", {"id": "old"})],
+        facturas_venta=[stored("facturas_venta", {"id": 1})],
+    )
+    refresh(warehouse, responses)
+    synced(1)
+    assert build.rebuild_line_taxes(warehouse)["cotizaciones_items_impuestos"].count() == 3
+    synced(2)
+    build.rebuild_child_tables(warehouse)
+
+    build.validate(warehouse.silver, PRIMARY_KEYS, RELATIONS)
+    clients = warehouse.silver["cotizaciones"].select("source_id", "cliente_source_id")
+    assert_same_rows(clients, [("1", "old"), ("2", None), ("3", "new")])
+    taxes = warehouse.silver["cotizaciones_items_impuestos"].select("cotizacion_source_id", "item_linea")
+    assert_same_rows(taxes, [("1", 1), ("3", 1)])
+
+    last_good, quotes = published(), warehouse.bronze["cotizaciones"]
+    warehouse.bronze.replace("cotizaciones", quotes.union(quotes))
+    for job in (build.rebuild_headers, build.rebuild_child_tables, lambda it: refresh(it, responses)):
+        with pytest.raises(IntegrityError, match="repeated primary keys in cotizaciones"):
+            job(warehouse)
+        assert published() == last_good
+
+
+def test_a_header_rebuild_delivers_its_reports(open_warehouse):
+    _, warehouse = open_warehouse(
+        contactos=[stored("contactos", {"id": 1})],
+        cotizaciones=[stored("cotizaciones", {"id": 1, "status": "open", "total": 5})],
+        pagos=[stored("pagos", {"id": 1, "type": "in", "amount": 7})],
+    )
+    build.rebuild_headers(warehouse)
+    reports = warehouse.reports
+    assert set(reports) == {"contact_profile", "payments_by_type", "quotes_by_status", "row_counts"}
+    assert_same_rows(reports["quotes_by_status"].select("estado", "amount"), [("open", 5), (None, 5)])
+    assert_same_rows(reports["payments_by_type"].select("tipo", "amount"), [("in", 7), (None, 7)])
+
+
+def test_sales_facts_lie_in_a_folder_per_month(open_warehouse, tmp_path):
+    days = ["2025-01-31", "2025-02-01", None]
+    invoices = [stored("facturas_venta", {"id": key, "date": day, "items": [{}]}) for key, day in enumerate(days)]
+    build.publish_sales_facts(open_warehouse(facturas_venta=invoices)[1])
+    folders = {path.name for path in tmp_path.glob("warehouse/reports/invoice_line_facts/*/month=*")}
+    assert folders == {"month=2025-01", "month=2025-02", "month=undated"}
+
+
+def test_the_gate_holds_back_a_whole_family_and_lets_the_others_through(spark, open_warehouse):
+    listings = [
+        response("estimates", [{"id": 1, "items": [{}]}, {"id": 1}]),
+        response("contacts", [{"id": 1}, {"id": 1}], run_id=1),
+        *[response("contacts", [{"id": 2}], run_id=2)] * 2,
+    ]
+    responses, warehouse = open_warehouse(listings, cotizaciones=[stored("cotizaciones", {"id": 1, "items": [{}] * 3})])
+    build.write_silver(warehouse, ["cotizaciones", "cotizaciones_items"])
+    result = gate.publish_listings(warehouse, responses)
+    assert_same_rows(
+        result.report.where("candidate_rows > 0"),
+        [
+            ("cotizaciones", 2, 2, "rejected", 1),
+            ("cotizaciones_items", 1, 0, "rejected", 3),
+            ("contactos", 1, 0, "published", 1),
+        ],
+    )
+    assert not any(map(warehouse.bronze.versions, warehouse.bronze))
+    with pytest.raises(IntegrityError, match="cotizaciones"):
+        result.require_success()
