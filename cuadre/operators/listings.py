@@ -25,7 +25,7 @@ from cuadre.operators.pages import (
     unreadable_pages,
     unwrap,
 )
-from cuadre.sources.scratch import materialize
+from cuadre.sources.scratch import Spool, materialize
 
 UNBROKEN = "ok"
 # What can break a listing, gravest first.
@@ -128,9 +128,9 @@ def repeated_ids(pages: DataFrame) -> DataFrame:
     )
 
 
-def listing_progress(sizes: DataFrame) -> DataFrame:
+def listing_progress(sizes: DataFrame, spool: Spool) -> DataFrame:
     """Whether each listing is complete, failed or still waiting for pages, from distinct ``page_sizes``."""
-    ends = measured(sizes.groupBy(*LISTING_KEY).agg(_end_offset()))
+    ends = measured(sizes.groupBy(*LISTING_KEY).agg(_end_offset()), spool)
     offset = F.col("start_offset")
     expected = F.max(F.when(offset >= 0, F.expr(f"start_offset DIV {PAGE_SIZE} + 1")).otherwise(0))
     present = F.count_if((offset >= 0) & (offset % PAGE_SIZE == 0))

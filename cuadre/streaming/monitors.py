@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cuadre.analytics.summaries import totals_by
-from cuadre.frames import empty_table, project, upsert
+from cuadre.frames import empty_table, project, stack, upsert
+from cuadre.functions.money import total
 from cuadre.functions.variant import json_text
 from cuadre.model.entities import BY_NAME, BY_TABLE
 from cuadre.model.relations import BRONZE_LOOKUPS
 from cuadre.operators.bronze import read_field
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import lookup, measured
 from cuadre.operators.listings import listing_progress
 from cuadre.operators.pages import (
     ARRIVAL,
@@ -26,7 +27,7 @@ from cuadre.operators.pages import (
     page_sizes,
     select_pages,
 )
-from cuadre.sources.scratch import spooled
+from cuadre.sources.scratch import spooling
 from cuadre.sources.warehouse import Warehouse
 
 LIVE_QUOTES_BY_STATUS = "live_quotes_by_status"
@@ -46,19 +47,36 @@ _WATCHED = ["entity", "id", "contact_id", "document_at"]
 
 
 def track_quote_status(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
-    """Publish count and value of quotes per status after each batch; an edited quote changes its row."""
-    entity, control = BY_NAME["estimates"], warehouse.control
-    tracked = ["estado", "total"]
+    """Publish count and value of quotes per status after each batch; an edited quote changes its row.
 
-    def report() -> DataFrame:
-        return totals_by(control[_CURRENT_QUOTES], "estado", "total")
+    A batch adds its quotes to the last report and takes their earlier versions out. The report notes the
+    batch that it includes, so a replay does not move it twice.
+    """
+    entity, control, reports = BY_NAME["estimates"], warehouse.control, warehouse.reports
+    tracked = ["estado", "total"]
 
-    def process(quotes: DataFrame, _batch_id: int) -> None:
-        control.patch(_CURRENT_QUOTES, ["id"], quotes.select("id", *tracked))
-        warehouse.reports.replace(LIVE_QUOTES_BY_STATUS, report())
+    def by_status(quotes: DataFrame) -> DataFrame:
+        return totals_by(quotes, "estado", "total")
+
+    def moved_by(quotes: DataFrame) -> DataFrame:
+        earlier = by_status(control[_CURRENT_QUOTES].join(quotes, "id", "left_semi"))
+        retracted = earlier.withColumns({"documents": -F.col("documents"), "amount": -F.col("amount")})
+        return (
+            stack([reports[LIVE_QUOTES_BY_STATUS], retracted, by_status(quotes)])
+            .groupBy("estado")
+            .agg(F.sum("documents").alias("documents"), total("amount").alias("amount"))
+            .where("documents > 0")
+        )
+
+    def process(changed: DataFrame, batch_id: int) -> None:
+        with spooling() as spool:
+            quotes = spool(changed.select("id", *tracked))
+            if reports.note(LIVE_QUOTES_BY_STATUS) != str(batch_id):
+                reports.replace(LIVE_QUOTES_BY_STATUS, moved_by(quotes), note=str(batch_id))
+            control.patch(_CURRENT_QUOTES, ["id"], quotes)
 
     control.ensure(_CURRENT_QUOTES, warehouse.bronze[entity.table].select("id", *tracked))
-    warehouse.reports.ensure(LIVE_QUOTES_BY_STATUS, report())
+    reports.ensure(LIVE_QUOTES_BY_STATUS, by_status(control[_CURRENT_QUOTES]))
     versions = delivered_records(select_pages(responses, [entity])).select(
         *RECORD_KEY, *ARRIVAL, *(read_field(entity.field(column)) for column in tracked)
     )
@@ -71,11 +89,16 @@ def track_listings(warehouse: Warehouse, responses: DataFrame) -> DataStreamWrit
     control = warehouse.control
 
     def process(sizes: DataFrame, _batch_id: int) -> None:
-        with spooled(sizes.distinct()) as landed:
+        with spooling() as spool:
+            landed = spool(sizes.distinct())
             control.merge(_LANDED_PAGES, PAGE_KEY, landed)
+            # The range reaches the Parquet scan, which then skips the files of all other runs.
+            recent = control[_LANDED_PAGES].where(
+                F.col("run_id").between(*landed.agg(F.min("run_id"), F.max("run_id")).first())
+            )
             touched = landed.select(*LISTING_KEY).distinct()
-            pages = lookup(control[_LANDED_PAGES], touched, LISTING_KEY, "left_semi", spread_by="start_offset")
-            warehouse.reports.patch(LISTING_PROGRESS, LISTING_KEY, listing_progress(pages))
+            pages = lookup(recent, touched, LISTING_KEY, "left_semi", spread_by="start_offset")
+            warehouse.reports.patch(LISTING_PROGRESS, LISTING_KEY, listing_progress(pages, spool), removed=touched)
 
     warehouse.reports.ensure(LISTING_PROGRESS, empty_table(warehouse.spark, _PROGRESS_SCHEMA))
     writer = page_sizes(select_pages(responses)).writeStream.foreachBatch(process)
@@ -87,18 +110,21 @@ def watch_orphans(warehouse: Warehouse, responses: DataFrame) -> DataStreamWrite
     control, reports = warehouse.control, warehouse.reports
 
     def process(sightings: DataFrame, _batch_id: int) -> None:
-        with spooled(sightings) as seen:
+        with spooling() as spool:
+            seen = spool(sightings)
             is_contact = F.col("entity") == "contacts"
             contacts = project(seen.where(is_contact), contact_id="id", contact_at="first_seen")
             documents = seen.where(~is_contact).select(*_WATCHED)
             control.merge(_LANDED_CONTACTS, ["contact_id"], contacts)
 
-            stored = warehouse.bronze["contactos"].select(F.col("id").alias("contact_id"))
-            unlinked = _by_contact(documents.where("contact_id IS NOT NULL"), stored, "left_anti")
+            # Each large table is first cut down to the batch's contacts, so none of them is shuffled.
+            stored = _only_of(warehouse.bronze["contactos"].select(F.col("id").alias("contact_id")), documents)
+            unlinked = _by_contact(documents.where("contact_id IS NOT NULL"), measured(stored, spool), "left_anti")
             waiting = _by_contact(reports[ORPHAN_WATCH], contacts, "left_semi").select(*_WATCHED)
-            affected = upsert(waiting, unlinked, RECORD_KEY, replaced=documents)
+            affected = spool(upsert(waiting, unlinked, RECORD_KEY, replaced=documents))
+            arrived = measured(_only_of(control[_LANDED_CONTACTS], affected), spool)
             state = F.when(F.isnull("contact_at"), "orphan").otherwise("resolved")
-            rows = _by_contact(affected, control[_LANDED_CONTACTS], "left").withColumn("state", state)
+            rows = _by_contact(affected, arrived, "left").withColumn("state", state)
             reports.patch(ORPHAN_WATCH, RECORD_KEY, rows, removed=documents)
 
     reports.ensure(ORPHAN_WATCH, empty_table(warehouse.spark, _WATCH_SCHEMA))
@@ -110,6 +136,10 @@ def _by_contact(documents: DataFrame, contacts: DataFrame, how: str) -> DataFram
     return lookup(documents, contacts, "contact_id", how, spread_by=RECORD_KEY)
 
 
+def _only_of(contacts: DataFrame, documents: DataFrame) -> DataFrame:
+    return contacts.join(documents.select("contact_id").distinct(), "contact_id", "left_semi")
+
+
 def _sightings(responses: DataFrame) -> DataFrame:
     """Per document, the contact and time of its last arrival; per contact, when it was ``first_seen``."""
     paths = {

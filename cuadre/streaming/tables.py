@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cuadre.frames import empty_table
+from cuadre.frames import empty_table, literal_table
 from cuadre.model.children import INVOICE_LINES
 from cuadre.model.entities import BY_NAME, ENTITIES
 from cuadre.operators.bronze import bronze_rows
@@ -18,6 +18,7 @@ from cuadre.operators.pages import (
     PAGE_KEY,
     RECORD_KEY,
     delivered_records,
+    is_entity,
     last_arrivals,
     select_pages,
     unreadable_pages,
@@ -25,7 +26,7 @@ from cuadre.operators.pages import (
 from cuadre.operators.unnest import unnest
 from cuadre.plans.load import write_records
 from cuadre.session import side_by_side
-from cuadre.sources.scratch import spooled
+from cuadre.sources.scratch import spooling
 from cuadre.sources.warehouse import Layer, Warehouse
 
 UNREADABLE_PAGES = "unreadable_pages"
@@ -35,22 +36,35 @@ LIVE_INVOICE_LINES = "facturas_venta_items_live"
 def apply_newer(control: Layer, ledger: str, pages: DataFrame, apply: Callable[[DataFrame], object]) -> None:
     """Call ``apply`` with the records of ``pages`` that arrived after the version noted in ``ledger``.
 
-    The ledger is written last. A batch that fails halfway is therefore applied again in full, and a
-    replay of one that got through finds nothing to do.
+    The ledger is read at most once, and not at all for a batch whose runs are newer than all before it, which
+    is the usual case. It is written last. A batch that fails halfway is therefore applied again in full, and
+    a replay of one that got through finds nothing to do.
     """
-    with spooled(last_arrivals(delivered_records(pages))) as newer:
-        if ledger in control:
-            applied = control[ledger].join(newer.select(*RECORD_KEY), RECORD_KEY, "left_semi")
-            newer = (
-                newer.join(applied.withColumnRenamed("arrival", "applied"), RECORD_KEY, "left")
-                .where("applied IS NULL OR arrival > applied")
-                .drop("applied")
-            )
+    with spooling() as spool:
+        newer = spool(last_arrivals(delivered_records(pages)))
+        overlapping = _note_runs(control, ledger, newer)
+        if overlapping and ledger in control:
+            applied = control[ledger].where(is_entity(overlapping)).join(newer, RECORD_KEY, "left_semi")
+            compared = newer.join(applied.withColumnRenamed("arrival", "applied"), RECORD_KEY, "left")
+            newer = spool(compared.where("applied IS NULL OR arrival > applied").drop("applied"))
         if not newer.isEmpty():
             apply(newer)
             control.merge(ledger, RECORD_KEY, newer.select(*RECORD_KEY, "arrival"))
 
 
+def _note_runs(control: Layer, ledger: str, records: DataFrame) -> list[str]:
+    """Keep each entity's greatest run beside the ledger; returns the entities with records of no later run."""
+    table = f"{ledger}_last_runs"
+    if ledger in control and table not in control:
+        control.replace(table, control[ledger].groupBy("entity").agg(F.max("arrival.run_id").alias("run_id")))
+    seen = dict(control[table].collect()) if table in control else {}
+    runs = records.groupBy("entity").agg(F.min("arrival.run_id"), F.max("arrival.run_id")).collect()
+    advanced = seen | {entity: max(last, seen.get(entity, last)) for entity, _, last in runs}
+    if advanced != seen:
+        control.replace(table, literal_table(control.spark, list(advanced.items()), "entity string, run_id bigint"))
+    return [entity for entity, first, _ in runs if entity in seen and first <= seen[entity]]
+
+
 def sync_bronze(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
     """Upsert landed records into all 27 bronze tables, and set unreadable pages aside."""
     control = warehouse.control
@@ -59,10 +73,14 @@ def sync_bronze(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
     def upsert_records(records: DataFrame) -> None:
         write_records(warehouse.bronze, records, ENTITIES, rewrite=False)
 
+    def set_aside(pages: DataFrame) -> None:
+        with spooling() as spool:
+            control.patch(UNREADABLE_PAGES, PAGE_KEY, spool(unreadable_pages(pages).distinct()))
+
     def process(pages: DataFrame, _batch_id: int) -> None:
         side_by_side(
             pages.sparkSession,
-            lambda: control.patch(UNREADABLE_PAGES, PAGE_KEY, unreadable_pages(pages).distinct()),
+            lambda: set_aside(pages),
             lambda: apply_newer(control, "bronze_arrivals", pages, upsert_records),
         )
 

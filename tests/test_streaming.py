@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,13 +17,15 @@ from tests.exports import fetched_at, response, stored, write_export
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Lands some responses and runs a job from its checkpoint until it has read them."""
-    landing, deliveries = str(tmp_path / "landing"), count()
+    """Lands some responses and runs a job from its checkpoint until it has read them, leaving no scratch behind."""
+    landing, deliveries, scratch = str(tmp_path / "landing"), count(), Path(spark.conf.get("spark.checkpoint.dir"))
 
     def run(job, warehouse, *responses):
         export = write_export(tmp_path / f"delivery{next(deliveries)}", responses)
         land_responses(Export(spark, export).responses, landing)
+        before = set(scratch.iterdir())
         drain(job(warehouse, stream_responses(spark, landing)))
+        assert set(scratch.iterdir()) == before
 
     return run
 
@@ -74,6 +77,36 @@ def test_an_edited_quote_moves_between_statuses(open_warehouse, deliver):
         assert_same_rows(warehouse.reports[monitors.LIVE_QUOTES_BY_STATUS], report)
 
 
+def test_a_replayed_batch_does_not_move_the_quote_report_twice(open_warehouse, deliver, monkeypatch):
+    def crash(*_):
+        raise OSError("lost the store")
+
+    _, warehouse = open_warehouse(cotizaciones=[stored("cotizaciones", {"id": 1, "status": "open", "total": 10})])
+    with monkeypatch.context() as failing, pytest.raises(StreamingQueryException, match="lost the store"):
+        failing.setattr(Layer, "patch", crash)
+        deliver(monitors.track_quote_status, warehouse, response("estimates", [{"id": 1, "status": "won", "total": 3}]))
+    deliver(monitors.track_quote_status, warehouse, response("estimates", [{"id": 2, "status": "won", "total": 4}], 2))
+    assert_same_rows(warehouse.reports[monitors.LIVE_QUOTES_BY_STATUS], [("won", 2, Decimal(7))])
+
+
+def test_the_ledger_is_read_only_for_runs_that_are_not_the_newest(open_warehouse, monkeypatch):
+    def read(layer, table):
+        reads.append(table)
+        return plain_read(layer, table)
+
+    def apply(records):
+        assert not any("ledger" in file for file in records.inputFiles())
+        applied.append(sorted(row.id for row in records.select("id").collect()))
+
+    responses, warehouse = open_warehouse([response("items", [{"id": 0}, {"id": run}], run) for run in (1, 2, 3)])
+    reads, applied, plain_read = [], [], Layer.__getitem__
+    monkeypatch.setattr(Layer, "__getitem__", read)
+    for run_id, ledger_reads in ((1, 0), (3, 0), (2, 1)):
+        tables.apply_newer(warehouse.control, "ledger", responses.where(f"run_id = {run_id}"), apply)
+        assert reads.count("ledger") == ledger_reads
+    assert applied == [["0", "1"], ["0", "3"], ["2"]]
+
+
 def test_a_listing_waits_for_its_missing_page(open_warehouse, deliver):
     _, warehouse = open_warehouse()
     steps = [
