@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.frames import Tables, for_each_name, project, stack, stack_named, unchanged
+from cuadre.frames import Tables, for_each_name, literal_table, project, stack, stack_named, unchanged
 from cuadre.functions.money import or_zero
 from cuadre.functions.text import clean_text
 from cuadre.functions.variant import json_text, read_json
@@ -42,11 +42,22 @@ def repair_preview(bronze: Tables, table: str) -> DataFrame:
 
 
 def relation_audit(silver: Tables) -> DataFrame:
-    """The catalog of all 41 relations, with how many rows each links, leaves null or fails to link."""
+    """The catalog of all 41 relations: their key columns, and how many rows each links, leaves null or fails to link.
+
+    ``key_type`` is the type of the parent's primary key. The parts of a composite key are listed with commas.
+    """
+
+    def key_columns(link: Relation) -> tuple[str, ...]:
+        types = dict(silver[link.parent].dtypes)
+        return link.name, *map(", ".join, (link.columns, link.parent_columns, map(types.get, link.parent_columns)))
+
+    report = link_report(silver, RELATIONS)
+    schema = "constraint_name string, child_key string, parent_key string, key_type string"
+    keys = literal_table(report.sparkSession, list(map(key_columns, RELATIONS)), schema)
     nullable = F.col("constraint_name").isin([link.name for link in LOOKUPS])
     return project(
-        link_report(silver, RELATIONS),
-        **unchanged("constraint_name", "child", "parent"),
+        report.join(keys, "constraint_name"),
+        **unchanged("constraint_name", "child", "child_key", "parent", "parent_key", "key_type"),
         on_delete=F.when(nullable, "set null").otherwise("cascade"),
         linked=F.expr("row_count - null_keys - orphans"),
         **unchanged("null_keys", "orphans"),

@@ -63,10 +63,14 @@ def client_statement(bronze: Tables) -> DataFrame:
 
 
 def supplier_statement(bronze: Tables) -> DataFrame:
-    """Each supplier's bills, debit notes and payments in order, with the running balance owed to them."""
+    """Each supplier's bills, debit notes and payments in order, with the running balance owed to them.
+
+    A debit note that is still a draft has not been issued, and so changes no balance.
+    """
+    notes = bronze["notas_debito"].where("estado_emision IS DISTINCT FROM 'draft'")
     entries = {
         "facturas_compra": _entries(bronze["facturas_compra"], "proveedor_id", F.col("total")),
-        "notas_debito": _entries(bronze["notas_debito"], "cliente_id", -F.col("total"), "estado_emision"),
+        "notas_debito": _entries(notes, "cliente_id", -F.col("total"), "estado_emision"),
         "pagos": _entries(bronze["pagos"].where("tipo = 'out'"), "cliente_id", -F.col("monto")),
     }
     return _statement(entries).withColumnRenamed("contact", "proveedor_source_id")

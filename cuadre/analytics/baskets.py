@@ -14,7 +14,7 @@ from cuadre.frames import project, stack
 from cuadre.functions.coerce import integer_id
 from cuadre.functions.rules import non_void
 from cuadre.functions.variant import read_elements
-from cuadre.operators.joins import lookup, measured, shuffle_partitions
+from cuadre.operators.joins import lookup, measured, shuffle_partitions, tile_pairs
 from cuadre.sources.scratch import materialize
 
 # Products are paired in tiles of about this many. A basket that fits one is paired where it is read.
@@ -62,9 +62,11 @@ def _count_pairs(small_baskets: DataFrame, offered: DataFrame, tile_size: int) -
     A large basket is cut into tiles, and its pairs of tiles are dealt out over all tasks.
     """
     tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size))
-    tiles = offered.groupBy("basket", tile).agg(F.collect_list("item"))
-    first, second = (tiles.toDF("basket", f"tile_{side}", f"items_{side}") for side in "ab")
-    dealt = first.join(second, "basket").repartition(shuffle_partitions(tiles), "basket", "tile_a", "tile_b")
+    tiles = offered.groupBy("basket", tile.alias("tile")).agg(F.collect_list("item"))
+    pairs = tile_pairs(tiles.groupBy("basket").agg(F.max("tile").alias("last")), ["basket"], "last", "last")
+    for side in "ab":
+        pairs = pairs.join(tiles.toDF("basket", f"tile_{side}", f"items_{side}"), ["basket", f"tile_{side}"])
+    dealt = pairs.repartition(shuffle_partitions(tiles), "basket", "tile_a", "tile_b")
     return (
         stack([project(small_baskets, items_a="items", items_b="items"), dealt.select("items_a", "items_b")])
         .select(F.explode("items_a").alias("item_a"), "items_b")

@@ -8,7 +8,7 @@ from cuadre.functions.rules import NO_TAX_ID, national_phone, tax_id
 from cuadre.functions.text import ascii_lower, comparable_name
 from cuadre.functions.variant import read_json
 from cuadre.operators.graphs import connected_components
-from cuadre.operators.joins import lookup, measured, shuffle_partitions
+from cuadre.operators.joins import lookup, measured, shuffle_partitions, tile_pairs
 from cuadre.sources.scratch import materialize
 
 # A tax id, phone or email shared by more contacts than this is a placeholder and links nobody.
@@ -63,10 +63,15 @@ def name_matches(contacts: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
         .agg(F.collect_list("id").alias("ids"))
     )
 
-    repeated = project(tiles.where("contacts > 1"), name_a="name", name_b="name").distinct()
-    pairs = stack([repeated, _one_edit_apart(tiles.select("name").distinct())])
+    counts = tiles.groupBy("name").agg(F.max("contacts").alias("contacts"), F.max("tile").alias("last"))
+    repeated = project(counts.where("contacts > 1"), name_a="name", name_b="name")
+    pairs = stack([repeated, _one_edit_apart(counts.select("name"))])
     for side in "ab":
-        pairs = pairs.join(tiles.drop("contacts").toDF(f"name_{side}", f"tile_{side}", f"ids_{side}"), f"name_{side}")
+        pairs = pairs.join(counts.select("name", "last").toDF(f"name_{side}", f"last_{side}"), f"name_{side}")
+    pairs = tile_pairs(pairs, ["name_a", "name_b"], "last_a", "last_b")
+    for side in "ab":
+        key = [f"name_{side}", f"tile_{side}"]
+        pairs = pairs.join(tiles.drop("contacts").toDF(*key, f"ids_{side}"), key)
     expanded = (
         pairs.repartition(shuffle_partitions(pairs), "name_a", "tile_a", "name_b", "tile_b")
         .select(F.expr("CAST(name_a <> name_b AS INT) AS distance"), "ids_b", F.explode("ids_a").alias("a"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cuadre.frames import Tables, for_each_name, literal_table, project, stack_named, unchanged
 from cuadre.functions.money import or_zero
-from cuadre.functions.variant import json_path, json_type, read_json
+from cuadre.functions.variant import json_path, json_serialize, json_type, read_json
 from cuadre.model.entities import ENTITIES, WHOLE_RECORD, Entity, Kind
 from cuadre.operators.bronze import read_as
 from cuadre.operators.listings import UNBROKEN, listing_report
@@ -112,15 +112,15 @@ def run_summary(pages: DataFrame) -> DataFrame:
 
 
 def mapping_drift(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Per ``id`` of a bronze table, the scalar columns that have ``drifted`` from its whole record.
+    """Per ``id`` of a bronze table, the columns that have ``drifted`` from its whole record.
 
-    A row that has any was loaded under another field list, or was edited by hand.
+    A row that has any was loaded under another field list, or was edited by hand. JSON is compared by value,
+    so spacing, the order of keys and the spelling of numbers make no difference.
     """
-    differing = [
-        F.when(~F.equal_null(field.column, read_as(field.kind, "record", field.path)), field.column)
-        for field in entity.fields
-        if field.kind is not Kind.JSON
-    ]
+    differing = []
+    for field in entity.fields:
+        stored = json_serialize(read_json(field.column)) if field.kind is Kind.JSON else field.column
+        differing.append(F.when(~F.equal_null(stored, read_as(field.kind, "record", field.path)), field.column))
     parsed = rows.withColumn("record", read_json(WHOLE_RECORD.column))
     return project(parsed, id="id", drifted=F.array_compact(F.array(differing)))
 

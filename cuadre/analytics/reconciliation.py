@@ -78,6 +78,8 @@ def credited_invoices(credit_notes: DataFrame, invoices: DataFrame) -> DataFrame
             # If any note is for another client than the invoice, the least or the greatest one is.
             F.min("cliente_id").alias("least_client"),
             F.max("cliente_id").alias("greatest_client"),
+            F.bool_or(F.isnull("cliente_id")).alias("lacks_client"),
+            F.bool_or(F.isnull("monto_aplicado")).alias("lacks_amount"),
         )
     )
     status = (
@@ -85,6 +87,10 @@ def credited_invoices(credit_notes: DataFrame, invoices: DataFrame) -> DataFrame
         .when(~non_void(), "void_invoice")
         .when(F.expr("cliente_id <> least_client OR cliente_id <> greatest_client"), "other_client")
         .when(minus(F.col("credited"), F.col("total")) > CENT, "over_credited")
+        # What cannot be checked is not thereby in order.
+        .when(F.isnull("total"), "unknown_total")
+        .when(F.isnull("cliente_id") | F.col("lacks_client"), "unknown_client")
+        .when(F.col("lacks_amount"), "unknown_credit")
         .otherwise("ok")
     )
     return project(

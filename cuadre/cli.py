@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from cuadre.analytics import audits, summaries
 from cuadre.errors import CuadreError
 from cuadre.frames import row_counts
+from cuadre.model.entities import BY_TABLE, Field, Kind
 from cuadre.operators.sync import FULL, INCREMENTAL
 from cuadre.plans import build
 from cuadre.plans.changes import merge_landed
-from cuadre.plans.load import quarantine
+from cuadre.plans.gate import publish_listings
+from cuadre.plans.load import add_fields, quarantine
 from cuadre.plans.refresh import refresh
 from cuadre.queries.catalog import QUERIES
 from cuadre.session import build_session
@@ -81,6 +83,14 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("quarantine", parents=[batch], help="set aside what a load does not accept")
     command.set_defaults(run=lambda options: _show(quarantine(*_landed(options)).groupBy("entity", "reason").count()))
 
+    command = commands.add_parser("publish", parents=[batch], help="publish the newest listings whose keys hold")
+    command.set_defaults(run=_publish)
+
+    command = commands.add_parser("add-columns", parents=[stored], help="map further fields of a bronze table")
+    command.add_argument("table", choices=BY_TABLE, metavar="table")
+    command.add_argument("fields", nargs="+", type=_field, metavar="column=path[:kind]", help=", ".join(Kind))
+    command.set_defaults(run=lambda options: add_fields(_warehouse(options).bronze, options.table, options.fields))
+
     command = commands.add_parser("step", parents=[stored], help="run one step from bronze to silver")
     command.add_argument("name", choices=STEPS)
     command.set_defaults(run=lambda options: _show(STEPS[options.name](_warehouse(options))))
@@ -101,9 +111,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _field(spelling: str) -> Field:
+    column, source = spelling.split("=")
+    path, _, kind = source.partition(":")
+    return Field(column, path, Kind(kind or Kind.TEXT))
+
+
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     spark = build_session()
-    return Warehouse.open(spark, options.warehouse, Export(spark, options.export))
+    return Warehouse.open(spark, options.warehouse, Export(spark, options.export) if options.export else None)
 
 
 def _show(report: DataFrame) -> None:
@@ -122,6 +138,12 @@ def _refresh(options: argparse.Namespace) -> None:
     _show(refresh(*_landed(options), options.mode, options.run_key, options.strict))
 
 
+def _publish(options: argparse.Namespace) -> None:
+    result = publish_listings(*_landed(options))
+    _show(result.report)
+    result.require_success()
+
+
 def _stream(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     responses = stream_responses(warehouse.spark, options.landing, options.files_per_batch)

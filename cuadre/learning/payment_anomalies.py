@@ -1,12 +1,12 @@
 """Which payments do not look like the usual ones of their contact and account."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.frames import project, unchanged
 from cuadre.functions.money import or_zero
 from cuadre.functions.rules import non_void
-from cuadre.operators.joins import enrich, measured
+from cuadre.operators.joins import enrich, lookup, measured
 from cuadre.operators.ordered import running_totals
 
 # A group's own habits count as much as those of the broader group once it has this many payments.
@@ -18,53 +18,91 @@ NORMAL_IQR = 1.349
 # Payments from this score on are flagged.
 UNUSUAL_SCORE = 3.0
 
+# What can be surprising about a payment. Each is a column in standard deviations, and a possible reason.
+SURPRISES = ("high_amount", "low_amount", "rare_sign", "rare_direction", "rare_account")
+
 _CONTACT, _ACCOUNT = "contacto_source_id", "cuenta_bancaria_id"
 
 
 def rank_payments(payments: DataFrame, contacts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every non-void payment with an amount, scored and numbered by ``review_rank``, strangest first.
 
-    Two surprises add up, both measured in standard deviations: how far the amount is from the
-    contact's ``usual_amount`` on a log scale, and how much rarer the account is for that contact than
-    their favourite one. ``reason`` names the larger. A contact with few payments borrows the habits
-    of the account, and the account those of all payments in that direction.
+    The score adds up the ``SURPRISES`` like independent errors. A payment is ``unusual`` from 3 on, and only
+    then has a ``reason``, which is its largest surprise.
     """
-    observed = project(
-        payments.where(non_void() & F.isnotnull("monto")),
+    names = [
+        project(contacts, contacto_source_id="id", contacto=F.trim("nombre")),
+        project(accounts, cuenta_bancaria_id="id", cuenta_bancaria=F.trim("nombre")),
+    ]
+    score = F.round(F.sqrt(sum(F.col(name) ** 2 for name in SURPRISES)), 4)
+    largest = F.greatest(*(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in SURPRISES))
+    scored = project(
+        with_surprises(payments.where(non_void() & F.isnotnull("monto")), names),
         source_id="id",
-        contacto_source_id="cliente_id",
-        **unchanged(_ACCOUNT, "tipo", "fecha", "monto"),
-        size=F.log1p(F.abs("monto")),
-        # A struct, so that payments without a direction find their group too.
-        direction=F.struct("tipo"),
+        **unchanged(_CONTACT, "contacto", _ACCOUNT, "cuenta_bancaria", "tipo", "fecha", "monto", "usual_amount"),
+        score=score,
+        unusual=score >= UNUSUAL_SCORE,
+        reason=F.when(score >= UNUSUAL_SCORE, largest["name"]),
+    )
+    return running_totals(scored, [], [F.desc("score"), "source_id"], "review_rank")
+
+
+def with_surprises(payments: DataFrame, names: list[DataFrame] | None = None) -> DataFrame:
+    """Add the ``usual_amount``, the ``SURPRISES``, a ``rare_method`` and the contact's ``history`` in payments.
+
+    The amount is set against the contact's usual one on a log scale. A contact with few payments borrows the
+    habits of the account, and the account those of all payments in that direction. Sign, direction, account
+    and method are set against the contact's other payments. All of this, and the lookup of ``names``, is done
+    once per *habit*, the combination of those values, so the payments themselves are joined only once.
+    """
+    observed = payments.withColumnRenamed("cliente_id", _CONTACT).withColumns(
+        # Structs, so that payments with null values find their group too.
+        {"size": F.log1p(F.abs("monto")), "direction": F.struct("tipo"), "negative": F.col("monto") < 0}
     )
-    uses = observed.dropna(subset=[_CONTACT, _ACCOUNT]).groupBy(_CONTACT, _ACCOUNT).agg(F.count("*").alias("uses"))
+    parts = [_CONTACT, _ACCOUNT, "direction", "negative", "metodo_pago"]
+    counts = measured(observed.groupBy(*parts).agg(F.count("*").alias("uses")))
+    negative_share = (F.sum(F.when(F.col("negative"), F.col("uses")).otherwise(0)) + 0.5) / (F.sum("uses") + 1)
     learned = [
         measured(_usual_amounts(observed, "overall")),
         measured(_usual_amounts(observed, "of_account", _ACCOUNT)),
         _usual_amounts(observed, "of_contact", _CONTACT),
-        uses,
-        uses.groupBy(_CONTACT).agg(F.max("uses").alias("most_uses")),
-        project(contacts, contacto_source_id="id", contacto=F.trim("nombre")),
-        project(accounts, cuenta_bancaria_id="id", cuenta_bancaria=F.trim("nombre")),
+        measured(counts.groupBy("direction").agg(negative_share.alias("negative_share"))),
     ]
+    habits = _with_rarities(enrich(counts, learned + (names or []), spread_by=parts))
+    habit = F.struct(*parts).alias("habit")
+    joined = lookup(observed.select("*", habit), habits.select("*", habit).drop(*parts), "habit", spread_by="id")
 
-    amount_surprise = (F.col("size") - _blended("center")) / F.greatest(_blended("spread"), F.lit(MIN_SPREAD))
-    # A likelihood ratio r is as surprising as a normal deviate of sqrt(2 ln r).
-    rarity = (F.col("most_uses") + HALF_WEIGHT_AT) / (F.col("uses") + HALF_WEIGHT_AT)
-    account_surprise = or_zero(F.sqrt(2 * F.log(rarity)))
-    score = F.round(F.hypot(amount_surprise, account_surprise), 4)
-    scored = project(
-        enrich(observed, learned, spread_by="source_id"),
-        **unchanged("source_id", _CONTACT, "contacto", _ACCOUNT, "cuenta_bancaria", "tipo", "fecha", "monto"),
-        usual_amount=F.round(F.expm1(_blended("center")), 2),
-        score=score,
-        unusual=score >= UNUSUAL_SCORE,
-        reason=F.when(account_surprise > F.abs(amount_surprise), "rare_account")
-        .when(amount_surprise < 0, "low_amount")
-        .otherwise("high_amount"),
+    deviation = (F.col("size") - _blended("center")) / F.greatest(_blended("spread"), F.lit(MIN_SPREAD))
+    return joined.withColumns(
+        {
+            "usual_amount": F.round(F.expm1(_blended("center")), 2),
+            "high_amount": F.greatest(deviation, F.lit(0.0)),
+            "low_amount": F.greatest(-deviation, F.lit(0.0)),
+        }
     )
-    return running_totals(scored, [], [F.desc("score"), "source_id"], "review_rank")
+
+
+def _with_rarities(habits: DataFrame) -> DataFrame:
+    """A contact has a row per combination of catalog values, not per payment, so its window stays small."""
+    contact = Window.partitionBy(_CONTACT)
+
+    def uses(*same: str) -> Column:
+        return F.sum("uses").over(Window.partitionBy(_CONTACT, *same))
+
+    def surprise(likelihood_ratio: Column) -> Column:
+        # A likelihood ratio r is as surprising as a normal deviate of sqrt(2 ln r).
+        return F.sqrt(2 * F.log(F.greatest(likelihood_ratio, F.lit(1.0))))
+
+    expected = F.when(F.col("negative"), F.col("negative_share")).otherwise(1 - F.col("negative_share"))
+    # The payment itself is left out, or a single wrong sign would already pass for a habit.
+    own_sign = (uses("direction", "negative") - 1 + HALF_WEIGHT_AT * expected) / (uses("direction") - 1 + HALF_WEIGHT_AT)
+    habits = habits.withColumns({"history": uses(), "rare_sign": surprise(1 / own_sign - 1)})
+    compared = {"rare_direction": "direction.tipo", "rare_account": _ACCOUNT, "rare_method": "metodo_pago"}
+    for name, column in compared.items():
+        rarity = (F.max(name).over(contact) + HALF_WEIGHT_AT) / (F.col(name) + HALF_WEIGHT_AT)
+        known = F.isnotnull(_CONTACT) & F.isnotnull(column)
+        habits = habits.withColumn(name, uses(column)).withColumn(name, surprise(F.when(known, rarity)))
+    return habits
 
 
 def _usual_amounts(observed: DataFrame, name: str, *group: str) -> DataFrame:

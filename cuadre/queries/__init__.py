@@ -5,9 +5,11 @@ changed: a query that runs a job does so in a new warehouse in scratch space, an
 wrote there.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.frames import Tables
+from cuadre.model.entities import BY_TABLE
+from cuadre.operators.bronze import landed_rows
 from cuadre.sources.export import Export
 from cuadre.sources.scratch import scratch_folder
 from cuadre.sources.warehouse import Warehouse
@@ -18,6 +20,12 @@ def bronze_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Warehouse.open(spark, data_dir).bronze if Warehouse.exists(spark, data_dir) else Export(spark, data_dir)
 
 
+def bronze_only_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A bronze table that a warehouse has loaded, but that an export has only among its landed pages."""
+    bronze = bronze_tables(spark, data_dir)
+    return landed_rows(bronze.responses, BY_TABLE[table]) if isinstance(bronze, Export) else bronze[table]
+
+
 def trial_warehouse(spark: SparkSession, data_dir: str) -> tuple[Export, Warehouse]:
     """An export, and a throwaway warehouse whose bronze layer starts from it."""
     export = Export(spark, data_dir)

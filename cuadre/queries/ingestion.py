@@ -7,7 +7,7 @@ from cuadre.analytics import profiling
 from cuadre.analytics.history import version_history
 from cuadre.frames import project, stack_named, unchanged
 from cuadre.functions.variant import array_length, json_path
-from cuadre.model.entities import BY_NAME, BY_TABLE, CLEANED, STATIC, TRANSACTIONAL, Kind
+from cuadre.model.entities import BY_NAME, BY_TABLE, CLEANED, STATIC, TRANSACTIONAL, Field, Kind
 from cuadre.operators import listings
 from cuadre.operators.bronze import classify_changes, drop_nested, landed_rows
 from cuadre.operators.pages import LISTING_KEY, PAGE_KEY, distinct_pages, select_pages, unwrap
@@ -33,6 +33,14 @@ _CATALOG_HIGHLIGHTS = {
     "empresa": {"amount": "numero_empleados"},
 }
 
+# Fields that the source has always sent but that the model leaves unmapped, by table.
+_ON_DOCUMENTS = (Field("cliente_nombre", "client.name"), Field("campos_adicionales", "customFields", Kind.JSON))
+_LATE_FIELDS = {
+    "facturas_venta": _ON_DOCUMENTS,
+    "cotizaciones": (*_ON_DOCUMENTS, Field("tasa_cambio", "currency.exchangeRate", Kind.NUMBER)),
+    "pagos": (*_ON_DOCUMENTS, Field("cuenta_bancaria_nombre", "bankAccount.name")),
+}
+
 
 def unwrap_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the pages as JSON Lines, read them back, and give one row per record of a readable page."""
@@ -130,6 +138,19 @@ def upsert_contactos(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_nested(merged).join(changes, "id", "left").fillna({"change": "untouched"})
 
 
+def bronze_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widen invoices, quotes and payments from their whole records, then go on loading; returns the new columns."""
+    export, warehouse = trial_warehouse(spark, data_dir)
+    concurrently(spark, lambda table: load.add_fields(warehouse.bronze, table, _LATE_FIELDS[table]), _LATE_FIELDS)
+    load.load_entities(warehouse, export.responses, [BY_TABLE[table] for table in _LATE_FIELDS])
+    return project(
+        stack_named({table: warehouse.bronze[table] for table in _LATE_FIELDS}),
+        **unchanged("tabla", "id", "cliente_nombre", "tasa_cambio", "cuenta_bancaria_nombre"),
+        num_campos=array_length("campos_adicionales"),
+        sincronizado_en="sincronizado_en",
+    )
+
+
 def load_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the 14 static entities; returns name, status and the main flag and amount of every row."""
     export, warehouse = trial_warehouse(spark, data_dir)

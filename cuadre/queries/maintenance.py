@@ -13,7 +13,7 @@ from cuadre.model.entities import DOCUMENTS
 from cuadre.model.relations import LOOKUPS, PRIMARY_KEYS
 from cuadre.operators.integrity import tables_of
 from cuadre.operators.sync import FULL
-from cuadre.plans import build, changes
+from cuadre.plans import build, changes, gate
 from cuadre.plans.refresh import REPORT_SCHEMA, refresh, run_stages
 from cuadre.queries import trial_warehouse
 from cuadre.session import concurrently
@@ -63,6 +63,16 @@ def full_refresh_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_owned(with_lines, silver, INVOICE_TAXES, tax_count=F.count("*"), tax_amount=total("monto"))
 
 
+def silver_publish_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver from bronze, then try again from the newest full listings; returns what each table became.
+
+    A family of tables in which a listing repeats a key is rejected and keeps its first version, which is logged.
+    """
+    export, warehouse = trial_warehouse(spark, data_dir)
+    gate.publish_families(warehouse)
+    return gate.publish_listings(warehouse, export.responses).report
+
+
 def repair_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nine tables that have lookups with their orphans nulled; returns a report per lookup."""
     export, warehouse = trial_warehouse(spark, data_dir)

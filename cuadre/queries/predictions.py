@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from cuadre.learning.payment_anomalies import rank_payments
 from cuadre.learning.payment_delays import predict_days_to_pay
+from cuadre.learning.payment_reviews import error_probabilities
 from cuadre.learning.product_categories import labelled_products, suggest_categories
 from cuadre.learning.quote_wins import win_probabilities
 from cuadre.queries import bronze_tables
+from cuadre.sources.export import Export
 
 # Documents before this day are learned from; those from it on are scored.
 SCORED_FROM = date(2025, 1, 1)
-# Labelled products with such an id, about a fifth, are kept out of training to measure the accuracy.
+# Labelled rows with such an id, about a fifth, are kept out of training to measure the accuracy.
 HELD_OUT_IDS = r"[05]\z"
 
 
@@ -44,3 +46,10 @@ def payment_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments ranked by how unusual they are for their contact and account."""
     bronze = bronze_tables(spark, data_dir)
     return rank_payments(bronze["pagos"], bronze["contactos"], bronze["cuentas_bancarias"])
+
+
+def payment_review_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that a bookkeeper finds a payment wrong, for the undecided and the held-out reviews."""
+    export = Export(spark, data_dir)
+    scored = F.isnull("veredicto") | F.col("id").cast("string").rlike(HELD_OUT_IDS)
+    return error_probabilities(export.reviewed_payments, scored, export["pagos"])

@@ -5,12 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.analytics import balances, baskets, kits, sales, sketches, summaries, tax
-from cuadre.model.entities import BY_NAME
-from cuadre.operators.bronze import landed_rows
 from cuadre.operators.silver import clean_contacts
 from cuadre.plans import build
-from cuadre.queries import bronze_tables, trial_warehouse
-from cuadre.sources.export import Export
+from cuadre.queries import bronze_only_table, bronze_tables, trial_warehouse
 
 # The closing date that balances are aged to unless another is given.
 CLOSING_DATE = date(2025, 6, 30)
@@ -74,10 +71,9 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net stock movement per product and warehouse from sales, returns and landed adjustments."""
-    export = Export(spark, data_dir)
-    adjustments = landed_rows(export.responses, BY_NAME["inventory_adjustments"])
-    return sales.stock_movements(export["facturas_venta"], export["notas_credito"], adjustments)
+    """Net stock movement per product and warehouse from sales, returns and adjustments."""
+    bronze, adjustments = bronze_tables(spark, data_dir), bronze_only_table(spark, data_dir, "ajustes_inventario")
+    return sales.stock_movements(bronze["facturas_venta"], bronze["notas_credito"], adjustments)
 
 
 def kit_explosion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +103,9 @@ def bank_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Debits and credits per ledger account and month, from the landed journals."""
-    responses = Export(spark, data_dir).responses
-    journals, accounts = (landed_rows(responses, BY_NAME[name]) for name in ("journals", "categories"))
+    """Debits and credits per ledger account and month, from the journals."""
+    journals = bronze_only_table(spark, data_dir, "comprobantes_contables")
+    accounts = bronze_only_table(spark, data_dir, "cuentas_contables")
     return balances.trial_balance(journals, accounts)
 
 

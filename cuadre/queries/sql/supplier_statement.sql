@@ -3,6 +3,7 @@ WITH entries AS (
     SELECT 'facturas_compra' AS tabla, id, proveedor_id, fecha, estado, coalesce(total, 0) AS amount
     FROM facturas_compra
     UNION ALL SELECT 'notas_debito', id, cliente_id, fecha, estado_emision, coalesce(-total, 0) FROM notas_debito
+    WHERE estado_emision IS DISTINCT FROM 'draft'
     UNION ALL SELECT 'pagos', id, cliente_id, fecha, estado, coalesce(-monto, 0) FROM pagos WHERE tipo = 'out'
 )
 SELECT

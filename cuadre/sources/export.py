@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from cuadre.frames import empty_table
 from cuadre.model.entities import BY_TABLE, CATALOGS
@@ -27,9 +27,18 @@ BRONZE_SCHEMAS = {table: entity.schema for table, entity in BY_TABLE.items()} |
 }
 
 _RESPONSES_FILE = "api_pages.parquet"
+_REVIEWS_FILE = "pagos_revisados.parquet"
 _CATALOGS_FILE = "catalogos.parquet"
 _CATALOG_FIELDS = {field.name: field for table in CATALOGS for field in BRONZE_SCHEMAS[table]}
 CATALOGS_SCHEMA = StructType([StructField("tabla", StringType()), *_CATALOG_FIELDS.values()])
+_REVIEWED = ("tipo", "fecha", "monto", "estado", "metodo_pago", "cliente_id", "cuenta_bancaria_id")
+REVIEWS_SCHEMA = StructType(
+    [
+        StructField("id", LongType()),
+        *(BRONZE_SCHEMAS["pagos"][column] for column in _REVIEWED),
+        StructField("veredicto", StringType()),
+    ]
+)
 
 
 class Export(Mapping[str, DataFrame]):
@@ -68,6 +77,11 @@ class Export(Mapping[str, DataFrame]):
         """The API responses that have landed since the tables were stored."""
         return self._read(_RESPONSES_FILE, RESPONSE_SCHEMA)
 
+    @cached_property
+    def reviewed_payments(self) -> DataFrame:
+        """Further payments with a bookkeeper's ``veredicto``: correct, wrong, or null while undecided."""
+        return self._read(_REVIEWS_FILE, REVIEWS_SCHEMA)
+
     @cached_property
     def _files(self) -> set[str]:
         if not self.path:

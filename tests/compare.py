@@ -36,6 +36,11 @@ def assert_same_rows(actual, expected):
     )
 
 
+def columns_of(result):
+    """The names and types of a DataFrame's columns, as in ``SCHEMAS``."""
+    return ", ".join(f"{name} {kind}" for name, kind in result.dtypes)
+
+
 def queries_with_plain_versions():
     """Each ready-made query that has a brute-force version, paired with it, by name."""
     pairs = {}

@@ -103,14 +103,16 @@ def table_audit(data):
 
 
 def relation_audit(data):
-    for child, _, parent, name, broken, linked, unset in repair_foreign_keys(data):
-        yield name, child, parent, "set null", linked, unset, broken
+    for child, column, parent, name, broken, linked, unset in repair_foreign_keys(data):
+        yield name, child, column, parent, "source_id", "string", "set null", linked, unset, broken
     for child, rows, key_width in table_sizes(data):
         if key_width > 1:
             lines = child if key_width == 2 else child.removesuffix("_impuestos")
             key, document = f"{OWNER_WORDS[ARRAYS[lines][0]]}_source_id", ARRAYS[lines][0]
-            column, parent = (key, document) if key_width == 2 else (f"{key}_item_linea", lines)
-            yield f"fk_{child}_{column}", child, parent, "cascade", rows, 0, 0
+            link = key, document, "source_id", "string"
+            if key_width == 3:
+                link = f"{key}, item_linea", lines, f"{key}, linea", "string, bigint"
+            yield f"fk_{child}_{link[0].replace(', ', '_')}", child, *link, "cascade", rows, 0, 0
 
 
 def credit_note_reconciliation(data):
@@ -125,6 +127,9 @@ def credit_note_reconciliation(data):
             "void_invoice": status == "void",
             "other_client": client is not None and {note["cliente_id"] for note, _ in applied} - {client, None},
             "over_credited": total is not None and credited > total and not close(credited, total),
+            "unknown_total": total is None,
+            "unknown_client": None in {client, *(note["cliente_id"] for note, _ in applied)},
+            "unknown_credit": None in {number(link, "amount") for _, link in applied},
         }
         if key is not None:
             yield key, len(applied), credited, total, next(filter(faults.get, faults), "ok")

@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from cuadre.model.entities import BY_NAME, BY_TABLE, CLEANED, ENTITIES, STATIC, TRANSACTIONAL, Kind
 from tests.plain.data import READERS
-from tests.plain.values import add, at, dump, elements, grouped, is_number, parse, pick
+from tests.plain.values import add, at, dump, elements, grouped, is_number, parse, pick, text
 
 JSON_TYPES = {type(None): "null", bool: "boolean", str: "string", list: "array", dict: "object"}
 CATALOG_FLAGS = "principal es_principal solo_lectura"
@@ -39,11 +39,11 @@ def run_summary(data):
 
 def bronze_mapping_drift(data):
     for table in CLEANED:
-        scalars = [spec for spec in BY_TABLE[table].fields if spec.kind is not Kind.JSON]
         drifted = []
         for row in data[table]:
-            record = parse(row["datos_originales"])
-            drifted.append(sum(row[it.column] != READERS[it.kind](at(record, it.path)) for it in scalars))
+            record, fields = parse(row["datos_originales"]), BY_TABLE[table].fields
+            row = row | {it.column: READERS[it.kind](parse(row[it.column])) for it in fields if it.kind is Kind.JSON}
+            drifted.append(sum(row[it.column] != READERS[it.kind](at(record, it.path)) for it in fields))
         yield table, len(drifted), sum(map(bool, drifted)), sum(drifted)
 
 
@@ -175,6 +175,16 @@ def upsert_contactos(data):
         yield *pick(row, columns), row["sincronizado_en"], change
 
 
+def bronze_add_columns(data):
+    for table in ("facturas_venta", "cotizaciones", "pagos"):
+        for row in data.merged(table, data.accepted(table)):
+            record = parse(row["datos_originales"])
+            rate = READERS[Kind.NUMBER](at(record, "currency.exchangeRate")) if table == "cotizaciones" else None
+            account = text(record, "bankAccount.name") if table == "pagos" else None
+            fields = len(elements(record, "customFields"))
+            yield table, row["id"], text(record, "client.name"), rate, account, fields, row["sincronizado_en"]
+
+
 def load_catalogs(data):
     for entity in STATIC:
         for row in data.merged(entity.table, data.accepted(entity.table)):

@@ -1,6 +1,8 @@
 """Whole runs, repairs, merges and deletes."""
 
-from cuadre.model.entities import CLEANED
+from collections import Counter
+
+from cuadre.model.entities import BY_TABLE, CLEANED
 from tests.plain.flatten import ARRAYS, LINE_TABLES, child_rows, tax_rows
 from tests.plain.ingestion import bronze_backfill
 from tests.plain.values import add, elements, number, parse, pick
@@ -74,6 +76,24 @@ def full_refresh_resume(data):
             yield *keys, *pick(row, "estado total"), len(lines), len(taxes), add(number(tax, "amount") for tax in taxes)
 
 
+def silver_publish_gate(data):
+    first_published = {name: rows for name, rows, _ in table_sizes(data)}
+    for head in CLEANED:
+        listings = [listing for listing in data.listings("full") if listing.entity == BY_TABLE[head].name]
+        records = max(listings, key=lambda listing: listing.run_id).accepted if listings else []
+        listed = {record.id for record in records}
+        tables = {head: [record.row for record in records] + [row for row in data[head] if row["id"] not in listed]}
+        keys = {head: Counter(row["id"] for row in tables[head])}
+        for name in (name for name in ARRAYS if ARRAYS[name][0] == head):
+            keys[name] = Counter(row[:-1] for row in child_rows(tables, name))
+            if name in LINE_TABLES:
+                keys[f"{name}_impuestos"] = Counter(row[:-1] for row in tax_rows(tables, name))
+        shared = {name: sum(rows for rows in counts.values() if rows > 1) for name, counts in keys.items()}
+        for name, counts in keys.items():
+            outcome = ("rejected", first_published[name]) if any(shared.values()) else ("published", counts.total())
+            yield name, counts.total(), shared[name], *outcome
+
+
 def repair_foreign_keys(data):
     for child, column, parent in LOOKUPS:
         nulled, unset = len(orphans(data, child, column, parent)), sum(row[column] is None for row in data[child])

@@ -217,6 +217,7 @@ def _statement(data, charge, note, direction):
         for table, amount, sign in ((charge, "total", 1), (note, "total", -1), ("pagos", "monto", -1))
         for row in data[table]
         if "void" not in pick(row, "estado estado_emision") and (table != "pagos" or row["tipo"] == direction)
+        if row.get("estado_emision") != "draft"
     ]
     for rows in grouped((entry for entry in entries if None not in entry), lambda entry: entry[0]).values():
         balance = Decimal(0)

@@ -160,12 +160,26 @@ def test_planted_payments_are_reviewed_first(spark, tmp_path):
     ]
     # Each planted amount would be ordinary for the other contact.
     payments += [payment("high", "small", 50_000), payment("low", "large", 100), payment("moved", "small", 100, "2")]
+    payments += [payment("negated", "small", -100), payment("reversed", "large", 50_000) | {"tipo": "out"}]
     ranked = predictions.payment_anomalies(spark, write_export(tmp_path, pagos=payments)).collect()
 
     assert sorted(row.review_rank for row in ranked) == list(range(1, len(payments) + 1))
-    first = {row.source_id: row.reason for row in ranked if row.review_rank <= 3}
-    assert first == {"high": "high_amount", "low": "low_amount", "moved": "rare_account"}
-    assert {row.source_id for row in ranked if row.unusual} == first.keys()
+    first = {row.source_id: row.reason for row in ranked if row.review_rank <= 5}
+    assert first == {
+        "high": "high_amount",
+        "low": "low_amount",
+        "moved": "rare_account",
+        "negated": "rare_sign",
+        "reversed": "rare_direction",
+    }
+    assert {row.source_id for row in ranked if row.unusual or row.reason} == first.keys()
+
+
+def test_held_out_wrong_payments_outrank_correct_ones(spark, large_dir):
+    scores = grouped(predictions.payment_review_model(spark, large_dir).collect(), lambda row: row.veredicto)
+    correct = sorted(row.error_probability for row in scores["correct"])
+    outranked = statistics.mean(bisect_left(correct, row.error_probability) / len(correct) for row in scores["wrong"])
+    assert scores[None] and outranked > 0.8
 
 
 def test_every_payment_with_an_amount_is_scored(unhelpful_spark, awkward_dir):

@@ -7,9 +7,11 @@ import duckdb
 import pytest
 
 from cuadre.queries.catalog import QUERIES, equivalent_sql
-from tests.compare import assert_same_rows, plan_of, queries_with_plain_versions, rows_of
+from cuadre.session import concurrently
+from tests.compare import assert_same_rows, columns_of, plan_of, queries_with_plain_versions, rows_of
 from tests.exports import write_export
 from tests.plain.data import Data
+from tests.schemas import SCHEMAS
 
 EXACT = queries_with_plain_versions()
 ESTIMATED = {
@@ -17,6 +19,7 @@ ESTIMATED = {
     "approx_amount_quantiles",
     "days_to_pay_model",
     "payment_anomalies",
+    "payment_review_model",
     "product_category_model",
     "quote_win_model",
 }
@@ -34,7 +37,7 @@ def outcomes(request, spark, unhelpful_spark, sample_dir, awkward_dir, tmp_path_
 
     def run(name):
         result = QUERIES[name](session, path)
-        return plan_of(result), rows_of(result)
+        return plan_of(result), columns_of(result), rows_of(result)
 
     cases = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -47,7 +50,8 @@ def outcomes(request, spark, unhelpful_spark, sample_dir, awkward_dir, tmp_path_
 @pytest.mark.parametrize("name", EXACT)
 def test_query_equals_brute_force(outcomes, name):
     data, running = outcomes
-    plan, rows = running[name].result()
+    plan, columns, rows = running[name].result()
+    assert columns == SCHEMAS[name]
     assert_same_rows(rows, EXACT[name][1](data))
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
 
@@ -56,6 +60,12 @@ def test_only_estimates_lack_a_brute_force_version():
     assert QUERIES.keys() - EXACT.keys() == ESTIMATED
 
 
+def test_estimates_have_their_columns_even_without_rows(spark, tmp_path):
+    path = write_export(tmp_path)
+    columns = concurrently(spark, lambda name: columns_of(QUERIES[name](spark, path)), ESTIMATED)
+    assert columns == {name: SCHEMAS[name] for name in ESTIMATED}
+
+
 @pytest.fixture(scope="module")
 def database(sample_dir):
     connection = duckdb.connect()

@@ -15,10 +15,11 @@ from cuadre.analytics.kits import explode_kits
 from cuadre.analytics.reconciliation import duplicate_payments
 from cuadre.analytics.tax import fiscal_number_findings
 from cuadre.model.entities import BY_NAME
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import hot_keys, lookup, tile_pairs, without_keys
 from cuadre.operators.listings import accepted_records
 from cuadre.operators.ordered import BLOCK, in_blocks, running_totals
 from cuadre.sources.export import Export
+from cuadre.sources.scratch import materialize
 from tests.compare import assert_same_rows, plan_of
 from tests.exports import response, stored, write_export
 from tests.plain import audits, ingestion, reports
@@ -69,7 +70,8 @@ def test_lookup_broadcasts_only_within_the_limit_and_otherwise_spreads_hot_keys(
     small, large = (
         lookup(skewed_facts(session), session.range(size).toDF("key"), "key", spread_by="id") for size in (9, 9_000)
     )
-    assert "BroadcastHashJoin" in plan_of(small) and "Broadcast" not in plan_of(large)
+    assert "BroadcastHashJoin" in plan_of(small) and "SortMergeJoin" not in plan_of(small)
+    assert "SortMergeJoin" in plan_of(large)
     per_task = [row["count"] for row in large.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 0.18 * sum(per_task)
 
@@ -164,3 +166,27 @@ def test_duplicate_payments_of_one_busy_contact(export_of, draw):
     ]
     export, data = export_of("pagos", payments)
     assert_same_rows(duplicate_payments(export["pagos"]), audits.duplicate_payments(data))
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    slices = hot_keys(session.range(48_000).selectExpr("id % 300 AS key"), ["key"])
+    assert list(slices.values()) == [6] * 300
+
+
+def test_the_tile_pairs_of_one_group_are_formed_in_many_tasks(spark):
+    pairs = tile_pairs(spark.range(1).selectExpr("'hot' AS name", "99 AS last"), ["name"], "last", "last")
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 10_000 and max(per_task) < 2_500
+
+
+@pytest.mark.parametrize("replaced", [0, 3, 97, 100])
+def test_ids_are_compared_without_their_whole_records(unhelpful_spark, replaced):
+    def spool(rows):
+        assert "datos_originales" not in plan_of(rows)
+        return materialize(rows)
+
+    table = materialize(unhelpful_spark.range(100).selectExpr("id", "string(id) AS datos_originales"))
+    kept = without_keys(table, unhelpful_spark.range(-5, replaced), spool)
+    assert_same_rows(kept, [(key, str(key)) for key in range(replaced, 100)])
