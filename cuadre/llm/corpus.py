@@ -28,7 +28,9 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     rows = rows.withColumn(key, F.col(key).cast("long")).where(F.isnotnull(key))
     if rows.groupBy(key).count().where("count > 1").count() == 0:
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    ordered = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    greatest = F.max_by("row", F.struct(*(F.col("row")[name] for name in ordered))).alias("row")
+    return rows.select(F.struct("*").alias("row")).groupBy(F.col("row")[key]).agg(greatest).select("row.*")
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:

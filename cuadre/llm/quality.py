@@ -154,7 +154,7 @@ def _inputs(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
         return F.xxhash64(F.lit(name), magnitude if is_number else F.col(name))
 
     hashes = F.array(*map(hashed, metadata)).cast("array<long>")
-    return docs.select(F.col("doc_id").cast("long"), "text", hashes.alias("metadata"))
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), hashes.alias("metadata"))
 
 
 def _describe(batch: pa.RecordBatch) -> tuple[SparseRows, np.ndarray]:

@@ -90,22 +90,27 @@ def repeated_span_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and a checksum of its strong findings, and all its findings as text."""
+    """Per document, the counts and a checksum of its strong findings, and all its findings as text.
+
+    ``values_sha256`` is the same checksum with each assignment narrowed to its value, which is what gets masked.
+    """
     docs = read_table(spark, data_dir, "documents")
     kind_order = F.array_position(F.lit([kind.name for kind in KINDS]), F.col("kind"))
-    span = F.struct("start", kind_order, F.format_string("%s:%d:%d", "kind", "start", "end").alias("label"))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(spans))["label"], ",")
+    def listed(start: str, chosen: Column) -> Column:
+        span = F.struct(start, kind_order, F.format_string("%s:%d:%d", "kind", start, "end").alias("label"))
+        return F.array_join(F.sort_array(F.collect_list(F.when(chosen, span)))["label"], ",")
 
     counts = {f"n_{kind.name}": F.count_if(F.col("kind") == kind.name) for kind in KINDS if kind.strong}
     summaries = find_secrets(docs).groupBy("doc_id").agg(
         *(count.alias(name) for name, count in counts.items()),
-        listed(F.when(F.col("strong"), span)).alias("base"),
-        listed(span).alias("spans"),
+        listed("start", F.col("strong")).alias("base"),
+        listed("start", F.lit(True)).alias("spans"),
+        listed("value_start", F.col("strong")).alias("values"),
     )
     everyone = docs.select("doc_id").dropna().distinct().join(summaries, "doc_id", "left").fillna(0).fillna("")
-    return everyone.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+    base, values = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("base", "values"))
+    return everyone.select("doc_id", *counts, base, "spans", values)
 
 
 def equivalent_sql(query: Callable[[SparkSession, str], DataFrame]) -> str:

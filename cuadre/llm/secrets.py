@@ -15,7 +15,7 @@ IDENTIFIER, SECRET, ENDPOINT, BREAK = "identifier", "secret", "endpoint", "break
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern and the role of its matches. A match counts if its ``group`` has ``min_length`` characters."""
+    """A pattern and the role of its matches. One counts if its last ``group`` has ``min_length`` characters."""
 
     name: str
     role: str
@@ -56,12 +56,13 @@ KINDS = (
 
 
 def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
-    """One row per finding: ``doc_id``, ``kind``, ``role``, ``start``, ``end``, ``strong`` and ``linked``.
+    """One row per finding: ``doc_id``, ``kind``, ``role``, ``start``, ``value_start``, ``end``, ``strong``, ``linked``.
 
-    A span is a whole match, leftmost and non-overlapping within its kind, in code points from 0 with the
-    end exclusive. Spans of different kinds may overlap or tie. A part is ``linked`` if a complementary one
-    lies in the same scope, at most ``reach`` characters away: a secret for an identifier or an endpoint,
-    and either of these for a secret. Strong kinds are always reported, weak ones only when linked.
+    A span is a whole match, leftmost and non-overlapping within its kind, in code points from 0 with the end
+    exclusive. To mask an ``assign`` but keep its name, begin at ``value_start``. Spans of different kinds may
+    overlap or tie. A part is ``linked`` if a complementary one lies in the same scope, at most ``reach``
+    characters away: a secret for an identifier or an endpoint, and either of these for a secret. Strong kinds
+    are always reported, weak ones only when linked.
 
     Null and empty texts and empty tables have no findings. Long texts are scanned whole, in time linear in
     their length. Rows without an id are ignored, and of rows that share one the greatest text counts.
@@ -69,7 +70,8 @@ def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
     parts = materialize(_parts(texts_by_id(docs)))
     linked = _linked(parts, reach).withColumn("linked", F.lit(True))
     found = parts.join(linked, ["doc_id", "kind", "start"], "left").fillna(False, ["linked"])
-    return found.where("strong OR linked").select("doc_id", "kind", "role", "start", "end", "strong", "linked")
+    reported = found.where("strong OR linked")
+    return reported.select("doc_id", "kind", "role", "start", "value_start", "end", "strong", "linked")
 
 
 def _parts(texts: DataFrame) -> DataFrame:
@@ -84,12 +86,12 @@ def _parts(texts: DataFrame) -> DataFrame:
     return (
         matches.repartition("doc_id")
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(in_kind))
-        .withColumn("start", F.col("end") - F.col("length"))
-        .where("long_enough")
+        .withColumns({"start": F.col("end") - F.col("length"), "value_start": F.col("end") - F.col("value_length")})
+        .where("value_length >= min_length")
         .withColumn("scope", F.count_if(F.col("role") == BREAK).over(in_text))
         .withColumn("covered_to", F.max(F.when(F.col("strong"), F.col("end")).otherwise(0)).over(in_text))
         .where((F.col("role") != BREAK) & ~repeats_strong_secret)
-        .select("doc_id", "scope", "kind", "role", "strong", "start", "end")
+        .select("doc_id", "scope", "kind", "role", "strong", "start", "value_start", "end")
     )
 
 
@@ -110,7 +112,8 @@ def _matches(kind: Kind) -> Column:
             number.alias("number"),
             F.length(piece["before"]).alias("gap"),
             F.length(piece["match"]).alias("length"),
-            (F.length(piece["value"]) >= kind.min_length).alias("long_enough"),
+            F.length(piece["value"]).alias("value_length"),
+            F.lit(kind.min_length).alias("min_length"),
         ),
     )
 

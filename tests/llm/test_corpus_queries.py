@@ -31,7 +31,7 @@ SCHEMAS = {
     ),
     queries.repeated_span_summary: "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string",
     queries.secret_findings: (
-        "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string"
+        "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string,values_sha256:string"
     ),
     corpus_pipeline.run: (
         "doc_id:bigint,piece:int,start:bigint,length:bigint,ids:binary,sequence_id:bigint,offset:bigint"
@@ -96,6 +96,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, draw):
     near = [(80, edited(draw, clean[2][1], 1), "es", "a"), (81, edited(draw, clean[3][1], 2), "en", None)]
     rows = [*clean, *letterless, *exact, *near, clean[5], (None, prose(draw, 50), "en", "a")]
     docs = documents(spark, rows, "doc_id long, text string, lang string, source string")
+    docs = docs.selectExpr("*", "map('a', 1) AS `odd.name`")
 
     outputs = [docs]
     for _, stage in corpus_pipeline.STAGES:

@@ -18,6 +18,11 @@ STRONG = {
 }
 
 
+def checksum(spans):
+    listed = ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+    return hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_strong_findings_equal_a_plain_scan(spark, draw, tmp_path):
     parts = ["token", "API_KEY", "paſſword", "=", ": ", '"', " ", "\n", "😀", "abc", "0123456789ab", "AKIA", "QQQQQQQQ"]
     texts = ["".join(draw.choices(parts, k=120)) for _ in range(80)]
@@ -28,12 +33,12 @@ def test_strong_findings_equal_a_plain_scan(spark, draw, tmp_path):
     expected = []
     for doc_id, text in by_id(rows).items():
         found = {
-            kind: [match.span() for match in re.finditer(pattern, text) if len(match[group]) >= length]
+            kind: [match for match in re.finditer(pattern, text) if len(match[group]) >= length]
             for kind, (pattern, group, length) in STRONG.items()
         }
-        spans = sorted(((kind, *span) for kind in found for span in found[kind]), key=lambda span: span[1])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
-        expected.append((doc_id, *map(len, found.values()), hashlib.sha256(listed.encode()).hexdigest()))
+        whole = checksum((kind, *match.span()) for kind in found for match in found[kind])
+        values = checksum((kind, *match.span(STRONG[kind][1])) for kind in found for match in found[kind])
+        expected.append((doc_id, *map(len, found.values()), whole, values))
     assert_same_rows(secret_findings(spark, str(tmp_path)).drop("spans"), expected)
 
 
