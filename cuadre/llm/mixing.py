@@ -140,13 +140,16 @@ def route_tokens(
 
 
 def _augmenting_path(
-    start: Pattern, flow: Counter, wanted: Mapping[Source, int], patterns_of: Mapping[Source, list[Pattern]]
+    start: Pattern, flow: Counter, wanted: dict[Source, int], patterns_of: Mapping[Source, list[Pattern]]
 ) -> list[tuple[Pattern, Source]] | None:
-    """The arcs from a source that wants more back to ``start``; flow rises and falls on them in turn."""
+    """The arcs from a source that wants more back to ``start``; flow rises and falls on them in turn.
+
+    The sources that a failed search reaches can lead nowhere later either, and are taken out of ``wanted``.
+    """
     paths, seen, queue = {start: []}, set(), deque([start])
     while queue:
         pattern = queue.popleft()
-        for source in (source for source in pattern if source not in seen):
+        for source in (source for source in pattern if source in wanted and source not in seen):
             seen.add(source)
             path = [(pattern, source), *paths[pattern]]
             if wanted[source]:
@@ -155,6 +158,8 @@ def _augmenting_path(
                 if relieved not in paths and flow[relieved, source]:
                     paths[relieved] = [(relieved, source), *path]
                     queue.append(relieved)
+    for source in seen:
+        del wanted[source]
     return None
 
 

@@ -24,7 +24,8 @@ class SpillStore:
         self.on_disk: set[Tape] = set()
 
     def new_file(self) -> tuple[fs.FileSystem, str]:
-        store, folder = fs.FileSystem.from_uri(self.folder_uri)
+        # Hadoop and Arrow have different names for the same store.
+        store, folder = fs.FileSystem.from_uri(self.folder_uri.replace("s3a://", "s3://", 1))
         self.files_made += 1
         mounted = isinstance(store, fs.LocalFileSystem)
         return fs.LocalFileSystem(use_mmap=True) if mounted else store, f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
