@@ -95,7 +95,8 @@ def _with_rarities(habits: DataFrame) -> DataFrame:
 
     expected = F.when(F.col("negative"), F.col("negative_share")).otherwise(1 - F.col("negative_share"))
     # The payment itself is left out, or a single wrong sign would already pass for a habit.
-    own_sign = (uses("direction", "negative") - 1 + HALF_WEIGHT_AT * expected) / (uses("direction") - 1 + HALF_WEIGHT_AT)
+    alike, others = uses("direction", "negative") - 1, uses("direction") - 1
+    own_sign = (alike + HALF_WEIGHT_AT * expected) / (others + HALF_WEIGHT_AT)
     habits = habits.withColumns({"history": uses(), "rare_sign": surprise(1 / own_sign - 1)})
     compared = {"rare_direction": "direction.tipo", "rare_account": _ACCOUNT, "rare_method": "metodo_pago"}
     for name, column in compared.items():

@@ -30,7 +30,8 @@ def test_a_credit_that_cannot_be_checked_is_not_ok(spark, tmp_path):
         invoices.append(stored("facturas_venta", {"id": key, "client": {"id": client}, "total": total}))
         note = {"id": key, "client": {"id": credited_client}, "invoices": [{"id": key, "amount": amount}]}
         notes.append(stored("notas_credito", note))
-    report = audits.credit_note_reconciliation(spark, write_export(tmp_path, facturas_venta=invoices, notas_credito=notes))
+    path = write_export(tmp_path, facturas_venta=invoices, notas_credito=notes)
+    report = audits.credit_note_reconciliation(spark, path)
     assert_same_rows(report.select("factura_source_id", "status"), [(str(n), case[0]) for n, case in enumerate(cases)])
 
 
