@@ -184,7 +184,9 @@ def _describe(batch: pa.RecordBatch) -> tuple[SparseRows, np.ndarray]:
     return hashed, np.column_stack(statistics)
 
 
-def _with_statistics(hashed: SparseRows, statistics: np.ndarray, centres: np.ndarray, spreads: np.ndarray) -> SparseRows:
+def _with_statistics(
+    hashed: SparseRows, statistics: np.ndarray, centres: np.ndarray, spreads: np.ndarray
+) -> SparseRows:
     """Append the standardised statistics as the features that follow the hashed ones."""
     values = ((statistics - centres) / spreads).clip(-6, 6).astype(np.float32).ravel() / 2
     indices = np.tile(np.arange(FEATURES, FEATURES + STATISTICS, dtype=np.int32), len(statistics))

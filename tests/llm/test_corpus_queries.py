@@ -31,7 +31,8 @@ SCHEMAS = {
     ),
     queries.repeated_span_summary: "doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string",
     queries.secret_findings: (
-        "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string,values_sha256:string"
+        "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,"
+        "base_sha256:string,spans:string,values_sha256:string"
     ),
     corpus_pipeline.run: (
         "doc_id:bigint,piece:int,start:bigint,length:bigint,ids:binary,sequence_id:bigint,offset:bigint"
@@ -74,7 +75,8 @@ def test_held_out_languages_are_right(spark, sample_dir, database):
 
 def test_held_out_quality_is_right_for_both_labels(spark, sample_dir, database):
     database.register("scores", queries.quality_scores(spark, sample_dir).toArrow())
-    recalls = "SELECT avg((predicted = quality)::INT) FROM scores JOIN labels USING (doc_id) WHERE held_out GROUP BY quality"
+    held_out = "scores JOIN labels USING (doc_id) WHERE held_out"
+    recalls = f"SELECT avg((predicted = quality)::INT) FROM {held_out} GROUP BY quality"
     assert [recall > 0.85 for (recall,) in database.sql(recalls).fetchall()] == [True, True]
 
 

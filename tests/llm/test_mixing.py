@@ -28,7 +28,7 @@ def test_the_flow_is_the_largest_and_of_those_the_cheapest(draw):
         for (pattern, source), tokens in flow.items():
             drawn[pattern] += tokens
             routed[source] += tokens
-        if any(drawn[key] > 2 * size for key, size in sizes.items()) or any(routed[key] > quotas[key] for key in quotas):
+        if any(drawn[key] > 2 * sizes[key] for key in sizes) or any(routed[key] > quotas[key] for key in quotas):
             return -1, 0
         return drawn.total(), -sum(max(0, drawn[key] - size) for key, size in sizes.items())
 
@@ -48,7 +48,8 @@ def test_shared_documents_go_where_they_save_repetition():
 def test_a_mix_meets_its_targets_evenly_under_any_partitioning(spark, scattered, draw):
     sources = ["hot"] * 600 + ["mid"] * 150 + ["rare"] * 5 + [None] * 300
     rows = [(number, [source, source], draw.randint(1, 400)) for number, source in enumerate(sources)]
-    rows += [(2000, ["hot"], 30_000), (2001, ["mid"], None), (2002, None, 0), (2003, [], 0), (None, ["mid"], 9), rows[0]]
+    rows += [(2000, ["hot"], 30_000), (2001, ["mid"], None), (2002, None, 0), (2003, [], 0)]
+    rows += [(None, ["mid"], 9), rows[0]]
     mix = mix_sources(documents(scattered, rows, SCHEMA), cyclic_weights)
     chosen = mix.documents.collect()
     assert len(chosen) == len(rows) - 2 and not any(row.copies for row in chosen if not row.size)

@@ -24,7 +24,8 @@ def checksum(spans):
 
 
 def test_strong_findings_equal_a_plain_scan(spark, draw, tmp_path):
-    parts = ["token", "API_KEY", "paſſword", "=", ": ", '"', " ", "\n", "😀", "abc", "0123456789ab", "AKIA", "QQQQQQQQ"]
+    parts = ["token", "API_KEY", "paſſword", "=", ": ", '"', " ", "\n", "😀"]
+    parts += ["abc", "0123456789ab", "AKIA", "QQQQQQQQ"]
     texts = ["".join(draw.choices(parts, k=120)) for _ in range(80)]
     texts += ["token=token: abcdefgh", ACCESS, ACCESS[:-1], "a" * 23, "a" * 24, "secret=123456 " * 3000]
     rows = with_odd_rows(draw, texts)
@@ -49,7 +50,7 @@ def test_weak_parts_are_reported_only_beside_their_complement(scattered):
         "user=ana pwd=1234": [("account", "user=ana", True), ("weak_secret", "pwd=1234", True)],
         "user=ana at db://a.example": [],
         "pwd=1234 pin=9876": [],
-        "db://a.example password=hunter22": [("endpoint", "db://a.example", True), ("assign", "password=hunter22", True)],
+        "db://a.example password=madeup": [("endpoint", "db://a.example", True), ("assign", "password=madeup", True)],
         f"{ACCESS}\n \n{BARE_KEY}": [("access", ACCESS, False)],
         "[one]\nuser=ana\n[two]\npwd=1234": [],
         f"user=ana{' ' * 30}pwd=1234": [("account", "user=ana", True), ("weak_secret", "pwd=1234", True)],
