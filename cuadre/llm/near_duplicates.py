@@ -1,8 +1,9 @@
 """Near-duplicate classes by weighted Jaccard similarity: BagMinHash, banding and exact verification.
 
-Documents that share a band's bucket are candidates, but their pairs are never listed. Each member is first
-verified against its bucket's smallest id, which settles a group of copies of any size in linear work. Only
-members that this leaves in different classes are compared further, in tiles of bounded size.
+Documents that share a band's bucket are candidates, but their pairs are never listed. A bucket's smallest id is its
+*pivot*, and the documents of all buckets with one pivot are its *members*. Each member is first verified against
+the pivot, which settles a group of copies of any size in linear work. Only members that this leaves in different
+classes are compared with each other, in tiles of bounded size.
 """
 
 from dataclasses import dataclass
@@ -54,12 +55,13 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """
     with workspace(docs.sparkSession) as spool:
         texts = texts_by_id(docs)
-        members = _shared_buckets(texts, similarity, spool)
+        members = _members(texts, similarity, spool)
         suspects = spool(texts.join(members.select("doc_id").distinct(), "doc_id"))
-        links = spool(_pivot_links(members, suspects, similarity, spool))
+        members = members.where("doc_id <> pivot")
+        links = spool(_pivot_links(members, suspects, similarity))
         classes = connected_components(links).toDF("doc_id", "component")
 
-        members = _unsettled(_with_component(members.select("bucket", "doc_id"), classes), spool)
+        members = _unsettled(_with_component(members, classes), spool)
         viable = spool(_viable(members, suspects, similarity, spool))
         if not viable.isEmpty():
             members = _unsettled(members.join(viable.drop("text"), "doc_id"), spool)
@@ -81,8 +83,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         )
 
 
-def _shared_buckets(texts: DataFrame, similarity: Similarity, spool: Spool) -> DataFrame:
-    """``bucket``, ``doc_id`` and the bucket's ``pivot`` for all buckets with several members."""
+def _members(texts: DataFrame, similarity: Similarity, spool: Spool) -> DataFrame:
+    """The ``pivot`` of each bucket that has several documents, with each ``doc_id`` there, its own included."""
 
     def sign(batch: pa.RecordBatch) -> Columns:
         bags = shingle_bags(batch["text"], similarity.shingle_words)
@@ -96,12 +98,13 @@ def _shared_buckets(texts: DataFrame, similarity: Similarity, spool: Spool) -> D
 
     signed = spool(map_texts(texts, sign, "doc_id long, buckets array<long>"))
     members = signed.select(F.explode("buckets").alias("bucket"), "doc_id")
-    ends = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    pivots = spool(ends.where("pivot < last").drop("last"))
-    return spool(lookup(members, pivots, "bucket", "inner", spread_by="doc_id"))
+    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("count"))
+    pivots = spool(buckets.where("count > 1"))
+    members = lookup(members, pivots, "bucket", "inner", spread_by="doc_id", counts=pivots)
+    return spool(members.select("pivot", "doc_id").distinct())
 
 
-def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity, spool: Spool) -> DataFrame:
+def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The verified links between members and their pivots."""
 
     def verify(batch: pa.RecordBatch) -> Columns:
@@ -110,8 +113,7 @@ def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity, s
         linked = batch.filter(overlaps / (mine.sizes + theirs.sizes - overlaps) >= similarity.threshold)
         return {"node": linked["doc_id"], "other": linked["pivot"]}
 
-    pairs = spool(members.where("doc_id <> pivot").select("doc_id", "pivot").distinct())
-    pairs = lookup(pairs, texts.toDF("pivot", "pivot_text"), "pivot", "inner", spread_by="doc_id")
+    pairs = lookup(members, texts.toDF("pivot", "pivot_text"), "pivot", "inner", spread_by="doc_id")
     return map_texts(pairs.join(texts, "doc_id"), verify, _LINKS)
 
 
@@ -125,9 +127,9 @@ def _with_component(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, spool: Spool) -> DataFrame:
-    """The members of the buckets that hold more than one component."""
-    mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    return spool(lookup(members, spool(mixed.where("mixed")), "bucket", "left_semi", spread_by="doc_id"))
+    """The members of the pivots whose members lie in more than one component."""
+    mixed = members.groupBy("pivot").agg((F.min("component") < F.max("component")).alias("mixed"))
+    return spool(lookup(members, spool(mixed.where("mixed")), "pivot", "left_semi", spread_by="doc_id"))
 
 
 def _viable(members: DataFrame, texts: DataFrame, similarity: Similarity, spool: Spool) -> DataFrame:
@@ -144,6 +146,8 @@ def _viable(members: DataFrame, texts: DataFrame, similarity: Similarity, spool:
         return {**own, "size": bags.sizes[row], "shingle": bags.elements.view(np.int64), "weight": bags.weights}
 
     texts = texts.join(members.select("doc_id", "component").distinct(), "doc_id")
+    # Copies share their component and all their buckets, so one of them stands for the rest.
+    texts = texts.groupBy("component", "text").agg(F.min("doc_id").alias("doc_id"))
     schema = "doc_id long, component long, size long, shingle long, weight long"
     shingles = spool(map_texts(texts, list_shingles, schema))
     crossing = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
@@ -153,14 +157,14 @@ def _viable(members: DataFrame, texts: DataFrame, similarity: Similarity, spool:
 
 
 def _tile_links(members: DataFrame, texts: DataFrame, similarity: Similarity, spool: Spool) -> DataFrame:
-    """Links between components, from comparing all members of a bucket that are not known to be connected.
+    """Links between components, from comparing all members of a pivot that are not known to be connected.
 
-    A bucket is cut into chunks, and a tile is two chunks. Its largest component gets the last chunks, and no
+    They are cut into chunks, and a tile is two chunks. The largest component gets the last chunks, and no
     tile pairs two of those, so a few strangers in a huge group cost one pass over the group.
     """
     load = F.greatest(F.col("size") / similarity.tile_shingles, F.lit(1 / similarity.tile_documents))
-    parts = members.groupBy("bucket", "component").agg(F.sum(F.least(load, F.lit(1))).alias("load"))
-    layouts = parts.groupBy("bucket").agg(
+    parts = members.groupBy("pivot", "component").agg(F.sum(F.least(load, F.lit(1))).alias("load"))
+    layouts = parts.groupBy("pivot").agg(
         F.max(F.struct("load", "component"))["component"].alias("main"),
         F.ceil(F.max("load")).alias("main_chunks"),
         F.ceil(F.sum("load") - F.max("load")).alias("other_chunks"),
@@ -168,13 +172,13 @@ def _tile_links(members: DataFrame, texts: DataFrame, similarity: Similarity, sp
     in_main, lot, others = F.col("component") == F.col("main"), F.xxhash64("doc_id"), F.col("other_chunks")
     partners = F.sequence(F.lit(0), others - 1 + F.when(in_main, 0).otherwise(F.col("main_chunks")))
     tiles = (
-        lookup(members, spool(layouts), "bucket", "inner", spread_by="doc_id")
+        lookup(members, spool(layouts), "pivot", "inner", spread_by="doc_id")
         .withColumn("chunk", F.when(in_main, others + F.pmod(lot, "main_chunks")).otherwise(F.pmod(lot, others)))
         .join(texts, "doc_id")
         .withColumn("partner", F.explode(F.array_remove(partners, F.col("chunk"))))
-        .select("bucket", F.sort_array(F.array("chunk", "partner")).alias("tile"), "component", "text")
+        .select("pivot", F.sort_array(F.array("chunk", "partner")).alias("tile"), "component", "text")
     )
-    return map_groups(tiles, ["bucket", "tile"], lambda tile: _link_tile(tile, similarity), _LINKS).distinct()
+    return map_groups(tiles, ["pivot", "tile"], lambda tile: _link_tile(tile, similarity), _LINKS).distinct()
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> Columns:
