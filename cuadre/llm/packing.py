@@ -37,7 +37,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, *, supersteps: int = 3,
     with workspace(pieces.sparkSession) as spool:
         whole_row = F.struct(*(pieces[name] for name in pieces.drop("sequence_id", "offset").columns))
         size, number = F.col("length").cast("long"), F.monotonically_increasing_id()
-        items = spool(project(pieces, item=number, size=size, piece=whole_row))
+        items = materialize(project(pieces, item=number, size=size, piece=whole_row))
         valid_size = F.when(F.col("size").between(1, capacity), F.col("size"))
         counts = dict(items.groupBy(valid_size).count().collect())
         if None in counts:
@@ -55,7 +55,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, *, supersteps: int = 3,
                 swept = spool(_superstep(admitted, gaps, capacity, math.ceil((waiting + gaps.count()) / lane_rows)))
                 placed.append(swept.where(F.isnotnull("item")))
                 gaps = swept.where(F.isnull("item"))
-        return materialize(items.join(stack(placed), "item").select("piece.*", "sequence_id", "offset"))
+        places = materialize(stack(placed))
+    return items.join(places, "item").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
