@@ -10,7 +10,9 @@ _EXACT_DIGITS = 38
 # A number with more zeros than this after the point stays a double; at 8 places it is 0 either way.
 _LEADING_ZEROS = 20
 
-_MAY_BE_INEXACT = rf"\d[\d.]*+(?:[eE][-+]?\d++[\s,\]}}]|(?<=[\d.]{{{_EXACT_DIGITS + 1}}}))"
+# A coarse test that takes whole runs of characters at a time, and so is much faster than the finer search after it.
+_ODD_DIGITS = rf"\A(?>\D*(?>[.-9]{{1,{_EXACT_DIGITS}}})(?![.-9eE]))*+(?>\D*)\d"
+_MAY_BE_INEXACT = rf"\d[\d.]*+(?:[eE][-+]?\d++(?![^\s,\]}}])|(?<=[\d.]{{{_EXACT_DIGITS + 1}}}))"
 # A string, a run of the characters of a number, or anything else. Together they are the whole text, valid or not.
 _TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-+.\deE]++(?:\s*+:)?|[^-+.\deE"]++'
 _INEXACT = rf"\A(?=.*[eE]|.{{{_EXACT_DIGITS + 1}}})(-?)(0|[1-9]\d*)(?:\.(\d+))?(?:[eE]([-+]?\d+))?\z"
@@ -20,12 +22,11 @@ _LONG_INTEGER = rf"\A-?[1-9]\d{{{_EXACT_DIGITS},}}\z"
 def with_exact_numbers(json: Column) -> Column:
     """JSON text in which such numbers are plain decimals, cut to 38 digits, and longer integers are strings.
 
-    The text must not end in a number. One that is not JSON stays so, and one without such a number, as
-    nearly all are, costs a single pattern test.
+    A text that is not JSON stays so, and an ordinary one costs a single pattern test.
     """
     tokens = F.regexp_extract_all(json, F.lit(_TOKEN), 0)
     respelled = F.array_join(F.transform(F.transform(tokens, _taken_apart), _respelled), "")
-    return F.when(json.rlike(_MAY_BE_INEXACT), respelled).otherwise(json)
+    return F.when(json.rlike(_ODD_DIGITS) & json.rlike(_MAY_BE_INEXACT), respelled).otherwise(json)
 
 
 def _taken_apart(token: Column) -> Column:

@@ -42,8 +42,8 @@ def _parsed(text: Column) -> Column:
     seal itself, which is its own hash.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.array(F.try_parse_json(with_exact_numbers(sealed)))
+    sealed = F.concat(F.lit("["), with_exact_numbers(text), F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = F.array(F.try_parse_json(sealed))
     return first_match(parsed, lambda document: F.try_variant_get(document, "$[1]", "bigint") == seal)
 
 
