@@ -16,7 +16,7 @@ from cuadre.llm.tokens import DEFAULT_TOKENIZER, TOKEN, WordEncoder, token_piece
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, prose, with_odd_rows
 
-TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0   　aZé9.'😀\x00", "  ", "'s", "'ll", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000aZé9.'😀\x00", "  ", "'s", "'ll", "<|endoftext|>"]
 
 
 def tokenizer_file(name):
@@ -40,7 +40,7 @@ def sequences_of(packed, capacity):
 
 @settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1, max_size=4))
-@example(["", "a\xa0 \nb", "a    b <|endoftext|> c"])
+@example(["", "a\xa0 \nb", "a \u2003  b <|endoftext|> c"])
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts))
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
