@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key, such as the walk-in client, holds a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.frames import estimated_bytes, literal_table
+from cuadre.frames import estimated_bytes
 from cuadre.sources.scratch import Spool, materialize
 
 # A hot key is cut into slices this many times smaller than an average partition, so they spread evenly.
@@ -125,15 +126,20 @@ def _salted_join(
 ) -> DataFrame:
     if not hot:
         return facts.join(dimension, on, how)
-    table = F.broadcast(literal_table(facts.sparkSession, list(hot.items()), f"{_DIGEST} long, {_SLICES} long"))
-
-    def with_slices(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_DIGEST, F.xxhash64(*on)).join(table, _DIGEST, "left")
-
-    slices = F.coalesce(_SLICES, F.lit(1))
-    salted = with_slices(facts).withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), slices))
-    copies = with_slices(dimension).withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.drop(_DIGEST, _SLICES).join(copies.drop(_DIGEST, _SLICES), [*on, _SALT], how).drop(_SALT)
+    slices = _slices(on, hot)
+    salted = facts.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), slices))
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+
+
+def _slices(on: list[str], hot: dict[int, int]) -> Column:
+    """A row's number of slices, rounded up to a power of two so that a few hash sets hold all hot keys."""
+    tiers = defaultdict(list)
+    for digest, slices in hot.items():
+        tiers[1 << (slices - 1).bit_length()].append(f"{digest}L")
+    key = ", ".join(f"`{column}`" for column in on)
+    cases = (f"WHEN xxhash64({key}) IN ({', '.join(digests)}) THEN {slices}L" for slices, digests in tiers.items())
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1L END")
 
 
 def _as_list(columns: str | Sequence[str]) -> list[str]:
