@@ -56,15 +56,18 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     with workspace(docs.sparkSession) as spool:
         texts = texts_by_id(docs)
         members = _members(texts, similarity, spool)
-        suspects = spool(texts.join(members.select("doc_id").distinct(), "doc_id"))
+        # The ids that meet texts grow with the corpus. The hints keep Spark from broadcasting them while they are
+        # few, so that the plan, and what it needs per byte, is the same at every size.
+        suspect_ids = members.select("doc_id").distinct().hint("shuffle_hash")
+        suspects = spool(texts.join(suspect_ids, "doc_id")).hint("merge")
         members = members.where("doc_id <> pivot")
         links = spool(_pivot_links(members, suspects, similarity))
         classes = connected_components(links).toDF("doc_id", "component")
 
-        members = _unsettled(_with_component(members, classes), spool)
+        members = spool(_in_several_components(_with_component(members, classes), "pivot", spool))
         viable = spool(_viable(members, suspects, similarity, spool))
         if not viable.isEmpty():
-            members = _unsettled(members.join(viable.drop("text"), "doc_id"), spool)
+            members = spool(_in_several_components(members.join(viable.drop("text"), "doc_id"), "pivot", spool))
             more = spool(_tile_links(members, viable.drop("size"), similarity, spool))
             if not more.isEmpty():
                 classes = connected_components(more.union(classes)).toDF("doc_id", "component")
@@ -126,10 +129,11 @@ def _with_component(members: DataFrame, classes: DataFrame) -> DataFrame:
     return members.join(classes, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _unsettled(members: DataFrame, spool: Spool) -> DataFrame:
-    """The members of the pivots whose members lie in more than one component."""
-    mixed = members.groupBy("pivot").agg((F.min("component") < F.max("component")).alias("mixed"))
-    return spool(lookup(members, spool(mixed.where("mixed")), "pivot", "left_semi", spread_by="doc_id"))
+def _in_several_components(rows: DataFrame, key: str, spool: Spool) -> DataFrame:
+    """The rows whose ``key`` also comes with another ``component`` than their own."""
+    mixed = (F.min("component") < F.max("component")).alias("mixed")
+    keys = spool(rows.groupBy(key).agg(mixed).where("mixed"))
+    return lookup(rows, keys, key, "left_semi", spread_by="doc_id")
 
 
 def _viable(members: DataFrame, texts: DataFrame, similarity: Similarity, spool: Spool) -> DataFrame:
@@ -147,13 +151,13 @@ def _viable(members: DataFrame, texts: DataFrame, similarity: Similarity, spool:
 
     texts = texts.join(members.select("doc_id", "component").distinct(), "doc_id")
     # Copies share their component and all their buckets, so one of them stands for the rest.
-    texts = texts.groupBy("component", "text").agg(F.min("doc_id").alias("doc_id"))
+    texts = spool(texts.groupBy("component", "text").agg(F.min("doc_id").alias("doc_id")))
     schema = "doc_id long, component long, size long, shingle long, weight long"
     shingles = spool(map_texts(texts, list_shingles, schema))
-    crossing = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
-    shared = lookup(shingles, spool(crossing.where("crosses")), "shingle", "left_semi", spread_by="doc_id")
+    shared = _in_several_components(shingles, "shingle", spool)
     shares = shared.groupBy("doc_id", "size").agg((F.sum("weight") / F.col("size")).alias("share"))
-    return shares.where(F.col("share") >= similarity.threshold).join(texts, "doc_id").select("doc_id", "size", "text")
+    viable = shares.where(F.col("share") >= similarity.threshold)
+    return viable.join(texts.hint("merge"), "doc_id").select("doc_id", "size", "text")
 
 
 def _tile_links(members: DataFrame, texts: DataFrame, similarity: Similarity, spool: Spool) -> DataFrame:
@@ -174,7 +178,7 @@ def _tile_links(members: DataFrame, texts: DataFrame, similarity: Similarity, sp
     tiles = (
         lookup(members, spool(layouts), "pivot", "inner", spread_by="doc_id")
         .withColumn("chunk", F.when(in_main, others + F.pmod(lot, "main_chunks")).otherwise(F.pmod(lot, others)))
-        .join(texts, "doc_id")
+        .join(texts.hint("merge"), "doc_id")
         .withColumn("partner", F.explode(F.array_remove(partners, F.col("chunk"))))
         .select("pivot", F.sort_array(F.array("chunk", "partner")).alias("tile"), "component", "text")
     )
