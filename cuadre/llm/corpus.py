@@ -3,13 +3,14 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.operators.joins import lookup
 from cuadre.session import prepare
-from cuadre.sources.scratch import Spool, spooling
+from cuadre.sources.scratch import Spool, materialize, spooled, spooling
 
-# A training sample holds at least this many rows of each label that has them, however rare it is.
+# A training sample holds about this many rows of each label that has them, however rare it is.
 ROWS_PER_RARE_LABEL = 50
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -58,18 +59,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     """At most ``max_examples`` of ``docs`` with their ``label``, drawn by the hash of the id.
 
     ``labels`` has ``doc_id`` and ``label``; rows in which either is null are not drawn. Labels keep their
-    proportions, except that rare ones are served first. Only ids are ranked, so no text is shuffled.
+    proportions, except that rare ones get more. Only ids are drawn, so the texts of the others are not shuffled.
     """
-    drawn = labels.select("doc_id", "label", F.xxhash64("doc_id").alias("lot")).dropna()
-    place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
-    served_first = drawn.withColumn("place", place).where(F.col("place") <= ROWS_PER_RARE_LABEL)
-    others = drawn.orderBy("lot", "label").limit(max_examples).withColumn("place", F.lit(ROWS_PER_RARE_LABEL + 1))
-    chosen = (
-        served_first.union(others)
-        .groupBy("doc_id", "lot")
-        .agg(F.max("label").alias("label"), F.min("place").alias("place"))
-        .orderBy("place", "lot")
-        .limit(max_examples)
-    )
+    labels = labels.select("doc_id", "label").dropna()
+    with spooled(labels.groupBy("label").count()) as counts:
+        # Every so many rows of a label are wanted. Those that are far from it are left out before the ranking.
+        stride = F.least(counts.agg(F.sum("count")).scalar() / max_examples, F.col("count") / ROWS_PER_RARE_LABEL)
+        lot = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * stride
+        drawn = lookup(labels, counts, "label", spread_by="doc_id", counts=counts).withColumn("lot", lot)
+        ranked = drawn.where("lot < 2").groupBy("doc_id").agg(F.max("label").alias("label"), F.min("lot").alias("lot"))
+        chosen = materialize(ranked.orderBy("lot", "doc_id").limit(max_examples))
     examples = docs.join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
     return examples.groupBy("doc_id").agg(F.max(F.struct(*examples.columns)).alias("row")).select("row.*")
