@@ -1,5 +1,6 @@
 """Sparse feature rows, as the classifiers compute them in tasks and train on them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,9 @@ FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 SPARSE_COLUMNS = "indices array<int>, values array<float>"
 
+# The indices of a row's features, and their values.
+SparseRow = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -33,7 +37,7 @@ class SparseRows:
         return cls((distinct & (FEATURES - 1)).astype(np.int32), np.diff(runs).astype(np.float32), bounds)
 
     @classmethod
-    def from_table(cls, table: pa.Table) -> "SparseRows":
+    def from_table(cls, table: pa.Table | pa.RecordBatch) -> "SparseRows":
         """The inverse of ``columns``."""
         return cls(list_values(table["indices"])[0], *list_values(table["values"]))
 
@@ -41,7 +45,10 @@ class SparseRows:
         """The rows as ``SPARSE_COLUMNS``."""
         return {"indices": list_column(self.indices, self.bounds), "values": list_column(self.values, self.bounds)}
 
-    def __getitem__(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+    def __iter__(self) -> Iterator[SparseRow]:
+        return (self[row] for row in range(len(self.bounds) - 1))
+
+    def __getitem__(self, row: int) -> SparseRow:
         span = slice(self.bounds[row], self.bounds[row + 1])
         return self.indices[span], self.values[span]
 

@@ -4,8 +4,9 @@ It is trained by follow-the-regularised-leader with elastic-net penalties (McMah
 probabilities are calibrated with one temperature (Guo et al., 2017).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from cuadre.llm.arrays import bounds_of, owners
 from cuadre.llm.batches import Columns, map_partitions, map_texts, text_slices
 from cuadre.llm.corpus import training_sample
-from cuadre.llm.features import FEATURE_BITS, FEATURES, SPARSE_COLUMNS, SparseRows
+from cuadre.llm.features import FEATURE_BITS, FEATURES, SPARSE_COLUMNS, SparseRow, SparseRows
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
@@ -37,7 +38,7 @@ class Ftrl:
     l2: float = 0.02
     epochs: int = 3
 
-    def fit(self, rows: SparseRows, examples: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def fit(self, rows: Sequence[SparseRow], examples: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Weights by feature and class from the rows ``examples``; most are exactly 0."""
         pull, squares = np.zeros((2, FEATURES, targets.max() + 1), np.float32)
         for example in np.tile(examples, self.epochs):
@@ -100,17 +101,26 @@ def train_language_model(docs: DataFrame, max_examples: int = 5000, optimizer: F
         return {"lot": batch["lot"], "label": batch["label"], **rows.columns()}
 
     sample = training_sample(labelled.drop("label"), labelled, max_examples).where(F.isnotnull("text"))
-    sample = sample.withColumn("lot", F.xxhash64("doc_id"))
-    examples = map_texts(sample, featurize, f"lot long, label string, {SPARSE_COLUMNS}").toArrow().sort_by("lot")
+    sample = sample.withColumn("lot", F.xxhash64("doc_id", "label"))
+    examples = map_texts(sample, featurize, f"lot long, label string, {SPARSE_COLUMNS}")
+    model = _fit(examples.toArrow(), idf, optimizer)
+    # Arrow would otherwise hold on to the sample's memory for as long as the application runs.
+    pa.default_memory_pool().release_unused()
+    return model
+
+
+def _fit(examples: pa.Table, idf: np.ndarray, optimizer: Ftrl) -> LanguageModel:
     if not examples.num_rows:
         return LanguageModel((), idf, np.zeros((FEATURES, 0), np.float32), 1.0)
 
+    order = np.argsort(examples["lot"].to_numpy())
     languages, targets = np.unique(examples["label"].to_numpy(), return_inverse=True)
-    rows, kept_back = SparseRows.from_table(examples), np.zeros(len(targets), bool)
+    rows = [row for batch in examples.to_batches() for row in SparseRows.from_table(batch)]
+    kept_back = np.zeros(len(targets), bool)
     for target in range(len(languages)):
-        kept_back[np.flatnonzero(targets == target)[_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE]] = True
-    weights = optimizer.fit(rows, np.flatnonzero(~kept_back), targets)
-    logits = [values @ weights[indices] for indices, values in (rows[row] for row in np.flatnonzero(kept_back))]
+        kept_back[order[targets[order] == target][_CALIBRATION_STRIDE - 1 :: _CALIBRATION_STRIDE]] = True
+    weights = optimizer.fit(rows, order[~kept_back[order]], targets)
+    logits = [values @ weights[indices] for indices, values in compress(rows, kept_back)]
     temperature = fit_temperature(np.array(logits, np.float64), targets[kept_back]) if logits else 1.0
     return LanguageModel(tuple(languages), idf, weights, temperature)
 
