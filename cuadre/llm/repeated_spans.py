@@ -5,7 +5,8 @@ that length, so equal windows have equal anchors wherever they stand, and shardi
 Neighbouring windows mostly share their anchor and travel together as one *fragment*.
 
 1. The anchors alone are shuffled, to find the fragments whose anchor another document has too.
-2. Those are cut out and dealt to shards by anchor, with identical ones combined on the way.
+2. Those are cut out and dealt to shards by anchor. On the way they shed the windows that surely occur in no other
+   document, and identical ones are combined, so a passage with a million copies is not sorted a million times.
 3. Each shard's suffix array brings equal windows together and tells which of them come first.
 4. Every document loses the bytes of its remaining windows.
 """
@@ -40,7 +41,9 @@ from cuadre.sources.scratch import Spool, materialize, scratch_folder
 
 # The anchors of about this much text are compared in one group, and those of this many slices sent together.
 _BUCKET_TEXT_BYTES = 1 << 23
-_SLICES_PER_SHIPMENT = 16
+_SLICES_PER_SHIPMENT = 64
+# The bucket stands for the upper half of an anchor, so only the lower half is sent.
+_SHIPPED = {"doc_ids": "long", "shared": "boolean", "starts": "int", "windows": "short", "anchors": "int"}
 
 
 def remove_repeated_spans(
@@ -48,23 +51,23 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, ``end``) and the ``kept`` bytes.
 
-    A byte goes if it lies in a string of ``min_bytes``, 16 or more, that also occurs in a document with a smaller
+    A byte goes if it lies in a string of ``min_bytes``, 16 to 10,000, that also occurs in a document with a smaller
     id. Strings are judged on the input and never cross documents, so repeats within the first document that has
     them stay. Spans are maximal runs of UTF-8 bytes and may cut a character; hence ``kept`` is binary.
 
-    An array or queue run of over ``memory_bytes`` moves to the shared scratch folder. An anchor with different
-    fragments in over ``hot_anchor_documents`` documents is split into single windows, which spread over all shards.
+    An array or queue run of over ``memory_bytes`` moves to the shared scratch folder. The fragments of an
+    anchor that over ``hot_anchor_documents`` documents have are split into windows, which spread over all shards.
 
     A null text is empty, and a long one is matched whole. Rows without an id are ignored, and of rows that
     share one the greatest text counts. No rows give no rows.
     """
-    if min_bytes < 16:
-        raise ValueError("min_bytes must be at least 16")
+    if not 16 <= min_bytes <= 10_000:
+        raise ValueError("min_bytes must be from 16 to 10,000")
     with workspace(docs.sparkSession) as spool:
         texts = texts_by_id(docs).withColumn("text", F.col("text").cast("binary"))
         copies, total_bytes = _later_copies(texts, min_bytes, spool)
         suspects = spool(_suspects(texts.join(copies, "doc_id", "left_anti"), min_bytes, total_bytes))
-        schema = "anchor long, doc_id long, start int, windows int, text binary"
+        schema = "anchor int, doc_id long, start int, windows int, text binary"
         fragments = map_texts(texts.join(suspects, "doc_id"), lambda batch: _cut(batch, min_bytes), schema)
         firsts = _first_windows(fragments, min_bytes, memory_bytes, hot_anchor_documents, spool)
         firsts = firsts.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "windows"))).alias("firsts"))
@@ -122,36 +125,34 @@ def _later_copies(texts: DataFrame, min_bytes: int, spool: Spool) -> tuple[DataF
 
 
 def _suspects(texts: DataFrame, min_bytes: int, total_bytes: int) -> DataFrame:
-    """Per ``doc_id``, the numbers of its fragments whose anchor may occur in another document."""
+    """Per ``doc_id``, start, windows and anchor of each of its fragments whose anchor another document has."""
     buckets = max(4 * shuffle_partitions(texts), math.ceil(total_bytes / _BUCKET_TEXT_BYTES))
 
-    def anchors_of(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    def locate(batch: pa.RecordBatch) -> Fragments:
         found = find_fragments(batch["text"], min_bytes)
-        return found.anchor, batch["doc_id"].to_numpy()[found.row], ranges(0, np.bincount(found.row))
+        return found._replace(row=batch["doc_id"].to_numpy()[found.row])
 
     def ship(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for parts in batched(map(anchors_of, text_slices(batches)), _SLICES_PER_SHIPMENT):
-            anchors, doc_ids, numbers = map(np.concatenate, zip(*parts))
-            # An anchor that is seen to be shared here goes to its own bucket only once; so none gets hot.
+        for parts in batched(map(locate, text_slices(batches)), _SLICES_PER_SHIPMENT):
+            doc_ids, starts, windows, anchors = map(np.concatenate, zip(*parts))
+            # An anchor that is seen to be shared here goes to its own bucket only once, so no bucket gets hot.
             shared, leads = _in_several_documents(anchors, doc_ids)
             bucket = ((anchors >> 32) + doc_ids * (shared & ~leads)) % buckets
-            order = np.sort(bucket * len(bucket) + np.arange(len(bucket))) % max(len(bucket), 1)
+            order = np.sort(bucket << 32 | np.arange(len(bucket))).astype(np.int32)
             bounds = run_bounds(bucket[order])
-            lists = {"tags": anchors.astype(np.int32), "doc_ids": doc_ids, "numbers": numbers, "shared": shared}
-            yield {"bucket": bucket[order[bounds[:-1]]]} | {
-                name: list_column(values[order], bounds) for name, values in lists.items()
-            }
+            lists = zip(_SHIPPED, (doc_ids, shared, starts, windows, anchors.astype(np.int32)))
+            yield {"bucket": bucket[order[bounds[:-1]]]} | {name: list_column(of[order], bounds) for name, of in lists}
 
     def compare(bucket: pa.Table) -> Columns:
-        tags, doc_ids, numbers, shared = (list_values(bucket[name])[0] for name in bucket.column_names[1:])
-        chosen = np.flatnonzero(shared | _in_several_documents(tags, doc_ids)[0])
+        doc_ids, shared, *fields = (list_values(bucket[name])[0] for name in _SHIPPED)
+        chosen = np.flatnonzero(shared | _in_several_documents(fields[-1], doc_ids)[0])
         chosen = chosen[np.argsort(doc_ids[chosen])]
-        bounds = run_bounds(doc_ids[chosen])
-        return {"doc_id": doc_ids[chosen[bounds[:-1]]], "numbers": list_column(numbers[chosen], bounds)}
+        bounds, triples = run_bounds(doc_ids[chosen]), np.column_stack([field[chosen] for field in fields])
+        return {"doc_id": doc_ids[chosen[bounds[:-1]]], "suspects": list_column(triples.ravel(), 3 * bounds)}
 
-    schema = "bucket long, tags array<int>, doc_ids array<long>, numbers array<int>, shared array<boolean>"
-    found = map_groups(map_partitions(texts, ship, schema), ["bucket"], compare, "doc_id long, numbers array<int>")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("numbers")).alias("suspects"))
+    schema = ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in _SHIPPED.items())])
+    found = map_groups(map_partitions(texts, ship, schema), ["bucket"], compare, "doc_id long, suspects array<int>")
+    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("suspects")).alias("suspects"))
 
 
 def _in_several_documents(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,52 +165,45 @@ def _in_several_documents(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.nda
     return shared, leads
 
 
-def _suspect_fragments(batch: pa.RecordBatch, min_bytes: int) -> Fragments:
-    suspected = np.flatnonzero(batch["suspects"].is_valid())
-    found = find_fragments(batch["text"].take(suspected), min_bytes)
-    found = found._replace(row=suspected[found.row])
-    numbers, bounds = list_values(batch["suspects"])
-    chosen = np.searchsorted(found.row, owners(bounds)) + numbers
-    return Fragments(*(column[chosen] for column in found))
+def _suspect_fragments(batch: pa.RecordBatch) -> Fragments:
+    triples, bounds = list_values(batch["suspects"])
+    return Fragments(owners(bounds // 3), *triples.reshape(-1, 3).T)
+
+
+def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return binary_column(data[ranges(starts, lengths)], bounds_of(lengths))
 
 
 def _cut(batch: pa.RecordBatch, min_bytes: int) -> Columns:
-    found, (data, bounds) = _suspect_fragments(batch, min_bytes), text_bytes(batch["text"])
-    lengths = found.windows + min_bytes - 1
-    content = binary_column(data[ranges(bounds[found.row] + found.start, lengths)], bounds_of(lengths))
+    found, (data, bounds) = _suspect_fragments(batch), text_bytes(batch["text"])
+    content = _substrings(data, bounds[found.row] + found.start, found.windows + min_bytes - 1)
     return found._asdict() | {"doc_id": batch["doc_id"].take(found.row), "text": content}
 
 
 def _first_windows(fragments: DataFrame, min_bytes: int, memory_bytes: int, hot: int, spool: Spool) -> DataFrame:
     """``doc_id``, ``start`` and ``windows`` of the runs of suspect windows that no earlier document has."""
-    fragments = spool(_earliest(fragments))
-    holders = fragments.groupBy("anchor").agg(F.count_distinct("doc_id").alias("documents")).where("documents > 1")
-    fragments = spool(lookup(fragments, spool(holders), "anchor", spread_by=["doc_id", "start"]))
+    fragments = spool(fragments)
+    holders = fragments.groupBy("anchor").agg(F.count_distinct("doc_id").alias("count"))
+    hot_anchors = spool(holders.where(F.col("count") > hot))
+    fragments = lookup(fragments, hot_anchors, "anchor", spread_by=["doc_id", "start"], counts=hot_anchors)
 
     window = F.substring("text", F.col("skipped") + 1, min_bytes)
     singles = (
-        fragments.where(F.col("documents") > hot)
+        _earliest(fragments.where(F.isnotnull("count")))
         .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-        .withColumns({"anchor": F.xxhash64(window), "start": F.expr("start + skipped"), "windows": F.lit(1)})
+        .withColumns({"anchor": F.hash(window), "start": F.expr("start + skipped"), "windows": F.lit(1)})
         .withColumn("text", window)
         .drop("skipped")
     )
-    # Two arbitrary bytes after each fragment keep the repeats in a shard short, and so its recursion shallow.
-    separator = F.unhex(F.substring(F.md5(F.concat_ws(":", "doc_id", "start")), 1, 4))
-    shards = (
-        fragments.where(F.col("documents") <= hot)
-        .unionByName(_earliest(singles))
-        .repartition("anchor")
-        .select("doc_id", "start", "windows", F.concat("text", separator).alias("text"))
-    )
+    shards = fragments.where(F.isnull("count")).unionByName(_earliest(singles))
+    shards = shards.drop("count").repartition("anchor").sortWithinPartitions("anchor")
     folder_uri = scratch_folder(fragments.sparkSession).uri
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         with spill_store(folder_uri, memory_bytes) as store:
             yield from _first_in_shard(batches, min_bytes, store)
 
-    unrivalled = fragments.where(F.isnull("documents")).select("doc_id", "start", "windows")
-    return map_partitions(shards, sort_shard, "doc_id long, start int, windows int").union(unrivalled)
+    return map_partitions(shards, sort_shard, "doc_id long, start int, windows int")
 
 
 def _earliest(fragments: DataFrame) -> DataFrame:
@@ -218,13 +212,47 @@ def _earliest(fragments: DataFrame) -> DataFrame:
     return fragments.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
+def _combine(fragments: pa.RecordBatch) -> pa.RecordBatch:
+    """``_earliest`` within a batch."""
+    kinds, doc_ids = fragments["text"].dictionary_encode().indices.to_numpy(), fragments["doc_id"].to_numpy()
+    earliest = np.full(len(kinds), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, kinds, doc_ids)
+    return fragments.filter(doc_ids == earliest[kinds])
+
+
+def _split_by_rivalry(fragments: pa.RecordBatch, min_bytes: int, unsure: np.ndarray) -> tuple[pa.RecordBatch, ...]:
+    """The runs of windows that no other document has, and the rest, which includes all of the ``unsure`` anchors."""
+    data, bounds = text_bytes(fragments["text"])
+    anchors, doc_ids, starts, counts = (fragments[name].to_numpy() for name in ("anchor", "doc_id", "start", "windows"))
+    row, positions = owners(bounds_of(counts)), ranges(bounds[:-1], counts)
+    eights, hashes = octets(data), np.zeros(len(positions), np.uint64)
+    for offset in (*range(0, min_bytes - 8, 8), min_bytes - 8):
+        hashes = mix(hashes + eights[positions + offset])
+    rivalled = _in_several_documents(hashes, doc_ids[row])[0] | np.isin(anchors, unsure)[row]
+
+    runs = run_bounds(row, rivalled)
+    row, positions, rivalled, counts = row[runs[:-1]], positions[runs[:-1]], rivalled[runs[:-1]], np.diff(runs)
+    places = {"anchor": anchors[row], "doc_id": doc_ids[row], "start": starts[row] + positions - bounds[row]}
+    parts = pa.record_batch(places | {"windows": counts, "text": _substrings(data, positions, counts + min_bytes - 1)})
+    return parts.filter(~rivalled), parts.filter(rivalled)
+
+
 def _first_in_shard(batches: Iterator[pa.RecordBatch], min_bytes: int, store: SpillStore) -> Iterator[Columns]:
     """Scan a shard's suffix array for groups of equal windows, and give those of each group's first document."""
     tapes = {name: store.tape() for name in ("text", "offset", "doc_id", "start", "windows")}
+    noise = np.random.default_rng(0)
     for batch in batches:
+        # Batches come in the order of their anchors, so only the two at the ends can go on in another one.
+        unsure = batch["anchor"].to_numpy()[[0, -1]]
+        # Twice, because fragments that have shed their own ends may turn out identical, and then have no rival.
+        for _ in range(2):
+            unrivalled, batch = _split_by_rivalry(_combine(batch), min_bytes, unsure)
+            yield unrivalled
+        batch = _combine(batch)
         data, bounds = text_bytes(batch["text"])
-        tapes["offset"].append(tapes["text"].length + bounds[:-1])
-        tapes["text"].append(data)
+        # An arbitrary byte after each fragment keeps the repeats in a shard short, and so its recursion shallow.
+        tapes["offset"].append(tapes["text"].length + bounds[:-1] + np.arange(len(bounds) - 1))
+        tapes["text"].append(np.insert(data, bounds[1:], noise.integers(256, size=len(bounds) - 1)))
         for name in ("doc_id", "start", "windows"):
             tapes[name].append(batch[name].to_numpy())
     text, offsets, doc_ids, starts, windows = (tape.read() for tape in tapes.values())
@@ -252,7 +280,7 @@ def _first_in_shard(batches: Iterator[pa.RecordBatch], min_bytes: int, store: Sp
 
 def _remove(batch: pa.RecordBatch, min_bytes: int) -> Columns:
     """Cut the suspect windows that are not the first of their kind out of the texts, and all of a later copy."""
-    (data, bounds), suspects = text_bytes(batch["text"]), _suspect_fragments(batch, min_bytes)
+    (data, bounds), suspects = text_bytes(batch["text"]), _suspect_fragments(batch)
     firsts, first_bounds = list_values(batch["firsts"])
     copies = np.flatnonzero(batch["is_copy"].is_valid())
     repeated = np.zeros(len(data), bool)
