@@ -5,12 +5,15 @@ early in both, so only short prefixes are joined. Length, position and a bitmap
 meet this way, none of them wrongly, and the words of the rest are compared.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cuadre.frames import project, stack
 from cuadre.llm.corpus import texts_by_id, workspace
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import fits_broadcast, lookup
 from cuadre.sources.scratch import Spool, materialize
 
 _LINE = ["doc_id", "line_no"]
@@ -21,12 +24,17 @@ _ROUNDING = 1e-9
 _WORDS_PER_WITNESS = 80
 # A token is a word's rarity in the upper bits of a number, and this many bits of its hash below.
 _HASH_BITS = 48
-# The lines that start out with the same word are compared with their neighbours in this many separate chains.
+_LEVELS_PER_DOUBLING = 256
+# Tokens from this one on were counted 2 ** 11 times or more.
+_FREQUENT = 11 * _LEVELS_PER_DOUBLING << _HASH_BITS
+# Lines with more words than this get a second 64-bit word in their bitmap.
+_SHORT_LINE = 56
+# The lines that draw the same token are compared with their neighbours in this many separate chains.
 _CHAINS = 8
 
 
 def remove_similar_lines(
-    docs: DataFrame, threshold: float = 0.8, *, counter_bits: int = 20, passes: int = 3
+    docs: DataFrame, threshold: float = 0.8, *, counter_bits: int = 17, passes: int = 2
 ) -> DataFrame:
     """Per document: ``doc_id``, its ``text`` without the removed lines, ``n_lines`` and ``removed_lines`` from 0.
 
@@ -34,8 +42,9 @@ def remove_similar_lines(
     Jaccard similarity with an earlier line of the input, by ``doc_id`` and then by position, is at least
     ``threshold``; a tie with the threshold counts, and so does an earlier line that is itself removed.
 
-    Words are counted over all documents in ``2 ** counter_bits`` counters, which every task gets. The join runs
-    in ``passes`` parts, each with that share of the scratch space. Neither setting changes the result.
+    Words are counted over all documents in ``2 ** counter_bits`` counters, which every task gets; more of them
+    tell rare words apart better in a larger vocabulary. The join runs in ``passes`` parts, each with that share of
+    the scratch space. Neither setting changes the result.
 
     Lines without a word always stay. A null text is empty, and long texts and lines count whole. Rows without an
     id are ignored, and of rows that share one the greatest text counts. No rows give no rows.
@@ -47,11 +56,12 @@ def remove_similar_lines(
         sketches = spool(_sketches(texts, lenient, counter_bits))
         # A line with a known match need not search, which keeps a large group of near copies linear.
         matched = _verified(spool(_neighbours(sketches, lenient)), texts, threshold, spool)
-        searching = spool(sketches.join(matched, _LINE, "left_anti"))
-        meetings = stack(spool(_meetings(searching, sketches, lenient, part, passes)) for part in range(passes))
+        marked = sketches.join(matched.withColumn("matched", F.lit(True)), _LINE, "left")
+        marked = marked if fits_broadcast(matched) else spool(marked)
+        meetings = stack(spool(_meetings(marked, lenient, part, passes)) for part in range(passes))
         candidates = meetings.groupBy(*_LINE, *_EARLIER, "witnesses").count().where("count >= witnesses")
-        matched = _verified(spool(candidates.select(*_LINE, *_EARLIER)), texts, threshold, spool)
-        staying = searching.join(matched, _LINE, "left_anti")
+        matched = matched.union(_verified(spool(candidates.select(*_LINE, *_EARLIER)), texts, threshold, spool))
+        staying = sketches.join(matched, _LINE, "left_anti")
         staying = materialize(staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("staying")))
     return _rewrite(texts.join(staying, "doc_id", "left"))
 
@@ -60,20 +70,24 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _words(line: str) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(line, r"[\t-\r]", " "), " "), "")
+def _pieces(line: Column) -> Column:
+    """The words of a line, and empty strings between them. Few lines need a pattern, which is much slower."""
+    unusual = reduce(or_, (line.contains(space) for space in "\t\v\f\r"))
+    return F.when(unusual, F.split(line, r"\s")).otherwise(F.split(line, " "))
 
 
 def _rarities(texts: DataFrame, counter_bits: int) -> Column:
     """An array of fixed size with the upper bits of each counter's tokens: the logarithm of its count."""
-    words = texts.select(F.explode(_words("text")).alias("word"))
+    lines = texts.select(F.explode(_lines("text")).alias("line"))
+    words = lines.select(F.explode(_pieces(F.col("line"))).alias("word"))
     counts = words.groupBy(_counter(F.xxhash64("word"), counter_bits).alias("counter")).count()
     every = project(texts.sparkSession.range(1 << counter_bits), counter=F.col("id").cast("int"), count=F.lit(1))
-    levels = counts.union(every).groupBy("counter").agg(F.floor(F.log2(F.sum("count")) * 256).alias("level"))
+    level = F.floor(F.log2(F.sum("count")) * _LEVELS_PER_DOUBLING).alias("level")
+    levels = counts.union(every).groupBy("counter").agg(level)
     # The counter's number only sorts the array; the shift pushes it out again.
     numbered = F.shiftleft(F.col("counter").cast("long"), 64 - _HASH_BITS) + F.col("level")
     in_order = F.sort_array(F.collect_list(numbered))
-    return levels.agg(F.transform(in_order, lambda level: F.shiftleft(level, _HASH_BITS))).scalar()
+    return levels.agg(F.transform(in_order, lambda entry: F.shiftleft(entry, _HASH_BITS))).scalar()
 
 
 def _counter(word_hash: Column, counter_bits: int) -> Column:
@@ -84,7 +98,8 @@ def _sketches(texts: DataFrame, threshold: float, counter_bits: int) -> DataFram
     """The first of each group of identical lines, with its ``size`` in words, its ``prefix`` and its bitmap."""
 
     def token(word_hash: Column) -> Column:
-        rarity = F.col("rarities")[_counter(word_hash, counter_bits)]
+        # An array that is known to be free of nulls is sorted without boxing.
+        rarity = F.coalesce(F.col("rarities")[_counter(word_hash, counter_bits)], F.lit(0))
         return rarity.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
 
     def bitmap(bit: str) -> Column:
@@ -92,23 +107,25 @@ def _sketches(texts: DataFrame, threshold: float, counter_bits: int) -> DataFram
 
     size = F.size("tokens")
     prefix = F.slice("tokens", 1, (size - F.ceil(threshold * size) + _witnesses(size, threshold)).cast("int"))
+    hashes = F.transform(F.array_remove(_pieces(F.col("line")), ""), lambda word: F.xxhash64(word))
     lines = texts.select("doc_id", F.posexplode(_lines("text")).alias("line_no", "line"))
     sketches = (
         lines.where(F.col("line").rlike(r"\S"))
+        # A lambda may not hold a subquery. Spark moves this column into it, so the array is not copied per row.
         .withColumn("rarities", _rarities(texts, counter_bits))
-        .withColumn("hashes", F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word))))
-        .select(*_LINE, "line", F.sort_array(F.transform("hashes", token)).alias("tokens"))
+        .select(*_LINE, "line", F.sort_array(F.array_distinct(F.transform(hashes, token))).alias("tokens"))
         .select(
-            F.unhex(F.md5("line")).alias("digest"),
+            F.xxhash64("line").alias("digest"),
+            F.xxhash64("tokens").alias("token_digest"),
             *_LINE,
             size.alias("size"),
             bitmap("1L").alias("all_bits"),
-            bitmap("shiftright(token, 6) & 1").alias("half_bits"),
+            F.when(size > _SHORT_LINE, bitmap("shiftright(token, 6) & 1")).alias("half_bits"),
             prefix.alias("prefix"),
         )
     )
-    place = F.row_number().over(Window.partitionBy("all_bits", "digest").orderBy(*_LINE))
-    return sketches.withColumn("place", place).where("place = 1").drop("place", "digest")
+    place = F.row_number().over(Window.partitionBy("digest", "token_digest").orderBy(*_LINE))
+    return sketches.withColumn("place", place).where("place = 1").drop("place", "digest", "token_digest")
 
 
 def _witnesses(size: Column, threshold: float) -> Column:
@@ -117,17 +134,17 @@ def _witnesses(size: Column, threshold: float) -> Column:
 
 
 def _overlap_needed(threshold: float) -> Column:
-    return threshold / (1 + threshold) * (F.col("size") + F.col("earlier_size"))
+    return threshold / (1 + threshold) * (F.col("size") + F.col("other_size"))
 
 
 def _plausible(threshold: float) -> Column:
     """The length filter and the bitmap filter (Sandes et al., 2020).
 
-    Every token flips one of 128 bits, so lines differ in at least as many tokens as their bitmaps do in bits.
+    Every token flips one bit, so lines differ in at least as many tokens as their bitmaps do in bits.
     """
-    sizes = F.col("size"), F.col("earlier_size")
-    in_half = F.expr("half_bits ^ earlier_half_bits")
-    differing = F.bit_count(in_half) + F.bit_count(F.expr("all_bits ^ earlier_all_bits").bitwiseXOR(in_half))
+    sizes = F.col("size"), F.col("other_size")
+    in_half = F.expr("coalesce(half_bits ^ other_half_bits, 0)")
+    differing = F.bit_count(in_half) + F.bit_count(F.expr("all_bits ^ other_all_bits").bitwiseXOR(in_half))
     similar_length = F.least(*sizes) >= threshold * F.greatest(*sizes)
     return similar_length & (differing <= sum(sizes) - 2 * _overlap_needed(threshold))
 
@@ -138,29 +155,46 @@ def _neighbours(sketches: DataFrame, threshold: float) -> DataFrame:
     chain = Window.partitionBy("drawn", F.pmod(F.xxhash64("doc_id"), F.lit(_CHAINS))).orderBy(*_LINE)
     own = sketches.drop("prefix").columns
     paired = sketches.select(*own, drawn.alias("drawn")).select(
-        *own, *(F.lag(name).over(chain).alias(f"earlier_{name}") for name in own)
+        *own, *(F.lag(name).over(chain).alias(f"other_{name}") for name in own)
     )
-    return paired.where(_plausible(threshold)).select(*_LINE, *_EARLIER)
-
+    return _later_first(paired.where(_plausible(threshold)))
 
-def _meetings(searching: DataFrame, sketches: DataFrame, threshold: float, part: int, passes: int) -> DataFrame:
-    """A row for each token of this pass that a line's prefix shares with that of an earlier, plausible line."""
 
-    def postings(lines: DataFrame) -> DataFrame:
-        exploded = lines.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
-        return exploded.where(F.col("token") % passes == part)
+def _meetings(lines: DataFrame, threshold: float, part: int, passes: int) -> DataFrame:
+    """A row for each token of this pass that the prefixes of two plausible lines share, unless the later is matched.
 
-    index = postings(sketches)
-    index = index.toDF(*(name if name == "token" else f"earlier_{name}" for name in index.columns))
-    witnesses = _witnesses(F.least("size", "earlier_size"), threshold)
+    The other line is the smaller of the two. It must share more of its words, so a shorter prefix will do for it.
+    """
+    exploded = lines.fillna(False, ["matched"]).select("*", F.posexplode("prefix").alias("position", "token"))
+    postings = exploded.drop("prefix").where(F.col("token") % passes == part)
+    size, matched, frequent = F.col("size"), F.col("matched"), F.col("token") >= _FREQUENT
+    spare = size * (1 - threshold) / (1 + threshold)
+    index = postings.where(F.col("position") <= spare + _witnesses(size, threshold) - 1)
+    # Under a frequent token, matched lines are kept apart from each other, or they would meet in all pairs.
+    index = index.withColumn("apart", F.explode(F.sequence(F.lit(0), (frequent & ~matched).cast("int"))))
+    index = index.toDF(*(name if name in ("token", "apart") else f"other_{name}" for name in index.columns))
+    probes = postings.withColumn("apart", (frequent & matched).cast("int"))
+
+    witnesses = _witnesses(F.col("other_size"), threshold)
     # The positional filter: from one of the first shared tokens on, both lines must have enough tokens left.
-    attainable = witnesses - 1 + F.expr("least(size - position, earlier_size - earlier_position)")
-    is_earlier = F.expr("earlier_doc_id < doc_id OR (earlier_doc_id = doc_id AND earlier_line_no < line_no)")
-    return (
-        lookup(index, postings(searching), "token", "inner", spread_by=_EARLIER)
-        .where(_plausible(threshold) & is_earlier & (attainable >= _overlap_needed(threshold)))
-        .select(*_LINE, *_EARLIER, witnesses.alias("witnesses"))
+    attainable = witnesses - 1 + F.expr("least(size - position, other_size - other_position)")
+    is_smaller = F.expr("other_size < size") | (F.expr("other_size = size") & _other_is_earlier())
+    undecided = ~F.when(_other_is_earlier(), matched).otherwise(F.col("other_matched"))
+    # Adaptive execution splits the partition of a token that is hot all the same.
+    met = probes.join(index, ["token", "apart"]).where(
+        is_smaller & _plausible(threshold) & (attainable >= _overlap_needed(threshold)) & undecided
     )
+    return _later_first(met, witnesses.alias("witnesses"))
+
+
+def _other_is_earlier() -> Column:
+    return F.expr("other_doc_id < doc_id OR (other_doc_id = doc_id AND other_line_no < line_no)")
+
+
+def _later_first(pairs: DataFrame, *carried: Column) -> DataFrame:
+    own, other = F.struct(*_LINE), F.struct(*(F.col(f"other_{name}").alias(name) for name in _LINE))
+    places = [place[name] for place in (F.greatest(own, other), F.least(own, other)) for name in _LINE]
+    return pairs.select(*(place.alias(name) for place, name in zip(places, _LINE + _EARLIER)), *carried)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, spool: Spool) -> DataFrame:
@@ -169,24 +203,24 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float, spool: Spool
     wanted = wanted.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
     lines = texts.join(wanted, "doc_id").select("doc_id", "wanted", _lines("text").alias("lines"))
     lines = lines.withColumn("line_no", F.explode("wanted"))
-    lines = spool(lines.select(*_LINE, F.expr("lines[line_no]").alias("line")))
+    words = F.array_remove(F.array_distinct(_pieces(F.expr("lines[line_no]"))), "")
+    lines = spool(lines.select(*_LINE, words.alias("words")))
 
-    pairs = lookup(pairs, lines.toDF(*_EARLIER, "earlier_line"), _EARLIER, "inner", spread_by=_LINE)
-    pairs = lookup(spool(pairs), lines, _LINE, "inner", spread_by=_EARLIER)
-    mine, theirs = _words("line"), _words("earlier_line")
-    similarity = F.size(F.array_intersect(mine, theirs)) / F.size(F.array_union(mine, theirs))
+    pairs = lookup(pairs, lines.toDF(*_EARLIER, "earlier_words"), _EARLIER, "inner", spread_by=_LINE).join(lines, _LINE)
+    pairs = pairs.withColumn("overlap", F.size(F.array_intersect("words", "earlier_words")))
+    similarity = F.expr("overlap / (size(words) + size(earlier_words) - overlap)")
     best = pairs.groupBy(*_LINE).agg(F.max(similarity).alias("similarity"))
     return spool(best.where(F.col("similarity") >= threshold).select(*_LINE))
 
 
 def _rewrite(texts: DataFrame) -> DataFrame:
     lines, numbers = F.col("lines"), F.sequence(F.lit(0), F.size("lines") - 1)
-    blank = F.filter(numbers, lambda number: ~lines[number].rlike(r"\S"))
-    kept = F.sort_array(F.concat(blank, F.coalesce("staying", F.array())))
+    others = F.array_except(numbers, F.coalesce("staying", F.array()))
+    removed = F.filter(others, lambda number: lines[number].rlike(r"\S"))
     return project(
-        texts.withColumn("lines", _lines("text")).withColumn("kept", kept),
+        texts.withColumn("lines", _lines("text")).withColumn("removed", removed),
         doc_id="doc_id",
-        text=F.array_join(F.transform("kept", lambda number: lines[number]), "\n"),
+        text=F.array_join(F.transform(F.array_except(numbers, "removed"), lambda number: lines[number]), "\n"),
         n_lines=F.size("lines"),
-        removed_lines=F.array_except(numbers, "kept"),
+        removed_lines="removed",
     )
