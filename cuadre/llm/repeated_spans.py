@@ -47,7 +47,7 @@ _SHIPPED = {"doc_ids": "long", "shared": "boolean", "starts": "int", "windows":
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_bytes: int = 50, *, memory_bytes: int = 1 << 24, hot_anchor_documents: int = 2000
+    docs: DataFrame, min_bytes: int = 50, *, memory_bytes: int = 1 << 24, hot_share: float = 0.5
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, ``end``) and the ``kept`` bytes.
 
@@ -56,7 +56,7 @@ def remove_repeated_spans(
     them stay. Spans are maximal runs of UTF-8 bytes and may cut a character; hence ``kept`` is binary.
 
     An array or queue run of over ``memory_bytes`` moves to the shared scratch folder. The fragments of an
-    anchor that over ``hot_anchor_documents`` documents have are split into windows, which spread over all shards.
+    anchor that fills over ``hot_share`` of an average shard are split into windows, which spread over all shards.
 
     A null text is empty, and a long one is matched whole. Rows without an id are ignored, and of rows that
     share one the greatest text counts. No rows give no rows.
@@ -69,7 +69,7 @@ def remove_repeated_spans(
         suspects = spool(_suspects(texts.join(copies, "doc_id", "left_anti"), min_bytes, total_bytes))
         schema = "anchor int, doc_id long, start int, windows int, text binary"
         fragments = map_texts(texts.join(suspects, "doc_id"), lambda batch: _cut(batch, min_bytes), schema)
-        firsts = _first_windows(fragments, min_bytes, memory_bytes, hot_anchor_documents, spool)
+        firsts = _first_windows(fragments, min_bytes, memory_bytes, hot_share, spool)
         firsts = firsts.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "windows"))).alias("firsts"))
         verdicts = materialize(suspects.join(firsts, "doc_id", "left").unionByName(copies, allowMissingColumns=True))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -180,11 +180,13 @@ def _cut(batch: pa.RecordBatch, min_bytes: int) -> Columns:
     return found._asdict() | {"doc_id": batch["doc_id"].take(found.row), "text": content}
 
 
-def _first_windows(fragments: DataFrame, min_bytes: int, memory_bytes: int, hot: int, spool: Spool) -> DataFrame:
+def _first_windows(
+    fragments: DataFrame, min_bytes: int, memory_bytes: int, hot_share: float, spool: Spool
+) -> DataFrame:
     """``doc_id``, ``start`` and ``windows`` of the runs of suspect windows that no earlier document has."""
     fragments = spool(fragments)
-    holders = fragments.groupBy("anchor").agg(F.count_distinct("doc_id").alias("count"))
-    hot_anchors = spool(holders.where(F.col("count") > hot))
+    hot_rows = hot_share * fragments.count() / shuffle_partitions(fragments)
+    hot_anchors = spool(fragments.groupBy("anchor").count().where(F.col("count") > hot_rows))
     fragments = lookup(fragments, hot_anchors, "anchor", spread_by=["doc_id", "start"], counts=hot_anchors)
 
     window = F.substring("text", F.col("skipped") + 1, min_bytes)

@@ -62,7 +62,7 @@ def test_removed_spans_equal_brute_force(scattered, draw, min_bytes):
     texts += [prose(draw, 30) * 3, "z" * 400, "z" * 300 + "!", "ab" * 90, "ba" * 70, "short", "short"]
     rows = with_odd_rows(draw, texts)
 
-    cleaned = remove_repeated_spans(documents(scattered, rows), min_bytes, memory_bytes=1 << 13, hot_anchor_documents=5)
+    cleaned = remove_repeated_spans(documents(scattered, rows), min_bytes, memory_bytes=1 << 13, hot_share=0.02)
     assert sorted(rows_of(cleaned)) == list(without_repeated_spans(by_id(rows), min_bytes))
 
 
