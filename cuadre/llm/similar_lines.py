@@ -29,7 +29,7 @@ _LEVELS_PER_DOUBLING = 256
 _FREQUENT = 11 * _LEVELS_PER_DOUBLING << _HASH_BITS
 # Lines with more words than this get a second 64-bit word in their bitmap.
 _SHORT_LINE = 56
-# The lines that draw the same token are compared with their neighbours in this many separate chains.
+# The lines whose prefixes end alike are compared with their neighbours in this many separate chains.
 _CHAINS = 8
 
 
@@ -150,11 +150,13 @@ def _plausible(threshold: float) -> Column:
 
 
 def _neighbours(sketches: DataFrame, threshold: float) -> DataFrame:
-    """At most one likely match per line: the line before it that draws the same token from its prefix."""
-    drawn = F.array_min(F.transform("prefix", lambda token: F.shiftleft(token, 64 - _HASH_BITS)))
-    chain = Window.partitionBy("drawn", F.pmod(F.xxhash64("doc_id"), F.lit(_CHAINS))).orderBy(*_LINE)
+    """At most one likely match per line: the line before it whose prefix ends in the same token.
+
+    The words by which near copies differ tend to be rare, so the end of the prefix is what they have in common.
+    """
+    chain = Window.partitionBy("last", F.pmod(F.xxhash64("doc_id"), F.lit(_CHAINS))).orderBy(*_LINE)
     own = sketches.drop("prefix").columns
-    paired = sketches.select(*own, drawn.alias("drawn")).select(
+    paired = sketches.select(*own, F.element_at("prefix", -1).alias("last")).select(
         *own, *(F.lag(name).over(chain).alias(f"other_{name}") for name in own)
     )
     return _later_first(paired.where(_plausible(threshold)))
