@@ -113,6 +113,14 @@ def test_name_matches_span_tiles(export_of, draw):
     assert_same_rows(name_matches(export["contactos"], tile_size=2), audits.contact_name_matches(data))
 
 
+def test_name_matches_broadcast_neither_names_nor_their_deletions(export_of):
+    names = ["colmado central", "Colmado  Central", "colmado centra", "colmado sentral", "otra tienda"]
+    export, data = export_of("contactos", [{"id": key, "name": name} for key, name in enumerate(names)])
+    matches = name_matches(export["contactos"])
+    assert "Broadcast" not in plan_of(matches)
+    assert_same_rows(matches, audits.contact_name_matches(data))
+
+
 def test_a_long_chain_of_contacts_is_one_cluster(export_of):
     chain = [{"id": key, "email": f"{key // 2}@example.test", "mobile": f"{(key + 1) // 2:010d}"} for key in range(300)]
     placeholder = [{"id": key, "email": "none@example.test"} for key in range(1000, 1011)]
