@@ -18,6 +18,7 @@ from cuadre.sources.scratch import Spool, materialize
 
 _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc_id", "earlier_line_no"]
+_OUTLINE = [*_LINE, "size", "all_bits", "half_bits"]
 # The filters use a threshold that is lower by this much, so that rounding never costs a match.
 _ROUNDING = 1e-9
 # For every so many words that two lines must share, their prefixes grow by a word and must share one more.
@@ -31,6 +32,11 @@ _FREQUENT = 11 * _LEVELS_PER_DOUBLING << _HASH_BITS
 _SHORT_LINE = 56
 # The lines whose prefixes end alike are compared with their neighbours in this many separate chains.
 _CHAINS = 8
+# So many links among lines whose prefixes end alike make a crowd, and its first line a leader.
+_CROWD = 4
+# A token offers the leaders of this many crowds, and a line tries the nearest few before it searches in full.
+_LEADERS_PER_TOKEN = 16
+_LEADERS_PER_LINE = 3
 
 
 def remove_similar_lines(
@@ -42,7 +48,7 @@ def remove_similar_lines(
     Jaccard similarity with an earlier line of the input, by ``doc_id`` and then by position, is at least
     ``threshold``; a tie with the threshold counts, and so does an earlier line that is itself removed.
 
-    Words are counted over all documents in ``2 ** counter_bits`` counters, which every task gets; more of them
+    Words are counted over all distinct lines in ``2 ** counter_bits`` counters, which every task gets; more of them
     tell rare words apart better in a larger vocabulary. The join runs in ``passes`` parts, each with that share of
     the scratch space. Neither setting changes the result.
 
@@ -55,7 +61,7 @@ def remove_similar_lines(
         texts, lenient = texts_by_id(docs), threshold - _ROUNDING
         sketches = spool(_sketches(texts, lenient, counter_bits))
         # A line with a known match need not search, which keeps a large group of near copies linear.
-        matched = _verified(spool(_neighbours(sketches, lenient)), texts, threshold, spool)
+        matched = _verified(spool(_likely_matches(sketches, lenient, spool)), texts, threshold, spool)
         marked = sketches.join(matched.withColumn("matched", F.lit(True)), _LINE, "left")
         marked = marked if fits_broadcast(matched) else spool(marked)
         meetings = stack(spool(_meetings(marked, lenient, part, passes)) for part in range(passes))
@@ -76,12 +82,23 @@ def _pieces(line: Column) -> Column:
     return F.when(unusual, F.split(line, r"\s")).otherwise(F.split(line, " "))
 
 
-def _rarities(texts: DataFrame, counter_bits: int) -> Column:
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    """The first of each group of identical lines that have a word, with the ``hashes`` of its distinct words."""
+    hashes = F.transform(F.array_remove(_pieces(F.col("line")), ""), lambda word: F.xxhash64(word))
+    lines = (
+        texts.select("doc_id", F.posexplode(_lines("text")).alias("line_no", "line"))
+        .select(*_LINE, F.xxhash64("line").alias("digest"), F.array_distinct(hashes).alias("hashes"))
+        .withColumn("word_digest", F.xxhash64("hashes"))
+    )
+    place = F.row_number().over(Window.partitionBy("digest", "word_digest").orderBy(*_LINE))
+    return lines.withColumn("place", place).where("place = 1 AND size(hashes) > 0").select(*_LINE, "hashes")
+
+
+def _rarities(lines: DataFrame, counter_bits: int) -> Column:
     """An array of fixed size with the upper bits of each counter's tokens: the logarithm of its count."""
-    lines = texts.select(F.explode(_lines("text")).alias("line"))
-    words = lines.select(F.explode(_pieces(F.col("line"))).alias("word"))
-    counts = words.groupBy(_counter(F.xxhash64("word"), counter_bits).alias("counter")).count()
-    every = project(texts.sparkSession.range(1 << counter_bits), counter=F.col("id").cast("int"), count=F.lit(1))
+    words = lines.select(F.explode("hashes").alias("hash"))
+    counts = words.groupBy(_counter(F.col("hash"), counter_bits).alias("counter")).count()
+    every = project(lines.sparkSession.range(1 << counter_bits), counter=F.col("id").cast("int"), count=F.lit(1))
     level = F.floor(F.log2(F.sum("count")) * _LEVELS_PER_DOUBLING).alias("level")
     levels = counts.union(every).groupBy("counter").agg(level)
     # The counter's number only sorts the array; the shift pushes it out again.
@@ -95,7 +112,7 @@ def _counter(word_hash: Column, counter_bits: int) -> Column:
 
 
 def _sketches(texts: DataFrame, threshold: float, counter_bits: int) -> DataFrame:
-    """The first of each group of identical lines, with its ``size`` in words, its ``prefix`` and its bitmap."""
+    """The first of each group of identical lines: ``size`` in words, bitmap, ``prefix`` and the ``next`` token."""
 
     def token(word_hash: Column) -> Column:
         # An array that is known to be free of nulls is sorted without boxing.
@@ -106,26 +123,22 @@ def _sketches(texts: DataFrame, threshold: float, counter_bits: int) -> DataFram
         return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, int(token & 63)))")
 
     size = F.size("tokens")
-    prefix = F.slice("tokens", 1, (size - F.ceil(threshold * size) + _witnesses(size, threshold)).cast("int"))
-    hashes = F.transform(F.array_remove(_pieces(F.col("line")), ""), lambda word: F.xxhash64(word))
-    lines = texts.select("doc_id", F.posexplode(_lines("text")).alias("line_no", "line"))
-    sketches = (
-        lines.where(F.col("line").rlike(r"\S"))
+    prefix_size = (size - F.ceil(threshold * size) + _witnesses(size, threshold)).cast("int")
+    # The counts and the sketches read the same shuffle, so the texts are split into words only once.
+    lines = _distinct_lines(texts)
+    return (
         # A lambda may not hold a subquery. Spark moves this column into it, so the array is not copied per row.
-        .withColumn("rarities", _rarities(texts, counter_bits))
-        .select(*_LINE, "line", F.sort_array(F.array_distinct(F.transform(hashes, token))).alias("tokens"))
+        lines.withColumn("rarities", _rarities(lines, counter_bits))
+        .select(*_LINE, F.sort_array(F.transform("hashes", token)).alias("tokens"))
         .select(
-            F.xxhash64("line").alias("digest"),
-            F.xxhash64("tokens").alias("token_digest"),
             *_LINE,
             size.alias("size"),
             bitmap("1L").alias("all_bits"),
             F.when(size > _SHORT_LINE, bitmap("shiftright(token, 6) & 1")).alias("half_bits"),
-            prefix.alias("prefix"),
+            F.slice("tokens", 1, prefix_size).alias("prefix"),
+            F.get("tokens", prefix_size).alias("next"),
         )
     )
-    place = F.row_number().over(Window.partitionBy("digest", "token_digest").orderBy(*_LINE))
-    return sketches.withColumn("place", place).where("place = 1").drop("place", "digest", "token_digest")
 
 
 def _witnesses(size: Column, threshold: float) -> Column:
@@ -137,29 +150,60 @@ def _overlap_needed(threshold: float) -> Column:
     return threshold / (1 + threshold) * (F.col("size") + F.col("other_size"))
 
 
-def _plausible(threshold: float) -> Column:
-    """The length filter and the bitmap filter (Sandes et al., 2020).
+def _differing_bits() -> Column:
+    """Every token flips one bit, so lines differ in at least as many tokens as their bitmaps do in bits."""
+    in_half = F.expr("coalesce(half_bits ^ other_half_bits, 0)")
+    return F.bit_count(in_half) + F.bit_count(F.expr("all_bits ^ other_all_bits").bitwiseXOR(in_half))
 
-    Every token flips one bit, so lines differ in at least as many tokens as their bitmaps do in bits.
-    """
+
+def _plausible(threshold: float) -> Column:
+    """The bitmap filter (Sandes et al., 2020) and the length filter."""
     sizes = F.col("size"), F.col("other_size")
-    in_half = F.expr("coalesce(half_bits ^ other_half_bits, 0)")
-    differing = F.bit_count(in_half) + F.bit_count(F.expr("all_bits ^ other_all_bits").bitwiseXOR(in_half))
     similar_length = F.least(*sizes) >= threshold * F.greatest(*sizes)
-    return similar_length & (differing <= sum(sizes) - 2 * _overlap_needed(threshold))
+    return (_differing_bits() <= sum(sizes) - 2 * _overlap_needed(threshold)) & similar_length
+
+
+def _likely_matches(sketches: DataFrame, threshold: float, spool: Spool) -> DataFrame:
+    """A few earlier lines per line, of which one is likely to match if it belongs to a group of near copies."""
+    ends = sketches.withColumn("last", F.element_at("prefix", -1)).drop("prefix")
+    links = spool(_neighbours(ends, threshold))
+    leaders = spool(_leaders(sketches, links, spool))
+    return links.select(*_LINE, *_EARLIER).union(_nearest_leaders(ends, leaders, threshold))
 
 
-def _neighbours(sketches: DataFrame, threshold: float) -> DataFrame:
-    """At most one likely match per line: the line before it whose prefix ends in the same token.
+def _neighbours(ends: DataFrame, threshold: float) -> DataFrame:
+    """At most one likely match per line: the line before it whose prefix ends between the same two tokens.
 
     The words by which near copies differ tend to be rare, so the end of the prefix is what they have in common.
     """
-    chain = Window.partitionBy("last", F.pmod(F.xxhash64("doc_id"), F.lit(_CHAINS))).orderBy(*_LINE)
-    own = sketches.drop("prefix").columns
-    paired = sketches.select(*own, F.element_at("prefix", -1).alias("last")).select(
-        *own, *(F.lag(name).over(chain).alias(f"other_{name}") for name in own)
+    chain = Window.partitionBy("ending", F.pmod(F.xxhash64("doc_id"), F.lit(_CHAINS))).orderBy(*_LINE)
+    paired = ends.withColumn("ending", F.xxhash64("last", "next")).select(
+        "ending", *_OUTLINE, *(F.lag(name).over(chain).alias(f"other_{name}") for name in _OUTLINE)
     )
-    return _later_first(paired.where(_plausible(threshold)))
+    return _later_first(paired.where(_plausible(threshold)), F.col("ending"))
+
+
+def _leaders(sketches: DataFrame, links: DataFrame, spool: Spool) -> DataFrame:
+    """By token, the ``leaders`` of the largest crowds that have it anywhere in their prefix."""
+    crowds = links.groupBy("ending").agg(F.min(F.struct(*_EARLIER)).alias("first"), F.count("*").alias("links"))
+    firsts = crowds.where(F.col("links") >= _CROWD).select("first.*", "links").toDF(*_LINE, "links")
+    offers = sketches.join(spool(firsts), _LINE).withColumn("last", F.explode("prefix"))
+    place = F.row_number().over(Window.partitionBy("last").orderBy(F.desc("links"), *_LINE))
+    leader = F.struct(*(F.col(name).alias(f"other_{name}") for name in _OUTLINE))
+    offers = offers.withColumn("place", place).where(F.col("place") <= _LEADERS_PER_TOKEN)
+    return offers.groupBy("last").agg(F.collect_list(leader).alias("leaders"))
+
+
+def _nearest_leaders(ends: DataFrame, leaders: DataFrame, threshold: float) -> DataFrame:
+    """Each line with the few earlier leaders, among those of its last prefix token, whose bitmaps differ least.
+
+    The more a copy was edited, the sooner its prefix ends among the words of the original. Its neighbour is thus
+    edited as much, and often too far from it; but the less edited copies have that token in their prefix too.
+    """
+    offered = lookup(ends, leaders, "last", "inner", spread_by=_LINE).select(*_OUTLINE, F.inline("leaders"))
+    met = _later_first(offered.where(_other_is_earlier() & _plausible(threshold)), _differing_bits().alias("bits"))
+    place = F.row_number().over(Window.partitionBy(*_LINE).orderBy("bits", *_EARLIER))
+    return met.withColumn("place", place).where(F.col("place") <= _LEADERS_PER_LINE).select(*_LINE, *_EARLIER)
 
 
 def _meetings(lines: DataFrame, threshold: float, part: int, passes: int) -> DataFrame:
@@ -168,14 +212,17 @@ def _meetings(lines: DataFrame, threshold: float, part: int, passes: int) -> Dat
     The other line is the smaller of the two. It must share more of its words, so a shorter prefix will do for it.
     """
     exploded = lines.fillna(False, ["matched"]).select("*", F.posexplode("prefix").alias("position", "token"))
-    postings = exploded.drop("prefix").where(F.col("token") % passes == part)
-    size, matched, frequent = F.col("size"), F.col("matched"), F.col("token") >= _FREQUENT
+    postings = exploded.drop("prefix", "next").where(F.col("token") % passes == part)
+    size, matched, token = F.col("size"), F.col("matched"), F.col("token")
     spare = size * (1 - threshold) / (1 + threshold)
     index = postings.where(F.col("position") <= spare + _witnesses(size, threshold) - 1)
     # Under a frequent token, matched lines are kept apart from each other, or they would meet in all pairs.
-    index = index.withColumn("apart", F.explode(F.sequence(F.lit(0), (frequent & ~matched).cast("int"))))
-    index = index.toDF(*(name if name in ("token", "apart") else f"other_{name}" for name in index.columns))
-    probes = postings.withColumn("apart", (frequent & matched).cast("int"))
+    # They search under its complement, which is no token; a join on a single number is sorted by radix.
+    frequent, apart = token >= _FREQUENT, F.bitwise_not(token)
+    keys = F.when(frequent & ~matched, F.array(token, apart)).otherwise(F.array(token))
+    index = index.withColumn("token", F.explode(keys))
+    index = index.toDF(*(name if name == "token" else f"other_{name}" for name in index.columns))
+    probes = postings.withColumn("token", F.when(frequent & matched, apart).otherwise(token))
 
     witnesses = _witnesses(F.col("other_size"), threshold)
     # The positional filter: from one of the first shared tokens on, both lines must have enough tokens left.
@@ -183,8 +230,8 @@ def _meetings(lines: DataFrame, threshold: float, part: int, passes: int) -> Dat
     is_smaller = F.expr("other_size < size") | (F.expr("other_size = size") & _other_is_earlier())
     undecided = ~F.when(_other_is_earlier(), matched).otherwise(F.col("other_matched"))
     # Adaptive execution splits the partition of a token that is hot all the same.
-    met = probes.join(index, ["token", "apart"]).where(
-        is_smaller & _plausible(threshold) & (attainable >= _overlap_needed(threshold)) & undecided
+    met = probes.join(index.hint("merge"), "token").where(
+        _plausible(threshold) & is_smaller & (attainable >= _overlap_needed(threshold)) & undecided
     )
     return _later_first(met, witnesses.alias("witnesses"))
 

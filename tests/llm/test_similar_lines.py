@@ -1,5 +1,6 @@
 """The set-similarity join on lines."""
 
+import re
 from fractions import Fraction
 
 import pytest
@@ -30,6 +31,28 @@ def test_removed_lines_equal_brute_force(scattered, draw, threshold):
     assert sorted(rows_of(cleaned)) == list(without_similar_lines(by_id(rows), Fraction(threshold)))
 
 
+def test_unevenly_edited_copies_are_not_compared_in_all_pairs(scattered, draw, monkeypatch):
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    compared, verified = [], similar_lines._verified
+    monkeypatch.setattr(similar_lines, "_verified", counting)
+    # Made-up copies that all match the original, while the more edited ones do not match each other.
+    original = " ".join(f"w{number}" for number in range(60))
+    rows = list(enumerate([original] + [edited(draw, original, draw.randint(1, 5)) for _ in range(1500)]))
+
+    cleaned = remove_similar_lines(documents(scattered, rows))
+    assert sorted(rows_of(cleaned)) == list(without_similar_lines(by_id(rows)))
+    assert sum(compared) < 5 * len(rows)
+
+
+def test_counts_and_sketches_share_one_split_into_words(spark):
+    sketches = similar_lines._sketches(documents(spark, [(1, "a b"), (2, "b c")]), 0.8, 4)
+    assert len(sketches.collect()) == 2
+    assert re.search(r"ReusedExchange.*\s+Output.*hashes", plan_of(sketches))
+
+
 def test_the_counters_are_shared_by_all_rows_and_no_python_runs(spark):
     plan = plan_of(similar_lines._sketches(documents(spark, [(1, "a b")]), 0.8, 4))
     assert "rarities" not in plan and "Python" not in plan and "row_number(), 1, Partial" in plan
